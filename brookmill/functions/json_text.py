@@ -59,9 +59,9 @@ def parse_object(column: str, names: Iterable[str]) -> Column:
     return F.expr(_parse_one(quote(column), _variant_object_type(names)))
 
 
-def parse_entries(column: str, value_type: str) -> Column:
-    """All top-level fields as a map, repeated names included; null unless the text is one complete JSON object."""
-    return F.expr(_parse_one(quote(column), f"map<string, {value_type}>"))
+def parse_entries(column: str) -> Column:
+    """A map of all top-level fields as text, repeated names included; null unless it is one complete JSON object."""
+    return F.expr(_parse_one(quote(column), "map<string, string>"))
 
 
 def parse_document(column: str, names: Iterable[str]) -> Column:

@@ -25,6 +25,16 @@ _TYPE_OF_KIND = {
     "object": T.VariantType(),
 }
 
+_KIND_OF_MARKED_VALUE = """CASE
+    WHEN __value IS NULL THEN 'null'
+    WHEN startswith(__value, ' ') THEN 'string'
+    WHEN startswith(__value, '[') THEN 'array'
+    WHEN startswith(__value, '{') THEN 'object'
+    WHEN __value IN ('true', 'false') THEN 'boolean'
+    WHEN __value RLIKE '^-?[0-9]+$' THEN 'integer'
+    ELSE 'decimal'
+END"""
+
 _RECORD = "__record"
 
 
@@ -77,24 +87,20 @@ def field_census(lines: DataFrame, column: str, by: Sequence[str] = ()) -> DataF
 
     The kinds are integer, decimal, string, boolean, null, array and object. Of a repeated name the last value counts.
     """
+    # A space after every quote changes nothing outside strings and makes every string start with one.
+    # That tells the string "1" from the number 1 once both are read as text.
+    marked = lines.selectExpr("*", f"""replace({quote(column)}, '"', '" ') AS __marked""")
     fields = (
-        lines.withColumn("__entries", F.explode(F.array(parse_entries(column, "VARIANT"))))
+        marked.withColumn("__entries", F.explode(F.array(parse_entries("__marked"))))
         .selectExpr("*", "map_keys(__entries) AS __names")
         .selectExpr("*", "size(array_distinct(__names)) = size(__names) AS __unique")
-        .selectExpr("*", "posexplode(__entries) AS (__position, field_name, __value)")
-        .where("__unique OR size(__names) - array_position(reverse(__names), field_name) = __position")
-        .selectExpr("*", "schema_of_variant(__value) AS __type")
-    )
-    # A variant does not tell an integer beyond 64 bits from a number such as 1e30, so those few are read as text.
-    as_written = F.get(F.map_values(parse_entries(column, "STRING")), "__position")
-    kind = (
-        F.when(F.expr("__type = 'BIGINT'"), "integer")
-        .when(F.expr("__type = 'VOID'"), "null")
-        .when(F.expr("__type NOT LIKE 'DECIMAL%' AND __type <> 'DOUBLE'"), F.expr("lower(substring_index(__type, '<', 1))"))
-        .when(F.expr("abs(CAST(__value AS DOUBLE)) > 9e18") & as_written.rlike(r"^-?\d+$"), "integer")
-        .otherwise("decimal")
+        .selectExpr("*", "posexplode(__entries) AS (__position, __name, __value)")
+        .where("__unique OR size(__names) - array_position(reverse(__names), __name) = __position")
     )
-    return fields.withColumn("kind", kind).groupBy(*by, "field_name", "kind").agg(F.expr("count(1) AS line_count"))
+    unmarked_name = F.get(F.map_keys(parse_entries(column)), "__position")
+    name = F.when(F.expr("""contains(__name, '"')"""), unmarked_name).otherwise(F.expr("substr(__name, 2)"))
+    described = fields.withColumns({"field_name": name, "kind": F.expr(_KIND_OF_MARKED_VALUE)})
+    return described.groupBy(*by, "field_name", "kind").agg(F.expr("count(1) AS line_count"))
 
 
 def discover_fields(lines: DataFrame, column: str, known: Sequence[str]) -> T.StructType:
