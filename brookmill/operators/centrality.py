@@ -1,69 +1,80 @@
-"""PageRank over items that are linked by the baskets they share, computed without forming a single pair.
-
-The weight between two items is their number of shared baskets. What an item receives from its partners is thus the
-sum over its baskets of what all members put in, less its own part. That takes two sums over the basket lines.
-"""
+"""PageRank over items, where the weight between two is the number of baskets they share."""
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+from typing import Self
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brookmill.session import checkpoint, materialize, materialize_counted
-from brookmill.skew import find_hot_keys, lookup_join, task_slots
+from brookmill.operators.cooccurrence import Baskets
+from brookmill.session import checkpoint, materialize_counted, task_slots
+from brookmill.skew import find_hot_keys, lookup_join
 
 _ITERATIONS_PER_CHECKPOINT = 4
 
 
 class _WeightedSum:
-    """Fixed links from `source` to `target` with a `weight`, partitioned once so that only values are shuffled."""
+    """Fixed links of source, target and weight, partitioned once so that an iteration shuffles only values."""
 
     def __init__(self, links: DataFrame):
+        links = links.toDF("source", "target", "weight")
         self._hot = find_hot_keys(links, ["source"])
-        split = self._hot.split(links).repartition(task_slots(links.sparkSession), *self._hot.join_keys)
-        self._links = split.persist()
+        self._links = self._hot.split(links).repartition(task_slots(links.sparkSession), *self._hot.join_keys)
 
-    def __call__(self, values: DataFrame) -> DataFrame:
-        """For each target, the weighted sum of the `value` of its sources. The first column names the source."""
-        offered = self._hot.replicate(values.toDF("source", "value")).hint("shuffle_hash")
-        return self._links.join(offered, self._hot.join_keys).groupBy("target").agg(F.expr("sum(weight * value) AS value"))
+    def __enter__(self) -> Self:
+        self._links.persist()
+        return self
 
-    def release(self) -> None:
+    def __exit__(self, *_: object) -> None:
         self._links.unpersist()
 
+    def terms(self, values: DataFrame) -> DataFrame:
+        """What each link carries to its `target`, given two columns of sources and their values."""
+        offered = self._hot.replicate(values.toDF("source", "value")).hint("shuffle_hash")
+        return self._links.join(offered, self._hot.join_keys).selectExpr("target", "weight * value AS value")
+
 
-def basket_page_rank(lines: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """The `score` of each `item` that shares a basket with another. The two columns of `lines` are basket and item."""
-    members = lines.toDF("basket", "item").dropna().distinct()
-    sizes = members.groupBy("basket").agg(F.expr("count(1) - 1 AS partners")).where("partners > 0")
-    members = materialize(lookup_join(members, sizes, ["basket"], "inner"))
-    items, item_count = materialize_counted(
-        members.groupBy("item").agg(F.expr("count(1) AS baskets"), F.expr("sum(partners) AS strength"))
-    )
+def page_rank(baskets: Baskets, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+    """The `score` of each `item` that shares a basket with another. Scores start equal and always add up to 1.
+
+    No pairs are formed in a bulk basket: its members pay into one pot, and each receives the pot less its own part.
+    """
+    links, strengths = _links_and_strengths(baskets)
+    items, item_count = materialize_counted(strengths)
     scores = items.selectExpr("item", f"{1 / max(item_count, 1)}D AS score")
     if not item_count:
         return scores
 
-    # An item's own part is taken back through a private pool of its own, with a negative weight.
-    shared_pool = "struct(basket, IF(false, item, NULL) AS item)"
-    own_pool = f"struct(CAST(NULL AS {members.schema['basket'].dataType.simpleString()}) AS basket, item)"
-    put_in = _WeightedSum(
-        lookup_join(members, items, ["item"], "inner")
-        .selectExpr("item AS source", f"{shared_pool} AS target", "1D / strength AS weight")
-        .union(items.selectExpr("item", own_pool, "1D / strength"))
-    )
-    take_out = _WeightedSum(
-        members.selectExpr(f"{shared_pool} AS source", "item AS target", "1D AS weight").union(
-            items.selectExpr(own_pool, "item", "-1D * baskets")
-        )
-    )
-    try:
+    def shares(outgoing: DataFrame) -> DataFrame:
+        named = lookup_join(outgoing.toDF("item", "target", "weight"), items, ["item"], "inner")
+        return named.selectExpr("item", "target", "weight / strength")
+
+    bulk, score = baskets.bulk_lines, f"{(1 - damping) / item_count}D + {damping}D * sum(value)"
+    with ExitStack() as cached:
+        direct = cached.enter_context(_WeightedSum(shares(links)))
+        if bulk is not None:
+            pay_in = cached.enter_context(_WeightedSum(shares(bulk.selectExpr("item", "basket", "1"))))
+            pay_out = cached.enter_context(_WeightedSum(bulk.selectExpr("basket", "item", "1D")))
         for iteration in range(1, iterations + 1):
-            received = take_out(put_in(scores))
-            scores = received.selectExpr("target AS item", f"{(1 - damping) / item_count}D + {damping}D * value AS score")
-            if iteration % _ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:
+            received = direct.terms(scores)
+            if bulk is not None:
+                pots = pay_in.terms(scores).groupBy("target").sum("value")
+                received = received.union(pay_out.terms(pots))
+            scores = received.groupBy("target").agg(F.expr(score))
+            if bulk is not None or iteration % _ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:
                 scores = checkpoint(scores)
-    finally:
-        put_in.release()
-        take_out.release()
-    return scores
+    return scores.toDF("item", "score")
+
+
+def _links_and_strengths(baskets: Baskets) -> tuple[DataFrame, DataFrame]:
+    """The weighted links outside the pots, and each item's total weight to all its partners."""
+    links = baskets.pairs.where("item <> other")
+    weights = links.select("item", "together")
+    if (bulk := baskets.bulk_lines) is not None:
+        own_parts = bulk.groupBy("item").count().selectExpr("item", "item", "-count")
+        partners = bulk.groupBy("basket").agg(F.expr("count(1) - 1 AS partners"))
+        links = links.union(own_parts)
+        weights = weights.union(lookup_join(bulk, partners, ["basket"], "inner").select("item", "partners"))
+    return links, weights.groupBy("item").agg(F.expr("sum(together) AS strength")).where("strength > 0")

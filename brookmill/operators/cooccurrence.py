@@ -8,13 +8,14 @@ form a class, and classes are compared in their place: a basket with a third of
 from __future__ import annotations
 
 from functools import cached_property
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brookmill.operators.picking import top_per_group
-from brookmill.session import materialize, materialize_counted
-from brookmill.skew import lookup_join, task_slots
+from brookmill.session import materialize, materialize_counted, task_slots
+from brookmill.skew import lookup_join
 
 MAX_UNFOLDED_LINES = 512
 
@@ -23,21 +24,35 @@ _STRONGEST_FIRST = "other = item DESC, together DESC, other"
 
 
 class Baskets:
-    """The baskets of `lines`, whose two columns are basket and item. Repeated lines and nulls count for nothing."""
+    """The baskets of `lines`, whose two columns are basket and item. Repeated lines and nulls count for nothing.
+
+    Attributes:
+        pairs: `item`, `other` and the ordinary baskets they are in `together`; both ways, and each with itself.
+    """
 
     def __init__(self, lines: DataFrame, max_unfolded_lines: int = MAX_UNFOLDED_LINES):
         lines = lines.toDF("basket", "item").dropna()
         oversized = lines.groupBy("basket").count().where(f"count > {max_unfolded_lines}").select("basket")
         bulk_baskets, bulk_count = materialize_counted(oversized)
-        self._ordinary = lookup_join(lines, bulk_baskets, ["basket"], "left_anti") if bulk_count else lines
+        self.pairs = _count_pairs(lookup_join(lines, bulk_baskets, ["basket"], "left_anti") if bulk_count else lines)
         self._bulk = _BulkClasses(lookup_join(lines, bulk_baskets, ["basket"], "left_semi")) if bulk_count else None
 
+    @property
+    def bulk_lines(self) -> DataFrame | None:
+        """The distinct `basket` and `item` of the bulk baskets, if there are any."""
+        return self._bulk.lines if self._bulk else None
+
+    def store(self) -> Self:
+        """Write the pair counts to the shared folder, which pays when they are used more than once."""
+        self.pairs = materialize(self.pairs)
+        return self
+
     def top_partners(self, k: int) -> DataFrame:
         """Per `item`, the `k` `other` items that share most baskets with it; ties go to the smaller one.
 
         Also returns their `place`, the shared baskets as `together`, and the item's own number of `baskets`.
         """
-        candidates = self._ordinary_partners()
+        candidates = self.pairs
         if self._bulk:
             counted = self._bulk.with_shared(candidates).selectExpr("item", "other", "together + shared AS together")
             candidates = (
@@ -53,41 +68,42 @@ class Baskets:
 
     def partner_counts(self) -> DataFrame:
         """Per `item` that has any, the number of different `partners` it shares a basket with."""
-        partners = self._ordinary_partners().where("item <> other")
+        partners = self.pairs.where("item <> other")
         if not self._bulk:
             return partners.groupBy("item").agg(F.expr("count(1) AS partners"))
         outside_bulk = self._bulk.with_shared(partners).where("shared = 0").selectExpr("item", "1L AS partners")
         totals = outside_bulk.union(self._bulk.partner_counts()).groupBy("item").agg(F.expr("sum(partners) AS partners"))
         return totals.where("partners > 0")
 
-    def _ordinary_partners(self) -> DataFrame:
-        """`item`, `other` and `together` over the ordinary baskets. A pair is counted once and then mirrored."""
-        return (
-            self._ordinary.groupBy("basket")
-            .agg(F.expr("collect_set(item) AS items"))
-            .selectExpr("explode(items) AS low", "items")
-            .selectExpr("low", "explode(items) AS high")
-            .where("low <= high")
-            .groupBy("low", "high")
-            .count()
-            .selectExpr("*", "explode(IF(low = high, array(low), array(low, high))) AS item")
-            .selectExpr("item", "IF(item = low, high, low) AS other", "count AS together")
-        )
+
+def _count_pairs(lines: DataFrame) -> DataFrame:
+    """Unfold baskets of checked size. A pair is counted once and mirrored after the shuffle."""
+    return (
+        lines.groupBy("basket")
+        .agg(F.expr("collect_set(item) AS items"))
+        .selectExpr("explode(items) AS low", "items")
+        .selectExpr("low", "explode(items) AS high")
+        .where("low <= high")
+        .groupBy("low", "high")
+        .count()
+        .selectExpr("*", "explode(IF(low = high, array(low), array(low, high))) AS item")
+        .selectExpr("item", "IF(item = low, high, low) AS other", "count AS together")
+    )
 
 
 class _BulkClasses:
     """Items grouped by the set of bulk baskets they lie in, which a 128-bit fingerprint stands for."""
 
     def __init__(self, lines: DataFrame):
-        self._lines = materialize(lines.distinct())
+        self.lines = materialize(lines.distinct())
         fingerprint = "struct(bit_xor(xxhash64(1, basket)) AS high, bit_xor(xxhash64(2, basket)) AS low) AS class"
-        self._members = materialize(self._lines.groupBy("item").agg(F.expr(fingerprint)))
+        self._members = materialize(self.lines.groupBy("item").agg(F.expr(fingerprint)))
 
     @cached_property
     def _overlaps(self) -> DataFrame:
         """`class`, `other_class` and their `shared` baskets. Each basket's work is divided among all tasks."""
-        shares = task_slots(self._lines.sparkSession)
-        present = lookup_join(self._lines, self._members, ["item"], "inner").select("basket", "class").distinct()
+        shares = task_slots(self.lines.sparkSession)
+        present = lookup_join(self.lines, self._members, ["item"], "inner").select("basket", "class").distinct()
         left = present.selectExpr("*", f"CAST(pmod(xxhash64(class), {shares}) AS INT) AS share")
         right = present.selectExpr("basket", "class AS other_class", f"explode(sequence(0, {shares - 1})) AS share")
         meetings = left.repartition(shares, "basket", "share").join(right, ["basket", "share"])
@@ -108,7 +124,7 @@ class _BulkClasses:
         heads = top_per_group(self._members, ["class"], "item", k + 1).selectExpr("item AS other", "class AS other_class")
         reachable = lookup_join(self._overlaps, heads, ["other_class"], "inner")
         best = top_per_group(reachable, ["class"], "shared DESC, other", k + 1)
-        itself = self._lines.groupBy("item").count().selectExpr("item", "item AS other", "count AS shared")
+        itself = self.lines.groupBy("item").count().selectExpr("item", "item AS other", "count AS shared")
         return lookup_join(self._members, best, ["class"], "inner").select("item", "other", "shared").union(itself)
 
     def partner_counts(self) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from brookmill.operators.picking import greatest_per_key
 from brookmill.schemas import type_sql
 from brookmill.session import materialize
-from brookmill.skew import lookup_join
+from brookmill.skew import find_hot_keys, lookup_join
 from brookmill.sqltext import quote, quote_all
 from brookmill.tables import KeyedTable, Table, Version
 from brookmill.tables.base import Marks
@@ -69,34 +69,23 @@ def merge(target: DataFrame, source: DataFrame, rules: Merge) -> DataFrame:
     """All rows of the merged table, with `__action` saying `keep`, `update` or `insert`.
 
     Raises `AmbiguousMergeError` rather than let chance decide between source rows.
-    A left join and an anti join take the place of a full join, whose hot keys could not be split.
     """
-    keys = list(rules.keys)
-    keyed, keyless = source.where(rules.has_key), source.where(f"NOT {rules.has_key}")
-    if rules.newest_by is None:
-        conflicts = materialize(ambiguous_keys(target, source, rules))
-        if example := conflicts.first():
-            raise AmbiguousMergeError(conflicts, example.asDict())
-        one_per_key = keyed.dropDuplicates(keys)
-    else:
-        keyed = one_per_key = greatest_per_key(keyed, keys, rules.newest_by)
-
     types = {field.name: type_sql(field.dataType) for field in target.schema}
     updates, inserts = _values(rules.update, types), _values(rules.insert, types)
-    stored = (
-        lookup_join(_packed(target, keys, "target"), _packed(one_per_key, keys, "source"), keys)
-        .selectExpr("*", f"coalesce(source IS NOT NULL AND ({rules.guard}) AND ({rules.only_if}), false) AS __applies")
-        .selectExpr(
-            *[f"IF(__applies, {updates.get(c, f'target.{quote(c)}')}, target.{quote(c)}) AS {quote(c)}" for c in types],
-            f"IF(__applies, 'update', 'keep') AS {ACTION}",
-        )
-    )
-    unmatched = lookup_join(keyed, target.selectExpr(*quote_all(keys)).distinct(), keys, "left_anti").union(keyless)
-    inserted = _packed(unmatched, [], "source").selectExpr(
-        *[f"{inserts.get(name, f'CAST(NULL AS {kind})')} AS {quote(name)}" for name, kind in types.items()],
-        f"'insert' AS {ACTION}",
-    )
-    return stored.union(inserted)
+    action = f"""CASE
+        WHEN target IS NULL THEN 'insert'
+        WHEN source IS NOT NULL AND ({rules.guard}) AND ({rules.only_if}) THEN 'update'
+        ELSE 'keep'
+    END"""
+
+    def merged(name: str) -> str:
+        stored = f"target.{quote(name)}"
+        branches = f"WHEN 'insert' THEN {inserts.get(name, 'NULL')} WHEN 'update' THEN {updates.get(name, stored)}"
+        return f"CASE {ACTION} {branches} ELSE {stored} END AS {quote(name)}"
+
+    keyless = _packed(source.where(f"NOT {rules.has_key}"), rules.keys, "source")
+    pairs = _pair_up(target, source.where(rules.has_key), rules).unionByName(keyless, allowMissingColumns=True)
+    return pairs.selectExpr("target", "source", f"{action} AS {ACTION}").selectExpr(*map(merged, types), ACTION)
 
 
 def merge_into(table: Table | KeyedTable, source: DataFrame, rules: Merge, marks: Marks | None = None) -> Version:
@@ -114,6 +103,26 @@ def merge_into(table: Table | KeyedTable, source: DataFrame, rules: Merge, marks
         return table.replace(merged(table.read()), operation="MERGE", marks=marks, counts=lambda: actions.get)
 
 
+def _pair_up(target: DataFrame, source: DataFrame, rules: Merge) -> DataFrame:
+    """Every `target` row once, with a matching `source` row if there is one, and every unmatched source row."""
+    keys = list(rules.keys)
+    stored = _packed(target, keys, "target")
+    if rules.newest_by is None:
+        conflicts = materialize(ambiguous_keys(target, source, rules))
+        if example := conflicts.first():
+            raise AmbiguousMergeError(conflicts, example.asDict())
+        offered = _packed(source, keys, "source")
+        # Keys that still repeat update nothing, so it does not matter which of their rows is paired.
+        one_per_key = offered.dropDuplicates(keys)
+    else:
+        offered = one_per_key = _packed(greatest_per_key(source, keys, rules.newest_by), keys, "source")
+        if not find_hot_keys(target, keys):
+            return stored.join(offered, keys, "full_outer")
+    # A full join cannot split a hot key, but its two halves can.
+    unmatched = lookup_join(offered, stored.drop("target").distinct(), keys, "left_anti")
+    return lookup_join(stored, one_per_key, keys).unionByName(unmatched, allowMissingColumns=True)
+
+
 def _packed(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     return rows.selectExpr(*quote_all(keys), f"struct(*) AS {name}")
 

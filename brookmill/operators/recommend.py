@@ -18,7 +18,9 @@ from brookmill.sqltext import name_list
 CONTEXT = 4
 # The model keeps this many similar items per item.
 NEIGHBOURS = 12
-# Added to buyer counts, so that one chance meeting of two rare items does not look like a strong link.
+# Two items that met only once probably did so by chance.
+MIN_MEETINGS = 2
+# Added to buyer counts, so that a few meetings of two rare items do not look like a strong link.
 SHRINKAGE = 5
 
 _RANKS_PER_BLOCK = 1_024
@@ -39,18 +41,19 @@ def similar_items(purchases: DataFrame, popular: DataFrame) -> DataFrame:
     hot = find_hot_keys(purchases, ["buyer"])
     window = f"OVER (PARTITION BY {name_list(hot.join_keys)} ORDER BY xxhash64(buyer, item))"
     following = ", ".join(f"lead(item, {step}) {window}" for step in range(1, CONTEXT + 1))
-    meetings = (
+    weight = f"1 / sqrt((a.buyers + {SHRINKAGE}D) * (b.buyers + {SHRINKAGE}D))"
+    similarity = (
         lookup_join(hot.split(purchases), popular.select("item", "buyers"), ["item"], "inner")
         .withColumn("item", F.expr("struct(item AS id, buyers)"))
         .selectExpr("item AS a", f"array({following}) AS following")
         .selectExpr("a", "explode(following) AS b")
         .where("b IS NOT NULL")
-        .selectExpr(
-            "stack(2, a.id, b.id, b.id, a.id) AS (item, other)",
-            f"1 / sqrt((a.buyers + {SHRINKAGE}D) * (b.buyers + {SHRINKAGE}D)) AS weight",
-        )
+        .selectExpr("least(a.id, b.id) AS low", "greatest(a.id, b.id) AS high", f"{weight} AS weight")
+        .groupBy("low", "high", "weight")
+        .count()
+        .where(f"count >= {MIN_MEETINGS}")
+        .selectExpr("stack(2, low, high, high, low) AS (item, other)", "count * weight AS similarity")
     )
-    similarity = meetings.groupBy("item", "other").agg(F.expr("count(1) * max(weight) AS similarity"))
     return top_per_group(similarity, ["item"], "similarity DESC, other", NEIGHBOURS).drop("place")
 
 

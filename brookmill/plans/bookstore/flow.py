@@ -9,12 +9,15 @@
 
 from __future__ import annotations
 
+import time
+from datetime import timedelta
 from functools import reduce
 from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from brookmill.operators.expiry import DEFAULT_RETENTION, Expiry, expire
 from brookmill.plans.books import jobs as books
 from brookmill.plans.customers import jobs as customers
 from brookmill.plans.datasets import BOOK_CHANGE_COLUMNS, ORDER_COLUMNS
@@ -22,7 +25,7 @@ from brookmill.plans.orders import enrichment as orders
 from brookmill.schemas import conform
 from brookmill.session import run_together
 from brookmill.sources.files import WHOLE_FILES, stream_files
-from brookmill.streaming.increments import for_each_increment, table_writer
+from brookmill.streaming.increments import for_each_increment
 from brookmill.streaming.monitor import catch_up
 from brookmill.tables import Warehouse
 
@@ -30,6 +33,8 @@ ORDERS_FOLDER = "orders"
 CUSTOMERS_FOLDER = "customers"
 BOOKS_FOLDER = "books"
 
+_POLL_SECONDS = 0.2
+
 
 def define_books_sales(warehouse: Warehouse, cleaned_orders: str, current_books: str) -> DataFrame:
     """Define the view `books_sales` over the two named tables: a title and quantity for each ordered book.
@@ -41,7 +46,8 @@ def define_books_sales(warehouse: Warehouse, cleaned_orders: str, current_books:
         FROM (SELECT quantity, explode(books.book_id) AS book_id FROM {cleaned_orders}) AS sold
         JOIN {current_books} AS listed USING (book_id)
     """
-    return warehouse.define_view("books_sales", query, "The title and order quantity of every ordered book")
+    warehouse.define_view("books_sales", query, "The title and order quantity of every ordered book")
+    return warehouse.spark.table(warehouse.qualify("books_sales"))
 
 
 class RunningFlow:
@@ -61,10 +67,13 @@ class RunningFlow:
         for stream in self.streams:
             catch_up(stream)
 
-    def await_termination(self) -> None:
-        """Block until one of the streams ends, and raise its error if it failed."""
-        while not any(stream.awaitTermination(1) for stream in self.streams):
-            pass
+    def await_termination(self, timeout_seconds: float) -> bool:
+        """Wait for one of the streams to end, raising its error if it failed. Returns whether one has ended."""
+        deadline = time.monotonic() + timeout_seconds
+        while time.monotonic() < deadline:
+            if any(stream.awaitTermination(_POLL_SECONDS) for stream in self.streams):
+                return True
+        return False
 
     def stop(self) -> None:
         for stream in self.streams:
@@ -116,6 +125,10 @@ class BookstoreFlow:
             raise
         return flow
 
+    def expire_versions(self, retention: timedelta = DEFAULT_RETENTION) -> list[Expiry]:
+        """Expire old versions of the tables that are rewritten. A continuous run should do so now and then."""
+        return [expire(table, retention) for table in (self.customers, self.books_silver.state, self.author_counts)]
+
     def books_sales(self) -> DataFrame:
         return self.warehouse.spark.table(self.warehouse.qualify("books_sales"))
 
@@ -151,8 +164,7 @@ class BookstoreFlow:
     def _watch_customers(self, interval: str) -> StreamingQuery:
         """Recompute the lookup whenever a profile file lands. The stream itself reads only file names."""
         landed = stream_files(self.warehouse.spark, f"{self.landing_root}/{CUSTOMERS_FOLDER}", WHOLE_FILES)
-        writer = table_writer(landed.select("path"), self.customers, interval)
-        return for_each_increment(writer, lambda _: self._refresh_customers())
+        return for_each_increment(landed.select("path"), self.customers, lambda _: self._refresh_customers(), interval)
 
     def _clean_orders(self, interval: str | None = None) -> StreamingQuery:
         typed = conform(self.orders_raw.stream(), ORDER_COLUMNS)

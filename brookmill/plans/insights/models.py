@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -9,13 +10,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brookmill.operators import recommend
-from brookmill.operators.centrality import basket_page_rank
+from brookmill.operators.centrality import page_rank
 from brookmill.operators.cooccurrence import Baskets
 from brookmill.operators.forecast import weekday_trend_forecast
 from brookmill.operators.segments import assign_segments
 from brookmill.plans.insights.reports import copies_sold, dated_orders
 from brookmill.plans.orders.shapes import ordered_books
-from brookmill.session import materialize, run_together
+from brookmill.session import materialize, run_together, unique_name
+from brookmill.tables import LogTable, Warehouse
+
+logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -39,6 +43,14 @@ class Recommendations:
     model_hits: int
     best_seller_hits: int
 
+    def report_hits(self, warehouse: Warehouse) -> LogTable:
+        """Add both counts to the table `recommendation_hits` and to the log."""
+        hits = {"model_hits": self.model_hits, "best_seller_hits": self.best_seller_hits}
+        logger.info("Later purchases foreseen: %s", hits)
+        table = warehouse.log_table("recommendation_hits", "model_hits BIGINT, best_seller_hits BIGINT")
+        table.record(unique_name("training"), [hits])
+        return table
+
 
 def bought_together(orders: DataFrame, k: int) -> DataFrame:
     """For each book the `k` books that most orders hold with it, and in what share of its own orders they do."""
@@ -49,11 +61,8 @@ def bought_together(orders: DataFrame, k: int) -> DataFrame:
 
 def copurchase_rank(orders: DataFrame) -> DataFrame:
     """Each book's number of `neighbours` in shared orders and its PageRank `score` among them."""
-    lines = ordered_books(orders, "order_id")
-    partners, scores = run_together(
-        orders.sparkSession, lambda: materialize(Baskets(lines).partner_counts()), lambda: basket_page_rank(lines)
-    )
-    return partners.join(scores, "item").toDF("book_id", "neighbours", "score")
+    baskets = Baskets(ordered_books(orders, "order_id")).store()
+    return baskets.partner_counts().join(page_rank(baskets), "item").toDF("book_id", "neighbours", "score")
 
 
 def recommend_books(past_orders: DataFrame, later_orders: DataFrame, k: int) -> Recommendations:

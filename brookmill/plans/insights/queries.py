@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -15,8 +14,6 @@ from brookmill.plans.insights import models, reports
 from brookmill.plans.orders.shapes import order_lines, with_order_time
 from brookmill.tables import scratch_warehouse
 
-logger = logging.getLogger(__name__)
-
 # The defaults for the days that models learn from, and for the last delivery that recommendations may see.
 TRADING_PERIOD = models.Period(date(2024, 1, 1), days=180)
 LAST_TRAINING_DELIVERY = 8
@@ -67,11 +64,11 @@ def book_copurchase_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def book_recommendations(
     spark: SparkSession, data_dir: str, learn_up_to: int = LAST_TRAINING_DELIVERY, k: int = 10
 ) -> DataFrame:
-    """The `k` books to offer each customer next. How the offers fare on the later deliveries is logged."""
+    """The `k` books to offer each customer next. Their hits in the later deliveries are recorded."""
     orders = _orders(spark, data_dir)
     past, later = orders.where(f"{DELIVERY} <= {learn_up_to}"), orders.where(f"{DELIVERY} > {learn_up_to}")
     result = models.recommend_books(past, later, k)
-    logger.info("Later purchases foreseen: %d by the model, %d by best-sellers", result.model_hits, result.best_seller_hits)
+    result.report_hits(scratch_warehouse(spark, "insights"))
     return result.offers
 
 

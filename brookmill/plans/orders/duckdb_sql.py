@@ -93,3 +93,18 @@ LATEST_ORDERS_BY_MONTH = f"""
         ORDER BY batch_no DESC, order_timestamp DESC NULLS LAST, total DESC NULLS LAST, quantity DESC NULLS LAST,
                  customer_id DESC NULLS LAST)
 """
+
+RECEIPTS_IN_UTC = f"""
+    SELECT order_id, strftime(order_time, '%Y-%m-%d %H:%M:%S') AS ordered_at, order_time::DATE::VARCHAR AS ordered_on,
+           books[1].book_id AS first_book_id, map(['lines', 'copies'], [len(books), quantity]) AS counts
+    FROM ({ORDERS_WITH_TIME})
+"""
+
+ORDERS_PER_DELIVERY = """
+    SELECT batch_no, count(*) AS order_rows, count(*) FILTER (order_id IS NULL) AS without_id
+    FROM order_feed GROUP BY batch_no
+"""
+
+NULLS_PER_COLUMN = """
+    UNPIVOT (SELECT count(*) - count(COLUMNS(*)) FROM order_feed) ON COLUMNS(*) INTO NAME column_name VALUE null_count
+"""

@@ -8,7 +8,8 @@ from brookmill.operators.describe import profile_table
 from brookmill.operators.quality import CheckedTable
 from brookmill.plans.datasets import DELIVERY, read_dataset, stream_dataset
 from brookmill.plans.orders import archive, enrichment, quality, streams
-from brookmill.plans.orders.shapes import order_lines
+from brookmill.plans.orders.shapes import order_lines, receipts
+from brookmill.sources.sql import files_table, run_sql
 from brookmill.streaming.sinks import append_stream
 from brookmill.tables import scratch_warehouse
 
@@ -21,6 +22,28 @@ def order_book_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_lines(read_dataset(spark, data_dir, "order_feed"), "order_id", "customer_id")
 
 
+def order_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order in the flat, readable form that is exported to customer service."""
+    return receipts(read_dataset(spark, data_dir, "order_feed"))
+
+
+def orders_per_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each delivery brought, asked in SQL of the files in place, whose location is a parameter."""
+    statement = f"""
+        SELECT {DELIVERY}, count(*) AS order_rows, count(*) - count(order_id) AS without_id
+        FROM IDENTIFIER(:orders) GROUP BY ALL
+    """
+    return run_sql(spark, statement, {"orders": files_table("parquet", f"{data_dir}/order_feed.parquet")})
+
+
+def orders_enriched_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All orders with their customer's details, by a plain stream-static join for a lookup that does not change."""
+    table = scratch_warehouse(spark, "orders").sink_table("orders_enriched")
+    orders, profiles = stream_dataset(spark, data_dir, "order_feed"), read_dataset(spark, data_dir, "customer_profiles")
+    append_stream(enrichment.enrich(orders, profiles), table).awaitTermination()
+    return table.read()
+
+
 def orders_cleaned_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver orders table, streamed from the bronze one: customer details added, orders without an id dropped."""
     warehouse = scratch_warehouse(spark, "orders")

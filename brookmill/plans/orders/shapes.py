@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from brookmill.functions.times import epoch_time
+from brookmill.functions.times import epoch_text, epoch_time
 
 
 def with_order_time(orders: DataFrame) -> DataFrame:
@@ -27,3 +27,14 @@ def order_lines(orders: DataFrame, *order_columns: str) -> DataFrame:
 def ordered_books(orders: DataFrame, *order_columns: str) -> DataFrame:
     """The given order columns and `book_id` for each element that has one. No other field of `books` is read."""
     return orders.selectExpr(*order_columns, "explode(books.book_id) AS book_id").where("book_id IS NOT NULL")
+
+
+def receipts(orders: DataFrame) -> DataFrame:
+    """Each order's time as text in the session's zone, its first book, and a map of its `counts`."""
+    return orders.withColumn("ordered_at", epoch_text("order_timestamp")).selectExpr(
+        "order_id",
+        "ordered_at",
+        "get(split(ordered_at, ' '), 0) AS ordered_on",
+        "get(books, 0).book_id AS first_book_id",
+        "map('lines', CAST(array_size(books) AS BIGINT), 'copies', quantity) AS counts",
+    )

@@ -12,3 +12,13 @@ FIELD_KINDS = f"""
            count(*) AS line_count
     FROM ({PARSED_JSON_LINES}), json_each(object) AS field GROUP BY ALL
 """
+
+RESENT_FILES = " UNION ALL ".join(
+    f"""
+    SELECT file_name, batch_no, first(file_name) OVER (PARTITION BY lines ORDER BY batch_no, file_name) AS original,
+           len(lines) AS line_count
+    FROM (SELECT file_name, batch_no, list(line ORDER BY line_no) AS lines FROM {table} GROUP BY ALL)
+    QUALIFY file_name <> original
+    """
+    for table in ("sales_csv", "sales_json")
+)

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from brookmill.plans.datasets import DELIVERY
+from brookmill.skew import lookup_join
 from brookmill.sources.csv_files import CsvFormat
 from brookmill.sources.files import SOURCE_FILE, TEXT_LINES, file_name
 from brookmill.sources.load_once import FileLoader, LoadResult
@@ -23,9 +26,9 @@ def quarantine_table(warehouse: Warehouse) -> LoadTable:
     return warehouse.load_table("sales_quarantine", "Sales lines that are malformed or ill-typed, kept for repair")
 
 
-def load_csv(loader: FileLoader, folder: str) -> LoadResult:
+def load_csv(loader: FileLoader, folder: str, load_no: int = 1) -> LoadResult:
     """Load each new CSV file by its own header, adding any column that the table lacks."""
-    return loader.load(folder, CsvFormat(), add_columns=True)
+    return loader.load(folder, CsvFormat(), add_columns=True, load_no=load_no)
 
 
 def stream_json(warehouse: Warehouse, folder: str, interval: str | None = None) -> StreamingQuery:
@@ -60,3 +63,16 @@ def archive_lines(warehouse: Warehouse, folder: str) -> LoadResult:
 
 def read_archive(warehouse: Warehouse) -> DataFrame:
     return archive_table(warehouse).read().select(file_name(), "value").toDF("file_name", "line")
+
+
+def resent_files(lines: DataFrame) -> DataFrame:
+    """The files whose lines all equal those of an `original` that came before them, with their `line_count`.
+
+    Loaders know a file by its path, so they take such a file again. Files are compared by a 128-bit fingerprint
+    that is combined line by line, which spares gathering any file in one place.
+    """
+    fingerprint = "struct(bit_xor(xxhash64(1, line_no, line)), bit_xor(xxhash64(2, line_no, line))) AS fingerprint"
+    files = lines.groupBy("file_name", DELIVERY).agg(F.expr(fingerprint), F.expr("count(1) AS line_count"))
+    originals = files.groupBy("fingerprint").agg(F.expr(f"min(struct({DELIVERY}, file_name)).file_name AS original"))
+    matched = lookup_join(files, originals, ["fingerprint"], "inner")
+    return matched.where("file_name <> original").select("file_name", DELIVERY, "original", "line_count")

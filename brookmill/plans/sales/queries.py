@@ -5,9 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from brookmill.plans.datasets import DELIVERY, read_dataset
+from brookmill.plans.sales.jobs import resent_files
+from brookmill.skew import fan_out
 from brookmill.sources.json_records import field_census
 
 
 def sales_json_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and kinds of value in each JSON delivery, which reveal schema drift before it is loaded."""
-    return field_census(read_dataset(spark, data_dir, "sales_json"), "line", [DELIVERY])
+    return field_census(fan_out(read_dataset(spark, data_dir, "sales_json")), "line", [DELIVERY])
+
+
+def sales_resent_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The CSV and JSON sales files that were sent again under a new name, whose sales would count twice."""
+    csv_files, json_files = (resent_files(read_dataset(spark, data_dir, name)) for name in ("sales_csv", "sales_json"))
+    return csv_files.union(json_files)

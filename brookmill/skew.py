@@ -10,9 +10,10 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.types import AtomicType, VariantType
 
+from brookmill.session import task_slots
 from brookmill.sqltext import name_list, quote_all
 
 ROWS_PER_TASK_SETTING = "spark.brookmill.rowsPerTask"
@@ -23,11 +24,8 @@ PIECE = "__piece"
 _SAMPLES_PER_TASK = 20
 _TYPICAL_ROW_BYTES = 64
 _MAX_PIECES = 20_000
-
-
-def task_slots(spark: SparkSession) -> int:
-    """How many tasks a shuffle of this session is spread over."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+# Spark does not split a scan into parts smaller than this.
+_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
 
 def spread(rows: DataFrame) -> str:
@@ -39,6 +37,12 @@ def spread(rows: DataFrame) -> str:
     return f"xxhash64({', '.join([*quote_all(plain), 'spark_partition_id()'])})"
 
 
+def fan_out(rows: DataFrame) -> DataFrame:
+    """Before costly work per row, deal out input that is too small on disk to be split. Other input is not shuffled."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if rows.isStreaming or _input_bytes(rows) >= cores * _SMALLEST_SPLIT_BYTES else rows.repartition(cores)
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The keys that must be split, by their hash, with the estimated rows and the number of pieces of each.

@@ -11,8 +11,7 @@ from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from brookmill.session import materialize, small_frame
-from brookmill.skew import task_slots
+from brookmill.session import materialize, small_frame, task_slots
 from brookmill.sources.files import SOURCE_FILE, WHOLE_FILES, is_hidden
 from brookmill.storage import Storage
 

@@ -82,10 +82,12 @@ class FileLoader:
         pattern: str | None = None,
         add_columns: bool = False,
         files_per_load: int = MAX_FILES_PER_LOAD,
+        load_no: int = 1,
     ) -> LoadResult:
         """Load all new files under `folder`; a backlog of more than `files_per_load` takes several loads.
 
         A column that the table lacks is added if `add_columns` is set, and fails the load otherwise.
+        A load takes the first free number from `load_no` on, so a scheduler can pass its own run number.
         """
         spark = self.table.spark
         files_loaded = rows_added = 0
@@ -95,7 +97,7 @@ class FileLoader:
         with self.table.lock:
             while files := self._new_files(landed, files_per_load):
                 files_loaded += len(files)
-                rows_added += self._load_files(files, file_format, add_columns)
+                rows_added += self._load_files(max(load_no, self.ledger.last_load + 1), files, file_format, add_columns)
                 if len(files) < files_per_load:
                     break
         return LoadResult(files_loaded, rows_added)
@@ -113,8 +115,7 @@ class FileLoader:
         new = landed.join(self.ledger.read(), SOURCE_FILE, "left_anti") if self.ledger.last_load else landed
         return [row[0] for row in new.orderBy(SOURCE_FILE).take(limit)]
 
-    def _load_files(self, files: Sequence[str], file_format: Readable, add_columns: bool) -> int:
-        load_no = self.ledger.last_load + 1
+    def _load_files(self, load_no: int, files: Sequence[str], file_format: Readable, add_columns: bool) -> int:
         known = self.table.schema if self.table.exists else None
         rows = file_format.read(self.table.spark, [unquote(uri) for uri in files], known)
         version = self.table.append(

@@ -14,7 +14,7 @@ from brookmill.operators.cdc import DELETED, END_AT, SEQUENCE, ChangeFeed
 from brookmill.operators.ranges import point_to_json, point_type
 from brookmill.session import run_together
 from brookmill.sqltext import literal, name_list, quote, quote_all
-from brookmill.streaming.increments import Increment, for_each_increment, table_writer
+from brookmill.streaming.increments import Increment, for_each_increment
 from brookmill.tables import Warehouse
 
 _TRUNCATED_AT = "truncated_at"
@@ -34,7 +34,7 @@ class ChangeTarget(ABC):
         self.name = name
         self.full_name = warehouse.qualify(name)
         self.feed = feed
-        self.comment = comment
+        self.comment = comment or "The target of a change feed"
         self.state = warehouse.keyed_table(f"{name}_state", feed.keys, f"Rows and deletes behind {name}")
         self.ignored = warehouse.load_table(f"{name}_ignored", f"Changes that could not be applied to {name}")
 
@@ -61,7 +61,7 @@ class ChangeTarget(ABC):
             if then:
                 then()
 
-        return for_each_increment(table_writer(changes, self.state, interval, self.name), apply, delivery=delivery)
+        return for_each_increment(changes, self.state, apply, interval, name=self.name, delivery=delivery)
 
     def read(self) -> DataFrame:
         return self.state.read().where(f"NOT {DELETED}").drop(*self._hidden_columns)

@@ -10,8 +10,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from brookmill.operators.deliveries import each_delivery
+from brookmill.session import default_settings, listing_settings
 from brookmill.tables import LoadTable, StoredTable
 
+# On a mounted file system Spark's default starts several processes for every checkpoint file that it renames.
+_MOUNTED_STORAGE = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    )
+}
+
 
 @dataclass(frozen=True)
 class Increment:
@@ -46,21 +54,37 @@ class Increment:
             table.append(rows, add_columns=add_columns, marks=self.marks)
 
 
-def stream_writer(stream: DataFrame, name: str, checkpoint: str, interval: str | None) -> DataStreamWriter:
-    writer = stream.writeStream.queryName(name).option("checkpointLocation", checkpoint)
-    return writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-
+def start_stream(
+    stream: DataFrame,
+    table: StoredTable,
+    launch: Callable[[DataStreamWriter], StreamingQuery],
+    interval: str | None,
+    name: str | None = None,
+) -> StreamingQuery:
+    """Start a stream that feeds `table` and keeps its checkpoint in the same warehouse. `launch` picks the sink.
 
-def table_writer(stream: DataFrame, table: StoredTable, interval: str | None, name: str | None = None) -> DataStreamWriter:
-    """A writer named after `table`, with its checkpoint in the same warehouse. A second stream needs its own `name`."""
+    The stream is named after the table, so a second stream into one table needs its own `name`.
+    """
     warehouse, name = table.warehouse, name or table.name
-    return stream_writer(stream, f"{warehouse.database}.{name}", warehouse.checkpoint(name), interval)
+    writer = stream.writeStream.queryName(f"{warehouse.database}.{name}")
+    writer = writer.option("checkpointLocation", warehouse.checkpoint(name))
+    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    settings = listing_settings(table.spark) | (_MOUNTED_STORAGE if warehouse.root.startswith("file:") else {})
+    with default_settings(table.spark, settings):
+        return launch(writer)
 
 
 def for_each_increment(
-    writer: DataStreamWriter, apply: Callable[[Increment], object], *, delivery: str | None = None
+    stream: DataFrame,
+    table: StoredTable,
+    apply: Callable[[Increment], object],
+    interval: str | None,
+    *,
+    name: str | None = None,
+    mode: str = "append",
+    delivery: str | None = None,
 ) -> StreamingQuery:
-    """Start a stream that calls `apply` for each increment.
+    """Start a stream that feeds `table` by calling `apply` for each increment of the given output `mode`.
 
     Jobs whose result depends on how rows are grouped name a `delivery` column of whole numbers. Each delivery is
     then an increment of its own, in ascending order, even when a backlog brings several at once.
@@ -79,4 +103,7 @@ def for_each_increment(
         finally:
             rows.unpersist()
 
-    return writer.foreachBatch(process).start()
+    def launch(writer: DataStreamWriter) -> StreamingQuery:
+        return writer.outputMode(mode).foreachBatch(process).start()
+
+    return start_stream(stream, table, launch, interval, name)

@@ -18,10 +18,13 @@ from brookmill.sources.files import (
     with_source_file,
 )
 from brookmill.sources.json_records import discover_fields, parse_lines
-from brookmill.streaming.increments import Increment, for_each_increment, table_writer
+from brookmill.streaming.increments import Increment, for_each_increment
 from brookmill.streaming.sinks import append_stream
 from brookmill.tables import LoadTable, SinkTable, StoredTable
 
+# A larger backlog is worked off in several increments, so a failure does not undo days of work.
+MAX_INCREMENT_BYTES = 256 * 1024**3
+
 _LINE = "__line"
 _PROBLEM = "__problem"
 
@@ -31,13 +34,14 @@ def ingest_files(
 ) -> StreamingQuery:
     """Append the rows of new files. A schema that is not declared is inferred once and kept; see `stream_files`."""
     schemas = table.warehouse.checkpoint(f"{table.name}_schema")
-    rows = stream_files(table.spark, folder, file_format, schema_folder=schemas, add_columns=add_columns)
+    rows = stream_files(table.spark, folder, _paced(file_format), schema_folder=schemas, add_columns=add_columns)
     return append_stream(rows, table, interval)
 
 
 def ingest_whole_files(root: str, table: SinkTable, interval: str | None = None) -> StreamingQuery:
     """Append one row per new file with its relative `file_path`, `size_bytes`, `modified_at` and `content`."""
-    return append_stream(under_root(stream_files(table.spark, root, WHOLE_FILES), root), table, interval)
+    files = stream_files(table.spark, root, _paced(WHOLE_FILES))
+    return append_stream(under_root(files, root), table, interval)
 
 
 def ingest_json_lines(
@@ -63,7 +67,7 @@ def ingest_evolving_json_lines(
             new = discover_fields(increment.rows, _LINE, table.schema.names)
             increment.append_once(table, _typed(increment.rows, StructType([*known, *new])), add_columns=True)
 
-    return for_each_increment(table_writer(lines, table, interval), apply)
+    return for_each_increment(lines, table, apply, interval)
 
 
 def ingest_json_lines_with_quarantine(
@@ -91,11 +95,16 @@ def ingest_json_lines_with_quarantine(
 
     table.create(sound(parsed).schema)
     quarantine.create(bad(parsed).schema)
-    return for_each_increment(table_writer(parsed, table, interval), apply)
+    return for_each_increment(parsed, table, apply, interval)
+
+
+def _paced(file_format: FileFormat) -> FileFormat:
+    is_limited = any(option.lower().endswith("pertrigger") for option in file_format.options)
+    return file_format if is_limited else file_format.with_options(maxBytesPerTrigger=str(MAX_INCREMENT_BYTES))
 
 
 def _lines(table: StoredTable, folder: str) -> DataFrame:
-    return with_source_file(stream_files(table.spark, folder, TEXT_LINES)).withColumnRenamed("value", _LINE)
+    return with_source_file(stream_files(table.spark, folder, _paced(TEXT_LINES))).withColumnRenamed("value", _LINE)
 
 
 def _typed(lines: DataFrame, schema: Schema) -> DataFrame:

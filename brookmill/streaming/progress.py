@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from brookmill.sqltext import quote
-from brookmill.streaming.increments import Increment, for_each_increment, table_writer
+from brookmill.streaming.increments import Increment, for_each_increment
 from brookmill.tables import Warehouse
 
 _LOG_COLUMNS = "delivery INT, input_rows BIGINT, total_rows BIGINT, groups_tracked BIGINT, duration_ms BIGINT"
@@ -33,7 +33,7 @@ class LoggedCount:
             F.expr("count(1) AS row_count"), F.expr(f"max({quote(self._delivery)}) AS last_delivery")
         )
         self.counts.create(aggregate.schema)
-        return for_each_increment(table_writer(aggregate, self.counts, interval).outputMode("complete"), self._store)
+        return for_each_increment(aggregate, self.counts, self._store, interval, mode="complete")
 
     def _store(self, increment: Increment) -> None:
         started, rows_before = time.monotonic(), self.counts.mark("total_rows", 0)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from brookmill.session import unique_name
-from brookmill.streaming.increments import Increment, for_each_increment, table_writer
+from brookmill.streaming.increments import Increment, for_each_increment
 from brookmill.streaming.sinks import Transform
 from brookmill.tables import LoadTable
 
@@ -30,4 +30,4 @@ def append_rebuildable(
         elif increment.is_new_to(table):
             increment.append_once(table, prepare(increment.rows))
 
-    return for_each_increment(table_writer(stream, table, interval, name), apply)
+    return for_each_increment(stream, table, apply, interval, name=name)

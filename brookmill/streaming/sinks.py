@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from brookmill.operators.picking import greatest_per_key
 from brookmill.operators.quality import CheckedTable
-from brookmill.streaming.increments import Increment, for_each_increment, table_writer
+from brookmill.streaming.increments import Increment, for_each_increment, start_stream
 from brookmill.tables import KeyedTable, LoadTable, SinkTable, Table
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -21,10 +21,9 @@ def append_stream(
     """Append every row exactly once. Use a `LoadTable`, and a `name` per stream, if the table has other writers."""
     if isinstance(table, SinkTable):
         table.accept(stream.schema)
-        return table_writer(stream, table, interval).format("parquet").toTable(table.full_name)
+        return start_stream(stream, table, lambda writer: writer.format("parquet").toTable(table.full_name), interval)
     table.create(stream.schema)
-    writer = table_writer(stream, table, interval, name)
-    return for_each_increment(writer, lambda increment: increment.append_once(table, increment.rows))
+    return for_each_increment(stream, table, lambda new: new.append_once(table, new.rows), interval, name=name)
 
 
 def append_checked(
@@ -40,14 +39,13 @@ def append_checked(
         if increment.is_new_to(target.table):
             target.append(prepare(increment.rows), update_id=increment.name, marks=increment.marks)
 
-    return for_each_increment(table_writer(stream, target.table, interval), apply)
+    return for_each_increment(stream, target.table, apply, interval)
 
 
 def replace_with_aggregate(aggregate: DataFrame, table: Table, interval: str | None = None) -> StreamingQuery:
     """Replace the table with the whole of a streaming aggregate whenever there are new rows."""
     table.create(aggregate.schema)
-    writer = table_writer(aggregate, table, interval).outputMode("complete")
-    return for_each_increment(writer, lambda increment: table.replace(increment.rows))
+    return for_each_increment(aggregate, table, lambda whole: table.replace(whole.rows), interval, mode="complete")
 
 
 def upsert_aggregate(aggregate: DataFrame, table: KeyedTable, interval: str | None = None) -> StreamingQuery:
@@ -58,6 +56,9 @@ def upsert_aggregate(aggregate: DataFrame, table: KeyedTable, interval: str | No
     table.create(aggregate.schema)
 
     def apply(increment: Increment) -> None:
+        if not table.row_count:
+            table.replace(increment.rows, operation="MERGE")
+            return
         changed = increment.rows.persist()
 
         def overwrite(stored: DataFrame) -> DataFrame:
@@ -65,8 +66,8 @@ def upsert_aggregate(aggregate: DataFrame, table: KeyedTable, interval: str | No
             return greatest_per_key(both, table.keys, ["__changed"]).drop("__changed")
 
         try:
-            table.update(changed, overwrite) if table.row_count else table.replace(changed, operation="MERGE")
+            table.update(changed, overwrite)
         finally:
             changed.unpersist()
 
-    return for_each_increment(table_writer(aggregate, table, interval).outputMode("update"), apply)
+    return for_each_increment(aggregate, table, apply, interval, mode="update")

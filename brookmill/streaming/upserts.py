@@ -16,7 +16,7 @@ from brookmill.operators.merge import Merge, merge_into
 from brookmill.operators.picking import least_per_key
 from brookmill.session import run_together
 from brookmill.sqltext import quote
-from brookmill.streaming.increments import Increment, for_each_increment, table_writer
+from brookmill.streaming.increments import Increment, for_each_increment
 from brookmill.tables import KeyedTable, LoadTable, Table
 
 _NEWEST_SECOND = "newest_second"
@@ -45,7 +45,7 @@ def merge_stream(
             lambda: increment.append_once(keyless, increment.rows.where(f"NOT {rules.has_key}")),
         )
 
-    return for_each_increment(table_writer(stream, table, interval), apply, delivery=delivery)
+    return for_each_increment(stream, table, apply, interval, delivery=delivery)
 
 
 def append_first_seen(
@@ -64,7 +64,7 @@ def append_first_seen(
         seen = table.read().select(*keys).join(increment.rows.select(*keys).distinct(), keys, "left_semi")
         increment.append_once(table, offered.join(seen, keys, "left_anti"))
 
-    return for_each_increment(table_writer(stream, table, interval), apply)
+    return for_each_increment(stream, table, apply, interval)
 
 
 def route_late_rows(
@@ -105,4 +105,4 @@ def route_late_rows(
             late.spark, lambda: route(increment, late, is_late), lambda: route(increment, on_time, f"NOT {is_late}")
         )
 
-    return for_each_increment(table_writer(stream, on_time, interval), apply, delivery=delivery)
+    return for_each_increment(stream, on_time, apply, interval, delivery=delivery)

@@ -28,6 +28,9 @@ Check = Callable[[], object]
 # Gives `rows_inserted` and `rows_updated` for the history once the rows are written.
 Counts = Callable[[], Mapping[str, int]]
 
+# The history entry says that a folder is complete, so the folder needs no marker file.
+_WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 def resolve_marks(marks: Marks | None) -> Mapping[str, Any]:
     return marks() if callable(marks) else marks or {}
@@ -148,7 +151,7 @@ class StoredTable(ABC):
         folder = self._new_folder()
         written = Observation()
         try:
-            writer = rows.observe(written, F.expr("count(1) AS rows")).write
+            writer = rows.observe(written, F.expr("count(1) AS rows")).write.options(**_WRITE_OPTIONS)
             writer.parquet(f"{self.location}/{folder}", partitionBy=partition_by)
             if check:
                 check()

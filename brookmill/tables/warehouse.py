@@ -6,7 +6,7 @@ import re
 import threading
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
-from typing import Any, TypeVar
+from typing import Any, Self, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,6 +23,8 @@ Clock = Callable[[], datetime]
 AnyTable = TypeVar("AnyTable", bound=StoredTable)
 
 _KINDS = {kind.__name__: kind for kind in (Table, SinkTable, LoadTable, PartitionedTable, KeyedTable)}
+# Stands for the database in a saved view, since a later session may choose another name for it.
+_OWN_DATABASE = "<database>."
 
 
 def system_clock() -> datetime:
@@ -39,6 +41,7 @@ class Warehouse:
         self.storage = Storage(spark, root)
         self.root = self.storage.root
         self._tables: dict[str, StoredTable] = {}
+        self._views = NumberedRecords(self.storage, f"{self.root}/_views")
         self._lock = threading.Lock()
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(database)} LOCATION {literal(self.root)}")
 
@@ -83,11 +86,28 @@ class Warehouse:
     def table_names(self) -> list[str]:
         return [name for name in self.storage.names(self.root) if self.storage.exists(self._history(name).folder)]
 
-    def define_view(self, name: str, query: str, comment: str | None = None) -> DataFrame:
-        """Name a SQL query. The view stores no rows and always shows its tables as they are."""
-        described = f"COMMENT {literal(comment)}" if comment else ""
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualify(name)} {described} AS {query}")
-        return self.spark.table(self.qualify(name))
+    def define_view(self, name: str, query: str, comment: str) -> None:
+        """Name a SQL query over tables of this warehouse. The view stores no rows and always shows their latest."""
+        view = {"name": name, "query": query.replace(f"{quote(self.database)}.", _OWN_DATABASE), "comment": comment}
+        self._register_view(**view)
+        with self._lock:
+            if self._saved_views().get(name) != view:
+                self._views.write(self._views.count(), view)
+
+    def attach(self) -> Self:
+        """Make all tables and views known to this session's catalog, so that SQL can use them."""
+        for name in self.table_names():
+            self.open(name)
+        for view in self._saved_views().values():
+            self._register_view(**view)
+        return self
+
+    def _saved_views(self) -> dict[str, dict[str, str]]:
+        return {view["name"]: view for view in map(self._views.read, range(self._views.count()))}
+
+    def _register_view(self, name: str, query: str, comment: str) -> None:
+        query = query.replace(_OWN_DATABASE, f"{quote(self.database)}.")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualify(name)} COMMENT {literal(comment)} AS {query}")
 
     def _history(self, name: str) -> NumberedRecords:
         return NumberedRecords(self.storage, f"{self.root}/{name}/history")

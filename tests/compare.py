@@ -7,6 +7,7 @@ from collections import Counter
 from collections.abc import Iterable, Sequence
 from datetime import UTC, datetime
 from pathlib import Path
+from statistics import fmean
 from typing import Any
 
 import duckdb
@@ -38,10 +39,18 @@ def assert_rows(actual: DataFrame, expected: Iterable[Sequence]) -> None:
 
 def assert_matches_sql(actual: DataFrame | pa.Table, connection: duckdb.DuckDBPyConnection, sql: str) -> None:
     expected = connection.sql(sql).to_arrow_table()
-    assert actual.schema.names == expected.schema.names
+    assert actual.schema.names == expected.schema.names, f"{actual.schema.names} are not {expected.schema.names}"
     _assert_same(rows_of(actual), rows_of(expected))
 
 
+def mean_share_spanned(files: Iterable[Sequence[Sequence]], column: int) -> float:
+    """The share of a column's values that lie strictly within a file's range, averaged over the files."""
+    per_file = [[row[column] for row in rows if row[column] is not None] for rows in files]
+    everything = [value for values in per_file for value in values]
+    ranges = [(min(values), max(values)) for values in per_file if values]
+    return fmean(sum(low < value < high for value in everything) / len(everything) for low, high in ranges)
+
+
 def _plain(value: Any) -> Any:
     if isinstance(value, datetime) and value.tzinfo:
         return value.astimezone(UTC).replace(tzinfo=None)

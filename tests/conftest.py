@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
+from duckdb import DuckDBPyConnection
 from pyspark.sql import DataFrame, SparkSession
 
 from brookmill import Warehouse, build_session
@@ -12,8 +13,8 @@ from brookmill.schemas import as_struct
 from brookmill.session import small_frame, unique_name
 from brookmill.skew import ROWS_PER_TASK_SETTING
 from brookmill.tables.keyed import ROWS_PER_BUCKET_SETTING
-
-pytest.register_assert_rewrite("tests.compare")
+from tests.awkward_data import write_awkward_datasets
+from tests.compare import open_datasets
 
 
 @pytest.fixture(scope="session")
@@ -24,6 +25,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.checkpoint.dir": str(scratch / "shared"),
         "spark.sql.warehouse.dir": str(scratch / "catalog"),
         "spark.driver.memory": "4g",
+        # The tests are short, so the JVM's optimising compiler would cost more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC, so that any result that depends on the session's time zone shows up.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
@@ -35,8 +38,21 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample_dir() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+
+
+@pytest.fixture(scope="session", params=["sample", "awkward"])
+def data_dir(request: pytest.FixtureRequest, spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A folder of all datasets: the sample data, and then a few hand-made rows full of edge cases."""
+    if request.param == "sample":
+        return request.getfixturevalue("sample_dir")
+    return write_awkward_datasets(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def duck(data_dir: str) -> DuckDBPyConnection:
+    return open_datasets(data_dir)
 
 
 @pytest.fixture

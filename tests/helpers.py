@@ -20,11 +20,12 @@ from brookmill.storage import NumberedRecords
 
 
 def land(folder: Path, files: dict[str, str]) -> str:
-    """Write text files under `folder` and return the folder."""
+    """Put text files under `folder`, each appearing whole, and return the folder."""
     folder.mkdir(parents=True, exist_ok=True)
     for name, content in files.items():
         (folder / name).parent.mkdir(parents=True, exist_ok=True)
-        (folder / name).write_bytes(content.encode())
+        (folder / ".arriving").write_bytes(content.encode())
+        (folder / ".arriving").replace(folder / name)
     return str(folder)
 
 

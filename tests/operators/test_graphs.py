@@ -4,7 +4,7 @@ from itertools import pairwise, permutations
 
 import pytest
 
-from brookmill.operators.centrality import basket_page_rank
+from brookmill.operators.centrality import page_rank
 from brookmill.operators.components import connected_components
 from brookmill.operators.cooccurrence import Baskets
 from tests.compare import assert_rows
@@ -55,7 +55,8 @@ def test_giant_basket_is_never_unfolded(spark):
     assert_rows(baskets.top_partners(1).groupBy("other").count(), [(0, items - 1), (1, 1)])
 
 
-def test_page_rank_equals_the_iteration_over_pairs(frame, any_size):
+@pytest.mark.parametrize("max_unfolded_lines", [1_000, 8])
+def test_page_rank_equals_the_iteration_over_pairs(frame, any_size, max_unfolded_lines):
     lines = random_lines()
     shared, _ = count_shared(lines)
     scores = dict.fromkeys(shared, 1 / len(shared))
@@ -64,11 +65,11 @@ def test_page_rank_equals_the_iteration_over_pairs(frame, any_size):
             item: 0.15 / len(shared) + 0.85 * sum(scores[other] * n / shared[other].total() for other, n in others.items())
             for item, others in shared.items()
         }
-    assert_rows(basket_page_rank(frame(LINE_COLUMNS, lines), iterations=5), scores.items())
+    assert_rows(page_rank(Baskets(frame(LINE_COLUMNS, lines), max_unfolded_lines).store(), iterations=5), scores.items())
 
 
 def test_items_that_share_nothing_have_no_rank(frame):
-    assert basket_page_rank(frame(LINE_COLUMNS, [(1, 1), (2, 2)])).count() == 0
+    assert page_rank(Baskets(frame(LINE_COLUMNS, [(1, 1), (2, 2)]))).count() == 0
 
 
 @pytest.mark.parametrize("max_edges_in_task", [10_000, 20])

@@ -2,7 +2,6 @@ import random
 from collections import defaultdict
 from datetime import UTC, datetime, timedelta
 from itertools import pairwise
-from statistics import fmean
 
 import pytest
 
@@ -10,7 +9,7 @@ from brookmill.operators.describe import describe_columns, profile_table
 from brookmill.operators.expiry import expire, expired_files, retention_report
 from brookmill.operators.layout import cluster, compact, file_totals
 from brookmill.tables import TableError
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_rows, mean_share_spanned, rows_of
 from tests.helpers import failing_writes_to, local_path
 
 START = datetime(2024, 1, 1, tzinfo=UTC)
@@ -23,14 +22,6 @@ def rows_by_file(table):
     return [files[name] for name in sorted(files)]
 
 
-def mean_share_spanned(files, column):
-    """The share of a column's values that lie strictly within a file's range, averaged over the files."""
-    per_file = [[row[column] for row in rows if row[column] is not None] for rows in files]
-    everything = [value for values in per_file for value in values]
-    ranges = [(min(values), max(values)) for values in per_file if values]
-    return fmean(sum(low < value < high for value in everything) / len(everything) for low, high in ranges)
-
-
 def test_compaction_keeps_the_rows_and_meets_the_target_size(warehouse, spark):
     table, rows = warehouse.table("numbers"), spark.range(0, 600, numPartitions=12).selectExpr("id % 500 AS n")
     table.create_as(rows)
