@@ -8,7 +8,7 @@ from datetime import timedelta
 
 from brookmill.operators.cdc import ChangeFeed
 from brookmill.operators.describe import profile_table
-from brookmill.operators.expiry import DEFAULT_RETENTION, expired_folders
+from brookmill.operators.expiry import DEFAULT_RETENTION, abandoned_folders, expired_folders
 from brookmill.operators.layout import TARGET_FILE_BYTES, cluster, compact
 from brookmill.operators.merge import Merge, merge_into
 from brookmill.plans.bookstore.flow import BookstoreFlow
@@ -77,8 +77,9 @@ def optimize(warehouse: Warehouse, args: Namespace) -> None:
 
 
 def expired(warehouse: Warehouse, args: Namespace) -> None:
-    """Print the folders of a table that were superseded longer ago than the retention."""
-    for folder in expired_folders(warehouse.open(args.table), args.retain_hours * _HOUR):
+    """Print the folders of a table that are no longer needed: expired versions and writes that broke off."""
+    table = warehouse.open(args.table)
+    for folder in expired_folders(table, args.retain_hours * _HOUR) + abandoned_folders(table):
         print(folder)
 
 

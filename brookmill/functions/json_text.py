@@ -127,5 +127,6 @@ def _text_fields(paths: list[list[str]]) -> list[str]:
     for name, rests in children.items():
         if any(rests) and not all(rests):
             raise ValueError(f"Field {name} cannot be read both as a whole and by its parts in one pass.")
-        fields.append(f"{quote(name)} struct<{', '.join(_text_fields(rests))}>" if any(rests) else f"{quote(name)} STRING")
+        field_type = f"struct<{', '.join(_text_fields(rests))}>" if any(rests) else "STRING"
+        fields.append(f"{quote(name)} {field_type}")
     return fields

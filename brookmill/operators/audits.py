@@ -65,7 +65,10 @@ def arrival_report(changes: DataFrame, feed: ChangeFeed, delivery: str) -> DataF
         *quote_all(keys), f"IF({feed.is_row_change}, {feed.sequence_value}, NULL) AS at", f"{feed.is_delete} AS deleted"
     )
     # The window sees one row per key and delivery, however many changes a key has.
-    earlier = f"PARTITION BY {name_list(feed.keys)} ORDER BY {quote(delivery)} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    earlier = (
+        f"PARTITION BY {name_list(feed.keys)} ORDER BY {quote(delivery)} "
+        "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    )
     marks = (
         arrivals.where("at IS NOT NULL")
         .groupBy(*keys)

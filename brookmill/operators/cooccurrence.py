@@ -62,7 +62,8 @@ class Baskets:
             )
         return (
             top_per_group(candidates, ["item"], _STRONGEST_FIRST, k + 1)
-            .selectExpr("item", "place - 1 AS place", "other", "together", "max(together) OVER (PARTITION BY item) AS baskets")
+            .selectExpr("item", "place - 1 AS place", "other", "together")
+            .selectExpr("*", "max(together) OVER (PARTITION BY item) AS baskets")
             .where("place > 0")
         )
 
@@ -72,8 +73,8 @@ class Baskets:
         if not self._bulk:
             return partners.groupBy("item").agg(F.expr("count(1) AS partners"))
         outside_bulk = self._bulk.with_shared(partners).where("shared = 0").selectExpr("item", "1L AS partners")
-        totals = outside_bulk.union(self._bulk.partner_counts()).groupBy("item").agg(F.expr("sum(partners) AS partners"))
-        return totals.where("partners > 0")
+        counts = outside_bulk.union(self._bulk.partner_counts())
+        return counts.groupBy("item").agg(F.expr("sum(partners) AS partners")).where("partners > 0")
 
 
 def _count_pairs(lines: DataFrame) -> DataFrame:
@@ -121,7 +122,7 @@ class _BulkClasses:
 
         Members of a class tie with each other, so only its smallest can be among them.
         """
-        heads = top_per_group(self._members, ["class"], "item", k + 1).selectExpr("item AS other", "class AS other_class")
+        heads = top_per_group(self._members.toDF("other", "other_class"), ["other_class"], "other", k + 1).drop("place")
         reachable = lookup_join(self._overlaps, heads, ["other_class"], "inner")
         best = top_per_group(reachable, ["class"], "shared DESC, other", k + 1)
         itself = self.lines.groupBy("item").count().selectExpr("item", "item AS other", "count AS shared")

@@ -29,7 +29,8 @@ def profile_table(spark: SparkSession, name: str) -> DataFrame:
     """
     table = spark.table(name)
     nulls = [f"count_if({quote(column)} IS NULL) AS nulls_{index}" for index, column in enumerate(table.columns)]
-    per_file = table.groupBy("_metadata.file_path", "_metadata.file_size").agg(*map(F.expr, ["count(1) AS rows", *nulls]))
+    files = table.groupBy("_metadata.file_path", "_metadata.file_size")
+    per_file = files.agg(F.expr("count(1) AS rows"), *map(F.expr, nulls))
     columns = ", ".join(f"{entry}, nulls[{index}]" for index, entry in enumerate(_column_entries(table)))
     return per_file.selectExpr(
         f"array({', '.join(f'coalesce(sum(nulls_{index}), 0)' for index in range(len(nulls)))}) AS nulls",

@@ -56,6 +56,17 @@ def expired_folders(
     return [folder for folder in folders if table.storage.exists(folder)]
 
 
+def abandoned_folders(table: StoredTable) -> list[str]:
+    """The folders of writes that broke off and can no longer go live, because another write took their version."""
+    named = table.history().selectExpr("explode(map_values(folders)) AS folder")
+    published = {row[0] for row in named.selectExpr("split_part(folder, '/', 2)").distinct().collect()}
+    return [
+        folder
+        for version, folder in table.written_folders()
+        if version <= table.current.version and folder.rsplit("/", 1)[-1] not in published
+    ]
+
+
 def expired_files(
     table: StoredTable, retention: timedelta = DEFAULT_RETENTION, now: datetime | None = None
 ) -> DataFrame:

@@ -7,14 +7,17 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from brookmill.operators.ranges import cut_points, range_number, sample_points
+from brookmill.sources.files import SOURCE_FILE
 from brookmill.sources.inventory import data_files
 from brookmill.sqltext import quote, quote_all
 from brookmill.tables import LoadTable, StoredTable, Table, TableError, Version
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
+_OPERATION = "OPTIMIZE"
 # Each column is ranked this many bits finer than the files need, so that a file covers many cells of the curve.
 _EXTRA_RANK_BITS = 3
 _MAX_RANK_BITS = 12
@@ -24,6 +27,10 @@ class FileTotals(NamedTuple):
     file_count: int
     size_bytes: int
 
+    @property
+    def mean_bytes(self) -> float:
+        return self.size_bytes / self.file_count
+
 
 def file_totals(table: StoredTable) -> FileTotals:
     """The number and total size of a table's live data files."""
@@ -32,11 +39,22 @@ def file_totals(table: StoredTable) -> FileTotals:
 
 
 def compact(table: StoredTable, target_file_bytes: int = TARGET_FILE_BYTES) -> Version:
-    """Rewrite many small files as few files of about `target_file_bytes`, without a shuffle."""
+    """Rewrite many small files as few files of about `target_file_bytes`, without a shuffle.
+
+    Nothing is rewritten if that would give no fewer files. Of a `LoadTable`, only the loads with small files are.
+    """
     with table.lock:
-        before = file_totals(table)
-        files = max(1, min(before.file_count, math.ceil(before.size_bytes / target_file_bytes)))
-        return _rewrite(table, table.read().coalesce(files))
+        _require_free_layout(table)
+        parts = _totals_per_partition(table)
+        if isinstance(table, LoadTable):
+            parts = {name: part for name, part in parts.items() if part.mean_bytes < target_file_bytes / 2}
+        files = math.ceil(sum(part.size_bytes for part in parts.values()) / target_file_bytes)
+        if files >= sum(part.file_count for part in parts.values()):
+            return table.record(_OPERATION)
+        if isinstance(table, LoadTable):
+            rows = table.read_partitions(parts).coalesce(files)
+            return table.replace(rows, parts, operation=_OPERATION, counts=_no_changes)
+        return table.replace(table.read().coalesce(files), operation=_OPERATION, counts=_no_changes)
 
 
 def cluster(
@@ -47,6 +65,7 @@ def cluster(
     One column gives files with consecutive ranges. Several are combined along a Z-order curve.
     """
     with table.lock:
+        _require_free_layout(table)
         files = max(min_files, math.ceil(file_totals(table).size_bytes / target_file_bytes))
         rows = table.read()
         if len(columns) == 1:
@@ -60,7 +79,7 @@ def cluster(
             .repartitionByRange(files, *order)
             .sortWithinPartitions(*order)
         )
-        return _rewrite(table, arranged.drop(*order))
+        return table.replace(arranged.drop(*order), operation=_OPERATION, counts=_no_changes)
 
 
 def with_z_order(rows: DataFrame, columns: Sequence[str], row_count: int, cells: int, name: str) -> DataFrame:
@@ -83,7 +102,20 @@ def with_z_order(rows: DataFrame, columns: Sequence[str], row_count: int, cells:
     return rows.selectExpr("*", *ranks).selectExpr(*quote_all(rows.columns), f"{interleaved} AS {quote(name)}")
 
 
-def _rewrite(table: StoredTable, rows: DataFrame) -> Version:
+def _totals_per_partition(table: Table | LoadTable) -> dict[str, FileTotals]:
+    per_folder = (
+        data_files(table.spark, table.live_folders)
+        .groupBy(F.expr(f"split_part({SOURCE_FILE}, '/', -2)"))
+        .agg(F.expr("count(1)"), F.expr("sum(size_bytes)"))
+    )
+    partition_of = {folder.rsplit("/", 1)[-1]: name for name, folder in table.current.folders.items()}
+    return {partition_of[folder]: FileTotals(*totals) for folder, *totals in per_folder.collect()}
+
+
+def _require_free_layout(table: StoredTable) -> None:
     if not isinstance(table, Table | LoadTable):
         raise TableError(f"The files of {table.full_name}, a {type(table).__name__}, are laid out by its writer.")
-    return table.replace(rows, operation="OPTIMIZE", counts=lambda: {"rows_inserted": 0, "rows_updated": 0})
+
+
+def _no_changes() -> dict[str, int]:
+    return {"rows_inserted": 0, "rows_updated": 0}

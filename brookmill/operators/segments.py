@@ -32,7 +32,6 @@ def assign_segments(rows: DataFrame, measures: Sequence[str], segments: int, see
         for x, (mean, deviation) in zip(logs, moments, strict=True)
     ]
     points = rows.withColumn("__features", array_to_vector(F.expr(f"array({', '.join(features)})")))
-    k_means = KMeans(
-        k=segments, seed=seed, tol=_SETTLED_SHIFT, maxIter=_MAX_ITERATIONS, featuresCol="__features", predictionCol="segment"
-    )
-    return k_means.fit(points).transform(points).drop("__features")
+    k_means = KMeans(k=segments, seed=seed, tol=_SETTLED_SHIFT, maxIter=_MAX_ITERATIONS)
+    model = k_means.setFeaturesCol("__features").setPredictionCol("segment").fit(points)
+    return model.transform(points).drop("__features")

@@ -24,13 +24,14 @@ def distinct_per_period(rows: DataFrame, day: str, value: str, name: str) -> Dat
     Rows are sketched once per day; the longer periods are unions of the daily sketches.
     """
     sketch = F.expr(f"hll_sketch_agg({quote(value)}, {DISTINCT_SKETCH_BITS}) AS sketch")
+    estimate = F.expr(f"hll_sketch_estimate(hll_union_agg(sketch)) AS {quote(name)}")
     day_text = f"CAST({quote(day)} AS STRING)"
     return (
         rows.groupBy(day)
         .agg(F.expr("count(1) AS row_count"), sketch)
         .selectExpr(f"explode(array({day_text}, substr({day_text}, 1, 7), 'all')) AS period", "row_count", "sketch")
         .groupBy("period")
-        .agg(F.expr("sum(row_count) AS row_count"), F.expr(f"hll_sketch_estimate(hll_union_agg(sketch)) AS {quote(name)}"))
+        .agg(F.expr("sum(row_count) AS row_count"), estimate)
     )
 
 

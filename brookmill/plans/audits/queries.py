@@ -21,7 +21,12 @@ CHANGE_FEEDS = {
 }
 
 # The column by which each feed is joined or merged.
-JOIN_KEYS = {"order_feed": "customer_id", "book_changes": "book_id", "user_changes": "user_id", "iot_updates": "device_id"}
+JOIN_KEYS = {
+    "order_feed": "customer_id",
+    "book_changes": "book_id",
+    "user_changes": "user_id",
+    "iot_updates": "device_id",
+}
 
 HOT_SHARE = 0.01
 
@@ -34,13 +39,14 @@ def primary_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def change_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many changes of each feed lack a key, sequence or known operation, repeat or contradict each other."""
-    found = {name: feed_problems(read_records(spark, data_dir, name), *columns) for name, columns in CHANGE_FEEDS.items()}
+    found = {name: feed_problems(read_records(spark, data_dir, name), *roles) for name, roles in CHANGE_FEEDS.items()}
     return _stacked(found).toDF("feed", "problem", "row_count")
 
 
 def orphan_reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers and books that orders name but the lookups lack, which enrichment would blank or lose."""
-    return jobs.orphans(*(read_dataset(spark, data_dir, name) for name in ("order_feed", "customer_profiles", "book_changes")))
+    orders, profiles = read_dataset(spark, data_dir, "order_feed"), read_dataset(spark, data_dir, "customer_profiles")
+    return jobs.orphans(orders, profiles, read_dataset(spark, data_dir, "book_changes"))
 
 
 def hot_keys_approx(spark: SparkSession, data_dir: str, share: float = HOT_SHARE) -> DataFrame:

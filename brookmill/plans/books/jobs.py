@@ -10,7 +10,7 @@ from brookmill.operators import cdc
 from brookmill.operators.ordered import as_of_join
 from brookmill.plans.datasets import BOOK_CHANGE_COLUMNS, DELIVERY
 from brookmill.schemas import as_struct
-from brookmill.sources.files import FileFormat
+from brookmill.sources.files import RAW_MISFIT, FileFormat
 from brookmill.streaming.changes import CountedCurrentRows, CurrentRows
 from brookmill.streaming.ingest import ingest_files
 from brookmill.tables import SinkTable, Table, Warehouse
@@ -30,7 +30,7 @@ def bronze_table(warehouse: Warehouse) -> SinkTable:
 def ingest_bronze(warehouse: Warehouse, folder: str, interval: str | None = None) -> StreamingQuery:
     """Append the feed's new JSON files to `books_bronze`. Storing text means that no value can be misread."""
     text_columns = ", ".join(f"{name} STRING" for name in as_struct(BOOK_CHANGE_COLUMNS).names)
-    raw_json = FileFormat("json", infer_types=False, expected=text_columns)
+    raw_json = FileFormat("json", infer_types=False, expected=f"{text_columns}, {RAW_MISFIT}")
     return ingest_files(folder, raw_json, bronze_table(warehouse), interval)
 
 

@@ -10,7 +10,9 @@ from brookmill.plans.orders.shapes import with_order_time
 from brookmill.session import run_together
 from brookmill.tables import Warehouse
 
-_ORDER_COLUMNS = "order_id BIGINT, order_time TIMESTAMP, customer_id BIGINT, quantity BIGINT, total DOUBLE, books ARRAY<BIGINT>"
+_ORDER_COLUMNS = (
+    "order_id BIGINT, order_time TIMESTAMP, customer_id BIGINT, quantity BIGINT, total DOUBLE, books ARRAY<BIGINT>"
+)
 
 
 class BaseTables:

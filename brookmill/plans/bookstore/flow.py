@@ -36,18 +36,17 @@ BOOKS_FOLDER = "books"
 _POLL_SECONDS = 0.2
 
 
-def define_books_sales(warehouse: Warehouse, cleaned_orders: str, current_books: str) -> DataFrame:
-    """Define the view `books_sales` over the two named tables: a title and quantity for each ordered book.
+def books_sales_sql(cleaned_orders: str, current_books: str) -> str:
+    """The view `books_sales` over the two named tables: a title and quantity for each ordered book.
 
     The quantity is that of the whole order, repeated on each of its books, so its sum is not the copies sold.
+    A view cannot look for hot keys beforehand; adaptive execution splits the rows of a best-seller when it runs.
     """
-    query = f"""
+    return f"""
         SELECT listed.title, sold.quantity
         FROM (SELECT quantity, explode(books.book_id) AS book_id FROM {cleaned_orders}) AS sold
         JOIN {current_books} AS listed USING (book_id)
     """
-    warehouse.define_view("books_sales", query, "The title and order quantity of every ordered book")
-    return warehouse.spark.table(warehouse.qualify("books_sales"))
 
 
 class RunningFlow:
@@ -95,16 +94,17 @@ class BookstoreFlow:
 
     def refresh(self) -> None:
         """Take up the files that have landed since the last run, bring every layer up to date, and return."""
+        spark = self.warehouse.spark
 
         def refresh_orders() -> None:
-            run_together(self.warehouse.spark, self._refresh_customers, lambda: self._ingest_orders().awaitTermination())
+            run_together(spark, self._refresh_customers, lambda: self._ingest_orders().awaitTermination())
             self._clean_orders().awaitTermination()
 
         def refresh_books() -> None:
             self._ingest_books().awaitTermination()
             self._apply_book_changes().awaitTermination()
 
-        run_together(self.warehouse.spark, refresh_orders, refresh_books)
+        run_together(spark, refresh_orders, refresh_books)
         self._define_gold()
 
     def start(self, interval: str = "1 second") -> RunningFlow:
@@ -182,4 +182,5 @@ class BookstoreFlow:
         """Make sure that both gold outputs exist, even if no file has landed yet."""
         if not self.author_counts.exists:
             self._refresh_author_counts()
-        define_books_sales(self.warehouse, self.orders_cleaned.table.full_name, self.books_silver.full_name)
+        query = books_sales_sql(self.orders_cleaned.table.full_name, self.books_silver.full_name)
+        self.warehouse.define_view("books_sales", query, "The title and order quantity of every ordered book")

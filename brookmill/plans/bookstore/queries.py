@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from brookmill.plans.books import catalog
 from brookmill.plans.books.jobs import current_books
 from brookmill.plans.bookstore.base_tables import BaseTables
-from brookmill.plans.bookstore.flow import define_books_sales
+from brookmill.plans.bookstore.flow import books_sales_sql
 from brookmill.plans.datasets import read_dataset, read_records, stream_dataset
 from brookmill.plans.orders import enrichment, streams
-from brookmill.session import run_together
+from brookmill.plans.orders.quality import VALID_ORDER_NUMBER
 from brookmill.streaming.monitor import active_streams, catch_up, stop_streams, stream_status
 from brookmill.tables import scratch_warehouse
 
@@ -26,28 +26,24 @@ def bookstore_tables_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def books_sales_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build both silver tables in batch, and read the `books_sales` view over them."""
-    warehouse = scratch_warehouse(spark, "bookstore")
-    cleaned, books = enrichment.cleaned_table(warehouse), warehouse.table("books_silver")
+    """The `books_sales` view over the stored current books and the cleaned orders."""
+    books = scratch_warehouse(spark, "bookstore").table("books_silver")
+    books.replace(current_books(read_dataset(spark, data_dir, "book_changes")))
     orders, profiles = read_dataset(spark, data_dir, "order_feed"), read_dataset(spark, data_dir, "customer_profiles")
-    run_together(
-        spark,
-        lambda: cleaned.append(enrichment.enrich(orders, profiles)),
-        lambda: books.replace(current_books(read_dataset(spark, data_dir, "book_changes"))),
-    )
-    return define_books_sales(warehouse, cleaned.table.full_name, books.full_name)
+    enrichment.enrich(orders, profiles).where(VALID_ORDER_NUMBER.condition).createOrReplaceTempView("cleaned_orders")
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW books_sales AS {books_sales_sql('cleaned_orders', books.full_name)}")
+    return spark.table("books_sales")
 
 
 def stream_status_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the author count and the hourly totals, and show their status at the `moment` before and after a stop."""
     warehouse = scratch_warehouse(spark, "bookstore")
     ours = f"{warehouse.database}."
+    books, orders = stream_dataset(spark, data_dir, "book_catalog"), stream_dataset(spark, data_dir, "order_feed")
     try:
         started = [
-            catalog.count_books_per_author(warehouse, stream_dataset(spark, data_dir, "book_catalog"), _MONITORED_INTERVAL),
-            streams.keep_hourly_totals(
-                stream_dataset(spark, data_dir, "order_feed"), streams.hourly_table(warehouse), _MONITORED_INTERVAL
-            ),
+            catalog.count_books_per_author(warehouse, books, _MONITORED_INTERVAL),
+            streams.keep_hourly_totals(orders, streams.hourly_table(warehouse), _MONITORED_INTERVAL),
         ]
         for query in started:
             catch_up(query)

@@ -15,7 +15,8 @@ LINK_PREFIX = "https://links.example/"
 def customer_email_urls(spark: SparkSession, data_dir: str, prefix: str = LINK_PREFIX) -> DataFrame:
     """Register the SQL function `get_url` and use it to link every customer's email domain."""
     domain_url(prefix).register(spark)
-    return read_dataset(spark, data_dir, "customer_profiles").selectExpr("customer_id", "email", "get_url(email) AS url")
+    profiles = read_dataset(spark, data_dir, "customer_profiles")
+    return profiles.selectExpr("customer_id", "email", "get_url(email) AS url")
 
 
 def customer_profile_flatten(spark: SparkSession, data_dir: str) -> DataFrame:

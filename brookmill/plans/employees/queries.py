@@ -24,7 +24,9 @@ def employees_table_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
-def employees_zorder_cluster(spark: SparkSession, data_dir: str, columns: Sequence[str] = ("id", "salary")) -> DataFrame:
+def employees_zorder_cluster(
+    spark: SparkSession, data_dir: str, columns: Sequence[str] = ("id", "salary")
+) -> DataFrame:
     """The staff table clustered on `columns` together, with the `file_no` of the stored file that holds each row."""
     table = scratch_warehouse(spark, "employees").table("employees")
     table.create_as(read_records(spark, data_dir, "employees"))

@@ -42,13 +42,17 @@ def order_lines_price_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 def distinct_buyers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated number of different buyers per day, per month and overall."""
     orders = reports.dated_orders(_orders(spark, data_dir)).where("customer_id IS NOT NULL")
-    return distinct_per_period(orders, "order_date", "customer_id", "buyers").withColumnRenamed("row_count", "order_rows")
+    estimates = distinct_per_period(orders, "order_date", "customer_id", "buyers")
+    return estimates.withColumnRenamed("row_count", "order_rows")
 
 
-def order_total_quantiles_approx(spark: SparkSession, data_dir: str, percentiles: Sequence[int] = (50, 90, 99)) -> DataFrame:
+def order_total_quantiles_approx(
+    spark: SparkSession, data_dir: str, percentiles: Sequence[int] = (50, 90, 99)
+) -> DataFrame:
     """Estimated percentiles of the order totals per month, to watch deliveries for drift."""
     orders = reports.dated_orders(_orders(spark, data_dir)).where("total IS NOT NULL")
-    return quantiles(orders, ["order_month"], "total", percentiles, "total_at").withColumnRenamed("row_count", "order_rows")
+    estimates = quantiles(orders, ["order_month"], "total", percentiles, "total_at")
+    return estimates.withColumnRenamed("row_count", "order_rows")
 
 
 def books_bought_together(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:

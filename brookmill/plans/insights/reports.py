@@ -13,11 +13,12 @@ from brookmill.plans.orders.shapes import order_lines, timed_orders
 
 def dated_orders(orders: DataFrame) -> DataFrame:
     """The orders with an id and a time, with their UTC `order_date` and `order_month`."""
-    return timed_orders(orders).withColumns({"order_date": utc_date("order_time"), "order_month": utc_month("order_time")})
+    calendar = {"order_date": utc_date("order_time"), "order_month": utc_month("order_time")}
+    return timed_orders(orders).withColumns(calendar)
 
 
 def copies_sold(orders: DataFrame, books: DataFrame, period: str) -> DataFrame:
-    """The `copies` of each of `books` per `order_date` or `order_month`, with the book's columns. Returns are ignored."""
+    """Each of `books` with its `copies` per `order_date` or `order_month`. Only positive quantities count."""
     lines = order_lines(dated_orders(orders), period).where("quantity > 0")
     return lines.groupBy("book_id", period).agg(F.expr("sum(quantity) AS copies")).join(books, "book_id")
 

@@ -74,4 +74,4 @@ def upload_table(warehouse: Warehouse) -> SinkTable:
 
 def upload_digests(uploads: DataFrame) -> DataFrame:
     """The size and SHA-256 of each stored upload, for comparing with what the gateway says it sent."""
-    return uploads.selectExpr("file_path", "CAST(length(content) AS BIGINT) AS size_bytes", "sha2(content, 256) AS sha256")
+    return uploads.selectExpr("file_path", "bigint(length(content)) AS size_bytes", "sha2(content, 256) AS sha256")

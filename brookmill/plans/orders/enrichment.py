@@ -13,14 +13,14 @@ from brookmill.operators.quality import CheckedTable, Rule
 from brookmill.plans.customers.jobs import current_countries
 from brookmill.plans.datasets import ORDER_COLUMNS
 from brookmill.plans.orders.quality import VALID_ORDER_NUMBER
-from brookmill.skew import lookup_join
-from brookmill.sources.files import FileFormat
+from brookmill.skew import lookup_join, many_to_many_left_join
+from brookmill.sources.files import RAW_MISFIT, FileFormat
 from brookmill.streaming.ingest import ingest_files
 from brookmill.streaming.rebuild import append_rebuildable
 from brookmill.streaming.sinks import append_checked
 from brookmill.tables import LoadTable, SinkTable, Warehouse
 
-ORDER_FILES = FileFormat("json", expected=ORDER_COLUMNS)
+ORDER_FILES = FileFormat("json", expected=f"{ORDER_COLUMNS}, {RAW_MISFIT}")
 
 # Reads the customer profiles as they are at the time of the call.
 Lookup = Callable[[], DataFrame]
@@ -35,7 +35,10 @@ def raw_table(warehouse: Warehouse) -> SinkTable:
 def ingest_raw(
     warehouse: Warehouse, folder: str, file_format: FileFormat = ORDER_FILES, interval: str | None = None
 ) -> StreamingQuery:
-    """Append newly landed order files to `orders_raw`, with column types inferred on the first run."""
+    """Append newly landed order files to `orders_raw`, with column types inferred on the first run.
+
+    A later record that does not fit those types keeps its raw text, so nothing that was delivered is lost.
+    """
     return ingest_files(folder, file_format, raw_table(warehouse), interval)
 
 
@@ -47,7 +50,7 @@ def enrich(orders: DataFrame, profiles: DataFrame) -> DataFrame:
     """
     details = with_json_fields(profiles, "profile", _CUSTOMER_DETAILS).select("customer_id", *_CUSTOMER_DETAILS)
     timed = orders.withColumn("order_timestamp", epoch_time("order_timestamp"))
-    return lookup_join(timed, details, ["customer_id"]).selectExpr(
+    return many_to_many_left_join(timed, details, ["customer_id"]).selectExpr(
         "order_id", "quantity", "customer_id", "f_name", "l_name", "order_timestamp", "books", "country"
     )
 

@@ -22,6 +22,8 @@ KNOWN_COUNTRY = Rule("known_country", "country IS NOT NULL")
 # Half a cent: totals that differ by less are equal as money.
 TOTAL_TOLERANCE = 0.005
 
+_UPDATE_REPORT_COLUMNS = f"{DELIVERY} INT, status STRING, violations BIGINT, table_rows BIGINT"
+
 
 def quarantine(orders: DataFrame, rules: Sequence[Rule], clean: LoadTable, rejected: LoadTable) -> None:
     """Append the orders that meet all rules to `clean`, and the others, whole and with the reasons, to `rejected`."""
@@ -44,8 +46,9 @@ def append_until_failure(orders: DataFrame, target: CheckedTable) -> DataFrame:
                 status, violations = "committed", 0
             except RuleViolationError as error:
                 status, violations, failed = "failed", sum(error.violations.values()), True
-        report.append({DELIVERY: number, "status": status, "violations": violations, "table_rows": target.table.row_count})
-    return small_frame(orders.sparkSession, report, f"{DELIVERY} INT, status STRING, violations BIGINT, table_rows BIGINT")
+        table_rows = target.table.row_count
+        report.append({DELIVERY: number, "status": status, "violations": violations, "table_rows": table_rows})
+    return small_frame(orders.sparkSession, report, _UPDATE_REPORT_COLUMNS)
 
 
 def mismatched_totals(orders: DataFrame) -> DataFrame:

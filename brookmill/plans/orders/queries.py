@@ -49,7 +49,8 @@ def orders_cleaned_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = scratch_warehouse(spark, "orders")
     bronze, silver = enrichment.raw_table(warehouse), enrichment.cleaned_table(warehouse)
     append_stream(stream_dataset(spark, data_dir, "order_feed").drop(DELIVERY), bronze).awaitTermination()
-    enrichment.clean(bronze.stream(), lambda: read_dataset(spark, data_dir, "customer_profiles"), silver).awaitTermination()
+    profiles = read_dataset(spark, data_dir, "customer_profiles")
+    enrichment.clean(bronze.stream(), lambda: profiles, silver).awaitTermination()
     return silver.table.read()
 
 

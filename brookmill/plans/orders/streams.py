@@ -32,8 +32,8 @@ def hourly_table(warehouse: Warehouse) -> KeyedTable:
 
 def keep_hourly_totals(orders: DataFrame, table: KeyedTable, interval: str | None = None) -> StreamingQuery:
     """Count orders and takings per hour of order time. A late order corrects its own hour."""
-    totals = timed_orders(orders).withColumn("hour_start", utc_hour("order_time")).groupBy("hour_start").agg(*_takings())
-    return upsert_aggregate(totals, table, interval)
+    by_hour = timed_orders(orders).withColumn("hour_start", utc_hour("order_time")).groupBy("hour_start")
+    return upsert_aggregate(by_hour.agg(*_takings()), table, interval)
 
 
 def customer_totals_table(warehouse: Warehouse) -> KeyedTable:

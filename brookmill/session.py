@@ -4,11 +4,9 @@ from __future__ import annotations
 
 import re
 import tempfile
-import threading
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -30,7 +28,7 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
-_SETTINGS_LOCK = threading.RLock()
+_STREAMING = "org.apache.spark.sql.execution.streaming"
 
 
 def build_session(
@@ -41,28 +39,31 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-@contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Within the block, apply those of the tuning `settings` that the session's owner has not set."""
-    with _SETTINGS_LOCK:
-        unset = [key for key in settings if spark.conf.get(key, None) is None]
-        for key in unset:
-            spark.conf.set(key, settings[key])
-        try:
-            yield
-        finally:
-            for key in unset:
-                spark.conf.unset(key)
+def is_single_machine(spark: SparkSession) -> bool:
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
 def task_slots(spark: SparkSession) -> int:
-    """How many tasks a shuffle of this session is spread over."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-
-
-def listing_settings(spark: SparkSession) -> dict[str, str]:
-    """Given many paths, Spark by default starts a task for each just to look at it. One wave of tasks is enough."""
-    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_slots(spark))}
+    """How many tasks work should be spread over: the cores, or the shuffle partitions if more have been set."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions", "1")), spark.sparkContext.defaultParallelism)
+
+
+def tune_for_streams(spark: SparkSession) -> None:
+    """Replace the defaults of Spark that make file streams slow. Whatever the caller has set is respected."""
+    # Given many paths, Spark starts a task for each just to look at it. One wave of tasks is enough.
+    settings = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_slots(spark))}
+    if is_single_machine(spark):
+        # State costs a few files per partition and increment, and by default each rename starts processes.
+        settings["spark.sql.shuffle.partitions"] = str(task_slots(spark))
+        manager = f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+        settings["spark.sql.streaming.checkpointFileManagerClass"] = manager
+    else:
+        # State with a row per customer or author does not fit the executors' heaps.
+        settings["spark.sql.streaming.stateStore.providerClass"] = f"{_STREAMING}.state.RocksDBStateStoreProvider"
+        settings["spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"] = "true"
+    for key, value in settings.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -73,7 +74,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not is_single_machine(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="brookmill-")
     if context.getCheckpointDir() is None:

@@ -10,8 +10,9 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
-from pyspark.sql.types import AtomicType, VariantType
+from pyspark.sql import types as T
 
 from brookmill.session import task_slots
 from brookmill.sqltext import name_list, quote_all
@@ -24,6 +25,7 @@ PIECE = "__piece"
 _SAMPLES_PER_TASK = 20
 _TYPICAL_ROW_BYTES = 64
 _MAX_PIECES = 20_000
+_EXACT_TYPES = (T.IntegralType, T.DecimalType, T.StringType, T.BooleanType, T.DateType, T.TimestampType)
 # Spark does not split a scan into parts smaller than this.
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
@@ -31,10 +33,11 @@ _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 def spread(rows: DataFrame) -> str:
     """A SQL expression that scatters rows evenly, exact copies included.
 
-    It depends on a row's values and input partition but not on row order, so a retried task gives the same answer.
+    A retried task must give the same answer. So this depends on a row's input partition but not on row order,
+    and leaves out floats, whose last digits may depend on the order in which they were summed.
     """
-    plain = [f.name for f in rows.schema if isinstance(f.dataType, AtomicType) and f.dataType != VariantType()]
-    return f"xxhash64({', '.join([*quote_all(plain), 'spark_partition_id()'])})"
+    exact = [field.name for field in rows.schema if isinstance(field.dataType, _EXACT_TYPES)]
+    return f"xxhash64({', '.join([*quote_all(exact), 'spark_partition_id()'])})"
 
 
 def fan_out(rows: DataFrame) -> DataFrame:
@@ -132,6 +135,19 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return joined.selectExpr(*quote_all([*rows.columns, *added]))
 
 
+def many_to_many_left_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left `lookup_join` for a lookup whose keys repeat, so that a key may be hot on that side as well."""
+    lookup = lookup.dropna(subset=list(keys))
+    can_skew = not _is_broadcast(lookup) and _same_types(rows, lookup, keys)
+    if not (can_skew and (crowded := find_hot_keys(lookup, keys))):
+        return lookup_join(rows, lookup, keys)
+    copies = crowded.replicate(rows).withColumnRenamed(PIECE, "__part")
+    parts = crowded.split(lookup).withColumnRenamed(PIECE, "__part").selectExpr("*", "true AS __found")
+    # A crowded key has partners in some part, so its copies that meet an empty part are not misses.
+    joined = lookup_join(copies, parts, [*keys, "__part"]).where(f"__found OR NOT {crowded.is_hot}")
+    return joined.drop("__part", "__found")
+
+
 def _same_types(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> bool:
     """Equal values of different types hash differently, so salting needs one type per key."""
     return all(rows.schema[key].dataType.simpleString() == lookup.schema[key].dataType.simpleString() for key in keys)
@@ -148,5 +164,5 @@ def _input_bytes(rows: DataFrame) -> int:
     return sum(_size(leaves.apply(index)) for index in range(leaves.size()))
 
 
-def _size(plan: object) -> int:
+def _size(plan: JavaObject) -> int:
     return int(str(plan.stats().sizeInBytes()))

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from brookmill.schemas import Schema, as_struct, column_definitions, widen
-from brookmill.session import default_settings, listing_settings
 from brookmill.sqltext import literal, quote
 from brookmill.storage import NumberedRecords, Storage, escape_glob
 
 SOURCE_FILE = "source_file"
+# If a JSON or CSV schema has this column, it receives the raw text of each record that does not fit the others.
+RAW_MISFIT = "_corrupt_record STRING"
 
 # The formats whose columns do not depend on what the files hold.
 _FIXED_SCHEMAS = {
@@ -90,8 +91,7 @@ class FileFormat:
         if known and not self.schema and self.name in ("json", "csv"):
             typed = {column.name.lower(): column for column in widen(known, schema)}
             schema = StructType([typed[column.name.lower()] for column in schema])
-        with default_settings(spark, listing_settings(spark)):
-            rows = spark.read.load([escape_glob(path) for path in paths], self.name, schema, **self.reader_options)
+        rows = spark.read.load([escape_glob(path) for path in paths], self.name, schema, **self.reader_options)
         return with_source_file(rows)
 
 

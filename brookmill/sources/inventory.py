@@ -20,7 +20,7 @@ _ENTRIES_PER_BATCH = 10_000
 
 
 def data_files(spark: SparkSession, folders: Sequence[str], pattern: str | None = None) -> DataFrame:
-    """The files that Spark would read under `folders`: `source_file` and `size_bytes`. `pattern` filters their names."""
+    """`source_file` and `size_bytes` of the files that Spark would read. `pattern` is a glob on their names."""
     if not folders:
         return small_frame(spark, [], f"{SOURCE_FILE} STRING, size_bytes BIGINT")
     listing = WHOLE_FILES.with_options(pathGlobFilter=pattern) if pattern else WHOLE_FILES

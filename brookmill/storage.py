@@ -70,7 +70,7 @@ class Storage:
         return folder in self._own_folders or folder.rsplit("/", 1)[0] in self._own_folders
 
     def remove_own(self, folder: str) -> None:
-        """Remove a folder that this object made. Any other path is refused, so no setting or record can misdirect it."""
+        """Remove a folder that this object made. Any other is refused, so no setting or record can misdirect it."""
         if not self.owns(folder) or folder.endswith("/.."):
             raise PermissionError(f"{folder} was not made by this run and is left alone.")
         self._files.delete(self._path(folder), True)

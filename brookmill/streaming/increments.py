@@ -10,16 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from brookmill.operators.deliveries import each_delivery
-from brookmill.session import default_settings, listing_settings
 from brookmill.tables import LoadTable, StoredTable
 
-# On a mounted file system Spark's default starts several processes for every checkpoint file that it renames.
-_MOUNTED_STORAGE = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-    )
-}
-
 
 @dataclass(frozen=True)
 class Increment:
@@ -54,24 +46,17 @@ class Increment:
             table.append(rows, add_columns=add_columns, marks=self.marks)
 
 
-def start_stream(
-    stream: DataFrame,
-    table: StoredTable,
-    launch: Callable[[DataStreamWriter], StreamingQuery],
-    interval: str | None,
-    name: str | None = None,
-) -> StreamingQuery:
-    """Start a stream that feeds `table` and keeps its checkpoint in the same warehouse. `launch` picks the sink.
+def stream_writer(
+    stream: DataFrame, table: StoredTable, interval: str | None, name: str | None = None
+) -> DataStreamWriter:
+    """A writer for a stream that feeds `table` and keeps its checkpoint in the same warehouse.
 
     The stream is named after the table, so a second stream into one table needs its own `name`.
     """
     warehouse, name = table.warehouse, name or table.name
     writer = stream.writeStream.queryName(f"{warehouse.database}.{name}")
     writer = writer.option("checkpointLocation", warehouse.checkpoint(name))
-    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    settings = listing_settings(table.spark) | (_MOUNTED_STORAGE if warehouse.root.startswith("file:") else {})
-    with default_settings(table.spark, settings):
-        return launch(writer)
+    return writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
 
 
 def for_each_increment(
@@ -103,7 +88,4 @@ def for_each_increment(
         finally:
             rows.unpersist()
 
-    def launch(writer: DataStreamWriter) -> StreamingQuery:
-        return writer.outputMode(mode).foreachBatch(process).start()
-
-    return start_stream(stream, table, launch, interval, name)
+    return stream_writer(stream, table, interval, name).outputMode(mode).foreachBatch(process).start()

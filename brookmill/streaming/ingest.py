@@ -80,7 +80,8 @@ def ingest_json_lines_with_quarantine(
         return rows.where(f"{_PROBLEM} IS NULL").drop(_LINE, _PROBLEM)
 
     def bad(rows: DataFrame) -> DataFrame:
-        return rows.where(f"{_PROBLEM} IS NOT NULL").selectExpr(SOURCE_FILE, f"{_LINE} AS line", f"{_PROBLEM} AS problem")
+        flawed = rows.where(f"{_PROBLEM} IS NOT NULL")
+        return flawed.selectExpr(SOURCE_FILE, f"{_LINE} AS line", f"{_PROBLEM} AS problem")
 
     def apply(increment: Increment) -> None:
         rows = increment.rows.persist()

@@ -14,6 +14,7 @@ from brookmill.streaming.increments import Increment, for_each_increment
 from brookmill.tables import Warehouse
 
 _LOG_COLUMNS = "delivery INT, input_rows BIGINT, total_rows BIGINT, groups_tracked BIGINT, duration_ms BIGINT"
+_TOTALS = ("max(last_delivery) AS delivery", "nvl(sum(row_count), 0) AS total_rows", "count(1) AS groups_tracked")
 
 
 class LoggedCount:
@@ -38,7 +39,6 @@ class LoggedCount:
     def _store(self, increment: Increment) -> None:
         started, rows_before = time.monotonic(), self.counts.mark("total_rows", 0)
         figures = Observation()
-        totals = ("max(last_delivery) AS delivery", "nvl(sum(row_count), 0) AS total_rows", "count(1) AS groups_tracked")
 
         def log() -> None:
             if input_rows := figures.get["total_rows"] - rows_before:
@@ -46,7 +46,7 @@ class LoggedCount:
                 self.log.record(increment.name, [{**figures.get, "input_rows": input_rows, "duration_ms": duration_ms}])
 
         self.counts.replace(
-            increment.rows.observe(figures, *map(F.expr, totals)),
+            increment.rows.observe(figures, *map(F.expr, _TOTALS)),
             check=log,
             marks=lambda: {"total_rows": figures.get["total_rows"]},
         )

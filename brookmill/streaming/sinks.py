@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from brookmill.operators.picking import greatest_per_key
 from brookmill.operators.quality import CheckedTable
-from brookmill.streaming.increments import Increment, for_each_increment, start_stream
+from brookmill.streaming.increments import Increment, for_each_increment, stream_writer
 from brookmill.tables import KeyedTable, LoadTable, SinkTable, Table
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -21,7 +21,7 @@ def append_stream(
     """Append every row exactly once. Use a `LoadTable`, and a `name` per stream, if the table has other writers."""
     if isinstance(table, SinkTable):
         table.accept(stream.schema)
-        return start_stream(stream, table, lambda writer: writer.format("parquet").toTable(table.full_name), interval)
+        return stream_writer(stream, table, interval).format("parquet").toTable(table.full_name)
     table.create(stream.schema)
     return for_each_increment(stream, table, lambda new: new.append_once(table, new.rows), interval, name=name)
 
@@ -62,8 +62,8 @@ def upsert_aggregate(aggregate: DataFrame, table: KeyedTable, interval: str | No
         changed = increment.rows.persist()
 
         def overwrite(stored: DataFrame) -> DataFrame:
-            both = stored.selectExpr("*", "false AS __changed").unionByName(changed.selectExpr("*", "true AS __changed"))
-            return greatest_per_key(both, table.keys, ["__changed"]).drop("__changed")
+            both = stored.selectExpr("*", "false AS __new").unionByName(changed.selectExpr("*", "true AS __new"))
+            return greatest_per_key(both, table.keys, ["__new"]).drop("__new")
 
         try:
             table.update(changed, overwrite)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Mapping
@@ -83,6 +84,11 @@ class StoredTable(ABC):
                 self._publish("CREATE", as_struct(schema), self._empty_folders(), table_rows=0)
         return self
 
+    def record(self, operation: str) -> Version:
+        """Enter an operation in the history that found nothing to change."""
+        with self.lock:
+            return self._publish(operation, self.schema, self._live().folders, table_rows=self.row_count)
+
     def read(self) -> DataFrame:
         """The live rows. The result keeps reading the same files when the table is rewritten."""
         return self._scan(self._live().folders.values(), self.schema)
@@ -97,6 +103,12 @@ class StoredTable(ABC):
         self._live()
         return self.spark.read.schema(HISTORY_SCHEMA).json(escape_glob(self._history.folder))
 
+    def written_folders(self) -> list[tuple[int, str]]:
+        """Every data folder in storage, live or not, with the version it was written for."""
+        data = f"{self.location}/data"
+        names = self.storage.names(data) if self.storage.exists(data) else []
+        return [(int(found[1]), f"{data}/{name}") for name in names if (found := re.fullmatch(r"v(\d+)_\w+", name))]
+
     def refresh(self) -> None:
         """Take up writes made by other sessions, and finish one that stopped before it reached the catalog."""
         with self.lock:

@@ -74,7 +74,8 @@ class MultiFolderTable(StoredTable):
         alter = f"ALTER TABLE {self.full_name}"
 
         def partition(name: str) -> str:
-            return f"PARTITION ({quote(self.partition_column)} = {'NULL' if name == _NULL_PARTITION else literal(name)})"
+            value = "NULL" if name == _NULL_PARTITION else literal(name)
+            return f"PARTITION ({quote(self.partition_column)} = {value})"
 
         def location(name: str) -> str:
             return f"LOCATION {literal(f'{self.location}/{after[name]}')}"
@@ -148,17 +149,18 @@ class LoadTable(MultiFolderTable):
     def replace(
         self,
         rows: DataFrame,
+        loads: Collection[str] | None = None,
         *,
         operation: str = "REPLACE",
         marks: Marks | None = None,
         check: Check | None = None,
         counts: Counts | None = None,
     ) -> Version:
-        """Swap all loads for a single one that holds `rows`."""
+        """Swap the given `loads`, by default all, for a single one that holds `rows`."""
         with self.lock:
             fitted = self._fit(rows)
             folder, written = self._stage(fitted, check)
-            return self._swap(operation, fitted, ({str(self._next_version()): folder}, written), None, marks, counts)
+            return self._swap(operation, fitted, ({str(self._next_version()): folder}, written), loads, marks, counts)
 
     def read_last_load(self) -> DataFrame:
         """The rows that the latest write added."""

@@ -8,9 +8,9 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from typing import Any, Self, TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from brookmill.session import shared_folder, unique_name
+from brookmill.session import shared_folder, tune_for_streams, unique_name
 from brookmill.sqltext import literal, quote
 from brookmill.storage import NumberedRecords, Storage
 from brookmill.tables.base import StoredTable, TableError
@@ -43,6 +43,7 @@ class Warehouse:
         self._tables: dict[str, StoredTable] = {}
         self._views = NumberedRecords(self.storage, f"{self.root}/_views")
         self._lock = threading.Lock()
+        tune_for_streams(spark)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(database)} LOCATION {literal(self.root)}")
 
     def qualify(self, name: str) -> str:

@@ -125,7 +125,13 @@ ROWS = {
             ("c.json", 10): ['{"channel":"k \\"n\\"","discount":0.25,"sale_date":"2024-02-30T10:00:00Z"}', "{}"],
         }
     ),
-    "iot_devices": [(1, "", 1, 1, 1.0), (1, None, 2, 2, 2.0), *[(2, "b", -1, 9, 3.0)] * 2, (None,) * 5, (9, "x", 0, 0, 0.0)],
+    "iot_devices": [
+        (1, "", 1, 1, 1.0),
+        (1, None, 2, 2, 2.0),
+        *[(2, "b", -1, 9, 3.0)] * 2,
+        (None,) * 5,
+        (9, "x", 0, 0, 0.0),
+    ],
     "iot_updates": [
         (1, "a", 5, 5, 5.0, 2),
         (1, "b", None, 5, None, 2),

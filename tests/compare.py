@@ -23,7 +23,9 @@ def open_datasets(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection.execute("SET TimeZone = 'UTC'")
     for name in SCHEMAS:
         path = Path(data_dir, f"{name}.parquet")
-        connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{path / '*.parquet' if path.is_dir() else path}')")
+        connection.execute(
+            f"CREATE VIEW {name} AS FROM read_parquet('{path / '*.parquet' if path.is_dir() else path}')"
+        )
     return connection
 
 

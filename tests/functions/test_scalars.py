@@ -11,7 +11,9 @@ LARGEST_BIGINT = 2**63 - 1
 
 
 def test_epoch_seconds_become_utc_calendar_units(frame):
-    seconds = frame("s BIGINT", [(1_709_251_199,), (-1,), (times.LAST_SECOND,), (times.LAST_SECOND + 1,), (-(2**63),), (None,)])
+    seconds = frame(
+        "s BIGINT", [(1_709_251_199,), (-1,), (times.LAST_SECOND,), (times.LAST_SECOND + 1,), (-(2**63),), (None,)]
+    )
     timed = seconds.select(times.epoch_time("s").alias("t"))
     assert_rows(
         timed.select(times.utc_hour("t"), times.utc_date("t"), times.utc_month("t")),
@@ -27,7 +29,10 @@ def test_epoch_seconds_become_utc_calendar_units(frame):
 def test_epoch_text_follows_the_session_time_zone(frame, configure):
     configure("spark.sql.session.timeZone", "+02:00")
     seconds = frame("s BIGINT", [(0,), (1_709_251_199_000,)])
-    assert_rows(seconds.select(times.epoch_text("s"), times.epoch_text("s", "HH'h'")), [("1970-01-01 02:00:00", "02h"), (None, None)])
+    assert_rows(
+        seconds.select(times.epoch_text("s"), times.epoch_text("s", "HH'h'")),
+        [("1970-01-01 02:00:00", "02h"), (None, None)],
+    )
 
 
 def test_array_arithmetic_keeps_nulls_and_does_not_overflow(frame):
@@ -36,8 +41,14 @@ def test_array_arithmetic_keeps_nulls_and_does_not_overflow(frame):
         [(LARGEST_BIGINT, [None, LARGEST_INT], [[1, -1, None], None, []]), (1, [], []), (1, None, None)],
     )
     assert_rows(
-        rows.select(arrays.add_to_each("flat", 1), arrays.add_position("flat"), arrays.add_to_each_nested("nested", F.col("k"))),
-        [([None, 2**31], [None, 2**31], [[None, LARGEST_BIGINT - 1, None], None, []]), ([], [], []), (None, None, None)],
+        rows.select(
+            arrays.add_to_each("flat", 1), arrays.add_position("flat"), arrays.add_to_each_nested("nested", F.col("k"))
+        ),
+        [
+            ([None, 2**31], [None, 2**31], [[None, LARGEST_BIGINT - 1, None], None, []]),
+            ([], [], []),
+            (None, None, None),
+        ],
     )
 
 

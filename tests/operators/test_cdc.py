@@ -23,7 +23,14 @@ def test_sequence_beats_arrival_order(frame):
     assert_rows(current_rows(changes, FEED), [(2, "Perth"), (3, "Truro")])
     assert_rows(
         row_history(changes, FEED),
-        [(1, "Leeds", 1, 5), (1, "Ripon", 5, 6), (2, "Perth", 1, None), (3, "Derby", 2, 5), (3, "Wells", 5, 6), (3, "Truro", 6, None)],
+        [
+            (1, "Leeds", 1, 5),
+            (1, "Ripon", 5, 6),
+            (2, "Perth", 1, None),
+            (3, "Derby", 2, 5),
+            (3, "Wells", 5, 6),
+            (3, "Truro", 6, None),
+        ],
     )
 
 
@@ -45,13 +52,18 @@ def test_history_of_a_hot_key_matches_the_model(frame, as_if_large):
 
 
 def test_keys_and_sequences_may_span_columns(frame):
-    changes = frame("a INT, b INT, day INT, n INT, v STRING", [(1, 1, 2, 1, "x"), (1, 1, 1, 9, "y"), (1, 2, 1, 1, "z"), (1, 2, 5, None, "-")])
+    changes = frame(
+        "a INT, b INT, day INT, n INT, v STRING",
+        [(1, 1, 2, 1, "x"), (1, 1, 1, 9, "y"), (1, 2, 1, 1, "z"), (1, 2, 5, None, "-")],
+    )
     assert_rows(current_rows(changes, ChangeFeed(["a", "b"], ["day", "n"])), [(1, 1, 2, 1, "x"), (1, 2, 1, 1, "z")])
 
 
 def test_only_tracked_changes_open_a_version(frame, any_size):
     towns = ["A"] * 20 + [None] * 20 + ["gone"] * 2 + [None] * 18
-    changes = frame(COLUMNS, [(1, town, "DELETE" if town == "gone" else "UPDATE", seq) for seq, town in enumerate(towns)])
+    changes = frame(
+        COLUMNS, [(1, town, "DELETE" if town == "gone" else "UPDATE", seq) for seq, town in enumerate(towns)]
+    )
     assert_rows(row_history(changes, FEED, track=["town"]), [(1, "A", 0, 20), (1, None, 20, 40), (1, None, 42, None)])
 
 
@@ -77,7 +89,9 @@ def test_feed_audit_counts_each_problem(frame):
 def test_arrival_report_compares_with_earlier_deliveries_only(frame):
     deliveries = [1, 1, 1, 2, 2, 4, 4]
     extra = [(3, "Truro", "UPDATE", 6, 4), (None, "A", "UPDATE", 1, 4), (9, "A", "UPDATE", None, 5)]
-    changes = frame(f"{COLUMNS}, d INT", [(*change, d) for change, d in zip(LATE_CHANGES, deliveries, strict=True)] + extra)
+    changes = frame(
+        f"{COLUMNS}, d INT", [(*change, d) for change, d in zip(LATE_CHANGES, deliveries, strict=True)] + extra
+    )
     assert_rows(
         arrival_report(changes, FEED, "d"),
         [(1, 0, 3, 0, 0, 0, 0), (2, 0, 0, 2, 0, 0, 0), (4, 1, 0, 0, 1, 1, 1), (5, 1, 0, 0, 0, 0, 0)],

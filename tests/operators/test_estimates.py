@@ -12,9 +12,18 @@ from tests.compare import assert_rows, rows_of
 
 
 def test_distinct_counts_roll_up_without_double_counting(spark):
-    rows = spark.range(120_000).selectExpr("date_add(DATE '2024-01-30', CAST(id DIV 40000 AS INT)) AS day", "id % 50000 AS v")
+    rows = spark.range(120_000).selectExpr(
+        "date_add(DATE '2024-01-30', CAST(id DIV 40000 AS INT)) AS day", "id % 50000 AS v"
+    )
     found = {period: figures for period, *figures in rows_of(distinct_per_period(rows, "day", "v", "n"))}
-    exact = {"2024-01-30": 40_000, "2024-01-31": 40_000, "2024-02-01": 40_000, "2024-01": 50_000, "2024-02": 40_000, "all": 50_000}
+    exact = {
+        "2024-01-30": 40_000,
+        "2024-01-31": 40_000,
+        "2024-02-01": 40_000,
+        "2024-01": 50_000,
+        "2024-02": 40_000,
+        "all": 50_000,
+    }
     assert found.keys() == exact.keys() and found["all"][0] == 120_000
     assert all(abs(found[period][1] - count) < 0.04 * count for period, count in exact.items())
 

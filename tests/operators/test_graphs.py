@@ -16,7 +16,9 @@ def random_lines():
     """Small baskets, three overlapping large ones, a best-seller, repeats, nulls and a loner."""
     chance = random.Random(4)
     lines = [(chance.randrange(60), chance.choice([0, chance.randrange(70)])) for _ in range(180)]
-    lines += [(basket, item) for basket, size in ((100, 60), (101, 30), (102, 12)) for item in chance.sample(range(80), size)]
+    lines += [
+        (basket, item) for basket, size in ((100, 60), (101, 30), (102, 12)) for item in chance.sample(range(80), size)
+    ]
     return [*lines, *lines[:20], *[(103, 500)] * 15, (None, 1), (None, 2), (1, None), (104, 501)]
 
 
@@ -62,10 +64,14 @@ def test_page_rank_equals_the_iteration_over_pairs(frame, any_size, max_unfolded
     scores = dict.fromkeys(shared, 1 / len(shared))
     for _ in range(5):
         scores = {
-            item: 0.15 / len(shared) + 0.85 * sum(scores[other] * n / shared[other].total() for other, n in others.items())
+            item: 0.15 / len(shared) + 0.85 * sum(
+                scores[other] * n / shared[other].total() for other, n in others.items()
+            )
             for item, others in shared.items()
         }
-    assert_rows(page_rank(Baskets(frame(LINE_COLUMNS, lines), max_unfolded_lines).store(), iterations=5), scores.items())
+    assert_rows(
+        page_rank(Baskets(frame(LINE_COLUMNS, lines), max_unfolded_lines).store(), iterations=5), scores.items()
+    )
 
 
 def test_items_that_share_nothing_have_no_rank(frame):
@@ -76,7 +82,14 @@ def test_items_that_share_nothing_have_no_rank(frame):
 def test_components_cover_chains_stars_and_pairs(frame, max_edges_in_task):
     chance = random.Random(5)
     shuffled, ordered, star = chance.sample(range(-50, 50), 100), list(range(100, 160)), list(range(2**40, 2**40 + 30))
-    edges = [*pairwise(shuffled), *pairwise(ordered), *[(star[-1], leaf) for leaf in star], (900, 901), (901, 900), (999, 999)]
+    edges = [
+        *pairwise(shuffled),
+        *pairwise(ordered),
+        *[(star[-1], leaf) for leaf in star],
+        (900, 901),
+        (901, 900),
+        (999, 999),
+    ]
     expected = [(node, min(group), len(group)) for group in (shuffled, ordered, star, [900, 901]) for node in group]
     assert_rows(connected_components(frame("a BIGINT, b BIGINT", edges), max_edges_in_task), expected)
 

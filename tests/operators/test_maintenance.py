@@ -6,7 +6,7 @@ from itertools import pairwise
 import pytest
 
 from brookmill.operators.describe import describe_columns, profile_table
-from brookmill.operators.expiry import expire, expired_files, retention_report
+from brookmill.operators.expiry import abandoned_folders, expire, expired_files, retention_report
 from brookmill.operators.layout import cluster, compact, file_totals
 from brookmill.tables import TableError
 from tests.compare import assert_rows, mean_share_spanned, rows_of
@@ -37,6 +37,18 @@ def test_compaction_keeps_the_rows_and_meets_the_target_size(warehouse, spark):
     assert_rows(table.read(), rows_of(rows))
 
 
+def test_compaction_rewrites_only_what_is_small(warehouse, spark):
+    table = warehouse.load_table("numbers")
+    for rows in (50_000, 1, 2):
+        table.append(spark.range(rows, numPartitions=1))
+    large = table.live_folders[0]
+    compact(table, target_file_bytes=100_000)
+    after = table.live_folders
+    assert len(after) == 2 and large in after
+    compact(table, target_file_bytes=100_000)
+    assert table.live_folders == after and spark.table(table.full_name).count() == table.row_count == 50_003
+
+
 def test_clustering_by_one_column_gives_consecutive_ranges(warehouse, spark):
     table = warehouse.table("numbers")
     table.create_as(spark.range(1_000).selectExpr("id * 37 % 200 AS n"))
@@ -90,7 +102,9 @@ def test_expiry_counts_from_when_a_version_was_superseded(versions):
 
     (removed,) = expire(versions, retention, now).removed
     assert not local_path(removed).exists()
-    assert_rows(retention_report(versions, now), [(0, 1, 72, True), (1, 2, 48, False), (2, 3, 24, False), (3, 4, None, False)])
+    assert_rows(
+        retention_report(versions, now), [(0, 1, 72, True), (1, 2, 48, False), (2, 3, 24, False), (3, 4, None, False)]
+    )
     assert [versions.read_version(number).count() for number in (1, 2, 3)] == [2, 3, 4]
 
     assert len(expire(versions, timedelta(0), now + timedelta(days=999)).removed) == 2
@@ -103,6 +117,15 @@ def test_folders_of_earlier_runs_are_reported_and_left(versions, reopen):
     assert all(local_path(folder).exists() for folder in outcome.left)
 
 
+def test_folder_of_a_broken_write_is_reported_once_another_write_took_its_place(versions, spark):
+    with failing_writes_to("staff"):
+        versions.replace(spark.range(7))
+    assert abandoned_folders(versions) == []
+    versions.replace(spark.range(8))
+    (abandoned,) = abandoned_folders(versions)
+    assert spark.read.parquet(abandoned).count() == 7
+
+
 def test_expiry_spares_partitions_that_are_still_live(warehouse, frame):
     table = warehouse.partitioned_table("orders", "month")
     table.replace(frame("id INT, month STRING", [(1, "jan"), (2, "feb")]))

@@ -54,7 +54,9 @@ def test_ambiguous_merge_is_refused_whole(warehouse, frame):
     assert table.read().count() == 3 and table.history().count() == 1
 
 
-@pytest.mark.parametrize(("stored", "offered", "counts"), [(2, 3, (1, 2, 3)), (0, 2, (2, 0, 2)), (2, 0, (0, 0, 2)), (0, 0, (0, 0, 0))])
+@pytest.mark.parametrize(
+    ("stored", "offered", "counts"), [(2, 3, (1, 2, 3)), (0, 2, (2, 0, 2)), (2, 0, (0, 0, 2)), (0, 0, (0, 0, 0))]
+)
 def test_merge_records_its_counts(warehouse, frame, stored, offered, counts):
     table = warehouse.keyed_table("devices", ["id"])
     table.replace(frame(COLUMNS, [(n, "a", 0) for n in range(stored)]))
@@ -74,7 +76,9 @@ def test_empty_merge_into_a_bucketed_table_changes_nothing(warehouse, frame, as_
 def test_partition_upsert_moves_rows_and_spares_other_partitions(warehouse, frame, spark):
     columns = "id INT, sent INT, month STRING"
     table = warehouse.partitioned_table("orders", "month")
-    upsert_partitions(table, frame(columns, [(1, 1, "jan"), (2, 1, "feb"), (3, 5, "mar"), (4, None, "apr")]), ["id"], ["sent"])
+    upsert_partitions(
+        table, frame(columns, [(1, 1, "jan"), (2, 1, "feb"), (3, 5, "mar"), (4, None, "apr")]), ["id"], ["sent"]
+    )
     march = table.current.folders["mar"]
     amendments = frame(columns, [(1, 2, "feb"), (3, 4, "jan"), (4, 0, "apr"), (5, 1, "jun"), (5, 2, "may")])
 
@@ -83,5 +87,7 @@ def test_partition_upsert_moves_rows_and_spares_other_partitions(warehouse, fram
     assert sorted(upsert_partitions(table, amendments, ["id"], ["sent"])) == ["apr", "feb", "jan", "may"]
     assert (table.current.rows_inserted, table.current.rows_updated, table.row_count) == (1, 2, 5)
     assert upsert_partitions(table, amendments, ["id"], ["sent"]) == []
-    assert_rows(spark.table(table.full_name), [(1, 2, "feb"), (2, 1, "feb"), (3, 5, "mar"), (4, 0, "apr"), (5, 2, "may")])
+    assert_rows(
+        spark.table(table.full_name), [(1, 2, "feb"), (2, 1, "feb"), (3, 5, "mar"), (4, 0, "apr"), (5, 2, "may")]
+    )
     assert table.current.folders["mar"] == march and "jan" not in table.current.folders

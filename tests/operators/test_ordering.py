@@ -11,7 +11,9 @@ from tests.helpers import Feed, physical_plan
 
 
 def test_picks_rank_nulls_as_documented_and_break_ties_by_the_other_columns(frame):
-    rows = frame("note STRING, k INT, at INT", [("a", 1, None), ("b", 1, 5), ("c", 1, 5), (None, 1, 5), ("d", None, None)])
+    rows = frame(
+        "note STRING, k INT, at INT", [("a", 1, None), ("b", 1, 5), ("c", 1, 5), (None, 1, 5), ("d", None, None)]
+    )
     assert_rows(greatest_per_key(rows, ["k"], ["at"]), [("c", 1, 5), ("d", None, None)])
     assert_rows(least_per_key(rows, ["k"], ["at"]), [("b", 1, 5), ("d", None, None)])
 
@@ -55,11 +57,16 @@ def test_hot_timeline_is_spread_over_tasks(spark, as_if_large, configure):
 def test_as_of_join_matches_a_search_per_row(frame, any_size):
     chance = random.Random(2)
     versions = {(chance.choice([1, 1, 2, None]), chance.choice([None, *range(5, 80)])) for _ in range(70)}
-    probes = [(chance.choice([1, 1, 2, 3, None]), chance.choice([None, 40, 40, chance.randrange(90)]), n % 3) for n in range(600)]
+    probes = [
+        (chance.choice([1, 1, 2, 3, None]), chance.choice([None, 40, 40, chance.randrange(90)]), n % 3)
+        for n in range(600)
+    ]
 
     def in_force(key, time):
         known = None not in (key, time)
-        return max((since for k, since in versions if known and k == key and since is not None and since <= time), default=None)
+        return max(
+            (since for k, since in versions if known and k == key and since is not None and since <= time), default=None
+        )
 
     listed = frame("k INT, since INT, label INT", [(key, since, since) for key, since in versions])
     joined = as_of_join(frame("k INT, at INT, n INT", probes), listed, ["k"], "at", "since")

@@ -12,7 +12,10 @@ POSITIVE = Rule("positive", "n > 0")
 def test_rules_are_counted_before_rows_are_dropped(warehouse, frame):
     target = CheckedTable(warehouse.load_table("orders"), [HAS_ID, POSITIVE])
     assert_rows(target.totals(), [("orders", "has_id", "drop", 0, 0), ("orders", "positive", "warn", 0, 0)])
-    assert target.append(frame(COLUMNS, ROWS)) == [RuleCount("has_id", "drop", 3, 2), RuleCount("positive", "warn", 2, 3)]
+    assert target.append(frame(COLUMNS, ROWS)) == [
+        RuleCount("has_id", "drop", 3, 2),
+        RuleCount("positive", "warn", 2, 3),
+    ]
     target.append(frame(COLUMNS, ROWS[3:]))
     target.append(frame(COLUMNS, []))
     assert_rows(target.table.read(), ROWS[:3])

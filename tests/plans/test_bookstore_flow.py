@@ -10,6 +10,7 @@ from brookmill.operators.describe import table_details
 from brookmill.plans.bookstore.base_tables import BaseTables
 from brookmill.plans.bookstore.flow import BookstoreFlow
 from brookmill.plans.customers.jobs import refresh_lookup
+from brookmill.plans.orders.enrichment import ingest_raw, raw_table
 from tests.compare import assert_rows
 from tests.helpers import failing_writes_to, land
 
@@ -22,7 +23,9 @@ def order(order_id, customer_id, *book_ids):
 
 def change(book_id, day, title=None, author=None):
     status, time = "UPDATE" if title else "DELETE", f"2024-01-{day:02d}T00:00:00Z"
-    return json.dumps({"book_id": book_id, "title": title, "author": author, "row_status": status, "row_time": time}) + "\n"
+    return json.dumps(
+        {"book_id": book_id, "title": title, "author": author, "row_status": status, "row_time": time}
+    ) + "\n"
 
 
 def customer(customer_id, country):
@@ -82,6 +85,14 @@ def test_continuous_run_starts_on_nothing_and_follows_the_files(spark, reopen, t
     assert_final_state(resumed)
 
 
+def test_order_that_outgrows_the_inferred_types_keeps_its_raw_text(warehouse, tmp_path):
+    misfit = '{"order_id": 2, "total": 7.5}'
+    for name, line in (("1.json", '{"order_id": 1, "total": 7}'), ("2.json", misfit)):
+        ingest_raw(warehouse, land(tmp_path / "in", {name: line})).awaitTermination()
+    bronze = raw_table(warehouse).read().select("order_id", "total", "_corrupt_record")
+    assert_rows(bronze, [(1, 7, None), (2, None, misfit)])
+
+
 def test_failed_lookup_refresh_leaves_the_earlier_table(spark, warehouse, tmp_path):
     table = refresh_lookup(warehouse, land(tmp_path / "in", {"1.json": customer(1, "Norway")}))
     with failing_writes_to("customers"):

@@ -14,7 +14,9 @@ TREE = {
 }
 
 
-@pytest.mark.parametrize(("name", "options"), [("json", {}), ("csv", {"header": "true", "sep": "|"}), ("parquet", {}), ("orc", {})])
+@pytest.mark.parametrize(
+    ("name", "options"), [("json", {}), ("csv", {"header": "true", "sep": "|"}), ("parquet", {}), ("orc", {})]
+)
 def test_formats_are_read_in_place_with_inferred_columns(spark, frame, tmp_path, name, options):
     rows = [(2**40, "a,b", 1.5), (2, None, None)]
     frame("id BIGINT, label STRING, score DOUBLE", rows).write.save(str(tmp_path / "in/deep"), name, **options)

@@ -96,6 +96,10 @@ def test_census_tells_kinds_apart_as_written(frame):
 
 
 def test_new_fields_take_their_commonest_kind_and_spelling(frame):
-    lines = ['{"ID":1,"off":0,"via":"web","later":null}', '{"off":5,"via":"app","tags":[1]}', '{"off":"n/a","Via":7,"via":"x"}']
+    lines = [
+        '{"ID":1,"off":0,"via":"web","later":null}',
+        '{"off":5,"via":"app","tags":[1]}',
+        '{"off":"n/a","Via":7,"via":"x"}',
+    ]
     found = discover_fields(frame("line STRING", [(line,) for line in lines]), "line", ["id"])
     assert found.simpleString() == "struct<via:string,off:double,tags:variant>"

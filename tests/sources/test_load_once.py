@@ -17,7 +17,9 @@ def loader(warehouse):
 
 
 def test_each_file_is_loaded_once_under_its_own_header(loader, reopen, tmp_path):
-    folder = land(tmp_path / "in", {"a [1]+%.csv": "id,n\n1,10\n\n2\n3,1.5,surplus\nid,n\n  \n", "closed.csv": "id,n\n"})
+    folder = land(
+        tmp_path / "in", {"a [1]+%.csv": "id,n\n1,10\n\n2\n3,1.5,surplus\nid,n\n  \n", "closed.csv": "id,n\n"}
+    )
     assert loader.load(folder, CsvFormat()) == LoadResult(files_loaded=2, rows_added=5)
 
     land(tmp_path / "in", {"a [1]+%.csv": "id,n\n9,9\n", "day 2/b.csv": 'via,N,id\r\n"x, ""y""",40,4\r\n"",,5\r\n'})

@@ -55,7 +55,9 @@ def test_truncate_time_is_remembered_to_the_microsecond(spark, reopen, tmp_path)
 def test_counts_move_with_each_delivery_and_survive_a_failure(spark, reopen, tmp_path, any_size, broken_table):
     def target():
         rules = replace(FEED, truncate_when=None, exclude=["op", "seq", "d"])
-        return CountedCurrentRows(reopen(), "people", rules, counts_name="towns", groups=["town"], count_column="n", delivery="d")
+        return CountedCurrentRows(
+            reopen(), "people", rules, counts_name="towns", groups=["town"], count_column="n", delivery="d"
+        )
 
     feed, sent, counts, movements = Feed(spark, tmp_path / "feed", f"{COLUMNS}, d INT"), [], Counter(), []
     deliveries = {

@@ -16,7 +16,9 @@ from tests.helpers import failing_writes_to, forget_last_commit, land
 def test_inferred_schema_is_kept_and_widened_only_on_request(reopen, tmp_path):
     def run(name, line, **options):
         table = reopen().sink_table("bronze")
-        ingest.ingest_files(land(tmp_path / "in", {name: line}), FileFormat("json"), table, **options).awaitTermination()
+        ingest.ingest_files(
+            land(tmp_path / "in", {name: line}), FileFormat("json"), table, **options
+        ).awaitTermination()
         return table.read()
 
     run("1.json", '{"id": 1}')
@@ -50,7 +52,9 @@ def test_new_fields_become_columns_without_losing_a_value(reopen, tmp_path, spar
     deliveries = ['{"id": 1, "off": null}', '{"id": 2, "off": 0, "tags": [1]}', '{"id": "x", "off": 0.5, "via": "web"}']
     for number, line in enumerate(deliveries):
         table = reopen().load_table("sales")
-        ingest.ingest_evolving_json_lines(land(tmp_path / "in", {f"{number}.json": line}), "id INT", table).awaitTermination()
+        ingest.ingest_evolving_json_lines(
+            land(tmp_path / "in", {f"{number}.json": line}), "id INT", table
+        ).awaitTermination()
     rows = spark.table(table.full_name).selectExpr("id", "off", "to_json(tags)", "via")
     assert_rows(rows, [(1, None, None, None), (2, 0.0, "[1]", None), (None, 0.5, None, "web")])
 
@@ -68,7 +72,9 @@ def test_bad_lines_are_quarantined_once_despite_a_failure(warehouse, tmp_path):
 def test_stream_and_batch_loader_share_a_table_at_the_same_time(warehouse, tmp_path, spark):
     table = warehouse.load_table("sales")
     for number, csv_text in enumerate(["id\n1\n", "id,via\n2,web\n"]):
-        query = ingest.ingest_json_lines(land(tmp_path / "json", {f"{number}.json": '{"id": 9, "via": "x"}'}), "id INT", table)
+        query = ingest.ingest_json_lines(
+            land(tmp_path / "json", {f"{number}.json": '{"id": 9, "via": "x"}'}), "id INT", table
+        )
         FileLoader(table).load(land(tmp_path / "csv", {f"{number}.csv": csv_text}), CsvFormat(), add_columns=True)
         query.awaitTermination()
     assert_rows(spark.table(table.full_name).select("id", "via"), [(1, None), (2, "web"), (9, None), (9, None)])

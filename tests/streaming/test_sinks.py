@@ -120,7 +120,9 @@ def test_late_rows_are_diverted_by_the_mark_of_earlier_deliveries(spark, reopen,
     run()
     send(("late after restart", 50, 4), ("newer", 500, 4), ("timeless", None, 5), ("behind newer", 100, 5))
     on_time, late = run()
-    assert_rows(late.read().select("name", "seconds_behind"), [("late", 11), ("late after restart", 50), ("behind newer", 400)])
+    assert_rows(
+        late.read().select("name", "seconds_behind"), [("late", 11), ("late after restart", 50), ("behind newer", 400)]
+    )
     assert on_time.read().count() == 6
 
 
@@ -128,7 +130,9 @@ def test_full_refresh_redoes_all_rows_and_later_runs_resume_from_it(feed, wareho
     table = warehouse.load_table("labelled")
 
     def run(label, **options):
-        append_rebuildable(feed.stream, lambda rows: rows.selectExpr("k", f"'{label}' AS label"), table, **options).awaitTermination()
+        append_rebuildable(
+            feed.stream, lambda rows: rows.selectExpr("k", f"'{label}' AS label"), table, **options
+        ).awaitTermination()
 
     feed.send((1, 0, 1))
     run("first")
@@ -161,7 +165,9 @@ def test_progress_is_logged_once_per_increment(feed, reopen):
 def test_monitor_shows_and_stops_the_chosen_streams(feed, warehouse, spark):
     feed.send((1, 0, 1), (2, 0, 1), (2, 0, 1))
     counting = replace_with_aggregate(feed.stream.groupBy("k").count(), warehouse.table("counts"), "50 milliseconds")
-    with running(counting), running(append_stream(feed.stream, warehouse.sink_table("raw"), "50 milliseconds")) as copying:
+    with running(counting), running(
+        append_stream(feed.stream, warehouse.sink_table("raw"), "50 milliseconds")
+    ) as copying:
         catch_up(counting)
         catch_up(copying)
         status = stream_status(spark).select("stream_name", "is_active", "input_rows", "state_rows")

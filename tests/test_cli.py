@@ -39,6 +39,8 @@ def test_change_feed_from_files_to_sql(run, tmp_path):
 
 def test_merge_creates_and_then_updates(run, reopen, tmp_path):
     for day, line in enumerate(['{"id": 1, "n": 1}', '{"id": 1, "n": 2}']):
-        printed = run("merge", "levels", land(tmp_path / str(day), {"a.json": line}), "--format", "json", "--keys", "id")
+        printed = run(
+            "merge", "levels", land(tmp_path / str(day), {"a.json": line}), "--format", "json", "--keys", "id"
+        )
     assert "Inserted 0 rows and updated 1" in printed
     assert_rows(reopen().open("levels").read(), [(1, 2)])

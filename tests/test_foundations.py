@@ -30,7 +30,10 @@ def test_widening_adds_fields_at_every_level_and_changes_no_type(spark):
 
 
 def test_conform_converts_reorders_and_fills(frame):
-    rows = frame("items ARRAY<STRUCT<b: INT, a: INT>>, id STRING, other INT", [([{"b": 2, "a": 1}, None], "7", 0), (None, "x", 0)])
+    rows = frame(
+        "items ARRAY<STRUCT<b: INT, a: INT>>, id STRING, other INT",
+        [([{"b": 2, "a": 1}, None], "7", 0), (None, "x", 0)],
+    )
     wanted = "id BIGINT, items ARRAY<STRUCT<a: BIGINT, b: BIGINT>>, note STRING"
     assert_rows(conform(rows, wanted), [(7, [(1, 2), None], None), (None, None, None)])
     assert conform(rows, wanted, keep_others=True).columns == ["id", "items", "note", "other"]

@@ -1,6 +1,6 @@
 import pytest
 
-from brookmill.skew import PIECE, ROWS_PER_TASK_SETTING, find_hot_keys, lookup_join
+from brookmill.skew import PIECE, ROWS_PER_TASK_SETTING, find_hot_keys, lookup_join, many_to_many_left_join
 from tests.compare import assert_rows, rows_of
 from tests.helpers import physical_plan
 
@@ -9,7 +9,8 @@ from tests.helpers import physical_plan
 def skewed(spark):
     """A third of the rows are exact copies under key 1, and a sixth have no key."""
     return spark.range(0, 6_000, numPartitions=12).selectExpr(
-        "CASE WHEN id % 3 = 0 THEN 1 WHEN id % 6 = 1 THEN NULL ELSE id % 900 END AS key", "IF(id % 3 = 0, 0, id) AS value"
+        "CASE WHEN id % 3 = 0 THEN 1 WHEN id % 6 = 1 THEN NULL ELSE id % 900 END AS key",
+        "IF(id % 3 = 0, 0, id) AS value",
     )
 
 
@@ -32,6 +33,13 @@ def test_salted_join_equals_the_plain_one(skewed, frame, as_if_large, how):
     assert_rows(joined, rows_of(skewed.join(lookup, "key", how)))
 
 
+def test_key_may_be_hot_in_the_lookup_too(skewed, frame, as_if_large):
+    rows = frame("key BIGINT, n INT", [(key, n) for n in range(12) for key in (1, 2, -1, None)])
+    joined = many_to_many_left_join(rows, skewed, ["key"])
+    assert "__part" in physical_plan(joined)
+    assert_rows(joined, rows_of(rows.join(skewed, "key", "left")))
+
+
 def test_keys_of_different_types_still_match(skewed, frame, as_if_large):
     assert lookup_join(skewed, frame("key INT", [(1,)]), ["key"], "inner").count() == 2_000
 
