@@ -46,7 +46,7 @@ class ChangeTarget(ABC):
         delivery: str | None = None,
         then: Callable[[], object] | None = None,
     ) -> StreamingQuery:
-        """Create the target from the feed's columns if need be, and apply each increment once.
+        """Give the target any of the feed's columns that it lacks, and apply each increment once.
 
         `then` is called after every increment, replays included, to refresh whatever is computed from the target.
         """
@@ -67,8 +67,8 @@ class ChangeTarget(ABC):
         return self.state.read().where(f"NOT {DELETED}").drop(*self._hidden_columns)
 
     def _create(self, changes: DataFrame) -> None:
-        self.state.create(self._state_rows(changes).schema)
-        self.ignored.create(changes.schema)
+        self.state.accept(self._state_rows(changes).schema)
+        self.ignored.accept(changes.schema)
         visible = name_list(name for name in self.state.schema.names if name not in self._hidden_columns)
         self.warehouse.define_view(
             self.name, f"SELECT {visible} FROM {self.state.full_name} WHERE NOT {DELETED}", self.comment

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from brookmill.schemas import Schema, as_struct, column_definitions, type_sql
+from brookmill.schemas import Schema, as_struct, column_definitions, type_sql, widen
 from brookmill.sqltext import literal, quote
 from brookmill.storage import NumberedRecords, Storage, escape_glob
 from brookmill.tables.history import HISTORY_SCHEMA, Version
@@ -84,6 +84,13 @@ class StoredTable(ABC):
                 self._publish("CREATE", as_struct(schema), self._empty_folders(), table_rows=0)
         return self
 
+    def accept(self, schema: Schema) -> None:
+        """Create the table for rows of `schema`, or add the columns that it lacks for them."""
+        with self.lock:
+            wider = widen(self.create(schema).schema, as_struct(schema))
+            if column_definitions(wider) != self._live().columns:
+                self._publish("ADD COLUMNS", wider, self._live().folders, table_rows=self.row_count)
+
     def record(self, operation: str) -> Version:
         """Enter an operation in the history that found nothing to change."""
         with self.lock:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from brookmill.schemas import Schema, as_struct, column_definitions, widen
 from brookmill.sqltext import literal
 from brookmill.tables.base import Check, Counts, Marks, StoredTable, TableError
 from brookmill.tables.history import Version
@@ -46,6 +45,7 @@ class Table(_SingleFolderTable):
         """Append `rows`, matching columns by position or by name. Columns that a named insert omits are null.
 
         Numbers are widened. Surplus columns and text for a numeric column are refused before anything is written.
+        This is Spark's own insert into the live folder, which is what lets a stream follow the table.
         """
         with self.lock:
             before = self._live()
@@ -102,11 +102,3 @@ class SinkTable(_SingleFolderTable):
         self._live()
         self.spark.catalog.refreshTable(self.full_name)
         return self.spark.table(self.full_name)
-
-    def accept(self, schema: Schema) -> None:
-        """Create the table for a stream of `schema`, or add the columns that it lacks."""
-        with self.lock:
-            self.create(schema)
-            wider = widen(self.schema, as_struct(schema))
-            if column_definitions(wider) != self._live().columns:
-                self._publish("ADD COLUMNS", wider, self._live().folders, table_rows=self.row_count)

@@ -39,6 +39,16 @@ def test_late_change_does_not_revive_a_row_but_a_newer_one_does(spark, warehouse
         assert_rows(spark.table(target.full_name), expected)
 
 
+@pytest.mark.parametrize("kind", [CurrentRows, RowHistory])
+def test_target_gains_the_columns_that_the_feed_gains(spark, warehouse, tmp_path, kind):
+    target = kind(warehouse, "people", FEED)
+    for columns, change in ((COLUMNS, (1, "Ayr", None, 1)), (f"{COLUMNS}, age INT", (2, "Ely", None, 1, 40))):
+        feed = Feed(spark, tmp_path / "feed", columns)
+        feed.send(change)
+        target.start(feed.stream).awaitTermination()
+    assert_rows(spark.table(target.full_name).select("id", "age"), [(1, None), (2, 40)])
+
+
 def test_truncate_time_is_remembered_to_the_microsecond(spark, reopen, tmp_path):
     def at(microsecond):
         return datetime(2024, 1, 1, microsecond=microsecond, tzinfo=UTC)
