@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brookmill.operators.ordered import with_next, with_previous
+from brookmill.operators.ordered import Timelines
 from brookmill.operators.picking import greatest_per_key
 from brookmill.sqltext import name_list, quote, quote_all
 
@@ -84,9 +84,18 @@ def after_truncate(feed_events: DataFrame, truncated_at: Column) -> DataFrame:
     return feed_events.where(F.coalesce(F.expr(SEQUENCE) > truncated_at, F.lit(True)))
 
 
-def close_intervals(feed_events: DataFrame, feed: ChangeFeed) -> DataFrame:
-    """End each of the distinct events where its key's next one starts."""
-    return with_next(feed_events, feed.keys, [SEQUENCE], SEQUENCE, END_AT)
+def intervals(feed_events: DataFrame, feed: ChangeFeed, track: Sequence[str] | None = None) -> DataFrame:
+    """The distinct events, deletes included, each ending where its key's next one starts.
+
+    With `track`, only those columns are kept, and an event that leaves them as they were is left out.
+    """
+    timelines = Timelines(feed_events, feed.keys, [SEQUENCE])
+    steps = distinct_events(feed_events, feed)
+    if track is not None:
+        state = f"struct({name_list([DELETED, *track])})"
+        steps = steps.selectExpr(*quote_all([*feed.keys, *track]), SEQUENCE, DELETED)
+        steps = timelines.with_previous(steps, state, "__before").where(f"NOT __before <=> {state}").drop("__before")
+    return timelines.with_next(steps, SEQUENCE, END_AT)
 
 
 def current_rows(changes: DataFrame, feed: ChangeFeed) -> DataFrame:
@@ -104,13 +113,7 @@ def row_history(changes: DataFrame, feed: ChangeFeed, track: Sequence[str] | Non
     A version is valid from `__start_at` up to but excluding `__end_at`, which is null while it lasts. A delete
     ends a version and opens none. With `track`, a change opens a version only if it alters one of those columns.
     """
-    steps = distinct_events(events(changes, feed), feed)
-    if track is not None:
-        state = f"struct({DELETED}, {name_list(track)})"
-        steps = steps.selectExpr(*quote_all([*feed.keys, *track]), SEQUENCE, DELETED)
-        steps = with_previous(steps, feed.keys, [SEQUENCE], state, "__before")
-        steps = steps.where(f"NOT __before <=> {state}").drop("__before")
-    return close_intervals(steps, feed).where(f"NOT {DELETED}").drop(DELETED)
+    return intervals(events(changes, feed), feed, track).where(f"NOT {DELETED}").drop(DELETED)
 
 
 def net_changes(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from brookmill.operators.picking import greatest_per_key
 from brookmill.schemas import type_sql
-from brookmill.session import materialize
 from brookmill.skew import find_hot_keys, lookup_join
 from brookmill.sqltext import quote, quote_all
 from brookmill.tables import KeyedTable, Table, Version
@@ -108,7 +107,7 @@ def _pair_up(target: DataFrame, source: DataFrame, rules: Merge) -> DataFrame:
     keys = list(rules.keys)
     stored = _packed(target, keys, "target")
     if rules.newest_by is None:
-        conflicts = materialize(ambiguous_keys(target, source, rules))
+        conflicts = ambiguous_keys(target, source, rules)
         if example := conflicts.first():
             raise AmbiguousMergeError(conflicts, example.asDict())
         offered = _packed(source, keys, "source")

@@ -12,21 +12,82 @@ from pyspark.sql import functions as F
 
 from brookmill.operators.ranges import cut_points, range_number, sample_points
 from brookmill.session import materialize
-from brookmill.skew import HotKeys, find_hot_keys, spread
+from brookmill.skew import find_hot_keys, spread
 from brookmill.sqltext import name_list, quote, quote_all
 
 # monotonically_increasing_id() holds the partition number above this many bits of position within the partition.
 _POSITION_BITS = 33
 
 
-def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
-    """Add column `name`: the SQL expression `value` in the nearest earlier row of the key where it is not null."""
-    return _with_neighbour(rows, keys, order, value, name, forward=True)
+class Timelines:
+    """Looking from each row to its neighbours within its key, in the order of the `order` columns.
 
+    This is a window per key, except that a hot key's timeline is cut into slices that run as separate windows.
+    The cuts are taken from `like`, which need only resemble the rows to come, so it can be their unreduced source.
+    """
+
+    def __init__(self, like: DataFrame, keys: Sequence[str], order: Sequence[str]):
+        self._keys, self._order = list(keys), list(order)
+        self._hot = find_hot_keys(like, keys)
+        self._slice = self._slice_number(like) if self._hot else None
+
+    def with_previous(self, rows: DataFrame, value: str, name: str) -> DataFrame:
+        """Add column `name`: the SQL expression `value` in the nearest earlier row where it is not null."""
+        return self._with_neighbour(rows, value, name, ascending=True)
+
+    def with_next(self, rows: DataFrame, value: str, name: str) -> DataFrame:
+        """Add column `name`: the SQL expression `value` in the nearest later row where it is not null."""
+        return self._with_neighbour(rows, value, name, ascending=False)
+
+    def _with_neighbour(self, rows: DataFrame, value: str, name: str, ascending: bool) -> DataFrame:
+        order = ", ".join(f"{column} {'ASC' if ascending else 'DESC'}" for column in quote_all(self._order))
+
+        def neighbour(partition: Sequence[str]) -> str:
+            return f"lag({value}) IGNORE NULLS OVER (PARTITION BY {name_list(partition)} ORDER BY {order})"
 
-def with_next(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
-    """Add column `name`: the SQL expression `value` in the nearest later row of the key where it is not null."""
-    return _with_neighbour(rows, keys, order, value, name, forward=False)
+        if not self._hot:
+            return rows.selectExpr("*", f"{neighbour(self._keys)} AS {quote(name)}")
+
+        slice_keys = [*self._keys, "__slice"]
+        sliced = rows.selectExpr("*", f"{self._slice} * {1 if ascending else -1} AS __slice")
+        inherited = F.broadcast(self._inherited_values(sliced, value, ascending))
+        same_slice = [F.expr(f"{column} <=> __of_{index}") for index, column in enumerate(quote_all(slice_keys))]
+        return (
+            sliced.selectExpr("*", f"{neighbour(slice_keys)} AS __near")
+            .join(inherited, same_slice, "left")
+            .selectExpr(*quote_all(rows.columns), f"coalesce(__near, __inherited) AS {quote(name)}")
+        )
+
+    def _slice_number(self, like: DataFrame) -> str:
+        """SQL for a number that rises with the order within a hot key, by one per piece, and is 0 for other keys."""
+        hot = self._hot
+        point = f"struct({hot.key_hash} AS __key_hash, {name_list(self._order)})"
+        sample = sample_points(like.where(hot.is_hot), point, sum(hot.rows.values()), sum(hot.pieces.values()))
+        cuts = [
+            cut
+            for key, points in groupby(sample, lambda text: json.loads(text)["__key_hash"])
+            for cut in cut_points(list(points), hot.pieces[key])
+        ]
+        return f"IF({hot.is_hot}, {range_number(like, point, cuts)}, 0)"
+
+    def _inherited_values(self, sliced: DataFrame, value: str, ascending: bool) -> DataFrame:
+        """The value that each slice takes over from those before it.
+
+        There are at most two rows per piece of a hot key, and the pieces are capped, so this is safe to broadcast.
+        """
+        last_value = f"{'max_by' if ascending else 'min_by'}({value}, struct({name_list(self._order)}))"
+        next_with_value = f"lead(__slice) OVER (PARTITION BY {name_list(self._keys)} ORDER BY __slice)"
+        return (
+            sliced.where(f"{self._hot.is_hot} AND {value} IS NOT NULL")
+            .groupBy(*quote_all(self._keys), "__slice")
+            .agg(F.expr(f"{last_value} AS __inherited"))
+            .selectExpr("*", f"coalesce({next_with_value}, __slice + {self._hot.piece_count}) AS __until")
+            .selectExpr(
+                *[f"{key} AS __of_{index}" for index, key in enumerate(quote_all(self._keys))],
+                f"explode(sequence(__slice + 1, __until)) AS __of_{len(self._keys)}",
+                "__inherited",
+            )
+        )
 
 
 def as_of_join(rows: DataFrame, versions: DataFrame, keys: Sequence[str], time: str, valid_from: str) -> DataFrame:
@@ -45,7 +106,8 @@ def as_of_join(rows: DataFrame, versions: DataFrame, keys: Sequence[str], time:
     probes = rows.selectExpr(*quote_all([*keys, time, *others]), f"{spread(rows)} AS __tiebreak")
     timeline = probes.unionByName(changes, allowMissingColumns=True)
     return (
-        with_previous(timeline, keys, [time, "__tiebreak"], "__version", "__in_force")
+        Timelines(timeline, keys, [time, "__tiebreak"])
+        .with_previous(timeline, "__version", "__in_force")
         .where("__version IS NULL")
         .selectExpr(*quote_all(rows.columns), *[f"__in_force.{quote(name)}" for name in details])
     )
@@ -67,55 +129,3 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1)
     position = f"array({', '.join(f'{start}L' for start in starts)})[{range_of_row}] + __place % {1 << _POSITION_BITS}"
     return placed.selectExpr(f"{position} AS {quote(name)}", *quote_all(rows.columns))
-
-
-def _with_neighbour(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str, forward: bool
-) -> DataFrame:
-    """A window per key, except that a hot key's timeline is cut into slices that run as separate windows."""
-    direction = ", ".join(f"{quote(column)} {'ASC' if forward else 'DESC'}" for column in order)
-
-    def neighbour(partition: Sequence[str]) -> str:
-        return f"lag({value}) IGNORE NULLS OVER (PARTITION BY {name_list(partition)} ORDER BY {direction})"
-
-    hot = find_hot_keys(rows, keys)
-    if not hot:
-        return rows.selectExpr("*", f"{neighbour(keys)} AS {quote(name)}")
-
-    sliced = rows.selectExpr("*", f"{_slice_number(rows, hot, order)} * {1 if forward else -1} AS __slice")
-    inherited = _inherited_values(sliced, hot, order, value, forward)
-    same_slice = [sliced[column].eqNullSafe(inherited[f"__of_{i}"]) for i, column in enumerate([*keys, "__slice"])]
-    return (
-        sliced.selectExpr("*", f"{neighbour([*keys, '__slice'])} AS __near")
-        .join(F.broadcast(inherited), same_slice, "left")
-        .selectExpr(*quote_all(rows.columns), f"coalesce(__near, __inherited) AS {quote(name)}")
-    )
-
-
-def _slice_number(rows: DataFrame, hot: HotKeys, order: Sequence[str]) -> str:
-    """SQL for a number that rises with `order` within a hot key, takes one value per piece, and is 0 for other keys."""
-    point = f"struct({hot.key_hash} AS __key_hash, {name_list(order)})"
-    sample = sample_points(rows.where(hot.is_hot), point, sum(hot.rows.values()), sum(hot.pieces.values()))
-    cuts = [
-        cut
-        for key, points in groupby(sample, lambda text: json.loads(text)["__key_hash"])
-        for cut in cut_points(list(points), hot.pieces[key])
-    ]
-    return f"IF({hot.is_hot}, {range_number(rows, point, cuts)}, 0)"
-
-
-def _inherited_values(sliced: DataFrame, hot: HotKeys, order: Sequence[str], value: str, forward: bool) -> DataFrame:
-    """The value that each slice takes over from those before it: at most two rows per piece of a hot key."""
-    last_value = f"{'max_by' if forward else 'min_by'}({value}, struct({name_list(order)})) AS __inherited"
-    next_with_value = f"lead(__slice) OVER (PARTITION BY {name_list(hot.keys)} ORDER BY __slice)"
-    return (
-        sliced.where(f"{hot.is_hot} AND {value} IS NOT NULL")
-        .groupBy(*hot.keys, "__slice")
-        .agg(F.expr(last_value))
-        .selectExpr("*", f"coalesce({next_with_value}, __slice + {hot.piece_count}) AS __until")
-        .selectExpr(
-            *[f"{quote(key)} AS __of_{position}" for position, key in enumerate(hot.keys)],
-            f"explode(sequence(__slice + 1, __until)) AS __of_{len(hot.keys)}",
-            "__inherited",
-        )
-    )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from brookmill.functions.times import utc_date, utc_month
 from brookmill.operators.picking import top_per_group
-from brookmill.plans.orders.enrichment import with_country
+from brookmill.plans.customers.jobs import current_countries
 from brookmill.plans.orders.shapes import order_lines, timed_orders
 
 
@@ -26,7 +26,8 @@ def copies_sold(orders: DataFrame, books: DataFrame, period: str) -> DataFrame:
 def daily_totals_by_country(orders: DataFrame, profiles: DataFrame) -> DataFrame:
     """Orders, different buyers, copies and takings per country and day.
 
-    A customer has one country, so summing per customer and day first both shrinks the join and counts the buyers.
+    A customer has one country, so summing per customer and day first both rids the join of hot keys and
+    counts the buyers.
     """
     per_customer = (
         dated_orders(orders)
@@ -34,7 +35,7 @@ def daily_totals_by_country(orders: DataFrame, profiles: DataFrame) -> DataFrame
         .agg(F.expr("count(1) AS order_rows"), F.expr("sum(quantity) AS copies"), F.expr("sum(total) AS revenue"))
     )
     return (
-        with_country(per_customer, profiles)
+        per_customer.join(current_countries(profiles), "customer_id", "left")
         .groupBy("country", "order_date")
         .agg(
             F.expr("sum(order_rows) AS order_rows"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -108,8 +109,10 @@ def discover_fields(lines: DataFrame, column: str, known: Sequence[str]) -> T.St
 
     Of names that differ only in case, which a table cannot hold side by side, the commonest becomes the column.
     """
+    # Most lines hold only known names. A line is parsed only if some quote before a colon closes another name.
+    other_name = rf'''"(?=\s*:)(?<![^\\]"(?:{"|".join(map(re.escape, known))})")'''
     found = (
-        field_census(lines, column)
+        field_census(lines.where(F.col(quote(column)).rlike(other_name)), column)
         .where(~F.lower("field_name").isin([name.lower() for name in known] + [""]))
         .where("kind <> 'null'")
         .groupBy("field_name", F.expr("IF(kind IN ('integer', 'decimal'), 'number', kind) AS kind"))

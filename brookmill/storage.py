@@ -74,6 +74,7 @@ class Storage:
         if not self.owns(folder) or folder.endswith("/.."):
             raise PermissionError(f"{folder} was not made by this run and is left alone.")
         self._files.delete(self._path(folder), True)
+        self._own_folders.discard(folder)
 
 
 class NumberedRecords:

@@ -152,8 +152,7 @@ class RowHistory(ChangeTarget):
         events = cdc.events(increment.rows, self.feed)
 
         def combine(stored: DataFrame) -> DataFrame:
-            both = stored.drop(END_AT).unionByName(events, allowMissingColumns=True)
-            return cdc.close_intervals(cdc.distinct_events(both, self.feed), self.feed)
+            return cdc.intervals(stored.drop(END_AT).unionByName(events, allowMissingColumns=True), self.feed)
 
         self.state.update(events, combine, marks=increment.marks)
 

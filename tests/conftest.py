@@ -31,7 +31,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         # Far from UTC, so that any result that depends on the session's time zone shows up.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
-    session = build_session("brookmill-tests", "local[*]", settings)
+    # A task gets two attempts, so that tests can make the first one fail.
+    session = build_session("brookmill-tests", "local[*, 2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     assert not session.streams.active

@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from brookmill.operators.deliveries import each_delivery
-from brookmill.operators.ordered import as_of_join, number_rows, with_next, with_previous
+from brookmill.operators.ordered import Timelines, as_of_join, number_rows
 from brookmill.operators.picking import greatest_per_key, least_per_key, top_per_group
 from tests.compare import assert_rows, rows_of
 from tests.helpers import Feed, physical_plan
@@ -42,15 +42,17 @@ def test_neighbours_match_a_walk_through_each_key(frame, any_size, share_with_va
         return min(beyond, key=lambda value: abs(value - step), default=None)
 
     timeline = frame("k INT, step INT, value INT", rows)
-    for operator, sign in ((with_previous, -1), (with_next, 1)):
+    timelines = Timelines(timeline, ["k"], ["step"])
+    for operator, sign in ((timelines.with_previous, -1), (timelines.with_next, 1)):
         expected = [(*row, nearest(row[0], row[1], sign)) for row in rows]
-        assert_rows(operator(timeline, ["k"], ["step"], "value", "near"), expected)
+        assert_rows(operator(timeline, "value", "near"), expected)
 
 
 def test_hot_timeline_is_spread_over_tasks(spark, as_if_large, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     timeline = spark.range(4_000).selectExpr("0 AS k", "timestamp_micros(id) AS at")
-    per_task = with_next(timeline, ["k"], ["at"], "at", "until").selectExpr("until", "spark_partition_id() AS task")
+    closed = Timelines(timeline, ["k"], ["at"]).with_next(timeline, "at", "until")
+    per_task = closed.selectExpr("until", "spark_partition_id() AS task")
     assert max(count for _, count in rows_of(per_task.groupBy("task").agg({"until": "count"}))) < 1_500
 
 

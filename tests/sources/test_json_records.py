@@ -103,3 +103,8 @@ def test_new_fields_take_their_commonest_kind_and_spelling(frame):
     ]
     found = discover_fields(frame("line STRING", [(line,) for line in lines]), "line", ["id"])
     assert found.simpleString() == "struct<via:string,off:double,tags:variant>"
+
+
+def test_new_field_is_found_even_if_its_name_ends_like_a_known_one(frame):
+    lines = frame("line STRING", [('{"id":1}',), ('{"old_id" : 1}',), ('{"a\\"id":1}',), ('{"axb":1}',)])
+    assert sorted(discover_fields(lines, "line", ["id", "a.b"]).names) == ['a"id', "axb", "old_id"]
