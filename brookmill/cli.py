@@ -31,7 +31,7 @@ def bookstore(warehouse: Warehouse, args: Namespace) -> None:
     if args.interval:
         with flow.start(args.interval) as job:
             while not job.await_termination(_HOUR.total_seconds()):
-                flow.expire_versions()
+                flow.run_upkeep()
     else:
         flow.refresh()
         flow.row_counts().show()

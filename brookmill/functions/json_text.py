@@ -20,6 +20,8 @@ ISO_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 ISO_INSTANT = ISO_DATE + r"T\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)"
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+# Text in which every string is closed and properly escaped. Spark would skip a broken one and carry on.
+_SOUND_STRINGS = r'\A(?:[^"]++|"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+")*+\z'
 _END = "__end_of_text"
 _PARSED = "__parsed"
 
@@ -34,7 +36,8 @@ def _parse_list(text: str, element_type: str, result: str) -> str:
     sealed = f"""concat('[', {text}, ',{{"{_END}":"', {seal}, '"}}]')"""
     parsed = f"from_json({sealed}, {literal(f'array<{element_type}>')}, {_STRICT})"
     complete = f"CAST(try_element_at(items, -1)['{_END}'] AS STRING) = {seal}"
-    return f"transform(array({parsed}), items -> IF({complete}, {result}, NULL))[0]"
+    sound = f"{text} RLIKE {literal(_SOUND_STRINGS)}"
+    return f"transform(array({parsed}), items -> IF({complete} AND {sound}, {result}, NULL))[0]"
 
 
 def _parse_one(text: str, element_type: str) -> str:

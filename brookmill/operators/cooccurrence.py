@@ -1,26 +1,25 @@
 """Exact counts of items that share baskets, with baskets of any size.
 
-A basket is unfolded into partners only after its size has been checked, so each line costs a bounded amount.
-A larger "bulk" basket is never unfolded or gathered. Instead, items that lie in exactly the same bulk baskets
-form a class, and classes are compared in their place: a basket with a third of all lines is a single class.
+A basket is unfolded into pairs only after its size has been checked, so each line costs a bounded amount.
+For the larger "bulk" baskets, items that lie in exactly the same ones form a class, and the problem is solved again
+with classes for items. A basket with a third of all lines thus shrinks to a single class.
 """
 
 from __future__ import annotations
 
-from functools import cached_property
 from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brookmill.operators.picking import top_per_group
-from brookmill.session import materialize, materialize_counted, task_slots
+from brookmill.session import materialize, materialize_counted
 from brookmill.skew import lookup_join
 
 MAX_UNFOLDED_LINES = 512
 
-# Each item is its own first partner, with the number of its baskets.
-_STRONGEST_FIRST = "other = item DESC, together DESC, other"
+# Each level of classes may unfold larger baskets, so that even bulk baskets that overlap in every way come to an end.
+_GROWTH_PER_LEVEL = 4
 
 
 class Baskets:
@@ -28,19 +27,23 @@ class Baskets:
 
     Attributes:
         pairs: `item`, `other` and the ordinary baskets they are in `together`; both ways, and each with itself.
+        bulk_lines: the distinct `basket` and `item` of the bulk baskets, or None if there are none.
     """
 
     def __init__(self, lines: DataFrame, max_unfolded_lines: int = MAX_UNFOLDED_LINES):
         lines = lines.toDF("basket", "item").dropna()
         oversized = lines.groupBy("basket").count().where(f"count > {max_unfolded_lines}").select("basket")
         bulk_baskets, bulk_count = materialize_counted(oversized)
-        self.pairs = _count_pairs(lookup_join(lines, bulk_baskets, ["basket"], "left_anti") if bulk_count else lines)
-        self._bulk = _BulkClasses(lookup_join(lines, bulk_baskets, ["basket"], "left_semi")) if bulk_count else None
-
-    @property
-    def bulk_lines(self) -> DataFrame | None:
-        """The distinct `basket` and `item` of the bulk baskets, if there are any."""
-        return self._bulk.lines if self._bulk else None
+        self.bulk_lines: DataFrame | None = None
+        self._classes: Baskets | None = None
+        if bulk_count:
+            self.bulk_lines = materialize(lookup_join(lines, bulk_baskets, ["basket"], "left_semi").distinct())
+            self._class_of = materialize(_classes_of_items(self.bulk_lines))
+            founders = self._class_of.where("item = class").select("item")
+            class_lines = lookup_join(self.bulk_lines, founders, ["item"], "left_semi")
+            self._classes = Baskets(class_lines, max_unfolded_lines * _GROWTH_PER_LEVEL).store()
+            lines = lookup_join(lines, bulk_baskets, ["basket"], "left_anti")
+        self.pairs = _count_pairs(lines)
 
     def store(self) -> Self:
         """Write the pair counts to the shared folder, which pays when they are used more than once."""
@@ -52,16 +55,8 @@ class Baskets:
 
         Also returns their `place`, the shared baskets as `together`, and the item's own number of `baskets`.
         """
-        candidates = self.pairs
-        if self._bulk:
-            counted = self._bulk.with_shared(candidates).selectExpr("item", "other", "together + shared AS together")
-            candidates = (
-                counted.union(self._bulk.best_partners(k))
-                .groupBy("item", "other")
-                .agg(F.expr("max(together) AS together"))
-            )
         return (
-            top_per_group(candidates, ["item"], _STRONGEST_FIRST, k + 1)
+            self._itself_and_strongest(k)
             .selectExpr("item", "place - 1 AS place", "other", "together")
             .selectExpr("*", "max(together) OVER (PARTITION BY item) AS baskets")
             .where("place > 0")
@@ -69,12 +64,54 @@ class Baskets:
 
     def partner_counts(self) -> DataFrame:
         """Per `item` that has any, the number of different `partners` it shares a basket with."""
-        partners = self.pairs.where("item <> other")
-        if not self._bulk:
-            return partners.groupBy("item").agg(F.expr("count(1) AS partners"))
-        outside_bulk = self._bulk.with_shared(partners).where("shared = 0").selectExpr("item", "1L AS partners")
-        counts = outside_bulk.union(self._bulk.partner_counts())
-        return counts.groupBy("item").agg(F.expr("sum(partners) AS partners")).where("partners > 0")
+        return self._reach().selectExpr("item", "reach - 1 AS partners").where("partners > 0")
+
+    def _itself_and_strongest(self, k: int) -> DataFrame:
+        """Each item paired with itself in place 1, followed by its `k` strongest partners.
+
+        A partner that shares no ordinary basket must be among the smallest members of one of the strongest classes.
+        """
+        candidates = self.pairs
+        if self._classes:
+            near = self._classes._itself_and_strongest(k).drop("place").toDF("class", "other_class", "together")
+            smallest = top_per_group(self._class_of.toDF("other", "other_class"), ["other_class"], "other", k + 1)
+            offered = lookup_join(near, smallest.drop("place"), ["other_class"], "inner")
+            best = materialize(top_per_group(offered, ["class"], "together DESC, other", k + 1))
+            candidates = (
+                self._with_bulk_count(self.pairs)
+                .selectExpr("item", "other", "together + in_bulk AS together")
+                .union(lookup_join(self._class_of, best, ["class"], "inner").select("item", "other", "together"))
+                .union(self.bulk_lines.groupBy("item").count().select("item", "item", "count"))
+                .groupBy("item", "other")
+                .agg(F.expr("max(together) AS together"))
+            )
+        return top_per_group(candidates, ["item"], "other = item DESC, together DESC, other", k + 1)
+
+    def _reach(self, weights: DataFrame | None = None) -> DataFrame:
+        """Per `item`, the total `weight`, by default 1 each, of itself and the items it shares a basket with."""
+
+        def weighed(rows: DataFrame) -> DataFrame:
+            return rows.selectExpr("*", "1L AS weight") if weights is None else lookup_join(rows, weights, ["other"])
+
+        reached = weighed(self.pairs).select("item", "weight")
+        if self._classes:
+            class_weights = weighed(self._class_of.toDF("other", "class")).groupBy("class").sum("weight")
+            by_class = materialize(self._classes._reach(class_weights.toDF("other", "weight")).toDF("class", "weight"))
+            outside_bulk = weighed(self._with_bulk_count(self.pairs).where("in_bulk = 0")).select("item", "weight")
+            reached = outside_bulk.union(lookup_join(self._class_of, by_class, ["class"]).drop("class"))
+        return reached.groupBy("item").agg(F.expr("sum(weight) AS reach"))
+
+    def _with_bulk_count(self, pairs: DataFrame) -> DataFrame:
+        """Add `in_bulk`, the bulk baskets that hold both `item` and `other`, summed over all levels of classes."""
+        counted, level = pairs.selectExpr("*", "item AS a", "other AS b", "0L AS in_bulk"), self
+        while level._classes:
+            for end in ("a", "b"):
+                classed = lookup_join(counted, level._class_of.toDF(end, "class"), [end])
+                counted = classed.drop(end).withColumnRenamed("class", end)
+            level = level._classes
+            matched = lookup_join(counted, level.pairs.toDF("a", "b", "shared"), ["a", "b"])
+            counted = matched.withColumn("in_bulk", F.expr("in_bulk + nvl(shared, 0)")).drop("shared")
+        return counted.drop("a", "b")
 
 
 def _count_pairs(lines: DataFrame) -> DataFrame:
@@ -92,45 +129,9 @@ def _count_pairs(lines: DataFrame) -> DataFrame:
     )
 
 
-class _BulkClasses:
-    """Items grouped by the set of bulk baskets they lie in, which a 128-bit fingerprint stands for."""
-
-    def __init__(self, lines: DataFrame):
-        self.lines = materialize(lines.distinct())
-        fingerprint = "struct(bit_xor(xxhash64(1, basket)) AS high, bit_xor(xxhash64(2, basket)) AS low) AS class"
-        self._members = materialize(self.lines.groupBy("item").agg(F.expr(fingerprint)))
-
-    @cached_property
-    def _overlaps(self) -> DataFrame:
-        """`class`, `other_class` and their `shared` baskets. Each basket's work is divided among all tasks."""
-        shares = task_slots(self.lines.sparkSession)
-        present = lookup_join(self.lines, self._members, ["item"], "inner").select("basket", "class").distinct()
-        left = present.selectExpr("*", f"CAST(pmod(xxhash64(class), {shares}) AS INT) AS share")
-        right = present.selectExpr("basket", "class AS other_class", f"explode(sequence(0, {shares - 1})) AS share")
-        meetings = left.repartition(shares, "basket", "share").join(right, ["basket", "share"])
-        return materialize(meetings.groupBy("class", "other_class").agg(F.expr("count(1) AS shared")))
-
-    def with_shared(self, pairs: DataFrame) -> DataFrame:
-        """Add the number of bulk baskets that `item` and `other` have `shared`."""
-        classed = lookup_join(pairs, self._members, ["item"])
-        classed = lookup_join(classed, self._members.toDF("other", "other_class"), ["other"])
-        matched = lookup_join(classed, self._overlaps, ["class", "other_class"])
-        return matched.selectExpr(*pairs.columns, "nvl(shared, 0) AS shared")
-
-    def best_partners(self, k: int) -> DataFrame:
-        """`item`, `other` and `shared` for the item itself and for its `k` strongest partners by bulk baskets alone.
-
-        Members of a class tie with each other, so only its smallest can be among them.
-        """
-        heads = top_per_group(self._members.toDF("other", "other_class"), ["other_class"], "other", k + 1).drop("place")
-        reachable = lookup_join(self._overlaps, heads, ["other_class"], "inner")
-        best = top_per_group(reachable, ["class"], "shared DESC, other", k + 1)
-        itself = self.lines.groupBy("item").count().selectExpr("item", "item AS other", "count AS shared")
-        return lookup_join(self._members, best, ["class"], "inner").select("item", "other", "shared").union(itself)
-
-    def partner_counts(self) -> DataFrame:
-        """Per `item`, the number of other items in its bulk baskets."""
-        sizes = self._members.groupBy("class").count().withColumnRenamed("class", "other_class")
-        reachable = lookup_join(self._overlaps, sizes, ["other_class"], "inner")
-        reach = reachable.groupBy("class").agg(F.expr("sum(count) - 1 AS partners"))
-        return lookup_join(self._members, reach, ["class"], "inner").select("item", "partners")
+def _classes_of_items(lines: DataFrame) -> DataFrame:
+    """Each `item` with its `class`: the smallest item that lies in the same baskets, going by a 128-bit fingerprint."""
+    fingerprint = "struct(bit_xor(xxhash64(1, basket)), bit_xor(xxhash64(2, basket))) AS fingerprint"
+    items = lines.groupBy("item").agg(F.expr(fingerprint))
+    classes = items.groupBy("fingerprint").agg(F.expr("min(item) AS class"))
+    return lookup_join(items, classes, ["fingerprint"], "inner").select("item", "class")

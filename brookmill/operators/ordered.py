@@ -120,7 +120,7 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     Rows that tie are spread over ranges too.
     """
     if rows.isStreaming:
-        raise AnalysisException("A stream has no last row, so it cannot be sorted unless it is aggregated first.")
+        raise AnalysisException("A stream has no last row, so it cannot be sorted. Read its table in batch.")
     ranked = rows.selectExpr("*", f"{spread(rows)} AS __tiebreak").orderBy(*order, "__tiebreak").drop("__tiebreak")
     placed = materialize(ranked.selectExpr("*", "monotonically_increasing_id() AS __place"))
 

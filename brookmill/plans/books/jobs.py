@@ -11,7 +11,8 @@ from brookmill.operators.ordered import as_of_join
 from brookmill.plans.datasets import BOOK_CHANGE_COLUMNS, DELIVERY
 from brookmill.schemas import as_struct
 from brookmill.sources.files import RAW_MISFIT, FileFormat
-from brookmill.streaming.changes import CountedCurrentRows, CurrentRows
+from brookmill.streaming.changes import CurrentRows
+from brookmill.streaming.counted import CountedCurrentRows
 from brookmill.streaming.ingest import ingest_files
 from brookmill.tables import SinkTable, Table, Warehouse
 

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from brookmill.operators.expiry import DEFAULT_RETENTION, Expiry, expire
+from brookmill.operators.layout import compact
 from brookmill.plans.books import jobs as books
 from brookmill.plans.customers import jobs as customers
 from brookmill.plans.datasets import BOOK_CHANGE_COLUMNS, ORDER_COLUMNS
@@ -125,9 +126,13 @@ class BookstoreFlow:
             raise
         return flow
 
-    def expire_versions(self, retention: timedelta = DEFAULT_RETENTION) -> list[Expiry]:
-        """Expire old versions of the tables that are rewritten. A continuous run should do so now and then."""
-        return [expire(table, retention) for table in (self.customers, self.books_silver.state, self.author_counts)]
+    def run_upkeep(self, retention: timedelta = DEFAULT_RETENTION) -> list[Expiry]:
+        """Merge the small loads that increments leave, and expire old versions. This is safe while streams run."""
+        appended = [self.orders_cleaned.table, self.books_silver.ignored]
+        for table in appended:
+            compact(table)
+        rewritten = [self.customers, self.books_silver.state, self.author_counts]
+        return [expire(table, retention) for table in appended + rewritten]
 
     def books_sales(self) -> DataFrame:
         return self.warehouse.spark.table(self.warehouse.qualify("books_sales"))

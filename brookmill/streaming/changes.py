@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from brookmill.operators import cdc
 from brookmill.operators.cdc import DELETED, END_AT, SEQUENCE, ChangeFeed
 from brookmill.operators.ranges import point_to_json, point_type
 from brookmill.session import run_together
-from brookmill.sqltext import literal, name_list, quote, quote_all
+from brookmill.sqltext import literal, name_list
 from brookmill.streaming.increments import Increment, for_each_increment
 from brookmill.tables import Warehouse
 
@@ -28,6 +28,8 @@ class ChangeTarget(ABC):
     """
 
     _hidden_columns: tuple[str, ...]
+    # Set by targets that report on each delivery; see `for_each_increment`.
+    _delivery: str | None = None
 
     def __init__(self, warehouse: Warehouse, name: str, feed: ChangeFeed, comment: str | None = None):
         self.warehouse = warehouse
@@ -39,12 +41,7 @@ class ChangeTarget(ABC):
         self.ignored = warehouse.load_table(f"{name}_ignored", f"Changes that could not be applied to {name}")
 
     def start(
-        self,
-        changes: DataFrame,
-        interval: str | None = None,
-        *,
-        delivery: str | None = None,
-        then: Callable[[], object] | None = None,
+        self, changes: DataFrame, interval: str | None = None, *, then: Callable[[], object] | None = None
     ) -> StreamingQuery:
         """Give the target any of the feed's columns that it lacks, and apply each increment once.
 
@@ -61,7 +58,7 @@ class ChangeTarget(ABC):
             if then:
                 then()
 
-        return for_each_increment(changes, self.state, apply, interval, name=self.name, delivery=delivery)
+        return for_each_increment(changes, self.state, apply, interval, name=self.name, delivery=self._delivery)
 
     def read(self) -> DataFrame:
         return self.state.read().where(f"NOT {DELETED}").drop(*self._hidden_columns)
@@ -155,71 +152,3 @@ class RowHistory(ChangeTarget):
             return cdc.intervals(stored.drop(END_AT).unionByName(events, allowMissingColumns=True), self.feed)
 
         self.state.update(events, combine, marks=increment.marks)
-
-
-class CountedCurrentRows(CurrentRows):
-    """Current rows together with their number per group, which is adjusted rather than recounted.
-
-    `counts` holds the groups with their `count_column`. `movements` logs, per delivery, each group whose count
-    changed, with the new count and the `difference`.
-    """
-
-    def __init__(
-        self,
-        warehouse: Warehouse,
-        name: str,
-        feed: ChangeFeed,
-        *,
-        counts_name: str,
-        groups: Sequence[str],
-        count_column: str,
-        delivery: str,
-    ):
-        if feed.truncate_when:
-            raise ValueError("Counts cannot be adjusted for a feed with truncates; recount the current rows instead.")
-        super().__init__(warehouse, name, feed)
-        self._groups, self._count, self._delivery = list(groups), quote(count_column), delivery
-        self.counts = warehouse.keyed_table(counts_name, groups, f"Rows of {name} per {', '.join(groups)}")
-        self.movements = warehouse.load_table(f"{counts_name}_movements", f"Changes of {counts_name} per delivery")
-
-    def start(self, changes: DataFrame, interval: str | None = None, **options: Callable[[], object]) -> StreamingQuery:
-        counts = changes.selectExpr(*quote_all(self._groups), f"0L AS {self._count}")
-        self.counts.create(counts.schema)
-        self.movements.create(counts.selectExpr(f"0 AS {quote(self._delivery)}", "*", "0L AS difference").schema)
-        return super().start(changes, interval, delivery=self._delivery, **options)
-
-    def _apply(self, increment: Increment) -> None:
-        """The movements are stored first, from the old state; a replay can then finish either of the other two."""
-        if increment.is_new_to(self.movements):
-            self.movements.append(self._movements(increment), marks=increment.marks)
-        apply_changes = super()._apply
-        run_together(self.warehouse.spark, lambda: apply_changes(increment), lambda: self._adjust_counts(increment))
-
-    def _movements(self, increment: Increment) -> DataFrame:
-        events = self._state_rows(increment.rows)
-        before = self.state.read_keys(events)
-        after = cdc.latest_events(before.unionByName(events, allowMissingColumns=True), self.feed)
-        groups = quote_all(self._groups)
-        entries = (
-            after.where(f"NOT {DELETED}")
-            .selectExpr(*groups, "0L AS stored", "1L AS moved")
-            .union(before.where(f"NOT {DELETED}").selectExpr(*groups, "0L", "-1L"))
-            .union(self.counts.read().selectExpr(*groups, self._count, "0L"))
-        )
-        return (
-            entries.groupBy(*self._groups)
-            .agg(F.expr(f"sum(stored + moved) AS {self._count}"), F.expr("sum(moved) AS difference"))
-            .where("difference <> 0")
-            .selectExpr(f"{increment.position[-1]} AS {quote(self._delivery)}", "*")
-        )
-
-    def _adjust_counts(self, increment: Increment) -> None:
-        if not increment.is_new_to(self.counts):
-            return
-        moved = self.movements.read_last_load().selectExpr(*quote_all(self._groups), f"difference AS {self._count}")
-
-        def combine(stored: DataFrame) -> DataFrame:
-            totals = stored.union(moved).groupBy(*self._groups).agg(F.expr(f"sum({self._count}) AS {self._count}"))
-            return totals.where(f"{self._count} > 0")
-
-        self.counts.update(moved, combine, marks=increment.marks)

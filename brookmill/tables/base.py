@@ -54,6 +54,7 @@ class StoredTable(ABC):
         self.location = self.storage.root if location else f"{warehouse.root}/{name}"
         self.lock = threading.RLock()
         self.current: Version | None = None
+        self._listed: Version | None = None
         self._history = NumberedRecords(self.storage, f"{self.location}/history")
         self.refresh()
 
@@ -98,11 +99,18 @@ class StoredTable(ABC):
 
     def read(self) -> DataFrame:
         """The live rows. The result keeps reading the same files when the table is rewritten."""
-        return self._scan(self._live().folders.values(), self.schema)
+        # If another thread is writing, this object is up to date and there is no need to wait for it.
+        if self.lock.acquire(blocking=False):
+            try:
+                self.refresh()
+            finally:
+                self.lock.release()
+        live = self._live()
+        return self._scan(live.folders.values(), as_struct(live.columns))
 
     def read_version(self, number: int) -> DataFrame:
         """The files that were live after write `number`, with any later inserts into them, until they expire."""
-        version = Version(**self._history.read(number))
+        version = self._version(number)
         return self._scan(version.folders.values(), as_struct(version.columns))
 
     def history(self) -> DataFrame:
@@ -119,16 +127,16 @@ class StoredTable(ABC):
     def refresh(self) -> None:
         """Take up writes made by other sessions, and finish one that stopped before it reached the catalog."""
         with self.lock:
-            known = self._next_version()
-            count = self._history.count(at_least=known)
-            if count == known:
-                return
-            listed = self.current
-            if listed is None and self.spark.catalog.tableExists(self.full_name):
-                listed = Version(**self._history.read(max(count - 2, 0)))
-            self.current = Version(**self._history.read(count - 1))
-            self._check_definition()
-            self._update_catalog(listed)
+            count = self._history.count(at_least=self._next_version())
+            if count > self._next_version():
+                if self.current is None and self.spark.catalog.tableExists(self.full_name):
+                    self._listed = self._version(max(count - 2, 0))
+                self.current = self._version(count - 1)
+                self._check_definition()
+            self._update_catalog()
+
+    def _version(self, number: int) -> Version:
+        return Version(**self._history.read(number))
 
     def _live(self) -> Version:
         if self.current is None:
@@ -151,9 +159,6 @@ class StoredTable(ABC):
         if (stored["kind"], stored["options"]) != (type(self).__name__, self._options()):
             raise TableError(f"Table {self.full_name} is stored as a {stored['kind']} with {stored['options']}.")
 
-    def _empty_folders(self) -> dict[str, str]:
-        return {}
-
     def _scan(self, folders: Iterable[str], schema: StructType) -> DataFrame:
         paths = [escape_glob(f"{self.location}/{folder}") for folder in folders]
         if not paths:
@@ -191,6 +196,7 @@ class StoredTable(ABC):
         marks: Marks | None = None,
     ) -> Version:
         """Make `folders` the live ones. The write counts from the moment its history entry exists."""
+        self._update_catalog()
         before = self.current
         if before is None and self.spark.catalog.tableExists(self.full_name):
             raise TableError(f"The catalog has a table {self.full_name} that is not stored at {self.location}.")
@@ -213,19 +219,23 @@ class StoredTable(ABC):
             self.refresh()
             raise TableError(f"Another job wrote to {self.full_name} in the meantime; run this one again.") from None
         self.current = version
-        self._update_catalog(before)
+        self._update_catalog()
         return version
 
-    def _update_catalog(self, listed: Version | None) -> None:
-        """Bring the catalog from version `listed` to the current one. Doing so twice does no harm."""
+    def _update_catalog(self) -> None:
+        """Bring the catalog from the version that it last listed to the current one. Doing so twice does no harm."""
+        listed = self._listed
+        if listed is self.current:
+            return
         if listed is None:
             comment = f"COMMENT {literal(self.comment)}" if self.comment else ""
-            self.spark.sql(f"CREATE TABLE {self.full_name} {self._catalog_layout()} {comment}")
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.full_name} {self._catalog_layout()} {comment}")
         elif listed.columns != self._live().columns:
             present = {name.lower() for name in self.spark.table(self.full_name).columns}
             if added := [field for field in self.schema if field.name.lower() not in present]:
                 self.spark.sql(f"ALTER TABLE {self.full_name} ADD COLUMNS ({column_definitions(added)})")
         self._point_catalog(listed)
+        self._listed = self.current
 
     def _fit(self, rows: DataFrame, *, add_columns: bool = True) -> DataFrame:
         """Arrange `rows` as the table's columns, by name, followed by any new ones.
@@ -240,6 +250,10 @@ class StoredTable(ABC):
             raise TableError(f"Table {self.full_name} has no column {added[0].name}.")
         return rows.to(as_struct(column_definitions([*self.schema, *added])))
 
+    @abstractmethod
+    def _empty_folders(self) -> dict[str, str]:
+        """Prepare storage for a table without rows, and return its live folders."""
+
     @abstractmethod
     def _catalog_layout(self) -> str:
         """The columns, format and location, as they stand in CREATE TABLE."""

@@ -61,6 +61,10 @@ class MultiFolderTable(StoredTable):
         changed = counts() if counts else {"rows_inserted": max(table_rows - self.row_count, 0)}
         return self._publish(operation, rows.schema, kept | folders, table_rows=table_rows, marks=marks, **changed)
 
+    def _empty_folders(self) -> dict[str, str]:
+        self.storage.make_folder(f"{self.location}/data")
+        return {}
+
     def _catalog_layout(self) -> str:
         partition = quote(self.partition_column)
         added = "" if self.partition_column in self.schema.names else f", {partition} INT"

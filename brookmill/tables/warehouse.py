@@ -41,7 +41,6 @@ class Warehouse:
         self.storage = Storage(spark, root)
         self.root = self.storage.root
         self._tables: dict[str, StoredTable] = {}
-        self._views = NumberedRecords(self.storage, f"{self.root}/_views")
         self._lock = threading.Lock()
         tune_for_streams(spark)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(database)} LOCATION {literal(self.root)}")
@@ -72,7 +71,9 @@ class Warehouse:
         return self._get(PartitionedTable, name, partition_column=partition_column, comment=comment)
 
     def log_table(self, name: str, columns: str) -> LogTable:
-        return LogTable(self, name, columns)
+        table = LogTable(self, name, columns)
+        self._remember("logs", {"name": name, "columns": columns})
+        return table
 
     def open(self, name: str) -> StoredTable:
         """An existing table, as the kind of table that it was created as."""
@@ -89,26 +90,34 @@ class Warehouse:
 
     def define_view(self, name: str, query: str, comment: str) -> None:
         """Name a SQL query over tables of this warehouse. The view stores no rows and always shows their latest."""
-        view = {"name": name, "query": query.replace(f"{quote(self.database)}.", _OWN_DATABASE), "comment": comment}
-        self._register_view(**view)
-        with self._lock:
-            if self._saved_views().get(name) != view:
-                self._views.write(self._views.count(), view)
+        database = f"{quote(self.database)}."
+        bound = query.replace(_OWN_DATABASE, database)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualify(name)} COMMENT {literal(comment)} AS {bound}")
+        self._remember("views", {"name": name, "query": query.replace(database, _OWN_DATABASE), "comment": comment})
 
     def attach(self) -> Self:
         """Make all tables and views known to this session's catalog, so that SQL can use them."""
         for name in self.table_names():
             self.open(name)
-        for view in self._saved_views().values():
-            self._register_view(**view)
+        for log in self._remembered("logs").values():
+            self.log_table(**log)
+        for view in self._remembered("views").values():
+            self.define_view(**view)
         return self
 
-    def _saved_views(self) -> dict[str, dict[str, str]]:
-        return {view["name"]: view for view in map(self._views.read, range(self._views.count()))}
+    def _remember(self, kind: str, definition: dict[str, str]) -> None:
+        """Save the definition of something that has no history to be reopened from."""
+        with self._lock:
+            if self._remembered(kind).get(definition["name"]) != definition:
+                records = self._definitions(kind)
+                records.write(records.count(), definition)
+
+    def _remembered(self, kind: str) -> dict[str, dict[str, str]]:
+        records = self._definitions(kind)
+        return {definition["name"]: definition for definition in map(records.read, range(records.count()))}
 
-    def _register_view(self, name: str, query: str, comment: str) -> None:
-        query = query.replace(_OWN_DATABASE, f"{quote(self.database)}.")
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualify(name)} COMMENT {literal(comment)} AS {query}")
+    def _definitions(self, kind: str) -> NumberedRecords:
+        return NumberedRecords(self.storage, f"{self.root}/_definitions/{kind}")
 
     def _history(self, name: str) -> NumberedRecords:
         return NumberedRecords(self.storage, f"{self.root}/{name}/history")

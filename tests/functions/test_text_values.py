@@ -23,6 +23,8 @@ NOT_ONE_OBJECT = [
     '[{"name": "a"}]',
     "{'name': 'a'}",
     '{"name": NaN}',
+    '{"name": "short escape \\u00e"}',
+    '{\n"name": "unclosed\n}',
     '{"name": "a", "home": {"town": tru}}',
     None,
 ]
@@ -36,6 +38,7 @@ def test_json_fields_are_decoded_and_case_sensitive(frame):
         '{"home": "1 Row", "name": "after"}': ("after", None, True),
         '{"home": [{"town": "x"}], "name": null}': (None, None, True),
         "{}": (None, None, True),
+        '{"name": "' + "\\n" * 100_000 + '"}': ("\n" * 100_000, None, True),
         **dict.fromkeys(NOT_ONE_OBJECT, (None, None, False)),
     }
     texts = frame("text STRING", [(text,) for text in cases])

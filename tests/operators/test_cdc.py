@@ -6,37 +6,45 @@ from tests import change_model
 from tests.change_model import COLUMNS, FEED
 from tests.compare import assert_rows
 
-# In arrival order: the last two changes are late, and one of them follows a delete.
-LATE_CHANGES = [
-    (2, "Perth", "INSERT", 1),
-    (1, "Leeds", "INSERT", 1),
-    (3, "Derby", "INSERT", 2),
-    (1, None, "DELETE", 6),
-    (3, "Truro", "UPDATE", 6),
-    (3, "Wells", "UPDATE", 5),
-    (1, "Ripon", "UPDATE", 5),
+# Eight changes to four users, in arrival order. The last two are late, and one of them follows a delete.
+USER_COLUMNS = "id INT, name STRING, city STRING, op STRING, seq INT"
+USER_CHANGES = [
+    (124, "Raul", "Oaxaca", "INSERT", 1),
+    (123, "Isabel", "Monterrey", "INSERT", 1),
+    (125, "Mercedes", "Tijuana", "INSERT", 2),
+    (126, "Lily", "Cancun", "INSERT", 2),
+    (123, None, None, "DELETE", 6),
+    (125, "Mercedes", "Guadalajara", "UPDATE", 6),
+    (125, "Mercedes", "Mexicali", "UPDATE", 5),
+    (123, "Isabel", "Chihuahua", "UPDATE", 5),
 ]
 
 
 def test_sequence_beats_arrival_order(frame):
-    changes = frame(COLUMNS, LATE_CHANGES)
-    assert_rows(current_rows(changes, FEED), [(2, "Perth"), (3, "Truro")])
     assert_rows(
-        row_history(changes, FEED),
+        current_rows(frame(USER_COLUMNS, USER_CHANGES), FEED),
+        [(124, "Raul", "Oaxaca"), (125, "Mercedes", "Guadalajara"), (126, "Lily", "Cancun")],
+    )
+
+
+def test_late_changes_split_intervals_and_a_delete_closes_one(frame):
+    assert_rows(
+        row_history(frame(USER_COLUMNS, USER_CHANGES), FEED).drop("name"),
         [
-            (1, "Leeds", 1, 5),
-            (1, "Ripon", 5, 6),
-            (2, "Perth", 1, None),
-            (3, "Derby", 2, 5),
-            (3, "Wells", 5, 6),
-            (3, "Truro", 6, None),
+            (123, "Monterrey", 1, 5),
+            (123, "Chihuahua", 5, 6),
+            (124, "Oaxaca", 1, None),
+            (125, "Tijuana", 2, 5),
+            (125, "Mexicali", 5, 6),
+            (125, "Guadalajara", 6, None),
+            (126, "Cancun", 2, None),
         ],
     )
 
 
 def test_truncate_voids_everything_up_to_its_sequence(frame):
-    changes = frame(COLUMNS, [*LATE_CHANGES, (None, None, "TRUNCATE", 1), (None, None, "TRUNCATE", None)])
-    assert_rows(current_rows(changes, FEED), [(3, "Truro")])
+    truncates = [(None, None, None, "TRUNCATE", 2), (None, None, None, "TRUNCATE", None)]
+    assert_rows(current_rows(frame(USER_COLUMNS, USER_CHANGES + truncates), FEED), [(125, "Mercedes", "Guadalajara")])
 
 
 @settings(max_examples=12, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck))
@@ -87,12 +95,9 @@ def test_feed_audit_counts_each_problem(frame):
 
 
 def test_arrival_report_compares_with_earlier_deliveries_only(frame):
-    deliveries = [1, 1, 1, 2, 2, 4, 4]
-    extra = [(3, "Truro", "UPDATE", 6, 4), (None, "A", "UPDATE", 1, 4), (9, "A", "UPDATE", None, 5)]
-    changes = frame(
-        f"{COLUMNS}, d INT", [(*change, d) for change, d in zip(LATE_CHANGES, deliveries, strict=True)] + extra
-    )
+    delivered = [(*change, d) for change, d in zip(USER_CHANGES, [1, 1, 1, 1, 2, 2, 4, 4], strict=True)]
+    extra = [(125, "", "", "UPDATE", 6, 4), (None, "", "", "UPDATE", 1, 4), (9, "", "", "UPDATE", None, 5)]
     assert_rows(
-        arrival_report(changes, FEED, "d"),
-        [(1, 0, 3, 0, 0, 0, 0), (2, 0, 0, 2, 0, 0, 0), (4, 1, 0, 0, 1, 1, 1), (5, 1, 0, 0, 0, 0, 0)],
+        arrival_report(frame(f"{USER_COLUMNS}, d INT", delivered + extra), FEED, "d"),
+        [(1, 0, 4, 0, 0, 0, 0), (2, 0, 0, 2, 0, 0, 0), (4, 1, 0, 0, 1, 1, 1), (5, 1, 0, 0, 0, 0, 0)],
     )

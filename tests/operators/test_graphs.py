@@ -57,6 +57,16 @@ def test_giant_basket_is_never_unfolded(spark):
     assert_rows(baskets.top_partners(1).groupBy("other").count(), [(0, items - 1), (1, 1)])
 
 
+def test_giant_basket_stays_folded_among_many_other_bulk_baskets(spark):
+    """The 20,000 lesser baskets split the giant into as many classes, whose pairs would be too many to form."""
+    items = 200_000
+    lines = spark.range(items).selectExpr("explode(array(-1, id DIV 10)) AS basket", "id")
+    baskets = Baskets(lines, max_unfolded_lines=8)
+    assert_rows(baskets.partner_counts().groupBy("partners").count(), [(items - 1, items)])
+    strongest = baskets.top_partners(1).selectExpr("other - item DIV 10 * 10 AS offset", "together")
+    assert_rows(strongest.groupBy("offset", "together").count(), [(0, 2, 180_000), (1, 2, 20_000)])
+
+
 @pytest.mark.parametrize("max_unfolded_lines", [1_000, 8])
 def test_page_rank_equals_the_iteration_over_pairs(frame, any_size, max_unfolded_lines):
     lines = random_lines()

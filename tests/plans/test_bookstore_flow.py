@@ -66,7 +66,9 @@ def test_triggered_runs_resume_in_a_new_session(spark, reopen, tmp_path):
     assert {data_type for _, data_type in second.books_bronze.read().dtypes} == {"string"}
     for table in (second.orders_raw, second.customers, second.orders_cleaned.table, second.author_counts):
         assert table_details(spark, table.full_name)["Comment"]
-    assert spark.table(reopen().attach().qualify("books_sales")).count() == 2
+    attached = reopen().attach()
+    assert spark.table(attached.qualify("books_sales")).count() == 2
+    assert spark.table(attached.qualify("orders_cleaned_metrics")).count() == 2
 
 
 def test_continuous_run_starts_on_nothing_and_follows_the_files(spark, reopen, tmp_path):
@@ -76,7 +78,8 @@ def test_continuous_run_starts_on_nothing_and_follows_the_files(spark, reopen, t
             land(tmp_path / "landing", files)
             job.catch_up()
         assert not job.await_termination(0.1)
-        assert all(outcome.removed for outcome in flow.expire_versions(timedelta(0)))
+        assert sum(bool(outcome.removed) for outcome in flow.run_upkeep(timedelta(0))) == 4
+        assert len(flow.orders_cleaned.table.live_folders) == 1
         assert_final_state(flow)
     assert not spark.streams.active
 

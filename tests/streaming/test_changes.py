@@ -4,7 +4,8 @@ from datetime import UTC, datetime
 
 import pytest
 
-from brookmill.streaming.changes import CountedCurrentRows, CurrentRows, RowHistory
+from brookmill.streaming.changes import CurrentRows, RowHistory
+from brookmill.streaming.counted import CountedCurrentRows
 from tests import change_model
 from tests.change_model import COLUMNS, FEED
 from tests.compare import assert_rows

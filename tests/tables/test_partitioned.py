@@ -29,6 +29,15 @@ def test_unpublished_load_is_invisible(warehouse, frame, spark):
     assert table.read().count() == spark.table(table.full_name).count() == 0
 
 
+def test_load_that_missed_the_catalog_is_listed_by_the_next_one(warehouse, frame, spark):
+    table = warehouse.load_table("sales").create("id INT")
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(table, "_point_catalog", lambda listed: 1 / 0)
+        table.append(frame("id INT", [(1,)]))
+    table.append(frame("id INT", [(2,)]))
+    assert_rows(spark.table(table.full_name).select("id"), [(1,), (2,)])
+
+
 def test_partitions_are_replaced_emptied_and_left_alone(warehouse, frame, spark):
     table = warehouse.partitioned_table("orders", "shelf")
     table.replace(frame("id INT, shelf STRING", [(1, "a/b c%"), (2, "kept"), (3, None), (4, "emptied")]))

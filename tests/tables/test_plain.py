@@ -96,7 +96,7 @@ def test_table_and_history_outlast_the_catalog(staff, reopen, spark):
 
 
 def test_write_that_missed_the_catalog_is_finished_on_opening(staff, spark, monkeypatch):
-    monkeypatch.setattr(staff, "_update_catalog", lambda listed: None)
+    monkeypatch.setattr(staff, "_update_catalog", lambda: None)
     staff.replace(staff.read().where("id = 2"))
     assert_rows(spark.table(staff.full_name), STORED)
     Warehouse(spark, staff.warehouse.root, staff.warehouse.database).open("staff")
@@ -104,13 +104,19 @@ def test_write_that_missed_the_catalog_is_finished_on_opening(staff, spark, monk
 
 
 def test_write_from_a_stale_view_of_the_table_is_refused(staff, reopen):
-    other = reopen().table("staff")
+    outdated, other = staff.read(), reopen().table("staff")
     other.replace(other.read().where("id = 1"))
     with pytest.raises(TableError, match="Another job"):
-        staff.replace(staff.read())
+        staff.replace(outdated)
     assert_rows(staff.read(), STORED[:1])
 
 
+def test_reader_sees_what_another_session_has_written(staff, reopen):
+    reader = reopen().table("staff")
+    staff.replace(staff.read().where("id = 1"))
+    assert_rows(reader.read(), STORED[:1])
+
+
 def test_foreign_catalog_table_is_not_taken_over(warehouse, spark):
     spark.sql(f"CREATE TABLE {warehouse.qualify('theirs')} (id BIGINT) USING parquet")
     with pytest.raises(TableError, match="not stored at"):

@@ -1,8 +1,10 @@
+from unittest.mock import Mock
+
 import pytest
 from pyspark.sql.types import LongType, StructField, StructType
 
 from brookmill.schemas import as_struct, column_definitions, conform, widen
-from brookmill.session import checkpoint, materialize_counted, run_together, scratch_folder
+from brookmill.session import checkpoint, materialize_counted, run_together, scratch_folder, shared_folder
 from brookmill.sqltext import literal, quote
 from brookmill.storage import NumberedRecords, Storage
 from tests.compare import assert_rows
@@ -40,10 +42,19 @@ def test_conform_converts_reorders_and_fills(frame):
 
 
 def test_lineage_is_cut_in_the_shared_folder(spark):
-    shared = spark.conf.get("spark.checkpoint.dir")
+    shared = local_path(shared_folder(spark))
     stored, count = materialize_counted(spark.range(5))
     assert count == checkpoint(stored).count() == 5
-    assert all(shared in path for path in [*stored.inputFiles(), scratch_folder(spark, "any")])
+    assert all(local_path(path).is_relative_to(shared) for path in [*stored.inputFiles(), scratch_folder(spark, "any")])
+
+
+def test_cluster_must_name_its_shared_folder():
+    cluster = Mock(**{"sparkContext.master": "yarn", "sparkContext.getCheckpointDir.return_value": None})
+    cluster.conf = {"spark.checkpoint.dir": "hdfs:///shared/"}
+    assert shared_folder(cluster) == "hdfs:///shared"
+    cluster.conf = {}
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(cluster)
 
 
 def test_actions_run_together_all_end_before_an_error_is_raised(spark):
