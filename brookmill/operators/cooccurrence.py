@@ -31,7 +31,7 @@ class Baskets:
     """
 
     def __init__(self, lines: DataFrame, max_unfolded_lines: int = MAX_UNFOLDED_LINES):
-        lines = lines.toDF("basket", "item").dropna()
+        lines = lines.toDF("basket", "item").where("basket IS NOT NULL AND item IS NOT NULL")
         oversized = lines.groupBy("basket").count().where(f"count > {max_unfolded_lines}").select("basket")
         bulk_baskets, bulk_count = materialize_counted(oversized)
         self.bulk_lines: DataFrame | None = None

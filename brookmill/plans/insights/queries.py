@@ -11,7 +11,7 @@ from brookmill.operators.sketches import distinct_per_period, quantiles
 from brookmill.plans.books.jobs import current_books, with_listing_as_of
 from brookmill.plans.datasets import DELIVERY, read_dataset
 from brookmill.plans.insights import models, reports
-from brookmill.plans.orders.shapes import order_lines, with_order_time
+from brookmill.plans.orders.shapes import ordered_copies, with_order_time
 from brookmill.tables import scratch_warehouse
 
 # The defaults for the days that models learn from, and for the last delivery that recommendations may see.
@@ -35,7 +35,7 @@ def category_monthly_bestsellers(spark: SparkSession, data_dir: str, k: int = 10
 def order_lines_price_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ordered book with the title and list price that were in force when it was ordered."""
     orders = with_order_time(_orders(spark, data_dir).where("order_id IS NOT NULL"))
-    lines = order_lines(orders, "order_id", "order_time").where("book_id IS NOT NULL").drop("line_no", "subtotal")
+    lines = ordered_copies(orders, "order_id", "order_time")
     return with_listing_as_of(lines, read_dataset(spark, data_dir, "book_changes"), "order_time")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from brookmill.functions.times import utc_date, utc_month
 from brookmill.operators.picking import top_per_group
 from brookmill.plans.customers.jobs import current_countries
-from brookmill.plans.orders.shapes import order_lines, timed_orders
+from brookmill.plans.orders.shapes import ordered_copies, timed_orders
 
 
 def dated_orders(orders: DataFrame) -> DataFrame:
@@ -19,7 +19,7 @@ def dated_orders(orders: DataFrame) -> DataFrame:
 
 def copies_sold(orders: DataFrame, books: DataFrame, period: str) -> DataFrame:
     """Each of `books` with its `copies` per `order_date` or `order_month`. Only positive quantities count."""
-    lines = order_lines(dated_orders(orders), period).where("quantity > 0")
+    lines = ordered_copies(dated_orders(orders), period).where("quantity > 0")
     return lines.groupBy("book_id", period).agg(F.expr("sum(quantity) AS copies")).join(books, "book_id")
 
 

@@ -42,15 +42,16 @@ def ingest_raw(
     return ingest_files(folder, file_format, raw_table(warehouse), interval)
 
 
-def enrich(orders: DataFrame, profiles: DataFrame) -> DataFrame:
+def enrich(orders: DataFrame, profiles: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """Add the customer's names and country, and turn the epoch seconds into a time.
 
     An order appears once per profile row of its customer, or once with nulls. Profiles are parsed before the join,
-    so each is parsed once and only three short fields are moved. `orders` may be a stream.
+    so each is parsed once and only three short fields are moved. If `orders` is a stream, stored orders `like`
+    them tell which customers are hot.
     """
     details = with_json_fields(profiles, "profile", _CUSTOMER_DETAILS).select("customer_id", *_CUSTOMER_DETAILS)
     timed = orders.withColumn("order_timestamp", epoch_time("order_timestamp"))
-    return many_to_many_left_join(timed, details, ["customer_id"]).selectExpr(
+    return many_to_many_left_join(timed, details, ["customer_id"], like=like).selectExpr(
         "order_id", "quantity", "customer_id", "f_name", "l_name", "order_timestamp", "books", "country"
     )
 

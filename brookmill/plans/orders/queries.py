@@ -40,7 +40,8 @@ def orders_enriched_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """All orders with their customer's details, by a plain stream-static join for a lookup that does not change."""
     table = scratch_warehouse(spark, "orders").sink_table("orders_enriched")
     orders, profiles = stream_dataset(spark, data_dir, "order_feed"), read_dataset(spark, data_dir, "customer_profiles")
-    append_stream(enrichment.enrich(orders, profiles), table).awaitTermination()
+    enriched = enrichment.enrich(orders, profiles, like=read_dataset(spark, data_dir, "order_feed"))
+    append_stream(enriched, table).awaitTermination()
     return table.read()
 
 

@@ -29,6 +29,12 @@ def ordered_books(orders: DataFrame, *order_columns: str) -> DataFrame:
     return orders.selectExpr(*order_columns, "explode(books.book_id) AS book_id").where("book_id IS NOT NULL")
 
 
+def ordered_copies(orders: DataFrame, *order_columns: str) -> DataFrame:
+    """Like `ordered_books`, with each element's own `quantity`."""
+    elements = "inline(arrays_zip(books.book_id, books.quantity)) AS (book_id, quantity)"
+    return orders.selectExpr(*order_columns, elements).where("book_id IS NOT NULL")
+
+
 def receipts(orders: DataFrame) -> DataFrame:
     """Each order's time as text in the session's zone, its first book, and a map of its `counts`."""
     return orders.withColumn("ordered_at", epoch_text("order_timestamp")).selectExpr(

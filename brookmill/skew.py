@@ -121,41 +121,46 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     return HotKeys(keys, sizes, {key: math.ceil(size / rows_per_piece) for key, size in sizes.items()})
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", *, like: DataFrame | None = None
+) -> DataFrame:
     """Equi-join `rows` to `lookup` without sending all rows of a hot key to one task. Null keys never match.
 
-    A lookup under Spark's broadcast threshold is left for Spark to broadcast. `rows` may be a stream.
-    The columns are those of `rows`, followed by the others of `lookup`.
+    The columns are those of `rows`, followed by the others of `lookup`. `rows` may be a stream, which cannot be
+    sampled; its hot keys are then taken from `like`, such as the rows it has brought so far.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be joined as {how!r}.")
-    hot = HotKeys(keys) if _is_broadcast(lookup) or not _same_types(rows, lookup, keys) else find_hot_keys(rows, keys)
+    hot = find_hot_keys(rows if like is None else like, keys) if _gains_from_salt(rows, lookup, keys) else HotKeys(keys)
     joined = hot.split(rows).join(hot.replicate(lookup), hot.join_keys, how)
     added = [name for name in lookup.columns if name not in keys] if how in ("inner", "left") else []
     return joined.selectExpr(*quote_all([*rows.columns, *added]))
 
 
-def many_to_many_left_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+def many_to_many_left_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], *, like: DataFrame | None = None
+) -> DataFrame:
     """A left `lookup_join` for a lookup whose keys repeat, so that a key may be hot on that side as well."""
     lookup = lookup.dropna(subset=list(keys))
-    can_skew = not _is_broadcast(lookup) and _same_types(rows, lookup, keys)
-    if not (can_skew and (crowded := find_hot_keys(lookup, keys))):
-        return lookup_join(rows, lookup, keys)
-    copies = crowded.replicate(rows).withColumnRenamed(PIECE, "__part")
-    parts = crowded.split(lookup).withColumnRenamed(PIECE, "__part").selectExpr("*", "true AS __found")
-    # A crowded key has partners in some part, so its copies that meet an empty part are not misses.
-    joined = lookup_join(copies, parts, [*keys, "__part"]).where(f"__found OR NOT {crowded.is_hot}")
-    return joined.drop("__part", "__found")
+    crowded = find_hot_keys(lookup, keys) if _gains_from_salt(rows, lookup, keys) else None
+    if not crowded:
+        return lookup_join(rows, lookup, keys, like=like)
 
+    def once_per_part(side: DataFrame | None) -> DataFrame | None:
+        return None if side is None else crowded.replicate(side).withColumnRenamed(PIECE, "__part")
 
-def _same_types(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> bool:
-    """Equal values of different types hash differently, so salting needs one type per key."""
-    return all(rows.schema[key].dataType.simpleString() == lookup.schema[key].dataType.simpleString() for key in keys)
+    parts = crowded.split(lookup).withColumnRenamed(PIECE, "__part").selectExpr("*", "true AS __found")
+    joined = lookup_join(once_per_part(rows), parts, [*keys, "__part"], like=once_per_part(like))
+    # A crowded key has partners in some part, so its copies that meet an empty part are not misses.
+    return joined.where(f"__found OR NOT {crowded.is_hot}").drop("__part", "__found")
 
 
-def _is_broadcast(lookup: DataFrame) -> bool:
+def _gains_from_salt(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> bool:
+    """Not if Spark will broadcast the lookup, nor if the keys' types differ, for equal values then hash differently."""
+    if any(rows.schema[key].dataType.simpleString() != lookup.schema[key].dataType.simpleString() for key in keys):
+        return False
     threshold = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return _size(lookup._jdf.queryExecution().optimizedPlan()) <= threshold
+    return _size(lookup._jdf.queryExecution().optimizedPlan()) > threshold
 
 
 def _input_bytes(rows: DataFrame) -> int:

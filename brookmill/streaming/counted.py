@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brookmill.operators.cdc import DELETED, ChangeFeed, latest_events
+from brookmill.operators.cdc import DELETED, ChangeFeed
 from brookmill.session import run_together
 from brookmill.sqltext import quote, quote_all
 from brookmill.streaming.changes import CurrentRows
@@ -33,8 +33,6 @@ class CountedCurrentRows(CurrentRows):
         count_column: str,
         delivery: str,
     ):
-        if feed.truncate_when:
-            raise ValueError("Counts cannot be adjusted for a feed with truncates; recount the current rows instead.")
         super().__init__(warehouse, name, feed)
         self._groups, self._count, self._delivery = quote_all(groups), quote(count_column), delivery
         self.counts = warehouse.keyed_table(counts_name, groups, f"Rows of {name} per {', '.join(groups)}")
@@ -47,36 +45,25 @@ class CountedCurrentRows(CurrentRows):
         self.movements.create(counts.selectExpr(f"0 AS {quote(self._delivery)}", "*", "0L AS difference").schema)
 
     def _apply(self, increment: Increment) -> None:
-        """The movements are stored first, from the old state; a replay can then finish either of the other two."""
-        if increment.is_new_to(self.movements):
-            self.movements.append(self._movements(increment), marks=increment.marks)
-        apply_changes = super()._apply
-        run_together(self.warehouse.spark, lambda: apply_changes(increment), lambda: self._adjust_counts(increment))
+        """Apply the changes, then count the rewritten part of the state before and after; the rest cancels out."""
+        super()._apply(increment)
+        before, after = (rows.where(f"NOT {DELETED}") for rows in increment.change_to(self.state))
+        moves = after.selectExpr(*self._groups, "1L AS moved").union(before.selectExpr(*self._groups, "-1L"))
+        counts_are_old = increment.is_new_to(self.counts)
+        old_counts = self.counts.read() if counts_are_old else increment.change_to(self.counts)[0]
+        changed = self._adjusted(old_counts, moves).where("difference <> 0")
+        movements = changed.selectExpr(f"{increment.position[-1]} AS {quote(self._delivery)}", "*")
 
-    def _movements(self, increment: Increment) -> DataFrame:
-        """Each touched row leaves its old group and enters its new one, which cancels out if they are the same."""
-        events = self._state_rows(increment.rows)
-        before = self.state.read_keys(events)
-        after = latest_events(before.unionByName(events, allowMissingColumns=True), self.feed)
-        entering = after.where(f"NOT {DELETED}").selectExpr(*self._groups, "0L AS stored", "1L AS moved")
-        leaving = before.where(f"NOT {DELETED}").selectExpr(*self._groups, "0L AS stored", "-1L AS moved")
-        standing = self.counts.read().selectExpr(*self._groups, f"{self._count} AS stored", "0L AS moved")
-        return (
-            entering.union(leaving)
-            .union(standing)
-            .groupBy(*self._groups)
-            .agg(F.expr(f"sum(stored + moved) AS {self._count}"), F.expr("sum(moved) AS difference"))
-            .where("difference <> 0")
-            .selectExpr(f"{increment.position[-1]} AS {quote(self._delivery)}", "*")
-        )
+        def adjust(stored: DataFrame) -> DataFrame:
+            return self._adjusted(stored, moves).where(f"{self._count} > 0").drop("difference")
 
-    def _adjust_counts(self, increment: Increment) -> None:
-        if not increment.is_new_to(self.counts):
-            return
-        moved = self.movements.read_last_load().selectExpr(*self._groups, f"difference AS {self._count}")
+        def store_counts() -> None:
+            if counts_are_old:
+                self.counts.update(changed, adjust, marks=increment.marks)
 
-        def combine(stored: DataFrame) -> DataFrame:
-            totals = stored.union(moved).groupBy(*self._groups).agg(F.expr(f"sum({self._count}) AS {self._count}"))
-            return totals.where(f"{self._count} > 0")
+        run_together(self.warehouse.spark, store_counts, lambda: increment.append_once(self.movements, movements))
 
-        self.counts.update(moved, combine, marks=increment.marks)
+    def _adjusted(self, counts: DataFrame, moves: DataFrame) -> DataFrame:
+        entries = counts.selectExpr(*self._groups, "0L AS moved", self._count).union(moves.selectExpr("*", "0L"))
+        new_count = F.expr(f"sum({self._count} + moved) AS {self._count}")
+        return entries.groupBy(*self._groups).agg(new_count, F.expr("sum(moved) AS difference"))

@@ -40,6 +40,10 @@ class Increment:
     def is_new_to(self, table: StoredTable) -> bool:
         return tuple(table.mark(self._mark_key, ())) < self.position
 
+    def change_to(self, table: StoredTable) -> tuple[DataFrame, DataFrame]:
+        """The partitions of `table` that this increment has rewritten: their rows before it, and after."""
+        return table.read_change(self._mark_key)
+
     def append_once(self, table: LoadTable, rows: DataFrame, *, add_columns: bool = False) -> None:
         """Append `rows`, which derive from this increment, unless the table has them already."""
         if self.is_new_to(table):

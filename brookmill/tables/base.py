@@ -113,6 +113,14 @@ class StoredTable(ABC):
         version = self._version(number)
         return self._scan(version.folders.values(), as_struct(version.columns))
 
+    def read_change(self, mark: str) -> tuple[DataFrame, DataFrame]:
+        """The rows of the folders that were dropped, and of those added, by the write that last changed `mark`."""
+        after = self._live()
+        while (before := self._version(after.version - 1)).marks.get(mark) == after.marks[mark]:
+            after = before
+        old, new = set(before.folders.values()), set(after.folders.values())
+        return self._scan(old - new, self.schema), self._scan(new - old, self.schema)
+
     def history(self) -> DataFrame:
         """One row per successful write."""
         self._live()

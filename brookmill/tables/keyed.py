@@ -73,9 +73,13 @@ class KeyedTable(MultiFolderTable):
             if buckets == 1 or buckets != self.buckets:
                 return self._write(combine(self.read()), buckets, None, "MERGE", marks, None, counts)
 
-            hashes = self._hashes(touching).persist()
+            # Matching on hashes, unlike on the keys themselves, also finds the rows whose key is null.
+            keys = self._fit(touching.select(*self.keys))
+            hashes = keys.selectExpr(f"{self._key_hash} AS {_KEY_HASH}").distinct().persist()
             try:
-                touched, stored = self._buckets_of(hashes)
+                in_buckets = hashes.selectExpr(f"pmod({_KEY_HASH}, {buckets})").distinct()
+                touched = [str(row[0]) for row in in_buckets.collect()]
+                stored = self.read_partitions(touched).withColumn(_KEY_HASH, F.expr(self._key_hash))
                 affected = lookup_join(stored, hashes, [_KEY_HASH], "left_semi").drop(_KEY_HASH)
                 others = lookup_join(stored, hashes, [_KEY_HASH], "left_anti").drop(_KEY_HASH)
                 rows = others.unionByName(combine(affected), allowMissingColumns=True)
@@ -83,23 +87,6 @@ class KeyedTable(MultiFolderTable):
             finally:
                 hashes.unpersist()
 
-    def read_keys(self, touching: DataFrame) -> DataFrame:
-        """The stored rows of the keys in `touching`, possibly among others."""
-        if self.buckets == 1:
-            return self.read()
-        hashes = self._hashes(touching)
-        _, stored = self._buckets_of(hashes)
-        return lookup_join(stored, hashes, [_KEY_HASH], "left_semi").drop(_KEY_HASH)
-
-    def _hashes(self, rows: DataFrame) -> DataFrame:
-        """The distinct key hashes of `rows`. Matching on these, unlike on the keys, also finds null keys."""
-        return self._fit(rows.select(*self.keys)).selectExpr(f"{self._key_hash} AS {_KEY_HASH}").distinct()
-
-    def _buckets_of(self, hashes: DataFrame) -> tuple[list[str], DataFrame]:
-        """The buckets that the hashes fall in, and the rows stored there with their own hash."""
-        touched = [str(row[0]) for row in hashes.selectExpr(f"pmod({_KEY_HASH}, {self.buckets})").distinct().collect()]
-        return touched, self.read_partitions(touched).withColumn(_KEY_HASH, F.expr(self._key_hash))
-
     def _buckets_wanted(self) -> int:
         rows_per_bucket = int(self.spark.conf.get(ROWS_PER_BUCKET_SETTING, str(DEFAULT_ROWS_PER_BUCKET)))
         needed = math.ceil(self.row_count / rows_per_bucket)

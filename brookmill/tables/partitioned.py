@@ -165,7 +165,3 @@ class LoadTable(MultiFolderTable):
             fitted = self._fit(rows)
             folder, written = self._stage(fitted, check)
             return self._swap(operation, fitted, ({str(self._next_version()): folder}, written), loads, marks, counts)
-
-    def read_last_load(self) -> DataFrame:
-        """The rows that the latest write added."""
-        return self.read_partitions([str(self._live().version)])

@@ -62,10 +62,10 @@ def test_truncate_time_is_remembered_to_the_microsecond(spark, reopen, tmp_path)
     assert_rows(target.read(), [(2, "kept")])
 
 
-@pytest.mark.parametrize("broken_table", ["people_state", "towns"])
+@pytest.mark.parametrize("broken_table", ["people_state", "towns", "towns_movements"])
 def test_counts_move_with_each_delivery_and_survive_a_failure(spark, reopen, tmp_path, any_size, broken_table):
     def target():
-        rules = replace(FEED, truncate_when=None, exclude=["op", "seq", "d"])
+        rules = replace(FEED, exclude=["op", "seq", "d"])
         return CountedCurrentRows(
             reopen(), "people", rules, counts_name="towns", groups=["town"], count_column="n", delivery="d"
         )
@@ -75,6 +75,7 @@ def test_counts_move_with_each_delivery_and_survive_a_failure(spark, reopen, tmp
         1: [*change_model.random_changes(1, 80), (77, "Lone", "INSERT", 1)],
         2: change_model.random_changes(2, 40),
         5: [(77, None, "DELETE", 2)],
+        6: [(None, None, "TRUNCATE", 30)],
     }
     for number, changes in deliveries.items():
         feed.send(*[(*change, number) for change in changes])

@@ -5,7 +5,7 @@ from pyspark.errors import StreamingQueryException
 
 from brookmill.operators.merge import Merge
 from brookmill.operators.quality import CheckedTable, Rule
-from brookmill.skew import lookup_join
+from brookmill.skew import PIECE, lookup_join
 from brookmill.streaming.monitor import active_streams, await_input, catch_up, running, stop_streams, stream_status
 from brookmill.streaming.progress import LoggedCount
 from brookmill.streaming.rebuild import append_rebuildable
@@ -31,6 +31,15 @@ def test_stream_follows_inserts_into_a_table_and_joins_a_static_lookup(warehouse
     assert_rows(copy.read(), [(1, "one"), (1, "one"), (None, None)])
 
 
+def test_stream_is_salted_by_the_hot_keys_of_similar_rows(feed, warehouse, frame, spark, as_if_large):
+    earlier, table = spark.range(200).selectExpr("1 AS k"), warehouse.sink_table("labelled")
+    feed.send(*[(1, n, 1) for n in range(50)], (2, 0, 1))
+    enriched = lookup_join(feed.stream, frame("k INT, label STRING", [(1, "hot")]), ["k"], like=earlier)
+    append_stream(enriched, table).awaitTermination()
+    assert PIECE in enriched._jdf.queryExecution().analyzed().toString()
+    assert_rows(table.read(), [*[(1, n, 1, "hot") for n in range(50)], (2, 0, 1, None)])
+
+
 def test_complete_aggregate_resumes_under_another_trigger(feed, warehouse, spark):
     table, counts = warehouse.table("counts"), feed.stream.groupBy("k").count()
     feed.send((1, 0, 1), (None, 0, 1))

@@ -70,14 +70,18 @@ def test_keyed_table_grows_buckets_and_then_rewrites_only_the_touched_one(wareho
     table.update(one, bump)
     assert table.buckets == 8
     before = set(table.live_folders)
-    table.update(one, bump)
+    table.update(one, bump, marks={"step": 2})
     assert len(before - set(table.live_folders)) == 1
 
     expected = [(number or None, 2 if number == 7 else 0) for number in range(40)]
     assert_rows(spark.table(table.full_name).select("id", "n"), expected)
-    assert_rows(table.read_keys(frame("id BIGINT", [(None,), (7,), (99,)])), [(None, 0), (7, 2)])
     assert table.row_count == 40
 
+    table.record("NOTHING")
+    old, new = table.read_change("step")
+    assert old.count() < 20
+    assert_rows(old.exceptAll(new).union(new.exceptAll(old)), [(7, 1), (7, 2)])
+
 
 def test_log_table_keeps_the_first_record_of_an_update(warehouse):
     log = warehouse.log_table("figures", "n INT")
