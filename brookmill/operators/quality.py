@@ -39,6 +39,8 @@ class Rule:
 
 @dataclass(frozen=True)
 class RuleCount:
+    """How the rows of one update fared under one rule."""
+
     rule_name: str
     action: str
     passed: int

@@ -24,6 +24,7 @@ def point_to_json(point: str) -> str:
 
 
 def point_type(rows: DataFrame, point: str) -> str:
+    """The SQL type of the expression `point`, with which its JSON is read back."""
     return type_sql(rows.selectExpr(point).schema[0].dataType)
 
 

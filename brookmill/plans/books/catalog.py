@@ -40,6 +40,7 @@ def logged_author_count(warehouse: Warehouse) -> LoggedCount:
 
 
 def read_progress(count: LoggedCount) -> DataFrame:
+    """The log of `logged_author_count`, with one row per delivery."""
     return count.log.read().withColumnsRenamed({"delivery": DELIVERY, "groups_tracked": "authors_tracked"})
 
 

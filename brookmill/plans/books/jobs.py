@@ -54,6 +54,7 @@ def silver_table_with_author_counts(warehouse: Warehouse) -> CountedCurrentRows:
 
 
 def current_books(changes: DataFrame) -> DataFrame:
+    """What the silver table would hold after these changes, worked out in one batch."""
     return cdc.current_rows(changes, BOOK_FEED)
 
 

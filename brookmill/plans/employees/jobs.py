@@ -18,6 +18,8 @@ from brookmill.tables import StoredTable, Table, Warehouse
 
 @dataclass(frozen=True)
 class UpkeepReport:
+    """A table's columns and location, its writes so far, and what the upkeep expired."""
+
     columns: DataFrame
     history: DataFrame
     expiry: Expiry

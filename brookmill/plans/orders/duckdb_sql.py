@@ -96,7 +96,7 @@ LATEST_ORDERS_BY_MONTH = f"""
 
 RECEIPTS_IN_UTC = f"""
     SELECT order_id, strftime(order_time, '%Y-%m-%d %H:%M:%S') AS ordered_at, order_time::DATE::VARCHAR AS ordered_on,
-           books[1].book_id AS first_book_id, map(['lines', 'copies'], [len(books), quantity]) AS counts
+           books[1].book_id AS first_book_id, json_object('lines', len(books), 'copies', quantity)::VARCHAR AS counts
     FROM ({ORDERS_WITH_TIME})
 """
 

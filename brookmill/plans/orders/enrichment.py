@@ -57,6 +57,7 @@ def enrich(orders: DataFrame, profiles: DataFrame, like: DataFrame | None = None
 
 
 def cleaned_table(warehouse: Warehouse, rules: Sequence[Rule] = (VALID_ORDER_NUMBER,)) -> CheckedTable:
+    """The silver orders table. Its rules are tested on the enriched rows, so they can name customer details."""
     return CheckedTable(warehouse.load_table("orders_cleaned", "Orders that have an id, with customer details"), rules)
 
 

@@ -36,11 +36,11 @@ def ordered_copies(orders: DataFrame, *order_columns: str) -> DataFrame:
 
 
 def receipts(orders: DataFrame) -> DataFrame:
-    """Each order's time as text in the session's zone, its first book, and a map of its `counts`."""
+    """Each order's time as text in the session's zone, its first book, and its `counts` as a JSON map."""
     return orders.withColumn("ordered_at", epoch_text("order_timestamp")).selectExpr(
         "order_id",
         "ordered_at",
         "get(split(ordered_at, ' '), 0) AS ordered_on",
         "get(books, 0).book_id AS first_book_id",
-        "map('lines', CAST(array_size(books) AS BIGINT), 'copies', quantity) AS counts",
+        "to_json(map('lines', array_size(books), 'copies', quantity)) AS counts",
     )

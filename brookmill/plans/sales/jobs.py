@@ -18,6 +18,7 @@ SALE_COLUMNS = "sale_id BIGINT, book_id BIGINT, customer_id BIGINT, quantity INT
 
 
 def sales_table(warehouse: Warehouse) -> LoadTable:
+    """The sales table, created with the declared columns if it is missing."""
     table = warehouse.load_table("sales", "Till sales, each with the file it came from")
     return table.create(f"{SALE_COLUMNS}, {SOURCE_FILE} STRING")
 
@@ -48,6 +49,7 @@ def stream_checked_json(warehouse: Warehouse, folder: str, interval: str | None
 
 
 def read_quarantine(warehouse: Warehouse) -> DataFrame:
+    """Each quarantined line with its file's name and its problem."""
     return quarantine_table(warehouse).read().select(file_name().alias("file_name"), "line", "problem")
 
 
@@ -62,6 +64,7 @@ def archive_lines(warehouse: Warehouse, folder: str) -> LoadResult:
 
 
 def read_archive(warehouse: Warehouse) -> DataFrame:
+    """Each archived line with its file's name."""
     return archive_table(warehouse).read().select(file_name(), "value").toDF("file_name", "line")
 
 

@@ -35,6 +35,7 @@ def type_sql(data_type: DataType) -> str:
 
 
 def column_definitions(fields: Iterable[StructField]) -> str:
+    """The inverse of `as_struct`, and the form in which schemas are saved."""
     return ", ".join(f"{quote(field.name)} {type_sql(field.dataType)}" for field in fields)
 
 

@@ -26,7 +26,8 @@ _LAST_LOAD = "last_file_load"
 class Readable(Protocol):
     """A file format, such as `FileFormat` or `CsvFormat`."""
 
-    def read(self, spark: SparkSession, paths: Sequence[str], known: StructType | None = None) -> DataFrame: ...
+    def read(self, spark: SparkSession, paths: Sequence[str], known: StructType | None = None) -> DataFrame:
+        """The rows of the files with their `source_file`, given the columns that the target is `known` to have."""
 
 
 @dataclass(frozen=True)

@@ -61,6 +61,7 @@ class ChangeTarget(ABC):
         return for_each_increment(changes, self.state, apply, interval, name=self.name, delivery=self._delivery)
 
     def read(self) -> DataFrame:
+        """The same rows as the view, fixed at the current version."""
         return self.state.read().where(f"NOT {DELETED}").drop(*self._hidden_columns)
 
     def _create(self, changes: DataFrame) -> None:

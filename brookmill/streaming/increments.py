@@ -38,6 +38,7 @@ class Increment:
         return f"stream:{self.stream_id}"
 
     def is_new_to(self, table: StoredTable) -> bool:
+        """Whether no write to `table` has carried the marks of this increment or a later one."""
         return tuple(table.mark(self._mark_key, ())) < self.position
 
     def change_to(self, table: StoredTable) -> tuple[DataFrame, DataFrame]:

@@ -30,6 +30,7 @@ class LoggedCount:
         self._groups, self._delivery = list(groups), delivery
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Start or resume the count. An increment is logged under the newest delivery seen so far."""
         aggregate = stream.groupBy(*self._groups).agg(
             F.expr("count(1) AS row_count"), F.expr(f"max({quote(self._delivery)}) AS last_delivery")
         )

@@ -28,6 +28,7 @@ class LogTable:
         )
 
     def record(self, update: str, rows: Iterable[Mapping[str, Any]]) -> None:
+        """Add the rows of the update with this name, unless they are there already."""
         path = f"{self.location}/{update}.json"
         if not self._storage.exists(path):
             self._storage.create_text(path, "".join(json.dumps(row) + "\n" for row in rows))

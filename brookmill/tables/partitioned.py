@@ -27,6 +27,7 @@ class MultiFolderTable(StoredTable):
     partition_column: str
 
     def read_partitions(self, partitions: Iterable[str]) -> DataFrame:
+        """The live rows of the named partitions. No other folder is even listed."""
         folders = self._live().folders
         return self._scan([folders[name] for name in partitions if name in folders], self.schema)
 

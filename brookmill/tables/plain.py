@@ -99,6 +99,7 @@ class SinkTable(_SingleFolderTable):
         return self.read().count() if self.exists else 0
 
     def read(self) -> DataFrame:
+        """The rows that the stream has committed so far."""
         self._live()
         self.spark.catalog.refreshTable(self.full_name)
         return self.spark.table(self.full_name)

@@ -32,7 +32,10 @@ def system_clock() -> datetime:
 
 
 class Warehouse:
-    """Hands out the tables under `root`. Everything lasting is in that folder, so no metastore is needed."""
+    """Hands out the tables under `root`. Everything lasting is in that folder, so no metastore is needed.
+
+    Asking for a table opens it if it exists. Otherwise it comes into being with `create` or with its first write.
+    """
 
     def __init__(self, spark: SparkSession, root: str, database: str = "brookmill", clock: Clock = system_clock):
         self.spark = spark
@@ -56,21 +59,27 @@ class Warehouse:
         return f"{self.root}/_checkpoints/{stream_name}"
 
     def table(self, name: str, comment: str | None = None, location: str | None = None) -> Table:
+        """A table for inserts and whole rewrites, stored under `root` or at `location`."""
         return self._get(Table, name, comment=comment, location=location)
 
     def sink_table(self, name: str, comment: str | None = None) -> SinkTable:
+        """A table for one stream to append to and others to follow."""
         return self._get(SinkTable, name, comment=comment)
 
     def load_table(self, name: str, comment: str | None = None) -> LoadTable:
+        """An append-only table that batch jobs and streams can share."""
         return self._get(LoadTable, name, comment=comment)
 
     def keyed_table(self, name: str, keys: Sequence[str], comment: str | None = None) -> KeyedTable:
+        """A table for frequent updates by `keys`."""
         return self._get(KeyedTable, name, keys=keys, comment=comment)
 
     def partitioned_table(self, name: str, partition_column: str, comment: str | None = None) -> PartitionedTable:
+        """A table that is rewritten one partition at a time."""
         return self._get(PartitionedTable, name, partition_column=partition_column, comment=comment)
 
     def log_table(self, name: str, columns: str) -> LogTable:
+        """A table for a few figures per update."""
         table = LogTable(self, name, columns)
         self._remember("logs", {"name": name, "columns": columns})
         return table
@@ -86,6 +95,7 @@ class Warehouse:
         return self._get(_KINDS[definition["kind"]], name, **definition["options"])
 
     def table_names(self) -> list[str]:
+        """The tables under `root` that `open` can open."""
         return [name for name in self.storage.names(self.root) if self.storage.exists(self._history(name).folder)]
 
     def define_view(self, name: str, query: str, comment: str) -> None:
