@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import timedelta
@@ -10,16 +11,16 @@ from brookmill.operators.cdc import ChangeFeed
 from brookmill.operators.describe import profile_table
 from brookmill.operators.expiry import DEFAULT_RETENTION, abandoned_folders, expired_folders
 from brookmill.operators.layout import TARGET_FILE_BYTES, cluster, compact
-from brookmill.operators.merge import Merge, merge_into
+from brookmill.operators.merge import AmbiguousMergeError, Merge, merge_into
 from brookmill.plans.bookstore.flow import BookstoreFlow
 from brookmill.session import build_session
 from brookmill.sources.csv_files import CsvFormat
-from brookmill.sources.files import SOURCE_FILE, FileFormat, read_files
+from brookmill.sources.files import SOURCE_FILE, FileFormat, SchemaError, read_files
 from brookmill.sources.load_once import FileLoader
 from brookmill.sources.sql import run_sql
 from brookmill.streaming.changes import CurrentRows, RowHistory
 from brookmill.streaming.ingest import ingest_files
-from brookmill.tables import Warehouse
+from brookmill.tables import TableError, Warehouse
 
 _MEBIBYTE = 1024 * 1024
 _HOUR = timedelta(hours=1)
@@ -155,7 +156,12 @@ def build_parser() -> ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
-    args.run(Warehouse(build_session(), args.warehouse, args.database), args)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("brookmill").setLevel(logging.INFO)
+    try:
+        args.run(Warehouse(build_session(), args.warehouse, args.database), args)
+    except (AmbiguousMergeError, SchemaError, TableError) as refusal:
+        raise SystemExit(f"brookmill: {refusal}") from refusal
 
 
 def _pair(text: str) -> tuple[str, str]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 from brookmill.sources.inventory import data_files
 from brookmill.tables import StoredTable
 
+logger = logging.getLogger(__name__)
+
 DEFAULT_RETENTION = timedelta(hours=168)
 
 _MICROSECOND = timedelta(microseconds=1)
@@ -87,6 +90,8 @@ def expire(table: StoredTable, retention: timedelta = DEFAULT_RETENTION, now: da
             outcome.removed.append(folder)
         else:
             outcome.left.append(folder)
+    if outcome.left:
+        logger.warning("%s: %d expired folders of earlier runs are left in place", table.name, len(outcome.left))
     return outcome
 
 

@@ -26,6 +26,7 @@ from brookmill.plans.orders import enrichment as orders
 from brookmill.schemas import conform
 from brookmill.session import run_together
 from brookmill.sources.files import WHOLE_FILES, stream_files
+from brookmill.storage import Storage
 from brookmill.streaming.increments import for_each_increment
 from brookmill.streaming.monitor import catch_up
 from brookmill.tables import Warehouse
@@ -164,7 +165,11 @@ class BookstoreFlow:
         return books.ingest_bronze(self.warehouse, f"{self.landing_root}/{BOOKS_FOLDER}", interval)
 
     def _refresh_customers(self) -> None:
-        customers.refresh_lookup(self.warehouse, f"{self.landing_root}/{CUSTOMERS_FOLDER}")
+        """Only the first refresh may find no folder. One that vanishes later is an error, not an empty lookup."""
+        folder = f"{self.landing_root}/{CUSTOMERS_FOLDER}"
+        if not self.customers.exists:
+            Storage(self.warehouse.spark, folder).make_folder(folder)
+        customers.refresh_lookup(self.warehouse, folder)
 
     def _watch_customers(self, interval: str) -> StreamingQuery:
         """Recompute the lookup whenever a profile file lands. The stream itself reads only file names."""

@@ -6,6 +6,7 @@ commonest case here, a lookup that was just reduced to one row per key, so hot k
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
@@ -17,6 +18,8 @@ from pyspark.sql import types as T
 from brookmill.session import task_slots
 from brookmill.sqltext import name_list, quote_all
 
+logger = logging.getLogger(__name__)
+
 ROWS_PER_TASK_SETTING = "spark.brookmill.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 200_000
 
@@ -118,6 +121,8 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     sizes = {key: math.ceil(sampled / fraction) for key, sampled in heaviest}
     rows_per_piece = max(rows_per_task, sum(sizes.values()) / most_pieces)
     sizes = {key: size for key, size in sizes.items() if size > rows_per_piece}
+    if sizes:
+        logger.info("Splitting %d hot values of %s with about %d rows", len(sizes), list(keys), sum(sizes.values()))
     return HotKeys(keys, sizes, {key: math.ceil(size / rows_per_piece) for key, size in sizes.items()})
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import re
 import threading
 from abc import ABC, abstractmethod
@@ -22,6 +23,8 @@ from brookmill.tables.history import HISTORY_SCHEMA, Version
 if TYPE_CHECKING:
     from brookmill.tables.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 # Values to save with a write; a function is asked for them once the rows are written.
 Marks = Mapping[str, Any] | Callable[[], Mapping[str, Any]]
 # Called after the rows are written and before they go live. If it raises, they never do.
@@ -227,6 +230,7 @@ class StoredTable(ABC):
             self.refresh()
             raise TableError(f"Another job wrote to {self.full_name} in the meantime; run this one again.") from None
         self.current = version
+        logger.info("%s: %s", self.name, version)
         self._update_catalog()
         return version
 

@@ -31,3 +31,7 @@ class Version:
     folders: dict[str, str]
     marks: dict[str, Any]
     definition: dict[str, Any]
+
+    def __str__(self) -> str:
+        changes = f"{self.rows_inserted} rows inserted, {self.rows_updated} updated, {self.table_rows} in all"
+        return f"version {self.version}, {self.operation}, {changes}"

@@ -8,11 +8,11 @@ from pyspark.errors import AnalysisException
 
 from brookmill.operators.describe import table_details
 from brookmill.plans.bookstore.base_tables import BaseTables
-from brookmill.plans.bookstore.flow import BookstoreFlow
+from brookmill.plans.bookstore.flow import BookstoreFlow, books_sales_sql
 from brookmill.plans.customers.jobs import refresh_lookup
 from brookmill.plans.orders.enrichment import ingest_raw, raw_table
 from tests.compare import assert_rows
-from tests.helpers import failing_writes_to, land
+from tests.helpers import failing_writes_to, land, physical_plan
 
 
 def order(order_id, customer_id, *book_ids):
@@ -88,6 +88,17 @@ def test_continuous_run_starts_on_nothing_and_follows_the_files(spark, reopen, t
     assert_final_state(resumed)
 
 
+def test_sales_view_lets_spark_split_a_best_seller(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    basket = "array(named_struct('book_id', IF(id % 10 = 0, id % 999, 1))) AS books"
+    orders = spark.range(50_000, numPartitions=8).selectExpr("id AS quantity", basket)
+    books = spark.range(999).selectExpr("id AS book_id", "'any' AS title")
+    sales = spark.sql(books_sales_sql("{orders}", "{books}"), orders=orders, books=books)
+    assert len(sales.collect()) == 50_000 and "skew=true" in physical_plan(sales)
+
+
 def test_order_that_outgrows_the_inferred_types_keeps_its_raw_text(warehouse, tmp_path):
     misfit = '{"order_id": 2, "total": 7.5}'
     for name, line in (("1.json", '{"order_id": 1, "total": 7}'), ("2.json", misfit)):

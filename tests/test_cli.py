@@ -1,18 +1,18 @@
 import pytest
 
-from brookmill.cli import build_parser
+from brookmill import cli
 from tests.compare import assert_rows
 from tests.helpers import land
 
 
 @pytest.fixture
-def run(reopen, spark, capsys):
+def run(reopen, spark, capsys, monkeypatch):
     """Runs one command, as a process of its own would, and returns what it printed."""
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
 
     def run_command(*arguments):
         warehouse = reopen()
-        args = build_parser().parse_args(["--warehouse", warehouse.root, *arguments])
-        args.run(warehouse, args)
+        cli.main(["--warehouse", warehouse.root, "--database", warehouse.database, *arguments])
         return capsys.readouterr().out
 
     yield run_command
@@ -44,3 +44,14 @@ def test_merge_creates_and_then_updates(run, reopen, tmp_path):
         )
     assert "Inserted 0 rows and updated 1" in printed
     assert_rows(reopen().open("levels").read(), [(1, 2)])
+
+
+def test_bookstore_refresh_logs_its_writes(run, tmp_path, caplog):
+    shown = run("bookstore", land(tmp_path / "landing", {"orders/1.json": '{"order_id": 1}'}))
+    assert "orders_cleaned|        1" in shown
+    assert "orders_cleaned: version 1, APPEND, 1 rows inserted" in caplog.text
+
+
+def test_refusal_ends_with_a_plain_message(run):
+    with pytest.raises(SystemExit, match="no table absent"):
+        run("history", "absent")
