@@ -30,7 +30,7 @@ def books_sales_view(spark: SparkSession, data_dir: str) -> DataFrame:
     books = scratch_warehouse(spark, "bookstore").table("books_silver")
     books.replace(current_books(read_dataset(spark, data_dir, "book_changes")))
     orders, profiles = read_dataset(spark, data_dir, "order_feed"), read_dataset(spark, data_dir, "customer_profiles")
-    enrichment.enrich(orders, profiles).where(VALID_ORDER_NUMBER.condition).createOrReplaceTempView("cleaned_orders")
+    enrichment.enrich(orders.where(VALID_ORDER_NUMBER.condition), profiles).createOrReplaceTempView("cleaned_orders")
     spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW books_sales AS {books_sales_sql('cleaned_orders', books.full_name)}")
     return spark.table("books_sales")
 

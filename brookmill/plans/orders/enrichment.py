@@ -50,7 +50,8 @@ def enrich(orders: DataFrame, profiles: DataFrame, like: DataFrame | None = None
     them tell which customers are hot.
     """
     details = with_json_fields(profiles, "profile", _CUSTOMER_DETAILS).select("customer_id", *_CUSTOMER_DETAILS)
-    timed = orders.withColumn("order_timestamp", epoch_time("order_timestamp"))
+    needed = orders.selectExpr("order_id", "quantity", "customer_id", "order_timestamp", "books")
+    timed = needed.withColumn("order_timestamp", epoch_time("order_timestamp"))
     return many_to_many_left_join(timed, details, ["customer_id"], like=like).selectExpr(
         "order_id", "quantity", "customer_id", "f_name", "l_name", "order_timestamp", "books", "country"
     )

@@ -133,6 +133,7 @@ def lookup_join(
 
     The columns are those of `rows`, followed by the others of `lookup`. `rows` may be a stream, which cannot be
     sampled; its hot keys are then taken from `like`, such as the rows it has brought so far.
+    The salt reads all plain columns of `rows`, so select the needed ones first.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be joined as {how!r}.")
