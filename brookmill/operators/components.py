@@ -2,41 +2,35 @@
 
 Each pass merges every node into its neighbour of lowest random priority, which removes a constant share of the
 nodes whatever the graph's shape, long chains included (Bögeholz, Brand and Todor, "In-database connected
-component analysis", 2020). The passes shrink the graph until what is left fits one task.
+component analysis", 2020). The passes go on until no edge is left.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import count
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brookmill.session import materialize, materialize_counted
 from brookmill.skew import lookup_join
 
-MAX_EDGES_IN_TASK = 1_000_000
-
 
-def connected_components(edges: DataFrame, max_edges_in_task: int = MAX_EDGES_IN_TASK) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """For each `node` that the two columns of `edges` link to another: its component's smallest id and size.
 
     Returns `node`, `component` and `size`.
     """
     remaining, edge_count = materialize_counted(_simple_edges(edges.toDF("a", "b")))
     merges = []
-    for seed in count():
-        if edge_count <= max_edges_in_task:
-            break
-        merges.append(materialize(_merge_targets(remaining, seed)))
+    while edge_count:
+        merges.append(materialize(_merge_targets(remaining, len(merges))))
         remaining, edge_count = materialize_counted(_contract(remaining, merges[-1]))
+    if not merges:
+        return remaining.selectExpr("a AS node", "a AS component", "0L AS size")
 
     # A component is named by the pass in which it became one node, and by that node.
-    labels = _label_remainder(remaining).selectExpr("node", f"{len(merges)} AS pass", "label")
-    for number, merge in reversed(list(enumerate(merges))):
+    *earlier, last = merges
+    labels = last.selectExpr("node", f"{len(earlier)} AS pass", "target AS label")
+    for number, merge in reversed(list(enumerate(earlier))):
         labelled = lookup_join(merge, labels.withColumnRenamed("node", "target"), ["target"])
         labels = materialize(labelled.selectExpr("node", f"nvl(pass, {number}) AS pass", "nvl(label, target) AS label"))
 
@@ -48,12 +42,14 @@ def _simple_edges(edges: DataFrame) -> DataFrame:
     return edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    """For each `node` the `target` it merges into: itself or a neighbour, whichever hashes lowest."""
-    ends = edges.selectExpr(
-        "explode(array(a, b)) AS node", f"IF(xxhash64({seed}, a) < xxhash64({seed}, b), a, b) AS choice"
-    )
-    return ends.groupBy("node").agg(F.expr(f"min_by(choice, xxhash64({seed}, choice)) AS target"))
+def _merge_targets(edges: DataFrame, number: int) -> DataFrame:
+    """For each `node` the `target` it merges into in this pass: itself or a neighbour, whichever ranks lowest.
+
+    The first pass ranks by id, because links often come as stars around a smallest id, and it then finishes those.
+    """
+    rank = f"xxhash64({number}, {{}})".format if number else str
+    ends = edges.selectExpr("explode(array(a, b)) AS node", f"IF({rank('a')} < {rank('b')}, a, b) AS choice")
+    return ends.groupBy("node").agg(F.expr(f"min_by(choice, {rank('choice')}) AS target"))
 
 
 def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
@@ -61,23 +57,3 @@ def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
         renamed = lookup_join(edges, merge.withColumnRenamed("node", end), [end], "inner")
         edges = renamed.drop(end).withColumnRenamed("target", end)
     return _simple_edges(edges)
-
-
-def _label_remainder(edges: DataFrame) -> DataFrame:
-    """Label the nodes of a graph whose size has been checked to fit one task."""
-
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ends = [np.column_stack([batch.column("a"), batch.column("b")]) for batch in batches]
-        if not ends:
-            return
-        nodes, links = np.unique(np.concatenate(ends).ravel(), return_inverse=True)
-        links, root = links.reshape(-1, 2), np.arange(len(nodes))
-        while len(links):
-            np.minimum.at(root, links.max(axis=1), links.min(axis=1))
-            while not np.array_equal(root, root[root]):
-                root = root[root]
-            links = root[links]
-            links = links[links[:, 0] != links[:, 1]]
-        yield pa.record_batch({"node": pa.array(nodes, pa.int64()), "label": pa.array(nodes[root], pa.int64())})
-
-    return materialize(edges.coalesce(1).mapInArrow(label, "node BIGINT, label BIGINT"))

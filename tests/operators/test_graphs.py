@@ -88,8 +88,7 @@ def test_items_that_share_nothing_have_no_rank(frame):
     assert page_rank(Baskets(frame(LINE_COLUMNS, [(1, 1), (2, 2)]))).count() == 0
 
 
-@pytest.mark.parametrize("max_edges_in_task", [10_000, 20])
-def test_components_cover_chains_stars_and_pairs(frame, max_edges_in_task):
+def test_components_cover_chains_stars_and_pairs(frame, any_size):
     chance = random.Random(5)
     shuffled, ordered, star = chance.sample(range(-50, 50), 100), list(range(100, 160)), list(range(2**40, 2**40 + 30))
     edges = [
@@ -101,7 +100,7 @@ def test_components_cover_chains_stars_and_pairs(frame, max_edges_in_task):
         (999, 999),
     ]
     expected = [(node, min(group), len(group)) for group in (shuffled, ordered, star, [900, 901]) for node in group]
-    assert_rows(connected_components(frame("a BIGINT, b BIGINT", edges), max_edges_in_task), expected)
+    assert_rows(connected_components(frame("a BIGINT, b BIGINT", edges)), expected)
 
 
 def test_no_edges_give_no_components(frame):
