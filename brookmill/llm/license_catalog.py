@@ -87,7 +87,7 @@ _CREATIVE_COMMONS_CODES = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-N
 # The parts from which one-line statements such as "This work is released under the MIT License" are formed.
 _SUBJECTS = ("", "This work is", "This project is", "This software is", "This file is", "Content is", "Text is")
 _VERBS = ("licensed under", "released under", "distributed under", "available under")
-_ARTICLES = ("", "a", "the", "the terms of the")
+_ARTICLES = ("", "the", "the terms of the")
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
@@ -127,4 +127,5 @@ def _licenses() -> Iterator[tuple[str, str, list[str], list[str]]]:
     for code in _CREATIVE_COMMONS_CODES:
         name = f"Creative Commons {'-'.join(_CREATIVE_COMMONS_TERMS[term] for term in code.split('-'))} 4.0"
         category = {"BY": "permissive", "BY-SA": "copyleft"}.get(code, "restricted")
-        yield f"CC-{code}-4.0", category, [f"{name} License", f"{name} International License"], []
+        names = [f"{name} License", f"{name} International License", f"CC {code} 4.0 License"]
+        yield f"CC-{code}-4.0", category, [*names, *(f"a {each}" for each in names)], []
