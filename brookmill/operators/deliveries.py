@@ -8,13 +8,16 @@ from pyspark.sql import DataFrame
 
 from brookmill.sqltext import quote
 
-MAX_DELIVERIES = 100_000
 
-
-def each_delivery(rows: DataFrame, delivery: str) -> Iterator[tuple[int, DataFrame]]:
-    """Each number in column `delivery` with its rows, in ascending order. Only the numbers are fetched."""
-    numbers = [row[0] for row in rows.select(delivery).distinct().take(MAX_DELIVERIES + 1)]
-    if len(numbers) > MAX_DELIVERIES or not all(isinstance(number, int) for number in numbers):
-        raise ValueError(f"Column {delivery} must give every row one of at most {MAX_DELIVERIES} whole numbers.")
-    for number in sorted(numbers):
-        yield number, rows.where(f"{quote(delivery)} = {number}")
+def each_delivery(rows: DataFrame, delivery: str, page_size: int = 10_000) -> Iterator[tuple[int, DataFrame]]:
+    """Each number in column `delivery` with its rows, in ascending order. Only numbers are fetched, a page at a time."""
+    column, later = quote(delivery), "true"
+    while True:
+        numbers = [row[0] for row in rows.where(later).select(column).distinct().orderBy(column).take(page_size)]
+        if not all(isinstance(number, int) for number in numbers):
+            raise ValueError(f"Column {delivery} must give every row one of the whole numbers.")
+        for number in numbers:
+            yield number, rows.where(f"{column} = {number}")
+        if len(numbers) < page_size:
+            return
+        later = f"{column} > {numbers[-1]}"

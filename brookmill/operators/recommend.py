@@ -1,5 +1,7 @@
-"""Item-to-item recommendations from who bought what, with the best-sellers as the fallback and the yardstick.
+"""Recommendations from who bought what, with the best-sellers as the fallback and the yardstick.
 
+Buyers are clustered by min-hashes of their purchases (Das et al., "Google News personalization: scalable online
+collaborative filtering", 2007). Every purchase counts in each of its buyer's clusters, so the work is linear.
 All functions take purchases as distinct rows of `buyer` and `item`.
 """
 
@@ -11,19 +13,16 @@ from pyspark.sql import functions as F
 from brookmill.operators.ordered import number_rows
 from brookmill.operators.picking import top_per_group
 from brookmill.session import materialize
-from brookmill.skew import find_hot_keys, lookup_join
-from brookmill.sqltext import name_list
-
-# Each purchase is compared with this many others of the same buyer, in either direction.
-CONTEXT = 4
-# The model keeps this many similar items per item.
-NEIGHBOURS = 12
-# Two items that met only once probably did so by chance.
-MIN_MEETINGS = 2
-# Added to buyer counts, so that a few meetings of two rare items do not look like a strong link.
+from brookmill.skew import lookup_join
+
+CLUSTERS_PER_BUYER = 8
+# A cluster proposes this many times as many items as a buyer is to be offered.
+PROPOSALS_PER_OFFER = 2
+# Added to a cluster's members, so that a few chance purchases do not look like a shared taste.
 SHRINKAGE = 5
 
 _RANKS_PER_BLOCK = 1_024
+_SCORE = "DECIMAL(18, 16)"
 
 
 def popularity(purchases: DataFrame) -> DataFrame:
@@ -32,35 +31,22 @@ def popularity(purchases: DataFrame) -> DataFrame:
     return number_rows(counts, ["descending", "item"], "rank").drop("descending")
 
 
-def similar_items(purchases: DataFrame, popular: DataFrame) -> DataFrame:
-    """The model: for each `item` its most similar `other` items with a positive `similarity`.
+def recommend(purchases: DataFrame, popular: DataFrame, k: int) -> DataFrame:
+    """`buyer`, `item`, `score` and `place` of the `k` unbought items that the buyer's clusters favour most.
 
-    Each buyer's purchases are put in a pseudo-random order and only near ones are compared, as words are in a
-    skip-gram model. Every purchase takes part, and a buyer with a huge history weighs no more per purchase.
+    An item scores the share of a cluster's members that bought it, added up over the buyer's clusters.
     """
-    hot = find_hot_keys(purchases, ["buyer"])
-    window = f"OVER (PARTITION BY {name_list(hot.join_keys)} ORDER BY xxhash64(buyer, item))"
-    following = ", ".join(f"lead(item, {step}) {window}" for step in range(1, CONTEXT + 1))
-    weight = f"1 / sqrt((a.buyers + {SHRINKAGE}D) * (b.buyers + {SHRINKAGE}D))"
-    similarity = (
-        lookup_join(hot.split(purchases), popular.select("item", "buyers"), ["item"], "inner")
-        .withColumn("item", F.expr("struct(item AS id, buyers)"))
-        .selectExpr("item AS a", f"array({following}) AS following")
-        .selectExpr("a", "explode(following) AS b")
-        .where("b IS NOT NULL")
-        .selectExpr("least(a.id, b.id) AS low", "greatest(a.id, b.id) AS high", f"{weight} AS weight")
-        .groupBy("low", "high", "weight")
-        .count()
-        .where(f"count >= {MIN_MEETINGS}")
-        .selectExpr("stack(2, low, high, high, low) AS (item, other)", "count * weight AS similarity")
+    clusters = top_per_group(purchases, ["buyer"], "xxhash64(item), item", CLUSTERS_PER_BUYER)
+    members = materialize(clusters.selectExpr("buyer", "item AS cluster"))
+    bought = lookup_join(purchases, members, ["buyer"], "inner").groupBy("cluster", "item").count()
+    # Every member has bought the item that names the cluster. Decimals add up the same in any order.
+    share = f"count / (max(count) OVER (PARTITION BY cluster) + {SHRINKAGE})"
+    model = materialize(
+        top_per_group(bought, ["cluster"], "count DESC, item", PROPOSALS_PER_OFFER * k + 1).selectExpr(
+            "cluster", "item", f"CAST({share} AS {_SCORE}) AS score"
+        )
     )
-    return top_per_group(similarity, ["item"], "similarity DESC, other", NEIGHBOURS).drop("place")
-
-
-def recommend(purchases: DataFrame, popular: DataFrame, k: int) -> DataFrame:
-    """`buyer`, `item`, `score` and `place` of the `k` unbought items that are most similar to the buyer's own."""
-    model = materialize(similar_items(purchases, popular))
-    votes = lookup_join(purchases, model, ["item"], "inner").selectExpr("buyer", "other AS item", "similarity AS score")
+    votes = lookup_join(members, model, ["cluster"], "inner").select("buyer", "item", "score")
     return _best_unbought(votes.union(_best_seller_votes(purchases, popular, k)), purchases, k)
 
 
@@ -82,11 +68,12 @@ def _best_seller_votes(purchases: DataFrame, popular: DataFrame, k: int) -> Data
         .selectExpr("*", f"explode(sequence(1L, last, {_RANKS_PER_BLOCK})) AS first")
         .selectExpr("buyer", f"explode(sequence(first, least(first + {_RANKS_PER_BLOCK - 1}, last))) AS rank")
     )
-    return lookup_join(ranks, popular, ["rank"], "inner").selectExpr("buyer", "item", "1e-12 / rank AS score")
+    score = f"CAST(1e-6BD - 1e-16BD * rank AS {_SCORE}) AS score"
+    return lookup_join(ranks, popular, ["rank"], "inner").selectExpr("buyer", "item", score)
 
 
 def _best_unbought(votes: DataFrame, purchases: DataFrame, k: int) -> DataFrame:
     """A purchase enters the tally as a veto, which saves a join."""
-    vetoes = purchases.selectExpr("buyer", "item", "CAST('-Infinity' AS DOUBLE) AS score")
-    tally = votes.union(vetoes).groupBy("buyer", "item").agg(F.expr("sum(score) AS score"))
+    vetoes = purchases.selectExpr("buyer", "item", f"CAST({-CLUSTERS_PER_BUYER - 1} AS {_SCORE}) AS score")
+    tally = votes.union(vetoes).groupBy("buyer", "item").agg(F.expr("double(sum(score)) AS score"))
     return top_per_group(tally.where("score > 0"), ["buyer"], "score DESC, item", k)

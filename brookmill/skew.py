@@ -137,6 +137,7 @@ def lookup_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be joined as {how!r}.")
+    lookup = _with_key_widths(lookup, rows, keys)
     hot = find_hot_keys(rows if like is None else like, keys) if _gains_from_salt(rows, lookup, keys) else HotKeys(keys)
     joined = hot.split(rows).join(hot.replicate(lookup), hot.join_keys, how)
     added = [name for name in lookup.columns if name not in keys] if how in ("inner", "left") else []
@@ -147,7 +148,7 @@ def many_to_many_left_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], *, like: DataFrame | None = None
 ) -> DataFrame:
     """A left `lookup_join` for a lookup whose keys repeat, so that a key may be hot on that side as well."""
-    lookup = lookup.dropna(subset=list(keys))
+    lookup = _with_key_widths(lookup, rows, keys).dropna(subset=list(keys))
     crowded = find_hot_keys(lookup, keys) if _gains_from_salt(rows, lookup, keys) else None
     if not crowded:
         return lookup_join(rows, lookup, keys, like=like)
@@ -161,12 +162,26 @@ def many_to_many_left_join(
     return joined.where(f"__found OR NOT {crowded.is_hot}").drop("__part", "__found")
 
 
+def is_broadcast(lookup: DataFrame) -> bool:
+    """Whether Spark finds `lookup` small enough to send it to every task of a join."""
+    threshold = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return _size(lookup._jdf.queryExecution().optimizedPlan()) <= threshold
+
+
+def _with_key_widths(lookup: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give the integer keys of `lookup` their width in `rows`. A value that does not fit could not have matched."""
+    for key in keys:
+        own, wanted = lookup.schema[key].dataType, rows.schema[key].dataType
+        if own != wanted and isinstance(own, T.IntegralType) and isinstance(wanted, T.IntegralType):
+            lookup = lookup.withColumn(key, lookup[quote(key)].try_cast(wanted))
+    return lookup
+
+
 def _gains_from_salt(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> bool:
     """Not if Spark will broadcast the lookup, nor if the keys' types differ, for equal values then hash differently."""
     if any(rows.schema[key].dataType.simpleString() != lookup.schema[key].dataType.simpleString() for key in keys):
         return False
-    threshold = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return _size(lookup._jdf.queryExecution().optimizedPlan()) > threshold
+    return not is_broadcast(lookup)
 
 
 def _input_bytes(rows: DataFrame) -> int:

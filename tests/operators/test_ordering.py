@@ -96,6 +96,7 @@ def test_raw_stream_cannot_be_sorted(spark, tmp_path):
 
 def test_deliveries_come_in_order_and_must_be_numbered(frame):
     rows = frame("d INT", [(10,), (2,), (10,)])
-    assert [(number, delivered.count()) for number, delivered in each_delivery(rows, "d")] == [(2, 1), (10, 2)]
+    for page_size in (1, 2, 3):
+        assert [(n, delivered.count()) for n, delivered in each_delivery(rows, "d", page_size)] == [(2, 1), (10, 2)]
     with pytest.raises(ValueError, match="whole numbers"):
         list(each_delivery(frame("d INT", [(None,)]), "d"))

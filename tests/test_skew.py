@@ -41,7 +41,8 @@ def test_key_may_be_hot_in_the_lookup_too(skewed, frame, as_if_large):
 
 
 def test_keys_of_different_types_still_match(skewed, frame, as_if_large):
-    assert lookup_join(skewed, frame("key INT", [(1,)]), ["key"], "inner").count() == 2_000
+    joined = lookup_join(skewed, frame("key INT", [(1,)]), ["key"], "inner")
+    assert joined.count() == 2_000 and PIECE in physical_plan(joined)
 
 
 def test_joins_that_keep_unmatched_lookup_rows_are_refused(skewed):
