@@ -4,4 +4,4 @@ from brookmill.session import build_session
 from brookmill.tables import Warehouse
 
 __all__ = ["Warehouse", "build_session"]
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -9,17 +9,18 @@ from datetime import timedelta
 
 from brookmill.operators.cdc import ChangeFeed
 from brookmill.operators.describe import profile_table
-from brookmill.operators.expiry import DEFAULT_RETENTION, abandoned_folders, expired_folders
+from brookmill.operators.expiry import DEFAULT_RETENTION, expire_tables
 from brookmill.operators.layout import TARGET_FILE_BYTES, cluster, compact
 from brookmill.operators.merge import AmbiguousMergeError, Merge, merge_into
-from brookmill.plans.bookstore.flow import BookstoreFlow
+from brookmill.plans.bookstore.flow import BookstoreFlow, define_books_sales
 from brookmill.session import build_session
 from brookmill.sources.csv_files import CsvFormat
-from brookmill.sources.files import SOURCE_FILE, FileFormat, SchemaError, read_files
+from brookmill.sources.files import SOURCE_FILE, FileFormat, Readable, SchemaError, read_files
+from brookmill.sources.json_lines import JsonLines
 from brookmill.sources.load_once import FileLoader
 from brookmill.sources.sql import run_sql
 from brookmill.streaming.changes import CurrentRows, RowHistory
-from brookmill.streaming.ingest import ingest_files
+from brookmill.streaming.ingest import Pace, ingest_files
 from brookmill.tables import TableError, Warehouse
 
 _MEBIBYTE = 1024 * 1024
@@ -40,19 +41,17 @@ def bookstore(warehouse: Warehouse, args: Namespace) -> None:
 
 def load(warehouse: Warehouse, args: Namespace) -> None:
     """Append the files that have not been loaded yet to a table."""
-    is_plain_csv = args.format == "csv" and not args.option
-    table = warehouse.load_table(args.table)
+    table = warehouse.table(args.table)
     if args.schema:
         table.create(f"{args.schema}, {SOURCE_FILE} STRING")
-    file_format = CsvFormat(args.delimiter) if is_plain_csv else _file_format(args)
-    result = FileLoader(table).load(args.folder, file_format, pattern=args.pattern, add_columns=args.add_columns)
+    result = FileLoader(table).load(args.folder, _readable(args), pattern=args.pattern, add_columns=args.add_columns)
     print(f"Loaded {result.rows_added} rows from {result.files_loaded} files.")
 
 
 def ingest(warehouse: Warehouse, args: Namespace) -> None:
-    """Stream new files into a table that other streams can follow."""
-    table = warehouse.sink_table(args.table)
-    ingest_files(args.folder, _file_format(args), table, args.interval, add_columns=args.add_columns).awaitTermination()
+    """Stream new files into a table that other streams can follow, adding a column for each new field."""
+    table, pace = warehouse.table(args.table), Pace(files=args.files_per_increment)
+    ingest_files(args.folder, _readable(args), table, args.interval, pace=pace).awaitTermination()
 
 
 def merge(warehouse: Warehouse, args: Namespace) -> None:
@@ -67,7 +66,7 @@ def apply_changes(warehouse: Warehouse, args: Namespace) -> None:
     """Apply an ingested change feed to a table of current rows or of their history."""
     feed = ChangeFeed(args.keys, args.sequence, args.delete_when, args.truncate_when, args.exclude)
     target = (RowHistory if args.history else CurrentRows)(warehouse, args.table, feed)
-    target.start(warehouse.sink_table(args.feed_table).stream(), args.interval).awaitTermination()
+    target.start(warehouse.table(args.feed_table).stream(), args.interval).awaitTermination()
 
 
 def optimize(warehouse: Warehouse, args: Namespace) -> None:
@@ -77,16 +76,14 @@ def optimize(warehouse: Warehouse, args: Namespace) -> None:
     print(f"Rewrote {version.table_rows} rows as version {version.version}.")
 
 
-def expired(warehouse: Warehouse, args: Namespace) -> None:
-    """Print the folders of a table that are no longer needed: expired versions and writes that broke off."""
-    table = warehouse.open(args.table)
-    for folder in expired_folders(table, args.retain_hours * _HOUR) + abandoned_folders(table):
-        print(folder)
+def expire(warehouse: Warehouse, args: Namespace) -> None:
+    """Show how much of each table is live, retained and expired, and list the expired files in `expired_files_left`."""
+    expire_tables(warehouse, args.retain_hours * _HOUR).orderBy("table_name", "state").show(args.show_rows, False)
 
 
 def describe(warehouse: Warehouse, args: Namespace) -> None:
     """Show a table's columns, null counts, size and location."""
-    profile_table(warehouse.spark, warehouse.open(args.table).full_name).show(args.show_rows, truncate=False)
+    profile_table(warehouse.spark, warehouse.open(args.table).stored_name).show(args.show_rows, truncate=False)
 
 
 def history(warehouse: Warehouse, args: Namespace) -> None:
@@ -98,6 +95,7 @@ def history(warehouse: Warehouse, args: Namespace) -> None:
 def sql(warehouse: Warehouse, args: Namespace) -> None:
     """Query the warehouse's tables and views by their plain names."""
     warehouse.spark.catalog.setCurrentDatabase(warehouse.attach().database)
+    define_books_sales(warehouse)
     run_sql(warehouse.spark, args.query, dict(args.parameter)).show(args.show_rows, truncate=False)
 
 
@@ -117,6 +115,8 @@ def build_parser() -> ArgumentParser:
             options.add_argument("--format", required=True, help="json, csv, parquet, orc, text or binaryFile")
             options.add_argument("--schema", help="column definitions; inferred if left out")
             options.add_argument("--option", type=_pair, action="append", default=[], metavar="KEY=VALUE")
+        if run in (load, ingest):
+            options.add_argument("--delimiter", default=",")
         if run in (bookstore, ingest, apply_changes):
             options.add_argument("--interval", help="keep running and look for input this often, e.g. '4 seconds'")
         return options
@@ -125,10 +125,9 @@ def build_parser() -> ArgumentParser:
 
     options = command(load, "table", "folder")
     options.add_argument("--pattern", help="load only the files whose names match this glob")
-    options.add_argument("--delimiter", default=",")
     options.add_argument("--add-columns", action="store_true")
 
-    command(ingest, "table", "folder").add_argument("--add-columns", action="store_true")
+    command(ingest, "table", "folder").add_argument("--files-per-increment", type=int)
 
     options = command(merge, "table", "folder")
     options.add_argument("--keys", nargs="+", required=True)
@@ -147,7 +146,7 @@ def build_parser() -> ArgumentParser:
     options.add_argument("--cluster-by", nargs="+")
     options.add_argument("--file-mib", type=int, default=TARGET_FILE_BYTES // _MEBIBYTE)
 
-    command(expired, "table").add_argument("--retain-hours", type=float, default=DEFAULT_RETENTION / _HOUR)
+    command(expire).add_argument("--retain-hours", type=float, default=DEFAULT_RETENTION / _HOUR)
     command(describe, "table")
     command(history, "table")
     command(sql, "query").add_argument("--parameter", type=_pair, action="append", default=[], metavar="NAME=VALUE")
@@ -171,3 +170,12 @@ def _pair(text: str) -> tuple[str, str]:
 
 def _file_format(args: Namespace) -> FileFormat:
     return FileFormat(args.format, dict(args.option), args.schema)
+
+
+def _readable(args: Namespace) -> Readable:
+    """The library's own readers for plain CSV and JSON lines, and Spark's if options or other formats ask for it."""
+    if args.format == "json" and not args.option and not args.schema:
+        return JsonLines()
+    if args.format == "csv" and not args.option and (args.run is load or not args.schema):
+        return CsvFormat(args.delimiter)
+    return _file_format(args)

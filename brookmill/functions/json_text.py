@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -52,19 +52,27 @@ def _variant_object_type(names: Iterable[str]) -> str:
     return _object_type(f"{quote(name)} VARIANT" for name in names)
 
 
+def allow_repeated_names(spark: SparkSession) -> None:
+    """Let the last value of a repeated name count in nested objects too. By default Spark loses the whole object."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def is_blank(column: str) -> Column:
     """Whether a text column holds nothing but white space."""
     return F.expr(f"NOT {quote(column)} RLIKE {literal(r'\S')}")
 
 
 def parse_object(column: str, names: Iterable[str]) -> Column:
-    """A struct with the named fields as variants; null unless the text is one complete JSON object."""
+    """A struct of the named fields as variants and a last, empty text field.
+
+    It is null unless the text is one complete JSON object.
+    """
     return F.expr(_parse_one(quote(column), _variant_object_type(names)))
 
 
-def parse_entries(column: str) -> Column:
-    """A map of all top-level fields as text, repeated names included; null unless it is one complete JSON object."""
-    return F.expr(_parse_one(quote(column), "map<string, string>"))
+def parse_entries(column: str, value_type: str = "STRING") -> Column:
+    """A map of all top-level fields, repeated names included; null unless the text is one complete JSON object."""
+    return F.expr(_parse_one(quote(column), f"map<STRING, {value_type}>"))
 
 
 def parse_document(column: str, names: Iterable[str]) -> Column:

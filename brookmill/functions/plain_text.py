@@ -49,6 +49,13 @@ def typed_text(text: str, data_type: T.DataType) -> str:
     return f"IF({_matches(text, pattern)}, {converted}, NULL)"
 
 
+def written_text(value: str, data_type: T.DataType) -> str:
+    """SQL for the usual way to write the expression `value`, whatever the session's time zone."""
+    if isinstance(data_type, T.TimestampType):
+        value = f"TIMESTAMP_NTZ '1970-01-01 00:00:00' + make_dt_interval(0, 0, 0, unix_seconds({value}))"
+    return f"CAST({value} AS STRING)"
+
+
 def infer_types(rows: DataFrame, names: Sequence[str]) -> T.StructType:
     """The narrowest type that loses no value of each named text column, found in one pass over all rows.
 

@@ -31,6 +31,7 @@ class ChangeFeed:
         delete_when: a SQL condition that marks a delete.
         truncate_when: a SQL condition that marks a truncate, which voids every change at or below its sequence.
         exclude: columns of the feed that are not part of the row, such as the operation.
+        ties: columns whose values settle a tie before those of the others do.
     """
 
     keys: Sequence[str]
@@ -38,6 +39,7 @@ class ChangeFeed:
     delete_when: str | None = None
     truncate_when: str | None = None
     exclude: Sequence[str] = ()
+    ties: Sequence[str] = ()
 
     @property
     def sequence_value(self) -> str:
@@ -71,12 +73,12 @@ def events(changes: DataFrame, feed: ChangeFeed) -> DataFrame:
 
 def latest_events(feed_events: DataFrame, feed: ChangeFeed) -> DataFrame:
     """The winning event of each key. A delete is kept, since a late change must still be compared with it."""
-    return greatest_per_key(feed_events, feed.keys, [SEQUENCE, DELETED])
+    return greatest_per_key(feed_events, feed.keys, [SEQUENCE, DELETED, *feed.ties])
 
 
 def distinct_events(feed_events: DataFrame, feed: ChangeFeed) -> DataFrame:
     """The winning event of each key and sequence."""
-    return greatest_per_key(feed_events, [*feed.keys, SEQUENCE], [DELETED])
+    return greatest_per_key(feed_events, [*feed.keys, SEQUENCE], [DELETED, *feed.ties])
 
 
 def after_truncate(feed_events: DataFrame, truncated_at: Column) -> DataFrame:

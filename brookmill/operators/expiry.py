@@ -1,108 +1,148 @@
-"""Reclaiming the storage of table versions that were superseded long enough ago."""
+"""Reclaiming the storage of table versions that were superseded long enough ago.
+
+The library removes only folders that it wrote itself in the same run, and nothing on the word of a stored record.
+Expired files of earlier runs are listed instead, for the owner of the storage to remove.
+"""
 
 from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from brookmill.operators.layout import FILE_PARTITION, WRITTEN_FOLDER
+from brookmill.session import empty_frame, materialize, small_frame
+from brookmill.sources.files import SOURCE_FILE, FileFormat
 from brookmill.sources.inventory import data_files
-from brookmill.tables import StoredTable
+from brookmill.sqltext import literal
+from brookmill.tables import StoredTable, Warehouse
+from brookmill.tables.partitioned import PARTITION
 
 logger = logging.getLogger(__name__)
 
 DEFAULT_RETENTION = timedelta(hours=168)
+LEFT_FILES_TABLE = "expired_files_left"
 
 _MICROSECOND = timedelta(microseconds=1)
+_LEFT_COLUMNS = f"{SOURCE_FILE} STRING, size_bytes BIGINT, reason STRING"
+_REPORT_COLUMNS = "table_name STRING, state STRING, row_count BIGINT, bytes_before BIGINT, bytes_left BIGINT"
 
 
 @dataclass(frozen=True)
 class Expiry:
-    """The expired folders that were `removed`, and those that earlier runs wrote and that are `left` in place."""
+    """The folders that were `removed`, and the expired files `left`, with `source_file`, `size_bytes` and `reason`."""
 
     removed: list[str]
-    left: list[str]
+    left: DataFrame
 
 
 def version_ages(table: StoredTable, now: datetime | None = None) -> DataFrame:
-    """The history with, per version, the folders that the next one `dropped` and the `superseded_micros` since."""
+    """The history with the `superseded_micros` of each version, which are null for the live one."""
     history = table.history()
-    successors = history.selectExpr("version - 1 AS version", "written_at AS superseded_at", "folders AS next_folders")
+    successors = history.selectExpr("version - 1 AS version", "written_at AS superseded_at")
     present = F.unix_micros(F.lit(now or table.warehouse.clock()))
-    return (
-        history.join(successors, "version", "left")
-        .withColumns(
-            {
-                "dropped": F.expr("array_except(map_values(folders), map_values(next_folders))"),
-                "superseded_micros": present - F.expr("unix_micros(superseded_at)"),
-            }
-        )
-        .drop("next_folders")
+    return history.join(successors, "version", "left").withColumn(
+        "superseded_micros", present - F.expr("unix_micros(superseded_at)")
     )
 
 
-def expired_folders(
-    table: StoredTable, retention: timedelta = DEFAULT_RETENTION, now: datetime | None = None
-) -> list[str]:
-    """The folders still in storage that stopped being live more than `retention` ago.
+def file_states(table: StoredTable, retention: timedelta = DEFAULT_RETENTION, now: datetime | None = None) -> DataFrame:
+    """Every data file in storage, with its `source_file`, `size_bytes`, `folder` and `state`.
 
+    The state is `live`, `retained`, `expired`, or `unpublished` for a write that broke off or is still running.
     Retention runs from the moment a folder was superseded, however old its files are, so a reader that started
     on the live version always has that long to finish.
     """
     if retention < timedelta(0):
         raise ValueError("The retention cannot be negative.")
-    expired = version_ages(table, now).where(f"superseded_micros > {retention // _MICROSECOND}")
-    folders = sorted(f"{table.location}/{row[0]}" for row in expired.selectExpr("explode(dropped)").collect())
-    return [folder for folder in folders if table.storage.exists(folder)]
-
-
-def abandoned_folders(table: StoredTable) -> list[str]:
-    """The folders of writes that broke off and can no longer go live, because another write took their version."""
-    named = table.history().selectExpr("explode(map_values(folders)) AS folder")
-    published = {row[0] for row in named.selectExpr("split_part(folder, '/', 2)").distinct().collect()}
-    return [
-        folder
-        for version, folder in table.written_folders()
-        if version <= table.current.version and folder.rsplit("/", 1)[-1] not in published
-    ]
+    age = "max_by(superseded_micros, version)"
+    state = f"IF({age} IS NULL, 'live', IF({age} > {retention // _MICROSECOND}, 'expired', 'retained')) AS state"
+    named = version_ages(table, now).selectExpr("*", "explode(map_values(folders)) AS folder")
+    return (
+        _with_possible_folders(table)
+        .join(named.groupBy("folder").agg(F.expr(state)), "folder", "left")
+        .groupBy(SOURCE_FILE, "size_bytes")
+        .agg(
+            F.expr("nvl(max_by(folder, state), min(folder)) AS folder"),
+            F.expr("nvl(max(state), 'unpublished') AS state"),
+        )
+    )
 
 
 def expired_files(
     table: StoredTable, retention: timedelta = DEFAULT_RETENTION, now: datetime | None = None
 ) -> DataFrame:
     """List the expired data files with their sizes, deleting nothing."""
-    return data_files(table.spark, expired_folders(table, retention, now))
+    return file_states(table, retention, now).where("state = 'expired'").drop("state")
 
 
 def expire(table: StoredTable, retention: timedelta = DEFAULT_RETENTION, now: datetime | None = None) -> Expiry:
-    """Delete the expired folders that this run wrote. Live and retained versions are never touched.
+    """Delete the expired folders that this run wrote. Live and retained versions are never touched."""
+    now = now or table.warehouse.clock()
+    if timedelta(0) <= now - datetime.fromisoformat(table.version(0).written_at) <= retention:
+        return Expiry([], empty_frame(table.spark, _LEFT_COLUMNS))
+    return _remove(table, materialize(expired_files(table, retention, now)))
 
-    The library deletes nothing on the word of a stored record alone. Expired folders of earlier runs are
-    reported instead, for the owner of the storage to remove.
+
+def expire_tables(
+    warehouse: Warehouse, retention: timedelta = DEFAULT_RETENTION, now: datetime | None = None
+) -> DataFrame:
+    """Expire every table under the warehouse's root, and list what stays behind in the table `expired_files_left`.
+
+    Returns, per `table_name` and `state`, the `row_count` and `bytes_before` of its files and the `bytes_left` after.
     """
-    outcome = Expiry(removed=[], left=[])
-    for folder in expired_folders(table, retention, now):
-        if table.storage.owns(folder):
-            table.storage.remove_own(folder)
-            outcome.removed.append(folder)
-        else:
-            outcome.left.append(folder)
-    if outcome.left:
-        logger.warning("%s: %d expired folders of earlier runs are left in place", table.name, len(outcome.left))
-    return outcome
+    spark, now = warehouse.spark, now or warehouse.clock()
+    figures, left = [empty_frame(spark, _REPORT_COLUMNS)], [empty_frame(spark, f"table_name STRING, {_LEFT_COLUMNS}")]
+    for table in map(warehouse.open, sorted({*warehouse.table_names()} - {LEFT_FILES_TABLE})):
+        name = literal(table.name)
+        stored = FileFormat("parquet", schema="__no_column INT").read(spark, [f"{table.location}/data"])
+        counted = file_states(table, retention, now).join(stored.groupBy(SOURCE_FILE).count(), SOURCE_FILE, "left")
+        files = materialize(counted.where("state <> 'unpublished'"))
+        left.append(_remove(table, files.where("state = 'expired'")).left.selectExpr(name, "*"))
+        figures += [
+            spark.sql(f"SELECT {name}, explode(array('live', 'retained', 'expired')), 0, 0, 0"),
+            files.selectExpr(name, "state", "count", "size_bytes", "IF(state = 'expired', 0, size_bytes)"),
+            left[-1].selectExpr(name, "'expired'", "0", "0", "size_bytes"),
+        ]
+    warehouse.table(LEFT_FILES_TABLE, "Expired files that the last expiry left").replace(reduce(DataFrame.union, left))
+    return reduce(DataFrame.union, figures).groupBy("table_name", "state").sum().toDF(*figures[0].columns)
 
 
 def retention_report(table: StoredTable, now: datetime | None = None) -> DataFrame:
-    """Per `version`: its `row_count`, the whole `superseded_hours` and whether storage shows it as `removed`."""
-    ages = version_ages(table, now)
-    dropped = [row[0] for row in ages.selectExpr("explode(dropped)").collect()]
-    gone = [folder for folder in dropped if not table.storage.exists(f"{table.location}/{folder}")]
-    return ages.select(
-        "version",
-        F.expr("table_rows AS row_count"),
-        F.expr(f"superseded_micros DIV {timedelta(hours=1) // _MICROSECOND} AS superseded_hours"),
-        F.exists(F.map_values("folders"), lambda folder: folder.isin(gone)).alias("removed"),
+    """Per `version`: its `row_count`, the whole `superseded_hours` and whether storage shows its rows as `removed`."""
+    present = _with_possible_folders(table).selectExpr("folder", "true AS present").distinct()
+    return (
+        version_ages(table, now)
+        .selectExpr(
+            "version",
+            "table_rows AS row_count",
+            f"superseded_micros DIV {timedelta(hours=1) // _MICROSECOND} AS superseded_hours",
+            "explode(map_values(folders)) AS folder",
+        )
+        .join(present, "folder", "left")
+        .groupBy("version", "row_count", "superseded_hours")
+        .agg(F.expr("bool_or(present IS NULL AND superseded_hours IS NOT NULL AND NOT row_count <=> 0) AS removed"))
     )
+
+
+def _with_possible_folders(table: StoredTable) -> DataFrame:
+    """Each data file with every `folder` under which the history might know it: its write's or its partition's."""
+    folders = f"array({WRITTEN_FOLDER}, {WRITTEN_FOLDER} || '/{PARTITION}=' || {FILE_PARTITION})"
+    return data_files(table.spark, [f"{table.location}/data"]).selectExpr("*", f"explode({folders}) AS folder")
+
+
+def _remove(table: StoredTable, expired: DataFrame) -> Expiry:
+    outcomes = []
+    for (folder,) in expired.select("folder").distinct().toLocalIterator():
+        if table.storage.owns(path := f"{table.location}/{folder}"):
+            table.storage.remove_own(path)
+            outcomes.append({"folder": folder, "gone": not table.storage.exists(path)})
+    removed = sorted(f"{table.location}/{outcome['folder']}" for outcome in outcomes if outcome["gone"])
+    logger.info("%s: %d expired folders were removed", table.name, len(removed))
+    reason = "IF(gone IS NULL, 'not permitted: written by another run', 'removal failed') AS reason"
+    tried = expired.join(small_frame(table.spark, outcomes, "folder STRING, gone BOOLEAN"), "folder", "left")
+    return Expiry(removed, tried.where("NOT gone <=> true").selectExpr(SOURCE_FILE, "size_bytes", reason))

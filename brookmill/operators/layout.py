@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -13,11 +14,19 @@ from brookmill.operators.ranges import cut_points, range_number, sample_points
 from brookmill.sources.files import SOURCE_FILE
 from brookmill.sources.inventory import data_files
 from brookmill.sqltext import quote, quote_all
-from brookmill.tables import LoadTable, StoredTable, Table, TableError, Version
+from brookmill.tables import KeyedTable, PartitionedTable, StoredTable, Version
+from brookmill.tables.base import OPEN
+from brookmill.tables.partitioned import PARTITION
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
-_OPERATION = "OPTIMIZE"
+# Spark names each file after the task that wrote it: part-00000-..., part-00001-... and so on.
+FILE_NUMBER = "CAST(split_part(_metadata.file_name, '-', 2) AS INT) + 1"
+# SQL for what a data file's path says: the folder that a write made for it, and its partition, if it has one.
+WRITTEN_FOLDER = rf"regexp_extract({SOURCE_FILE}, r'.*/(data/v\d+_\w+)/')"
+FILE_PARTITION = rf"regexp_extract({SOURCE_FILE}, r'/{PARTITION}=([^/]+)/[^/]+\z')"
+
+_LAST_UPKEEP = "last_upkeep"
 # Each column is ranked this many bits finer than the files need, so that a file covers many cells of the curve.
 _EXTRA_RANK_BITS = 3
 _MAX_RANK_BITS = 12
@@ -27,69 +36,64 @@ class FileTotals(NamedTuple):
     file_count: int
     size_bytes: int
 
-    @property
-    def mean_bytes(self) -> float:
-        return self.size_bytes / self.file_count
+    def files_needed(self, target_file_bytes: int) -> int:
+        return math.ceil(self.size_bytes / target_file_bytes)
+
+
+def live_files(table: StoredTable) -> DataFrame:
+    """`source_file` and `size_bytes` of a table's live data files."""
+    return data_files(table.spark, table.live_folders)
 
 
 def file_totals(table: StoredTable) -> FileTotals:
     """The number and total size of a table's live data files."""
-    files = data_files(table.spark, table.live_folders)
-    return FileTotals(*files.selectExpr("count(1)", "coalesce(sum(size_bytes), 0)").first())
+    return FileTotals(*live_files(table).selectExpr("count(1)", "coalesce(sum(size_bytes), 0)").first())
 
 
 def compact(table: StoredTable, target_file_bytes: int = TARGET_FILE_BYTES) -> Version:
-    """Rewrite many small files as few files of about `target_file_bytes`, without a shuffle.
+    """Rewrite many small files as few files of about `target_file_bytes`.
 
-    Nothing is rewritten if that would give no fewer files. Of a `LoadTable`, only the loads with small files are.
+    Folders whose files are large already stay as they are, and so do partitions that were not written to since the
+    last upkeep. A keyed table with upserts is folded: rewritten without the rows that they superseded.
     """
-    with table.lock:
-        _require_free_layout(table)
-        parts = _totals_per_partition(table)
-        if isinstance(table, LoadTable):
-            parts = {name: part for name, part in parts.items() if part.mean_bytes < target_file_bytes / 2}
-        files = math.ceil(sum(part.size_bytes for part in parts.values()) / target_file_bytes)
-        if files >= sum(part.file_count for part in parts.values()):
-            return table.record(_OPERATION)
-        if isinstance(table, LoadTable):
-            rows = table.read_partitions(parts).coalesce(files)
-            return table.replace(rows, parts, operation=_OPERATION, counts=_no_changes)
-        return table.replace(table.read().coalesce(files), operation=_OPERATION, counts=_no_changes)
+    with table.writing():
+        if isinstance(table, PartitionedTable):
+            return _rewrite_partitions(table, [], target_file_bytes, min_files=1)
+        per_folder = _totals_by(live_files(table), WRITTEN_FOLDER)
+        parts = {name: per_folder.get(folder, FileTotals(0, 0)) for name, folder in table.folders.items()}
+        must_fold = isinstance(table, KeyedTable) and OPEN in parts and not table.is_empty
+        if not must_fold:
+            parts = {name: part for name, part in parts.items() if 2 * part.size_bytes < part.file_count * target_file_bytes}
+        totals = FileTotals(*map(sum, zip((0, 0), *parts.values())))
+        files = totals.files_needed(target_file_bytes)
+        if files >= totals.file_count and not must_fold:
+            return table.record("OPTIMIZE")
+        return table.rewrite(parts, (table.content() if must_fold else table.read_folders(parts)).coalesce(files))
 
 
 def cluster(
     table: StoredTable, columns: Sequence[str], target_file_bytes: int = TARGET_FILE_BYTES, min_files: int = 1
 ) -> Version:
-    """Put rows with near values of `columns` into the same files, so that filters on them skip most files.
+    """Compact a table and, in the same write, put rows with near values of `columns` into the same files.
 
-    One column gives files with consecutive ranges. Several are combined along a Z-order curve.
+    Filters on them can then skip most files. One column gives files with consecutive ranges, and several are combined
+    along a Z-order curve. Each partition is laid out by itself, and only if it was written to since the last time.
     """
-    with table.lock:
-        _require_free_layout(table)
-        files = max(min_files, math.ceil(file_totals(table).size_bytes / target_file_bytes))
-        rows = table.read()
-        if len(columns) == 1:
-            placed = rows.selectExpr("*", f"{quote(columns[0])} AS __place")
-        else:
-            placed = with_z_order(rows, columns, table.row_count, files, "__place")
-        # Equal places, even exact copies, are told apart by their position in the stored files, which a retry repeats.
-        order = ["__place", "__stored_at"]
-        arranged = (
-            placed.selectExpr("*", "monotonically_increasing_id() AS __stored_at")
-            .repartitionByRange(files, *order)
-            .sortWithinPartitions(*order)
-        )
-        return table.replace(arranged.drop(*order), operation=_OPERATION, counts=_no_changes)
-
-
-def with_z_order(rows: DataFrame, columns: Sequence[str], row_count: int, cells: int, name: str) -> DataFrame:
+    with table.writing():
+        if isinstance(table, PartitionedTable):
+            return _rewrite_partitions(table, list(columns), target_file_bytes, min_files)
+        files = max(min_files, file_totals(table).files_needed(target_file_bytes))
+        return table.rewrite(table.folders, _arranged(table.content(), columns, files))
+
+
+def with_z_order(rows: DataFrame, columns: Sequence[str], cells: int, name: str) -> DataFrame:
     """Add each row's position on a Z-order curve that is fine enough to cut into `cells` parts.
 
     The curve interleaves the bits of each column's rank rather than of its value, so outliers, uneven
     distributions and text are all handled alike. Nulls rank lowest.
     """
     bits = min(math.ceil(math.log2(cells) / len(columns)) + _EXTRA_RANK_BITS, _MAX_RANK_BITS, 63 // len(columns))
-    ranks = []
+    ranks, row_count = [], rows.count()
     for index, column in enumerate(quote_all(columns)):
         point = f"struct({column})"
         sample = sample_points(rows.where(f"{column} IS NOT NULL"), point, row_count, 1 << bits)
@@ -102,20 +106,39 @@ def with_z_order(rows: DataFrame, columns: Sequence[str], row_count: int, cells:
     return rows.selectExpr("*", *ranks).selectExpr(*quote_all(rows.columns), f"{interleaved} AS {quote(name)}")
 
 
-def _totals_per_partition(table: Table | LoadTable) -> dict[str, FileTotals]:
-    per_folder = (
-        data_files(table.spark, table.live_folders)
-        .groupBy(F.expr(f"split_part({SOURCE_FILE}, '/', -2)"))
-        .agg(F.expr("count(1)"), F.expr("sum(size_bytes)"))
-    )
-    partition_of = {folder.rsplit("/", 1)[-1]: name for name, folder in table.current.folders.items()}
-    return {partition_of[folder]: FileTotals(*totals) for folder, *totals in per_folder.collect()}
-
-
-def _require_free_layout(table: StoredTable) -> None:
-    if not isinstance(table, Table | LoadTable):
-        raise TableError(f"The files of {table.full_name}, a {type(table).__name__}, are laid out by its writer.")
-
-
-def _no_changes() -> dict[str, int]:
-    return {"rows_inserted": 0, "rows_updated": 0}
+def _arranged(rows: DataFrame, columns: Sequence[str], files: int) -> DataFrame:
+    """`rows` with one task for each file to be written."""
+    if not columns:
+        return rows.coalesce(files)
+    if len(columns) == 1:
+        placed = rows.selectExpr("*", f"{quote(columns[0])} AS __place")
+    else:
+        placed = with_z_order(rows, columns, files, "__place")
+    # Equal places, even exact copies, are told apart by their position in the stored files.
+    order = ["__place", "__stored_at"]
+    numbered = placed.selectExpr("*", "monotonically_increasing_id() AS __stored_at")
+    return numbered.repartitionByRange(files, *order).sortWithinPartitions(*order).drop(*order)
+
+
+def _rewrite_partitions(table: PartitionedTable, columns: list[str], target_file_bytes: int, min_files: int) -> Version:
+    """Lay out the partitions with files newer than the last upkeep, or all if that clustered by other columns."""
+    last = table.mark(_LAST_UPKEEP)
+    tidy_up_to = last["version"] if last and columns in ([], last["columns"]) else -1
+    files = live_files(table).withColumn(PARTITION, F.expr(FILE_PARTITION))
+    untidy = files.where(rf"bigint(regexp_extract({WRITTEN_FOLDER}, r'v(\d+)')) > {tidy_up_to}").select(PARTITION)
+    totals = _totals_by(files.join(untidy.distinct(), PARTITION), PARTITION)
+    if not totals:
+        return table.record("OPTIMIZE")
+
+    needed = {name: max(min_files, part.files_needed(target_file_bytes)) for name, part in totals.items()}
+    parts = [_arranged(table.read_partitions([name]), columns, count) for name, count in needed.items() if count > 1]
+    if small := [name for name, count in needed.items() if count == 1]:
+        parts.append(table.read_partitions(small).repartition(len(small), F.expr(table.partition_name)))
+    rows = reduce(DataFrame.union, parts).withColumn(PARTITION, F.expr(table.partition_name))
+    marks = {_LAST_UPKEEP: {"version": table.current.version + 1, "columns": columns}}
+    return table.rewrite([*totals, OPEN], rows.sortWithinPartitions(PARTITION, *quote_all(columns)), marks)
+
+
+def _totals_by(files: DataFrame, key: str) -> dict[str, FileTotals]:
+    groups = files.groupBy(F.expr(key)).agg(F.expr("count(1)"), F.expr("sum(size_bytes)"))
+    return {name: FileTotals(*totals) for name, *totals in groups.collect()}

@@ -88,7 +88,10 @@ def merge(target: DataFrame, source: DataFrame, rules: Merge) -> DataFrame:
 
 
 def merge_into(table: Table | KeyedTable, source: DataFrame, rules: Merge, marks: Marks | None = None) -> Version:
-    """Merge `source` into a stored table. If anything fails, the table stays as it was."""
+    """Merge `source` into a stored table. If anything fails, the table stays as it was.
+
+    Of a keyed table, only the rows with the source's keys are written. Any other table is rewritten.
+    """
     actions = Observation()
 
     def merged(stored: DataFrame) -> DataFrame:
@@ -96,9 +99,10 @@ def merge_into(table: Table | KeyedTable, source: DataFrame, rules: Merge, marks
         updated = F.expr(f"count_if({ACTION} = 'update') AS rows_updated")
         return merge(stored, source, rules).observe(actions, inserted, updated).drop(ACTION)
 
-    with table.lock:
+    with table.writing():
         if isinstance(table, KeyedTable) and set(table.keys) <= set(rules.keys):
-            return table.update(source, merged, marks=marks, counts=lambda: actions.get)
+            touched = table.rows_of(source.select(*quote_all(table.keys)))
+            return table.upsert(merged(touched), marks=marks, counts=lambda: actions.get)
         return table.replace(merged(table.read()), operation="MERGE", marks=marks, counts=lambda: actions.get)
 
 

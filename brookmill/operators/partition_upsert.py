@@ -23,7 +23,7 @@ def upsert_partitions(
     """
     keys = list(keys)
     offered = greatest_per_key(rows, keys, newest_by)
-    with table.lock:
+    with table.writing():
         if not table.exists:
             return list(table.replace(offered, operation="CREATE").folders)
 
@@ -45,5 +45,5 @@ def upsert_partitions(
         if touched:
             staying = table.read_partitions(touched).join(winners.select(*keys), keys, "left_anti")
             content = staying.unionByName(winners.drop("__stored_rank", "__stored_in"))
-            table.replace(content, touched, operation="MERGE", counts=lambda: outcome.get)
+            table.replace_partitions(content, touched, counts=lambda: outcome.get)
         return touched

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from brookmill.session import unique_name
 from brookmill.sqltext import literal
-from brookmill.tables import LoadTable, LogTable
+from brookmill.tables import LogTable, Table
 from brookmill.tables.base import Marks
 
 _METRIC_COLUMNS = "update_id STRING, dataset STRING, rule_name STRING, action STRING, passed BIGINT, failed BIGINT"
@@ -59,7 +59,7 @@ class RuleViolationError(ValueError):
 class CheckedTable:
     """An append-only table that applies rules to every update and keeps their counts in `<table>_metrics`."""
 
-    def __init__(self, table: LoadTable, rules: Sequence[Rule]):
+    def __init__(self, table: Table, rules: Sequence[Rule]):
         if len({rule.name for rule in rules}) != len(rules) or not rules:
             raise ValueError("A checked table needs at least one rule, and each rule its own name.")
         self.table = table

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from brookmill.plans.datasets import BOOK_COLUMNS, DELIVERY
 from brookmill.streaming.progress import LoggedCount
 from brookmill.streaming.sinks import append_stream, replace_with_aggregate
-from brookmill.tables import SinkTable, Table, Warehouse
+from brookmill.tables import Table, Warehouse
 
 REFRESH_INTERVAL = "4 seconds"
 
@@ -28,7 +28,7 @@ def count_books_per_author(warehouse: Warehouse, books: DataFrame, interval: str
     return replace_with_aggregate(totals, author_totals_table(warehouse), interval)
 
 
-def copy_books(source: Table, copy: SinkTable, interval: str | None = None) -> StreamingQuery:
+def copy_books(source: Table, copy: Table, interval: str | None = None) -> StreamingQuery:
     """Append the stored rows of `source`, and then whatever is inserted into it, to `copy`."""
     view = _as_view(source.warehouse, source.stream())
     return append_stream(source.spark.table(view), copy, interval)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,11 +12,12 @@ from brookmill.operators import cdc
 from brookmill.operators.ordered import as_of_join
 from brookmill.plans.datasets import BOOK_CHANGE_COLUMNS, DELIVERY
 from brookmill.schemas import as_struct
-from brookmill.sources.files import RAW_MISFIT, FileFormat
+from brookmill.sources.files import RESCUED
+from brookmill.sources.json_lines import JsonLines, field_name
 from brookmill.streaming.changes import CurrentRows
 from brookmill.streaming.counted import CountedCurrentRows
 from brookmill.streaming.ingest import ingest_files
-from brookmill.tables import SinkTable, Table, Warehouse
+from brookmill.tables import Table, Warehouse
 
 BOOK_FEED = cdc.ChangeFeed(
     keys=["book_id"],
@@ -22,22 +25,37 @@ BOOK_FEED = cdc.ChangeFeed(
     delete_when="row_status = 'DELETE'",
     exclude=["row_status", "row_time", DELIVERY],
 )
+# The fields that settle, in turn, a tie between two changes of one book at one time.
+TIE_FIELDS = ("title", "author", "category", "price", "publisher", "edition")
 
 
-def bronze_table(warehouse: Warehouse) -> SinkTable:
-    return warehouse.sink_table("books_bronze", "The change feed of books as it landed, with every field as text")
+def bronze_table(warehouse: Warehouse) -> Table:
+    return warehouse.table("books_bronze", "The change feed of books as it landed, with every field as text")
 
 
 def ingest_bronze(warehouse: Warehouse, folder: str, interval: str | None = None) -> StreamingQuery:
-    """Append the feed's new JSON files to `books_bronze`. Storing text means that no value can be misread."""
+    """Append the feed's new JSON files to `books_bronze`, with a text column for every field that they show."""
     text_columns = ", ".join(f"{name} STRING" for name in as_struct(BOOK_CHANGE_COLUMNS).names)
-    raw_json = FileFormat("json", infer_types=False, expected=f"{text_columns}, {RAW_MISFIT}")
-    return ingest_files(folder, raw_json, bronze_table(warehouse), interval)
+    return ingest_files(folder, JsonLines("text", expected=text_columns), bronze_table(warehouse), interval)
 
 
-def silver_table(warehouse: Warehouse) -> CurrentRows:
+def silver_table(warehouse: Warehouse, feed: cdc.ChangeFeed = BOOK_FEED) -> CurrentRows:
     """The target that keeps the current row of each book as changes stream in."""
-    return CurrentRows(warehouse, "books_silver", BOOK_FEED, "The current row of every book")
+    return CurrentRows(warehouse, "books_silver", feed, "The current row of every book")
+
+
+def apply_change_files(warehouse: Warehouse, folder: str) -> CurrentRows:
+    """Bring the current books up to date with new JSON change files, adding a text column for each new field.
+
+    Lines without a usable id or time end up in `books_silver_ignored`.
+    """
+    changes = warehouse.table("book_changes", "The change feed of books, with every field that it has shown")
+    ingest_files(folder, JsonLines("text", declared=BOOK_CHANGE_COLUMNS), changes).awaitTermination()
+    column_of = {field_name(name): name for name in changes.schema.names}
+    ties = [column_of[field] for field in TIE_FIELDS if field in column_of]
+    silver = silver_table(warehouse, replace(BOOK_FEED, exclude=["row_status", "row_time", RESCUED], ties=ties))
+    silver.start(changes.stream()).awaitTermination()
+    return silver
 
 
 def silver_table_with_author_counts(warehouse: Warehouse) -> CountedCurrentRows:

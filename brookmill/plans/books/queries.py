@@ -27,7 +27,7 @@ def books_net_changes(spark: SparkSession, data_dir: str, earlier: int = EARLIER
     """The feed that brings a copy of the books, as of delivery `earlier`, up to date with one row per book."""
     changes = read_dataset(spark, data_dir, "book_changes")
     old, new = jobs.current_books(changes.where(f"{DELIVERY} <= {earlier}")), jobs.current_books(changes)
-    feed = scratch_warehouse(spark, "books").load_table("books_net_changes", "Net changes between two refreshes")
+    feed = scratch_warehouse(spark, "books").table("books_net_changes", "Net changes between two refreshes")
     feed.append(net_changes(old, new, jobs.BOOK_FEED.keys))
     return feed.read()
 

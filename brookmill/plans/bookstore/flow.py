@@ -26,6 +26,7 @@ from brookmill.plans.orders import enrichment as orders
 from brookmill.schemas import conform
 from brookmill.session import run_together
 from brookmill.sources.files import WHOLE_FILES, stream_files
+from brookmill.sources.json_lines import read_fields
 from brookmill.storage import Storage
 from brookmill.streaming.increments import for_each_increment
 from brookmill.streaming.monitor import catch_up
@@ -51,6 +52,16 @@ def books_sales_sql(cleaned_orders: str, current_books: str) -> str:
     """
 
 
+def define_books_sales(warehouse: Warehouse) -> None:
+    """Define the view `books_sales` in this session, if the warehouse has the two silver tables under it."""
+    tables = [warehouse.qualify(name) for name in ("orders_cleaned", "books_silver")]
+    if all(map(warehouse.spark.catalog.tableExists, tables)):
+        warehouse.spark.sql(
+            f"CREATE OR REPLACE VIEW {warehouse.qualify('books_sales')} "
+            f"COMMENT 'The title and order quantity of every ordered book' AS {books_sales_sql(*tables)}"
+        )
+
+
 class RunningFlow:
     """The streams of a continuous run, upstream first. Leaving a `with` block stops them all."""
 
@@ -89,6 +100,7 @@ class BookstoreFlow:
         self.landing_root = landing_root.rstrip("/")
         self.orders_raw = orders.raw_table(warehouse)
         self.customers = customers.lookup_table(warehouse)
+        self.customer_details = customers.details_table(warehouse)
         self.books_bronze = books.bronze_table(warehouse)
         self.orders_cleaned = orders.cleaned_table(warehouse)
         self.books_silver = books.silver_table(warehouse)
@@ -118,7 +130,7 @@ class BookstoreFlow:
                 flow.streams.append(step(interval))
             # An order is enriched only once, so the lookup must be complete before the first one is.
             catch_up(watcher)
-            if not self.customers.exists:
+            if not self.customer_details.exists:
                 self._refresh_customers()
             flow.streams.append(self._clean_orders(interval))
             self._define_gold()
@@ -128,11 +140,11 @@ class BookstoreFlow:
         return flow
 
     def run_upkeep(self, retention: timedelta = DEFAULT_RETENTION) -> list[Expiry]:
-        """Merge the small loads that increments leave, and expire old versions. This is safe while streams run."""
-        appended = [self.orders_cleaned.table, self.books_silver.ignored]
+        """Fold the small files that increments leave, and expire old versions. This is safe while streams run."""
+        appended = [self.orders_cleaned.table, self.books_silver.state, self.books_silver.ignored]
         for table in appended:
             compact(table)
-        rewritten = [self.customers, self.books_silver.state, self.author_counts]
+        rewritten = [self.customers, self.customer_details, self.author_counts]
         return [expire(table, retention) for table in appended + rewritten]
 
     def books_sales(self) -> DataFrame:
@@ -169,7 +181,7 @@ class BookstoreFlow:
         folder = f"{self.landing_root}/{CUSTOMERS_FOLDER}"
         if not self.customers.exists:
             Storage(self.warehouse.spark, folder).make_folder(folder)
-        customers.refresh_lookup(self.warehouse, folder)
+        customers.refresh_details(self.warehouse, customers.refresh_lookup(self.warehouse, folder).read())
 
     def _watch_customers(self, interval: str) -> StreamingQuery:
         """Recompute the lookup whenever a profile file lands. The stream itself reads only file names."""
@@ -177,20 +189,19 @@ class BookstoreFlow:
         return for_each_increment(landed.select("path"), self.customers, lambda _: self._refresh_customers(), interval)
 
     def _clean_orders(self, interval: str | None = None) -> StreamingQuery:
-        typed = conform(self.orders_raw.stream(), ORDER_COLUMNS)
-        return orders.clean(typed, self.customers.read, self.orders_cleaned, interval)
+        typed = read_fields(self.orders_raw.stream(), ORDER_COLUMNS)
+        return orders.clean(typed, self.customer_details.read, self.orders_cleaned, interval)
 
     def _apply_book_changes(self, interval: str | None = None) -> StreamingQuery:
         typed = conform(self.books_bronze.stream(), BOOK_CHANGE_COLUMNS)
         return self.books_silver.start(typed, interval, then=self._refresh_author_counts)
 
     def _refresh_author_counts(self) -> None:
-        with self.author_counts.lock:
+        with self.author_counts.writing():
             books.refresh_author_counts(self.warehouse, self.books_silver.read())
 
     def _define_gold(self) -> None:
         """Make sure that both gold outputs exist, even if no file has landed yet."""
         if not self.author_counts.exists:
             self._refresh_author_counts()
-        query = books_sales_sql(self.orders_cleaned.table.full_name, self.books_silver.full_name)
-        self.warehouse.define_view("books_sales", query, "The title and order quantity of every ordered book")
+        define_books_sales(self.warehouse)

@@ -9,6 +9,7 @@ from brookmill.plans.books import catalog
 from brookmill.plans.books.jobs import current_books
 from brookmill.plans.bookstore.base_tables import BaseTables
 from brookmill.plans.bookstore.flow import books_sales_sql
+from brookmill.plans.customers.jobs import customer_details
 from brookmill.plans.datasets import read_dataset, read_records, stream_dataset
 from brookmill.plans.orders import enrichment, streams
 from brookmill.plans.orders.quality import VALID_ORDER_NUMBER
@@ -30,7 +31,8 @@ def books_sales_view(spark: SparkSession, data_dir: str) -> DataFrame:
     books = scratch_warehouse(spark, "bookstore").table("books_silver")
     books.replace(current_books(read_dataset(spark, data_dir, "book_changes")))
     orders, profiles = read_dataset(spark, data_dir, "order_feed"), read_dataset(spark, data_dir, "customer_profiles")
-    enrichment.enrich(orders.where(VALID_ORDER_NUMBER.condition), profiles).createOrReplaceTempView("cleaned_orders")
+    cleaned = enrichment.enrich(orders.where(VALID_ORDER_NUMBER.condition), customer_details(profiles))
+    cleaned.createOrReplaceTempView("cleaned_orders")
     spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW books_sales AS {books_sales_sql('cleaned_orders', books.full_name)}")
     return spark.table("books_sales")
 

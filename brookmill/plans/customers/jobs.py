@@ -48,13 +48,30 @@ def refresh_lookup(warehouse: Warehouse, folder: str) -> Table:
     return table
 
 
+def customer_details(profiles: DataFrame) -> DataFrame:
+    """The three fields of each profile that orders are enriched with."""
+    fields = {"f_name": "first_name", "l_name": "last_name", "country": "address.country"}
+    return with_json_fields(profiles, "profile", fields).select("customer_id", *fields)
+
+
+def details_table(warehouse: Warehouse) -> Table:
+    return warehouse.table("customer_details", "The names and country in every customer profile")
+
+
+def refresh_details(warehouse: Warehouse, profiles: DataFrame) -> Table:
+    """Store the `customer_details`, so that profiles are parsed once per refresh and not in every increment."""
+    table = details_table(warehouse)
+    table.replace(customer_details(profiles))
+    return table
+
+
 def merge_deliveries(warehouse: Warehouse, profiles: DataFrame) -> KeyedTable:
     """Merge profiles, delivery by delivery, into a table with one row per customer that only newer rows replace.
 
     Rows without an id go to `customers_quarantine`.
     """
     table = warehouse.keyed_table("customers_current", NEWER_WINS.keys, "The newest profile of each customer")
-    quarantine = warehouse.load_table("customers_quarantine", "Profiles without a customer id")
+    quarantine = warehouse.table("customers_quarantine", "Profiles without a customer id")
 
     def merge_in_turn() -> None:
         table.create(profiles.schema)

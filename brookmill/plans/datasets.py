@@ -32,6 +32,8 @@ SCHEMAS = {
     "user_changes": f"{USER_CHANGE_COLUMNS}, {DELIVERY} INT",
     "sales_csv": f"{_FILE_LINE_COLUMNS}, {DELIVERY} INT",
     "sales_json": f"{_FILE_LINE_COLUMNS}, {DELIVERY} INT",
+    "sales_repairs": f"file_name STRING, line STRING, fixed_line STRING, {DELIVERY} INT",
+    "book_change_lines": f"{_FILE_LINE_COLUMNS}, {DELIVERY} INT",
     "iot_devices": DEVICE_COLUMNS,
     "iot_updates": f"{DEVICE_COLUMNS}, {DELIVERY} INT",
     "iot_files": f"file_path STRING, content STRING, {DELIVERY} INT",

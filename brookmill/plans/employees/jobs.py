@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from brookmill.operators.deliveries import each_delivery
 from brookmill.operators.describe import describe_columns
 from brookmill.operators.expiry import DEFAULT_RETENTION, Expiry, expire
-from brookmill.operators.layout import cluster, compact
+from brookmill.operators.layout import cluster
 from brookmill.plans.datasets import DELIVERY, EMPLOYEE_COLUMNS
 from brookmill.tables import StoredTable, Table, Warehouse
 
@@ -36,8 +36,7 @@ def insert_deliveries(table: Table, employees: DataFrame) -> None:
 
 
 def run_upkeep(table: StoredTable, cluster_by: Sequence[str], retention: timedelta = DEFAULT_RETENTION) -> UpkeepReport:
-    """Compact the table, cluster it, expire its old files, and report how it stands. The rows stay the same."""
-    compact(table)
+    """Compact and cluster the table in one write, expire its old files, and report how it stands."""
     cluster(table, cluster_by)
     expiry = expire(table, retention)
     return UpkeepReport(describe_columns(table.spark, table.full_name), table.history(), expiry)

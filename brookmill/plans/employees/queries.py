@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from brookmill.functions.sql_functions import NAME_LENGTH
-from brookmill.operators.layout import cluster
+from brookmill.operators.layout import FILE_NUMBER, cluster
 from brookmill.plans.datasets import read_dataset, read_records
 from brookmill.plans.employees import jobs
 from brookmill.tables import scratch_warehouse
@@ -31,8 +31,7 @@ def employees_zorder_cluster(
     table = scratch_warehouse(spark, "employees").table("employees")
     table.create_as(read_records(spark, data_dir, "employees"))
     cluster(table, columns, min_files=MIN_CLUSTERED_FILES)
-    # Spark names each file after the task that wrote it: part-00000-..., part-00001-... and so on.
-    return table.read().selectExpr("*", "CAST(split_part(_metadata.file_name, '-', 2) AS INT) + 1 AS file_no")
+    return table.read().selectExpr("*", f"{FILE_NUMBER} AS file_no")
 
 
 def name_lengths(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,6 +39,11 @@ MERGE_INSERTING_READINGS = merged_devices(
     "iot_devices", newest_reports(), inserted=["device_id", "reading_ms", "reading_value"]
 )
 
+DEVICES_AFTER_TWO_MERGES = merged_devices(
+    f"({merged_devices('iot_devices', newest_reports('batch_no <= 5 AND device_id IS NOT NULL'))})",
+    newest_reports("batch_no > 5 AND device_id IS NOT NULL"),
+)
+
 AMBIGUOUS_DEVICES = """
     FROM (SELECT device_id, count(*) AS source_rows FROM iot_updates GROUP BY ALL HAVING source_rows > 1)
     JOIN (SELECT device_id, count(device_name) AS target_rows FROM iot_devices GROUP BY ALL HAVING target_rows > 0)

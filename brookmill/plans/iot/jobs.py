@@ -13,7 +13,7 @@ from brookmill.schemas import conform
 from brookmill.sources.files import FileFormat, read_files
 from brookmill.sources.json_records import read_documents
 from brookmill.streaming.upserts import merge_stream
-from brookmill.tables import KeyedTable, SinkTable, Table, Warehouse
+from brookmill.tables import KeyedTable, Table, Warehouse
 
 REPORT_FILES = FileFormat("json", expected=DEVICE_COLUMNS)
 PREVIEW_ROWS = 10
@@ -32,7 +32,7 @@ def device_table(warehouse: Warehouse, location: str | None = None) -> Table:
 
 
 def live_device_table(warehouse: Warehouse) -> KeyedTable:
-    """The device table for frequent merges, which rewrite only the buckets they touch."""
+    """The device table for frequent merges, which write only the devices they touch."""
     return warehouse.keyed_table("iot_live", UPSERT.keys, _COMMENT)
 
 
@@ -59,7 +59,7 @@ def upsert_from_files(warehouse: Warehouse, devices_folder: str, reports_folder:
 
 def merge_report_stream(reports: DataFrame, table: KeyedTable, interval: str | None = None) -> StreamingQuery:
     """Merge a stream of reports delivery by delivery. Reports without a device id are set aside."""
-    keyless = table.warehouse.load_table(f"{table.name}_keyless", "Reports without a device id")
+    keyless = table.warehouse.table(f"{table.name}_keyless", "Reports without a device id")
     return merge_stream(reports, table, UPSERT, keyless, interval, delivery=DELIVERY)
 
 
@@ -68,8 +68,8 @@ def read_gateway_uploads(spark: SparkSession, root: str) -> DataFrame:
     return read_documents(spark, root, DEVICE_COLUMNS)
 
 
-def upload_table(warehouse: Warehouse) -> SinkTable:
-    return warehouse.sink_table("iot_uploads", "The bytes of every file that a gateway uploaded")
+def upload_table(warehouse: Warehouse) -> Table:
+    return warehouse.table("iot_uploads", "The bytes of every file that a gateway uploaded")
 
 
 def upload_digests(uploads: DataFrame) -> DataFrame:

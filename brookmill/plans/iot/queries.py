@@ -4,13 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from brookmill.operators.layout import compact
+from brookmill.operators.layout import FILE_NUMBER, TARGET_FILE_BYTES, cluster, compact, file_totals
 from brookmill.operators.merge import AmbiguousMergeError, Merge, merge_into
-from brookmill.plans.datasets import read_dataset, read_records
+from brookmill.plans.datasets import DELIVERY, read_dataset, read_records
 from brookmill.plans.iot import jobs
 from brookmill.session import scratch_folder, small_frame
 from brookmill.tables import Table, scratch_warehouse
 
+# The last delivery of the first of two merges, unless the caller names another.
+FIRST_MERGE = 5
+MIN_CLUSTERED_FILES = 4
+
 
 def iot_create_if_absent(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Create the device table at `location`. A second request to create it, from the reports, changes nothing."""
@@ -47,6 +51,17 @@ def iot_write_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.history().drop("folders")
 
 
+def iot_merge_target_optimize(spark: SparkSession, data_dir: str, first_merge: int = FIRST_MERGE) -> DataFrame:
+    """The device table after two merges, each followed by clustering on the id, with the `file_no` of each row."""
+    table = jobs.live_device_table(scratch_warehouse(spark, "iot"))
+    table.replace(read_dataset(spark, data_dir, "iot_devices"), operation="CREATE")
+    reports = read_dataset(spark, data_dir, "iot_updates").where(jobs.UPSERT.has_key)
+    for side in ("<=", ">"):
+        merge_into(table, reports.where(f"{DELIVERY} {side} {first_merge}").drop(DELIVERY), jobs.UPSERT)
+        cluster(table, ["device_id"], min(file_totals(table).size_bytes // MIN_CLUSTERED_FILES, TARGET_FILE_BYTES))
+    return table.read().selectExpr("*", f"{FILE_NUMBER} AS file_no")
+
+
 def _stored_devices(spark: SparkSession, data_dir: str) -> Table:
     table = jobs.device_table(scratch_warehouse(spark, "iot"))
     table.create_as(read_dataset(spark, data_dir, "iot_devices"))

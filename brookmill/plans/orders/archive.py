@@ -2,25 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brookmill.functions.times import utc_month
-from brookmill.operators.layout import TARGET_FILE_BYTES, compact, file_totals
+from brookmill.operators.layout import FILE_PARTITION, TARGET_FILE_BYTES, cluster, compact, file_totals, live_files
 from brookmill.operators.partition_upsert import upsert_partitions
 from brookmill.plans.datasets import DELIVERY, ORDER_COLUMNS
 from brookmill.plans.orders.shapes import with_order_time
 from brookmill.sources.files import SOURCE_FILE, FileFormat
 from brookmill.sources.load_once import FileLoader
-from brookmill.tables import LoadTable, PartitionedTable, StoredTable, Warehouse
+from brookmill.tables import PartitionedTable, StoredTable, Table, Warehouse
 
 # Of two rows for one order the later delivery wins; the other columns settle ties within a delivery.
 LATEST_AMENDMENT = [DELIVERY, "order_timestamp", "total", "quantity", "customer_id"]
 
 _BOOK_ELEMENTS = "nvl(sum(array_size(books)), 0) AS book_elements"
+_CONTENT = ("count(1) AS row_count", "count(DISTINCT order_id) AS order_ids", _BOOK_ELEMENTS)
 
 
-def load_parquet_deliveries(table: LoadTable, folder: str) -> DataFrame:
+def load_parquet_deliveries(table: Table, folder: str) -> DataFrame:
     """Load the Parquet files that are new, and report `rows_added` with the table's rows and books afterwards."""
     table.create(f"{ORDER_COLUMNS}, {SOURCE_FILE} STRING")
     loaded = FileLoader(table).load(folder, FileFormat("parquet", schema=ORDER_COLUMNS))
@@ -28,14 +31,37 @@ def load_parquet_deliveries(table: LoadTable, folder: str) -> DataFrame:
 
 
 def monthly_table(warehouse: Warehouse) -> PartitionedTable:
-    return warehouse.partitioned_table("orders_by_month", "order_month", "The latest row of each order, by UTC month")
+    return warehouse.partitioned_table("orders_by_month", "order_month", "Orders by UTC month")
+
+
+def with_month(orders: DataFrame) -> DataFrame:
+    """Add the UTC `order_month`, which is `unknown` for an order without a usable time."""
+    month = F.nvl(utc_month("order_time"), F.lit("unknown"))
+    return with_order_time(orders).withColumn("order_month", month).drop("order_time")
 
 
 def upsert_by_month(table: PartitionedTable, orders: DataFrame) -> list[str]:
     """Merge late and amended orders into the monthly table, and return the months that had to be rewritten."""
-    identified = with_order_time(orders.where("order_id IS NOT NULL"))
-    by_month = identified.withColumn("order_month", F.nvl(utc_month("order_time"), F.lit("unknown"))).drop("order_time")
-    return upsert_partitions(table, by_month, ["order_id"], LATEST_AMENDMENT)
+    return upsert_partitions(table, with_month(orders.where("order_id IS NOT NULL")), ["order_id"], LATEST_AMENDMENT)
+
+
+def cluster_months_with_report(
+    table: PartitionedTable, columns: Sequence[str], target_file_bytes: int = TARGET_FILE_BYTES
+) -> DataFrame:
+    """Lay out the months that were written to, and report each month's content, files and whether it is `untouched`."""
+    before = live_files(table).selectExpr(SOURCE_FILE, "size_bytes AS before")
+    cluster(table, columns, target_file_bytes)
+    files = (
+        before.join(live_files(table).selectExpr(SOURCE_FILE, "size_bytes AS after"), SOURCE_FILE, "full")
+        .groupBy(F.expr(f"{FILE_PARTITION} AS order_month"))
+        .agg(
+            F.expr("bool_and(before <=> after) AS untouched"),
+            F.expr("count(before) AS files_before"),
+            F.expr("sum(before) AS bytes_before"),
+            F.expr("count(after) AS files_after"),
+        )
+    )
+    return table.read().groupBy("order_month").agg(*map(F.expr, _CONTENT)).join(files, "order_month")
 
 
 def compact_with_report(table: StoredTable, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
@@ -48,10 +74,5 @@ def compact_with_report(table: StoredTable, target_file_bytes: int = TARGET_FILE
 def _stocktake(table: StoredTable, stage: str) -> DataFrame:
     files = file_totals(table)
     return table.read().selectExpr(
-        f"'{stage}' AS stage",
-        "count(1) AS row_count",
-        "count(DISTINCT order_id) AS order_ids",
-        _BOOK_ELEMENTS,
-        f"{files.file_count}L AS file_count",
-        f"{files.size_bytes}L AS size_bytes",
+        f"'{stage}' AS stage", *_CONTENT, f"{files.file_count}L AS file_count", f"{files.size_bytes}L AS size_bytes"
     )

@@ -108,3 +108,10 @@ ORDERS_PER_DELIVERY = """
 NULLS_PER_COLUMN = """
     UNPIVOT (SELECT count(*) - count(COLUMNS(*)) FROM order_feed) ON COLUMNS(*) INTO NAME column_name VALUE null_count
 """
+
+CONTENT_PER_MONTH = f"""
+    SELECT coalesce(strftime(order_time, '%Y-%m'), 'unknown') AS order_month, count(*) AS row_count,
+           count(DISTINCT order_id) AS order_ids, coalesce(sum(len(books)), 0)::BIGINT AS book_elements,
+           max(batch_no) <= 9 AS untouched
+    FROM ({ORDERS_WITH_TIME}) GROUP BY ALL
+"""

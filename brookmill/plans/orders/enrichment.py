@@ -7,49 +7,50 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from brookmill.functions.json_text import with_json_fields
 from brookmill.functions.times import epoch_time
 from brookmill.operators.quality import CheckedTable, Rule
 from brookmill.plans.customers.jobs import current_countries
 from brookmill.plans.datasets import ORDER_COLUMNS
 from brookmill.plans.orders.quality import VALID_ORDER_NUMBER
-from brookmill.skew import lookup_join, many_to_many_left_join
-from brookmill.sources.files import RAW_MISFIT, FileFormat
-from brookmill.streaming.ingest import ingest_files
+from brookmill.skew import is_broadcast, lookup_join, many_to_many_left_join
+from brookmill.sources.files import Readable
+from brookmill.sources.json_lines import JsonLines
+from brookmill.streaming.ingest import Pace, ingest_files
 from brookmill.streaming.rebuild import append_rebuildable
 from brookmill.streaming.sinks import append_checked
-from brookmill.tables import LoadTable, SinkTable, Warehouse
+from brookmill.tables import Table, Warehouse
 
-ORDER_FILES = FileFormat("json", expected=f"{ORDER_COLUMNS}, {RAW_MISFIT}")
+ORDER_FILES = JsonLines(expected=ORDER_COLUMNS)
 
-# Reads the customer profiles as they are at the time of the call.
+# Reads a table about customers as it is at the time of the call.
 Lookup = Callable[[], DataFrame]
 
-_CUSTOMER_DETAILS = {"f_name": "first_name", "l_name": "last_name", "country": "address.country"}
 
-
-def raw_table(warehouse: Warehouse) -> SinkTable:
-    return warehouse.sink_table("orders_raw", "Book orders exactly as they were delivered")
+def raw_table(warehouse: Warehouse) -> Table:
+    return warehouse.table("orders_raw", "Book orders exactly as they were delivered")
 
 
 def ingest_raw(
-    warehouse: Warehouse, folder: str, file_format: FileFormat = ORDER_FILES, interval: str | None = None
+    warehouse: Warehouse,
+    folder: str,
+    file_format: Readable = ORDER_FILES,
+    interval: str | None = None,
+    *,
+    pace: Pace = Pace(),
 ) -> StreamingQuery:
-    """Append newly landed order files to `orders_raw`, with column types inferred on the first run.
+    """Append newly landed order files to `orders_raw`, with inferred types and each row's file and increment.
 
-    A later record that does not fit those types keeps its raw text, so nothing that was delivered is lost.
+    A new field becomes a column, and a record that outgrows the types keeps its raw text, so nothing is lost.
     """
-    return ingest_files(folder, file_format, raw_table(warehouse), interval)
+    return ingest_files(folder, file_format, raw_table(warehouse), interval, pace=pace, with_origin=True)
 
 
-def enrich(orders: DataFrame, profiles: DataFrame, like: DataFrame | None = None) -> DataFrame:
-    """Add the customer's names and country, and turn the epoch seconds into a time.
+def enrich(orders: DataFrame, details: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    """Add the `customer_details` to each order, and turn its epoch seconds into a time.
 
-    An order appears once per profile row of its customer, or once with nulls. Profiles are parsed before the join,
-    so each is parsed once and only three short fields are moved. If `orders` is a stream, stored orders `like`
-    them tell which customers are hot.
+    An order appears once per profile row of its customer, or once with nulls. If `orders` is a stream, stored orders
+    `like` them tell which customers are hot.
     """
-    details = with_json_fields(profiles, "profile", _CUSTOMER_DETAILS).select("customer_id", *_CUSTOMER_DETAILS)
     needed = orders.selectExpr("order_id", "quantity", "customer_id", "order_timestamp", "books")
     timed = needed.withColumn("order_timestamp", epoch_time("order_timestamp"))
     return many_to_many_left_join(timed, details, ["customer_id"], like=like).selectExpr(
@@ -59,12 +60,20 @@ def enrich(orders: DataFrame, profiles: DataFrame, like: DataFrame | None = None
 
 def cleaned_table(warehouse: Warehouse, rules: Sequence[Rule] = (VALID_ORDER_NUMBER,)) -> CheckedTable:
     """The silver orders table. Its rules are tested on the enriched rows, so they can name customer details."""
-    return CheckedTable(warehouse.load_table("orders_cleaned", "Orders that have an id, with customer details"), rules)
+    return CheckedTable(warehouse.table("orders_cleaned", "Orders that have an id, with customer details"), rules)
+
+
+def clean(orders: DataFrame, details: Lookup, target: CheckedTable, interval: str | None = None) -> StreamingQuery:
+    """Append a stream of orders, enriched with the stored customer `details`, to `target` under its rules."""
 
+    def prepare(rows: DataFrame) -> DataFrame:
+        lookup = details()
+        if not rows.isStreaming and not is_broadcast(lookup):
+            # A small increment's ids are broadcast instead, so that only its own customers are shuffled.
+            lookup = lookup.join(rows.select("customer_id").distinct(), "customer_id", "left_semi")
+        return enrich(rows, lookup)
 
-def clean(orders: DataFrame, profiles: Lookup, target: CheckedTable, interval: str | None = None) -> StreamingQuery:
-    """Append a stream of orders, enriched, to `target` under its rules."""
-    return append_checked(orders, lambda rows: enrich(rows, profiles()), target, interval)
+    return append_checked(orders, prepare, target, interval)
 
 
 def with_country(orders: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -73,7 +82,7 @@ def with_country(orders: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def locate(
-    orders: DataFrame, profiles: Lookup, table: LoadTable, interval: str | None = None, *, full_refresh: bool = False
+    orders: DataFrame, profiles: Lookup, table: Table, interval: str | None = None, *, full_refresh: bool = False
 ) -> StreamingQuery:
     """Append a stream of orders with their country. A full refresh redoes all of them under today's profiles."""
     identified = orders.where(VALID_ORDER_NUMBER.condition)

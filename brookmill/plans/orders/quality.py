@@ -11,7 +11,7 @@ from brookmill.operators.deliveries import each_delivery
 from brookmill.operators.quality import CheckedTable, Rule, RuleViolationError, split_by_rules
 from brookmill.plans.datasets import DELIVERY
 from brookmill.session import run_together, small_frame
-from brookmill.tables import LoadTable
+from brookmill.tables import Table
 
 VALID_ORDER_NUMBER = Rule("valid_order_number", "order_id IS NOT NULL", "drop")
 REQUIRED_ORDER_NUMBER = replace(VALID_ORDER_NUMBER, action="fail")
@@ -25,7 +25,7 @@ TOTAL_TOLERANCE = 0.005
 _UPDATE_REPORT_COLUMNS = f"{DELIVERY} INT, status STRING, violations BIGINT, table_rows BIGINT"
 
 
-def quarantine(orders: DataFrame, rules: Sequence[Rule], clean: LoadTable, rejected: LoadTable) -> None:
+def quarantine(orders: DataFrame, rules: Sequence[Rule], clean: Table, rejected: Table) -> None:
     """Append the orders that meet all rules to `clean`, and the others, whole and with the reasons, to `rejected`."""
     sound, broken = split_by_rules(orders, rules)
     run_together(orders.sparkSession, lambda: clean.append(sound), lambda: rejected.append(broken))

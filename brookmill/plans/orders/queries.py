@@ -4,11 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from brookmill.operators.deliveries import each_delivery
 from brookmill.operators.describe import profile_table
+from brookmill.operators.layout import cluster
 from brookmill.operators.quality import CheckedTable
+from brookmill.plans.customers.jobs import customer_details, refresh_details
 from brookmill.plans.datasets import DELIVERY, read_dataset, stream_dataset
 from brookmill.plans.orders import archive, enrichment, quality, streams
 from brookmill.plans.orders.shapes import order_lines, receipts
+from brookmill.session import run_together
 from brookmill.sources.sql import files_table, run_sql
 from brookmill.streaming.sinks import append_stream
 from brookmill.tables import scratch_warehouse
@@ -38,9 +42,9 @@ def orders_per_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orders_enriched_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """All orders with their customer's details, by a plain stream-static join for a lookup that does not change."""
-    table = scratch_warehouse(spark, "orders").sink_table("orders_enriched")
+    table = scratch_warehouse(spark, "orders").table("orders_enriched")
     orders, profiles = stream_dataset(spark, data_dir, "order_feed"), read_dataset(spark, data_dir, "customer_profiles")
-    enriched = enrichment.enrich(orders, profiles, like=read_dataset(spark, data_dir, "order_feed"))
+    enriched = enrichment.enrich(orders, customer_details(profiles), like=read_dataset(spark, data_dir, "order_feed"))
     append_stream(enriched, table).awaitTermination()
     return table.read()
 
@@ -49,25 +53,29 @@ def orders_cleaned_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver orders table, streamed from the bronze one: customer details added, orders without an id dropped."""
     warehouse = scratch_warehouse(spark, "orders")
     bronze, silver = enrichment.raw_table(warehouse), enrichment.cleaned_table(warehouse)
-    append_stream(stream_dataset(spark, data_dir, "order_feed").drop(DELIVERY), bronze).awaitTermination()
-    profiles = read_dataset(spark, data_dir, "customer_profiles")
-    enrichment.clean(bronze.stream(), lambda: profiles, silver).awaitTermination()
+    details, _ = run_together(
+        spark,
+        lambda: refresh_details(warehouse, read_dataset(spark, data_dir, "customer_profiles")),
+        lambda: append_stream(stream_dataset(spark, data_dir, "order_feed").drop(DELIVERY), bronze).awaitTermination(),
+    )
+    enrichment.clean(bronze.stream(), details.read, silver).awaitTermination()
     return silver.table.read()
 
 
 def orders_expect_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many enriched orders pass and fail each rule. Only orders without an id are kept out of the table."""
     rules = [quality.VALID_ORDER_NUMBER, quality.POSITIVE_QUANTITY, quality.HAS_BOOKS, quality.KNOWN_COUNTRY]
-    silver = enrichment.cleaned_table(scratch_warehouse(spark, "orders"), rules)
-    orders = stream_dataset(spark, data_dir, "order_feed")
-    enrichment.clean(orders, lambda: read_dataset(spark, data_dir, "customer_profiles"), silver).awaitTermination()
+    warehouse = scratch_warehouse(spark, "orders")
+    silver = enrichment.cleaned_table(warehouse, rules)
+    details = refresh_details(warehouse, read_dataset(spark, data_dir, "customer_profiles"))
+    enrichment.clean(stream_dataset(spark, data_dir, "order_feed"), details.read, silver).awaitTermination()
     return silver.totals()
 
 
 def orders_expect_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that were kept out of the clean table, with the rules they break."""
     warehouse = scratch_warehouse(spark, "orders")
-    clean, rejected = warehouse.load_table("orders_clean"), warehouse.load_table("orders_quarantine")
+    clean, rejected = warehouse.table("orders_clean"), warehouse.table("orders_quarantine")
     rules = [quality.VALID_ORDER_NUMBER, quality.POSITIVE_QUANTITY, quality.HAS_BOOKS]
     quality.quarantine(read_dataset(spark, data_dir, "order_feed"), rules, clean, rejected)
     return rejected.read().drop("books")
@@ -75,7 +83,7 @@ def orders_expect_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orders_expect_fail_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of each delivery when one order without an id is enough to fail an update."""
-    target = CheckedTable(scratch_warehouse(spark, "orders").load_table("orders"), [quality.REQUIRED_ORDER_NUMBER])
+    target = CheckedTable(scratch_warehouse(spark, "orders").table("orders"), [quality.REQUIRED_ORDER_NUMBER])
     return quality.append_until_failure(read_dataset(spark, data_dir, "order_feed"), target)
 
 
@@ -114,6 +122,21 @@ def orders_partitioned_upsert(spark: SparkSession, data_dir: str, built_from: in
     return table.read().drop(DELIVERY)
 
 
+def orders_monthly_optimize(spark: SparkSession, data_dir: str, built_from: int = INITIAL_BUILD) -> DataFrame:
+    """What a second upkeep does to each month of all orders, when the first ran after delivery `built_from`."""
+    orders = archive.with_month(read_dataset(spark, data_dir, "order_feed"))
+    table = archive.monthly_table(scratch_warehouse(spark, "orders")).create(orders.drop(DELIVERY).schema)
+
+    def insert(condition: str) -> None:
+        for _, delivered in each_delivery(orders.where(condition), DELIVERY):
+            table.insert(delivered.drop(DELIVERY))
+
+    insert(f"{DELIVERY} <= {built_from}")
+    cluster(table, ["customer_id"])
+    insert(f"{DELIVERY} > {built_from}")
+    return archive.cluster_months_with_report(table, ["customer_id"])
+
+
 def orders_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns, null counts, size and location of the order feed once it is stored as a table."""
     table = scratch_warehouse(spark, "orders").table("orders")

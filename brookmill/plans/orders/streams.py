@@ -15,7 +15,7 @@ from brookmill.plans.orders.shapes import order_lines, timed_orders, with_order_
 from brookmill.streaming.changes import CurrentRows
 from brookmill.streaming.sinks import upsert_aggregate
 from brookmill.streaming.upserts import append_first_seen, route_late_rows
-from brookmill.tables import KeyedTable, LoadTable, Warehouse
+from brookmill.tables import KeyedTable, Table, Warehouse
 
 ALLOWED_LATENESS = timedelta(weeks=1)
 
@@ -47,14 +47,14 @@ def keep_customer_totals(orders: DataFrame, table: KeyedTable, interval: str | N
     return upsert_aggregate(known.groupBy("customer_id").agg(*_takings(), *span), table, interval)
 
 
-def keep_first_deliveries(orders: DataFrame, table: LoadTable, interval: str | None = None) -> StreamingQuery:
+def keep_first_deliveries(orders: DataFrame, table: Table, interval: str | None = None) -> StreamingQuery:
     """Append each order as it was first delivered; later copies and amendments change nothing."""
     first_by = [DELIVERY, "order_timestamp", "customer_id", "quantity", "total"]
     return append_first_seen(orders, table, ["order_id"], first_by, interval)
 
 
 def divert_late_orders(
-    orders: DataFrame, on_time: LoadTable, late: LoadTable, interval: str | None = None
+    orders: DataFrame, on_time: Table, late: Table, interval: str | None = None
 ) -> StreamingQuery:
     """Send the orders that are over a week behind all earlier deliveries to `late`, and the rest to `on_time`."""
     timed = with_order_time(orders)

@@ -10,21 +10,22 @@ from brookmill.plans.datasets import DELIVERY
 from brookmill.skew import lookup_join
 from brookmill.sources.csv_files import CsvFormat
 from brookmill.sources.files import SOURCE_FILE, TEXT_LINES, file_name
+from brookmill.sources.json_lines import JsonLines
 from brookmill.sources.load_once import FileLoader, LoadResult
 from brookmill.streaming import ingest
-from brookmill.tables import LoadTable, Warehouse
+from brookmill.tables import Table, Warehouse
 
 SALE_COLUMNS = "sale_id BIGINT, book_id BIGINT, customer_id BIGINT, quantity INT, sale_date TIMESTAMP"
 
 
-def sales_table(warehouse: Warehouse) -> LoadTable:
+def sales_table(warehouse: Warehouse) -> Table:
     """The sales table, created with the declared columns if it is missing."""
-    table = warehouse.load_table("sales", "Till sales, each with the file it came from")
+    table = warehouse.table("sales", "Till sales, each with the file it came from")
     return table.create(f"{SALE_COLUMNS}, {SOURCE_FILE} STRING")
 
 
-def quarantine_table(warehouse: Warehouse) -> LoadTable:
-    return warehouse.load_table("sales_quarantine", "Sales lines that are malformed or ill-typed, kept for repair")
+def quarantine_table(warehouse: Warehouse) -> Table:
+    return warehouse.table("sales_quarantine", "Sales lines that are malformed or ill-typed, kept for repair")
 
 
 def load_csv(loader: FileLoader, folder: str, load_no: int = 1) -> LoadResult:
@@ -38,8 +39,8 @@ def stream_json(warehouse: Warehouse, folder: str, interval: str | None = None)
 
 
 def stream_evolving_json(warehouse: Warehouse, folder: str, interval: str | None = None) -> StreamingQuery:
-    """Append new JSON lines, turning new fields into columns."""
-    return ingest.ingest_evolving_json_lines(folder, SALE_COLUMNS, sales_table(warehouse), interval)
+    """Append new JSON lines, turning new fields into variant columns, which `read_fields` gives a type."""
+    return ingest.ingest_files(folder, JsonLines("variant", declared=SALE_COLUMNS), sales_table(warehouse), interval)
 
 
 def stream_checked_json(warehouse: Warehouse, folder: str, interval: str | None = None) -> StreamingQuery:
@@ -53,13 +54,16 @@ def read_quarantine(warehouse: Warehouse) -> DataFrame:
     return quarantine_table(warehouse).read().select(file_name().alias("file_name"), "line", "problem")
 
 
-def archive_table(warehouse: Warehouse) -> LoadTable:
-    table = warehouse.load_table("sales_archive", "Every line of every landed sales file, unparsed")
+def archive_table(warehouse: Warehouse) -> Table:
+    table = warehouse.table("sales_archive", "Every line of every landed sales file, unparsed")
     return table.create(f"value STRING, {SOURCE_FILE} STRING")
 
 
 def archive_lines(warehouse: Warehouse, folder: str) -> LoadResult:
-    """Keep the raw lines of each new file, whatever its format, so that any load can be traced or redone."""
+    """Keep the raw lines of each new file, whatever its format, so that any load can be traced or redone.
+
+    A byte order mark at the start of a file states its encoding and is not part of the first line.
+    """
     return FileLoader(archive_table(warehouse)).load(folder, TEXT_LINES)
 
 

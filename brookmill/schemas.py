@@ -6,7 +6,17 @@ from collections.abc import Iterable
 from functools import lru_cache
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, AtomicType, DataType, MapType, StructField, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    AtomicType,
+    DataType,
+    FractionalType,
+    IntegralType,
+    MapType,
+    StructField,
+    StructType,
+    VariantType,
+)
 
 from brookmill.sqltext import quote
 
@@ -60,6 +70,20 @@ def _widen_type(known: DataType, seen: DataType) -> DataType:
     return known
 
 
+def reconcile(inferred: DataType, expected: DataType) -> DataType:
+    """The `inferred` type, but as `expected` where it shows no field, no single kind, or whole numbers for fractions."""
+    match inferred, expected:
+        case StructType(), StructType():
+            seen = {field.name.lower(): field for field in inferred}
+            pairs = ((seen.get(field.name.lower(), field), field) for field in widen(expected, inferred))
+            return StructType([StructField(own.name, reconcile(own.dataType, other.dataType)) for own, other in pairs])
+        case ArrayType(), ArrayType():
+            return ArrayType(reconcile(inferred.elementType, expected.elementType))
+        case (IntegralType(), FractionalType()) | (VariantType(), _):
+            return expected
+    return inferred
+
+
 def conform(rows: DataFrame, schema: Schema, *, keep_others: bool = False) -> DataFrame:
     """Give `rows` the columns of `schema`, matched by name at every level.
 

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from brookmill.schemas import Schema, as_struct
+from brookmill.schemas import Schema, as_struct, type_sql
+from brookmill.sqltext import quote
 
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -117,6 +118,12 @@ def small_frame(spark: SparkSession, records: Iterable[Mapping[str, Any]], schem
     return spark.createDataFrame(pa.Table.from_pylist(list(records), to_arrow_schema(struct)), struct)
 
 
+def empty_frame(spark: SparkSession, schema: Schema) -> DataFrame:
+    """No rows, in a form that the optimizer knows to be empty."""
+    nulls = (f"CAST(NULL AS {type_sql(field.dataType)}) AS {quote(field.name)}" for field in as_struct(schema))
+    return spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order.
 

@@ -7,29 +7,36 @@ reorders its columns. Here the files are grouped by header and each group is rea
 from __future__ import annotations
 
 import csv
+import io
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from brookmill.functions.plain_text import infer_types, typed_text
-from brookmill.sources.files import SOURCE_FILE, FileFormat
+from brookmill.functions.plain_text import infer_types, typed_text, written_text
+from brookmill.session import empty_frame, small_frame
+from brookmill.sources.files import RESCUED, SOURCE_FILE, FileFormat
+from brookmill.sources.inventory import arrow_location
 from brookmill.sqltext import literal, quote
 
 _LINES = FileFormat("text")
-_ONLY_SPACES = f"value RLIKE {literal(r'\A[\x00-\x20]+\z')}"
+_BLANK = "".join(map(chr, range(0x21)))
+_MAX_HEADER_CHARACTERS = 100_000
+_HEADERS_PER_TASK = 200
 
 
 @dataclass(frozen=True)
 class CsvFormat:
     """Delimited text in UTF-8, with double quotes around awkward fields and inner quotes doubled.
 
-    A field that is empty, missing or not of its column's type is null, and surplus fields are ignored.
+    A field that is empty, missing or not of its column's type is null, and surplus fields are ignored. The text of
+    any field that its column does not give back unchanged is kept in `_rescued`; see `field_text`.
 
     Attributes:
         header: whether a file's first line names its columns. If not, they are the known ones, in order.
@@ -42,63 +49,100 @@ class CsvFormat:
 
     def read(self, spark: SparkSession, paths: Sequence[str], known: StructType | None = None) -> DataFrame:
         """The rows of the given files, with `source_file`. Columns beyond the `known` ones get inferred types."""
-        declared = [column for column in known or [] if column.name != SOURCE_FILE]
-        parts = [
-            part
-            for names, files in self._files_by_columns(spark, paths, [column.name for column in declared]).items()
-            for part in self._read_text(spark, names, files)
-        ]
-        if not parts:
-            return _LINES.read(spark, paths).select(SOURCE_FILE).limit(0)
+        declared = [column for column in known or [] if column.name not in (SOURCE_FILE, RESCUED)]
+        groups: dict[tuple[str, ...], list[str]] = defaultdict(list)
+        for line, files in sorted(_files_by_first_line(spark, paths).items()):
+            groups[self._column_names(line, [column.name for column in declared])] += files
+        if not groups:
+            return empty_frame(spark, f"{RESCUED} STRING, {SOURCE_FILE} STRING")
+        parts = (self._read_text(spark, names, files) for names, files in groups.items())
         text = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
         names = [name for name in text.columns if name != SOURCE_FILE]
         types = {column.name.lower(): column.dataType for column in declared}
         inferred = infer_types(text, [name for name in names if name.lower() not in types])
         types |= {column.name.lower(): column.dataType for column in inferred}
-        typed = [f"{typed_text(quote(name), types[name.lower()])} AS {quote(name)}" for name in names]
-        return text.selectExpr(*typed, SOURCE_FILE)
-
-    def _files_by_columns(
-        self, spark: SparkSession, paths: Sequence[str], known: list[str]
-    ) -> dict[tuple[str, ...], dict[str, bool]]:
-        """For each list of columns, its files and whether they have lines of only spaces. Fetches a row per file."""
-        first_lines = (
-            _LINES.read(spark, paths)
-            .selectExpr(
-                "*",
-                f"{_ONLY_SPACES} AS only_spaces",
-                "_metadata.file_block_start AS block",
-                "monotonically_increasing_id() AS position",
-            )
-            .where("value <> ''")
-            .groupBy(SOURCE_FILE)
-            .agg(F.expr("min_by(value, struct(only_spaces, block, position))"), F.expr("bool_or(only_spaces)"))
-            .collect()
-        )
-        groups: dict[tuple[str, ...], dict[str, bool]] = defaultdict(dict)
-        for uri, line, has_spaces in sorted(first_lines):
-            groups[self._column_names(line, known)][unquote(uri)] = has_spaces
-        return groups
+        typed, misfits = [], []
+        for place, name in enumerate(names):
+            column, kind = quote(name), types[name.lower()]
+            typed += [f"{typed_text(column, kind)} AS {column}", f"{column} AS __text_{place}"]
+            misfits += [literal(name.lower()), f"nullif(__text_{place}, {written_text(column, kind)})"]
+        rescued = f"IF(coalesce({', '.join(misfits[1::2])}) IS NULL, NULL, to_json(named_struct({', '.join(misfits)})))"
+        return text.selectExpr(*typed, SOURCE_FILE).selectExpr(*map(quote, names), f"{rescued} AS {RESCUED}", SOURCE_FILE)
 
     def _column_names(self, first_line: str, known: list[str]) -> tuple[str, ...]:
         """Columns without a usable name of their own are named by position, as Spark does."""
         fields = next(csv.reader([first_line], delimiter=self.delimiter))
         offered = [name.strip() for name in fields] if self.header else known or [""] * len(fields)
-        taken = {"", SOURCE_FILE}
+        taken = {"", SOURCE_FILE, RESCUED}
         names = []
         for position, name in enumerate(offered):
             names.append(f"_c{position}" if name.lower() in taken else name)
             taken.add(name.lower())
         return tuple(names)
 
-    def _read_text(self, spark: SparkSession, names: Sequence[str], files: dict[str, bool]) -> list[DataFrame]:
+    def _read_text(self, spark: SparkSession, names: Sequence[str], files: Sequence[str]) -> DataFrame:
         schema = ", ".join(f"{quote(name)} STRING" for name in names)
         dialect = {"sep": self.delimiter, "escape": '"'}
-        layout = {"multiLine": "true"} if self.multiline else {}
-        parts = [FileFormat("csv", {**dialect, **layout, "header": str(self.header)}, schema).read(spark, list(files))]
-        if not self.multiline and (padded := [path for path, has_spaces in files.items() if has_spaces]):
-            # Spark's reader skips lines of only spaces, but they are not empty and so count as rows.
-            lines = _LINES.read(spark, padded).where(_ONLY_SPACES)
-            parts.append(lines.withColumn("row", F.from_csv("value", schema, dialect)).select("row.*", SOURCE_FILE))
-        return parts
+        if self.multiline:
+            options = {**dialect, "multiLine": "true", "header": str(self.header)}
+            return FileFormat("csv", options, schema).read(spark, files)
+        # Spark's CSV reader would skip lines of only spaces, but they are not empty and so count as rows.
+        lines = _LINES.read(spark, files).where("value <> ''")
+        if self.header:
+            lines = lines.where(~_is_first_line())
+        return lines.withColumn("row", F.from_csv("value", schema, dialect)).select("row.*", SOURCE_FILE)
+
+
+def field_text(rows: DataFrame, name: str) -> Column:
+    """The unchanged text of a field in loaded `rows`, whatever type its column was given; null if there is none."""
+    column = next((column for column in rows.schema if column.name.lower() == name.lower()), None)
+    if column is None:
+        return F.lit(None).cast("string")
+    rescued = f"from_json({RESCUED}, 'map<string, string>')[{literal(name.lower())}]"
+    return F.expr(f"nvl({rescued}, {written_text(quote(name), column.dataType)})")
+
+
+def _files_by_first_line(spark: SparkSession, paths: Sequence[str]) -> dict[str, list[str]]:
+    """The files, all on one file system, by their first line that is not blank. Tasks read only each file's start."""
+    if not paths:
+        return {}
+    files, first_path = arrow_location(paths[0])
+    scheme_length, blank, longest = len(paths[0]) - len(first_path), _BLANK, _MAX_HEADER_CHARACTERS
+
+    def read_first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = defaultdict(list)
+            for path in batch["path"].to_pylist():
+                with io.TextIOWrapper(files.open_input_stream(path[scheme_length:]), "utf-8-sig", "replace") as text:
+                    lines = iter(lambda: text.readline(longest), "")
+                    if first := next((line for line in lines if line.strip(blank)), None):
+                        found[first.rstrip("\n")].append(path)
+            if found:
+                yield pa.record_batch({"line": list(found), "paths": list(found.values())})
+
+    listed = small_frame(spark, ({"path": path} for path in paths), "path STRING")
+    shares = listed.coalesce(len(paths) // _HEADERS_PER_TASK + 1)
+    by_line = defaultdict(list)
+    for line, found_paths in shares.mapInArrow(read_first_lines, "line STRING, paths ARRAY<STRING>").collect():
+        by_line[line] += found_paths
+    return by_line
+
+
+def _is_first_line() -> Column:
+    """Whether a line that comes straight from Spark's text reader is the first of its file that is not blank.
+
+    A task meets a file's lines in order, which SQL could only use after a shuffle. One number per line goes to Python.
+    """
+
+    @F.arrow_udf("boolean")
+    def starts_a_run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        previous = np.zeros(1, np.int64)
+        for batch in batches:
+            files, is_first = batch.to_numpy(), np.zeros(len(batch), bool)
+            run = np.append(previous, files[files != 0])
+            is_first[files != 0], previous = run[1:] != run[:-1], run[-1:]
+            yield pa.array(is_first)
+
+    is_candidate = r"_metadata.file_block_start = 0 AND value RLIKE r'[^\x00-\x20]'"
+    return starts_a_run.asNondeterministic()(F.expr(f"IF({is_candidate}, xxhash64({SOURCE_FILE}) | 1, 0)"))

@@ -4,19 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from typing import Protocol
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from brookmill.schemas import Schema, as_struct, column_definitions, widen
+from brookmill.schemas import Schema, as_struct, reconcile, widen
 from brookmill.sqltext import literal, quote
-from brookmill.storage import NumberedRecords, Storage, escape_glob
+from brookmill.storage import Storage, escape_glob
 
 SOURCE_FILE = "source_file"
-# If a JSON or CSV schema has this column, it receives the raw text of each record that does not fit the others.
-RAW_MISFIT = "_corrupt_record STRING"
+INCREMENT = "increment_no"
+# The column in which loaders keep, as raw text, whatever a row's other columns cannot hold.
+RESCUED = "_rescued"
 
 # The formats whose columns do not depend on what the files hold.
 _FIXED_SCHEMAS = {
@@ -29,6 +31,13 @@ class SchemaError(ValueError):
     """The files give no schema, or one that contradicts what is known."""
 
 
+class Readable(Protocol):
+    """A file format that loaders can use: `FileFormat`, `CsvFormat` or `JsonLines`."""
+
+    def read(self, spark: SparkSession, paths: Sequence[str], known: StructType | None = None) -> DataFrame:
+        """The rows of the files with their `source_file`, given the columns that the target is `known` to have."""
+
+
 @dataclass(frozen=True)
 class FileFormat:
     """How to read a kind of file.
@@ -38,7 +47,7 @@ class FileFormat:
         options: Spark's reader options for that format.
         schema: the declared columns. Without them, the columns are inferred from the files.
         infer_types: whether inference looks for types. If not, every JSON or CSV field is text.
-        expected: columns to assume where the files so far show no value to infer them from.
+        expected: columns to assume where the files so far show no value, or only whole numbers for a fraction.
     """
 
     name: str
@@ -77,22 +86,27 @@ class FileFormat:
 
     def resolve(self, spark: SparkSession, paths: Sequence[str]) -> StructType:
         """The declared columns, or else the inferred and the expected ones."""
-        schema = self.declared_schema or widen(self.infer(spark, paths), as_struct(self.expected or StructType()))
+        schema = self.declared_schema or reconcile(self.infer(spark, paths), as_struct(self.expected or StructType()))
         if not schema:
-            raise SchemaError(f"There are no {self.name} records in {paths[0]} to infer columns from.")
+            raise SchemaError(f"There are no {self.name} records to infer columns from.")
         return schema
 
     def read(self, spark: SparkSession, paths: Sequence[str], known: StructType | None = None) -> DataFrame:
         """The rows of the given files and folders, with their origin in `source_file`.
 
-        JSON and CSV carry no types of their own, so their fields are read as the `known` columns say.
+        JSON and CSV carry no types of their own, so for a table their fields are read as its `known` columns say.
+        A record that does not fit those is also kept whole, in `_rescued`.
         """
-        schema = self.resolve(spark, paths)
-        if known and not self.schema and self.name in ("json", "csv"):
-            typed = {column.name.lower(): column for column in widen(known, schema)}
-            schema = StructType([typed[column.name.lower()] for column in schema])
-        rows = spark.read.load([escape_glob(path) for path in paths], self.name, schema, **self.reader_options)
-        return with_source_file(rows)
+        options = self.reader_options
+        if known is not None and not self.schema and self.name in ("json", "csv"):
+            options["columnNameOfCorruptRecord"] = RESCUED
+            found = replace(self, options=options, expected=self.expected or f"{RESCUED} STRING").resolve(spark, paths)
+            typed = {column.name.lower(): column for column in widen(known, found)}
+            columns = (StructField(name, typed[name.lower()].dataType) for name in found.names if name != RESCUED)
+            schema = StructType([*columns, StructField(RESCUED, StringType())])
+        else:
+            schema = self.resolve(spark, paths)
+        return with_source_file(spark.read.load([escape_glob(path) for path in paths], self.name, schema, **options))
 
 
 TEXT_LINES = FileFormat("text", {"lineSep": "\n"})
@@ -104,47 +118,16 @@ def read_files(spark: SparkSession, folder: str, file_format: FileFormat) -> Dat
     return file_format.read(spark, [folder]).drop(SOURCE_FILE)
 
 
-def stream_files(
-    spark: SparkSession,
-    folder: str,
-    file_format: FileFormat,
-    *,
-    schema_folder: str | None = None,
-    add_columns: bool = False,
-) -> DataFrame:
-    """The files under `folder` as a stream. The folder need not exist yet.
-
-    An inferred schema is kept in `schema_folder`, so later runs neither scan the files again nor change their
-    mind about a type. With `add_columns`, each run does scan them and appends the fields that are new.
-    """
+def stream_files(spark: SparkSession, folder: str, file_format: FileFormat) -> DataFrame:
+    """The files under `folder` as a stream with a fixed schema. The folder need not exist yet."""
     storage = Storage(spark, folder)
     storage.make_folder(storage.root)
-    if file_format.declared_schema or schema_folder is None:
-        schema = file_format.resolve(spark, [folder])
-    else:
-        schema = _saved_schema(spark, folder, file_format, schema_folder, add_columns)
+    schema = file_format.resolve(spark, [folder])
     # By default Spark ignores a file that is over a week older than the newest one, though it may have just arrived.
     options = {"maxFileAge": "36500d", **file_format.reader_options}
     return spark.readStream.load(escape_glob(storage.root), file_format.name, schema, **options)
 
 
-def _saved_schema(
-    spark: SparkSession, folder: str, file_format: FileFormat, schema_folder: str, add_columns: bool
-) -> StructType:
-    records = NumberedRecords(Storage(spark, schema_folder), schema_folder)
-    count = records.count()
-    saved = records.read(count - 1)["columns"] if count else None
-    if saved is None:
-        schema = file_format.resolve(spark, [folder])
-    elif add_columns:
-        schema = widen(as_struct(saved), file_format.infer(spark, [folder]))
-    else:
-        schema = as_struct(saved)
-    if column_definitions(schema) != saved:
-        records.write(count, {"columns": column_definitions(schema)})
-    return schema
-
-
 def with_source_file(rows: DataFrame) -> DataFrame:
     """Add the URI of each row's file to rows that come straight from a file source."""
     return rows.selectExpr("*", f"_metadata.file_path AS {SOURCE_FILE}")

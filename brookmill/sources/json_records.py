@@ -2,30 +2,24 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from brookmill.functions.json_text import is_blank, parse_document, parse_entries, parse_object, typed_value
+from brookmill.functions.json_text import (
+    allow_repeated_names,
+    is_blank,
+    parse_document,
+    parse_entries,
+    parse_object,
+    typed_value,
+)
 from brookmill.schemas import Schema, as_struct
-from brookmill.sources.files import WHOLE_FILES, SchemaError, read_files, under_root
+from brookmill.sources.files import WHOLE_FILES, read_files, under_root
 from brookmill.sqltext import literal, quote, quote_all
 
-MAX_NEW_FIELDS = 1_000
-
-# The column type that a new field gets from the kind of value it mostly holds. A field that has shown only whole
-# numbers may bring fractions later, and a column's type never changes, so every number is a double.
-_TYPE_OF_KIND = {
-    "number": T.DoubleType(),
-    "string": T.StringType(),
-    "boolean": T.BooleanType(),
-    "array": T.VariantType(),
-    "object": T.VariantType(),
-}
-
 _KIND_OF_MARKED_VALUE = """CASE
     WHEN __value IS NULL THEN 'null'
     WHEN startswith(__value, ' ') THEN 'string'
@@ -60,6 +54,7 @@ def parse_lines(
     A field that is absent or not of its column's type is null, as are all fields of a line that is not one
     complete JSON object. The optional column `problem` says `malformed` or names the first ill-typed field.
     """
+    allow_repeated_names(lines.sparkSession)
     struct = as_struct(schema)
     # A generator keeps filters on the result from being pushed down, where they would parse each line again.
     record = F.explode(F.array(parse_object(column, struct.names)))
@@ -73,6 +68,7 @@ def read_documents(spark: SparkSession, root: str, schema: Schema, pattern: str
 
     Returns `file_path`, the columns of `schema` and `corrupt`. A file that is neither gives one corrupt row.
     """
+    allow_repeated_names(spark)
     struct = as_struct(schema)
     files = under_root(read_files(spark, root, WHOLE_FILES.with_options(pathGlobFilter=pattern)), root)
     objects = F.coalesce(parse_document("text", struct.names), F.expr("array(NULL)"))
@@ -102,27 +98,3 @@ def field_census(lines: DataFrame, column: str, by: Sequence[str] = ()) -> DataF
     name = F.when(F.expr("""contains(__name, '"')"""), unmarked_name).otherwise(F.expr("substr(__name, 2)"))
     described = fields.withColumns({"field_name": name, "kind": F.expr(_KIND_OF_MARKED_VALUE)})
     return described.groupBy(*by, "field_name", "kind").agg(F.expr("count(1) AS line_count"))
-
-
-def discover_fields(lines: DataFrame, column: str, known: Sequence[str]) -> T.StructType:
-    """Columns for the fields that hold a value in `lines` and are not `known`, commonest first.
-
-    Of names that differ only in case, which a table cannot hold side by side, the commonest becomes the column.
-    """
-    # Most lines hold only known names. A line is parsed only if some quote before a colon closes another name.
-    other_name = rf'''"(?=\s*:)(?<![^\\]"(?:{"|".join(map(re.escape, known))})")'''
-    found = (
-        field_census(lines.where(F.col(quote(column)).rlike(other_name)), column)
-        .where(~F.lower("field_name").isin([name.lower() for name in known] + [""]))
-        .where("kind <> 'null'")
-        .groupBy("field_name", F.expr("IF(kind IN ('integer', 'decimal'), 'number', kind) AS kind"))
-        .agg(F.expr("sum(line_count) AS line_count"))
-        .orderBy(F.desc("line_count"), "field_name", "kind")
-        .take(MAX_NEW_FIELDS + 1)
-    )
-    if len(found) > MAX_NEW_FIELDS:
-        raise SchemaError(f"The lines bring over {MAX_NEW_FIELDS} new fields; their names are probably data.")
-    columns: dict[str, T.StructField] = {}
-    for name, kind, _ in found:
-        columns.setdefault(name.lower(), T.StructField(name, _TYPE_OF_KIND[kind]))
-    return T.StructType(list(columns.values()))

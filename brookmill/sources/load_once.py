@@ -4,32 +4,26 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Protocol
+from itertools import batched
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from brookmill.schemas import widen
 from brookmill.session import small_frame
-from brookmill.sources.files import SOURCE_FILE, file_name
+from brookmill.sources.files import RESCUED, SOURCE_FILE, Readable, file_name
 from brookmill.sources.inventory import data_files
 from brookmill.storage import Storage
-from brookmill.tables import LoadTable
+from brookmill.tables import Table
 
-MAX_FILES_PER_LOAD = 100_000
+FILES_PER_LOAD = 100_000
 
 _LEDGER_COLUMNS = f"{SOURCE_FILE} STRING, load_no INT"
 _LAST_LOAD = "last_file_load"
 
 
-class Readable(Protocol):
-    """A file format, such as `FileFormat` or `CsvFormat`."""
-
-    def read(self, spark: SparkSession, paths: Sequence[str], known: StructType | None = None) -> DataFrame:
-        """The rows of the files with their `source_file`, given the columns that the target is `known` to have."""
-
-
 @dataclass(frozen=True)
 class LoadResult:
     files_loaded: int
@@ -42,9 +36,9 @@ class FileLedger:
     A load's entries count only once the table has published that load, so rows and record become true together.
     """
 
-    def __init__(self, target: LoadTable):
+    def __init__(self, target: Table):
         self._target = target
-        self._entries = target.warehouse.load_table(f"{target.name}_files", f"Files loaded into {target.name}")
+        self._entries = target.warehouse.table(f"{target.name}_files", f"Files loaded into {target.name}")
 
     @property
     def last_load(self) -> int:
@@ -71,7 +65,7 @@ class FileLoader:
     in `source_file`. A load that breaks off leaves no trace for readers and is repeated under the same number.
     """
 
-    def __init__(self, table: LoadTable, ledger: FileLedger | None = None):
+    def __init__(self, table: Table, ledger: FileLedger | None = None):
         self.table = table
         self.ledger = ledger or FileLedger(table)
 
@@ -82,26 +76,26 @@ class FileLoader:
         *,
         pattern: str | None = None,
         add_columns: bool = False,
-        files_per_load: int = MAX_FILES_PER_LOAD,
+        files_per_load: int = FILES_PER_LOAD,
         load_no: int = 1,
     ) -> LoadResult:
         """Load all new files under `folder`; a backlog of more than `files_per_load` takes several loads.
 
+        Types are inferred from the whole backlog first, so the table is the same for any `files_per_load`.
         A column that the table lacks is added if `add_columns` is set, and fails the load otherwise.
         A load takes the first free number from `load_no` on, so a scheduler can pass its own run number.
         """
-        spark = self.table.spark
-        files_loaded = rows_added = 0
-        if not Storage(spark, folder).exists(folder):
-            return LoadResult(files_loaded, rows_added)
-        landed = data_files(spark, [folder], pattern).select(SOURCE_FILE)
-        with self.table.lock:
-            while files := self._new_files(landed, files_per_load):
-                files_loaded += len(files)
-                rows_added += self._load_files(max(load_no, self.ledger.last_load + 1), files, file_format, add_columns)
-                if len(files) < files_per_load:
-                    break
-        return LoadResult(files_loaded, rows_added)
+        if not Storage(self.table.spark, folder).exists(folder):
+            return LoadResult(0, 0)
+        with self.table.writing():
+            files, rows_added = self._new_files(folder, pattern), 0
+            known = self.table.schema if self.table.exists else StructType()
+            if len(files) > files_per_load:
+                known = widen(known, self._read(files, file_format, known).schema)
+            for load in batched(files, files_per_load):
+                number = max(load_no, self.ledger.last_load + 1)
+                rows_added += self._append(number, load, self._read(load, file_format, known), add_columns)
+        return LoadResult(len(files), rows_added)
 
     def rows_per_file(self) -> DataFrame:
         """`file_name`, `load_no` and the table's `row_count` for every loaded file, also one that gave no rows."""
@@ -112,16 +106,20 @@ class FileLoader:
             .select(file_name().alias("file_name"), "load_no", F.expr("coalesce(count, 0) AS row_count"))
         )
 
-    def _new_files(self, landed: DataFrame, limit: int) -> list[str]:
+    def _new_files(self, folder: str, pattern: str | None) -> list[str]:
+        """Spark holds a folder's whole listing in the application anyway, so fetching the new paths adds little."""
+        landed = data_files(self.table.spark, [folder], pattern).select(SOURCE_FILE)
         new = landed.join(self.ledger.read(), SOURCE_FILE, "left_anti") if self.ledger.last_load else landed
-        return [row[0] for row in new.orderBy(SOURCE_FILE).take(limit)]
+        return sorted(row[0] for row in new.collect())
+
+    def _read(self, files: Sequence[str], file_format: Readable, known: StructType) -> DataFrame:
+        return file_format.read(self.table.spark, [unquote(uri) for uri in files], known)
 
-    def _load_files(self, load_no: int, files: Sequence[str], file_format: Readable, add_columns: bool) -> int:
-        known = self.table.schema if self.table.exists else None
-        rows = file_format.read(self.table.spark, [unquote(uri) for uri in files], known)
+    def _append(self, load_no: int, files: Sequence[str], rows: DataFrame, add_columns: bool) -> int:
+        allowed = {RESCUED, *(name.lower() for name in (self.table.schema.names if self.table.exists else []))}
         version = self.table.append(
             rows,
-            add_columns=add_columns,
+            add_columns=add_columns or allowed.issuperset(name.lower() for name in rows.columns),
             marks={_LAST_LOAD: load_no},
             check=lambda: self.ledger.record(load_no, files),
         )

@@ -19,6 +19,11 @@ def name_list(names: Iterable[str]) -> str:
     return ", ".join(quote_all(names))
 
 
+def same_values(names: Iterable[str], one: str, other: str) -> str:
+    """A SQL condition: the tables aliased `one` and `other` agree in the named columns, null equalling null."""
+    return " AND ".join(f"{one}.{name} <=> {other}.{name}" for name in quote_all(names))
+
+
 def literal(text: str) -> str:
     """`text` as a SQL string literal that variable substitution leaves alone."""
     escaped = text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "\\u0024{")

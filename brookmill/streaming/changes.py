@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 from brookmill.operators import cdc
 from brookmill.operators.cdc import DELETED, END_AT, SEQUENCE, ChangeFeed
 from brookmill.operators.ranges import point_to_json, point_type
-from brookmill.session import run_together
-from brookmill.sqltext import literal, name_list
+from brookmill.session import materialize, run_together
+from brookmill.sqltext import literal, quote_all, same_values
 from brookmill.streaming.increments import Increment, for_each_increment
 from brookmill.tables import Warehouse
 
@@ -21,13 +22,15 @@ _TRUNCATED_AT = "truncated_at"
 
 
 class ChangeTarget(ABC):
-    """The target of a change feed. Readers use the view `name`.
+    """The target of a change feed, which readers find under `name`.
 
-    Behind it, `<name>_state` also holds the deletes, against which late changes are compared, and
-    `<name>_ignored` collects the changes that cannot be applied.
+    Its `state` also holds the deletes, against which late changes are compared, and `<name>_ignored` collects the
+    changes that cannot be applied. An increment writes only rows that it touches; compact `state` from time to time.
     """
 
     _hidden_columns: tuple[str, ...]
+    # What tells the stored rows of one key apart.
+    _version_columns: tuple[str, ...] = ()
     # Set by targets that report on each delivery; see `for_each_increment`.
     _delivery: str | None = None
 
@@ -36,9 +39,14 @@ class ChangeTarget(ABC):
         self.name = name
         self.full_name = warehouse.qualify(name)
         self.feed = feed
-        self.comment = comment or "The target of a change feed"
-        self.state = warehouse.keyed_table(f"{name}_state", feed.keys, f"Rows and deletes behind {name}")
-        self.ignored = warehouse.load_table(f"{name}_ignored", f"Changes that could not be applied to {name}")
+        self.state = warehouse.keyed_table(
+            name,
+            [*feed.keys, *self._version_columns],
+            comment or "The target of a change feed",
+            shown_if=f"NOT {DELETED}",
+            hidden=self._hidden_columns,
+        )
+        self.ignored = warehouse.table(f"{name}_ignored", f"Changes that could not be applied to {name}")
 
     def start(
         self, changes: DataFrame, interval: str | None = None, *, then: Callable[[], object] | None = None
@@ -52,25 +60,24 @@ class ChangeTarget(ABC):
         def apply(increment: Increment) -> None:
             run_together(
                 self.warehouse.spark,
-                lambda: self._apply(increment),
+                lambda: increment.is_new_to(self.state) and self._apply(increment),
                 lambda: increment.append_once(self.ignored, increment.rows.where(f"NOT {self._is_usable()}")),
             )
             if then:
                 then()
 
-        return for_each_increment(changes, self.state, apply, interval, name=self.name, delivery=self._delivery)
+        return for_each_increment(changes, self.state, apply, interval, delivery=self._delivery)
 
     def read(self) -> DataFrame:
-        """The same rows as the view, fixed at the current version."""
-        return self.state.read().where(f"NOT {DELETED}").drop(*self._hidden_columns)
+        """The rows that readers by name get, fixed at the current version."""
+        return self.state.read()
 
     def _create(self, changes: DataFrame) -> None:
         self.state.accept(self._state_rows(changes).schema)
         self.ignored.accept(changes.schema)
-        visible = name_list(name for name in self.state.schema.names if name not in self._hidden_columns)
-        self.warehouse.define_view(
-            self.name, f"SELECT {visible} FROM {self.state.full_name} WHERE NOT {DELETED}", self.comment
-        )
+
+    def _stored_rows_for(self, events: DataFrame) -> DataFrame:
+        return self.state.rows_of(events.select(*quote_all(self.feed.keys)))
 
     @abstractmethod
     def _state_rows(self, changes: DataFrame) -> DataFrame:
@@ -82,7 +89,15 @@ class ChangeTarget(ABC):
 
     @abstractmethod
     def _apply(self, increment: Increment) -> None:
-        """Bring the state up to date, unless it has this increment already."""
+        """Bring the state up to date with an increment that it lacks."""
+
+
+class Revision(NamedTuple):
+    """The stored rows that an increment bears on, the rows that take their place, and the last truncate so far."""
+
+    before: DataFrame
+    after: DataFrame
+    truncated_at: str | None
 
 
 class CurrentRows(ChangeTarget):
@@ -97,22 +112,23 @@ class CurrentRows(ChangeTarget):
         return f"({self.feed.is_row_change} OR {self.feed.is_truncate})"
 
     def _apply(self, increment: Increment) -> None:
-        if not increment.is_new_to(self.state):
-            return
-        events = self._state_rows(increment.rows)
-        truncated_at = self._last_truncate(increment.rows)
-        marks = {**increment.marks, _TRUNCATED_AT: truncated_at}
-
-        def combine(stored: DataFrame) -> DataFrame:
-            both = stored.unionByName(events, allowMissingColumns=True)
-            if truncated_at:
-                both = cdc.after_truncate(both, self._sequence_from_json(increment.rows, truncated_at))
-            return cdc.latest_events(both, self.feed)
-
-        if truncated_at == self.state.mark(_TRUNCATED_AT):
-            self.state.update(events, combine, marks=marks)
+        self._store(self._revise(increment.rows), increment)
+
+    def _revise(self, changes: DataFrame) -> Revision:
+        events, truncated_at = self._state_rows(changes), self._last_truncate(changes)
+        is_truncated = truncated_at != self.state.mark(_TRUNCATED_AT)
+        before = self.state.content() if is_truncated else self._stored_rows_for(events)
+        both = before.unionByName(events, allowMissingColumns=True)
+        if truncated_at:
+            both = cdc.after_truncate(both, self._sequence_from_json(changes, truncated_at))
+        return Revision(before, cdc.latest_events(both, self.feed), truncated_at)
+
+    def _store(self, revision: Revision, increment: Increment) -> None:
+        if revision.truncated_at == self.state.mark(_TRUNCATED_AT):
+            self.state.upsert(revision.after, marks=increment.marks)
         else:
-            self.state.replace(combine(self.state.read()), operation="TRUNCATE", marks=marks)
+            marks = {**increment.marks, _TRUNCATED_AT: revision.truncated_at}
+            self.state.replace(revision.after, operation="TRUNCATE", marks=marks)
 
     def _last_truncate(self, changes: DataFrame) -> str | None:
         """The greatest sequence of any truncate so far, as JSON."""
@@ -134,9 +150,11 @@ class RowHistory(ChangeTarget):
     """Every version of every row with `__start_at` and `__end_at` (slowly changing dimension, type 2).
 
     The intervals of the keys that an increment touches are worked out again, since a late change splits one.
+    Only the versions that it brings, or whose end it moves, are written.
     """
 
     _hidden_columns = (DELETED,)
+    _version_columns = (SEQUENCE,)
 
     def _state_rows(self, changes: DataFrame) -> DataFrame:
         return cdc.events(changes, self.feed).selectExpr("*", f"IF(false, {SEQUENCE}, NULL) AS {END_AT}")
@@ -145,11 +163,13 @@ class RowHistory(ChangeTarget):
         return self.feed.is_row_change
 
     def _apply(self, increment: Increment) -> None:
-        if not increment.is_new_to(self.state):
-            return
         events = cdc.events(increment.rows, self.feed)
-
-        def combine(stored: DataFrame) -> DataFrame:
-            return cdc.intervals(stored.drop(END_AT).unionByName(events, allowMissingColumns=True), self.feed)
-
-        self.state.update(events, combine, marks=increment.marks)
+        versions = cdc.intervals(events, self.feed) if self.state.is_empty else self._revised_versions(events)
+        self.state.upsert(versions, marks=increment.marks)
+
+    def _revised_versions(self, events: DataFrame) -> DataFrame:
+        stored = materialize(self._stored_rows_for(events))
+        versions = cdc.intervals(stored.drop(END_AT).unionByName(events, allowMissingColumns=True), self.feed)
+        uncontested = stored.join(events.select(*quote_all(self.state.keys)).distinct(), self.state.keys, "left_anti")
+        is_unchanged = F.expr(same_values([*self.state.keys, END_AT], "revised", "uncontested"))
+        return versions.alias("revised").join(uncontested.alias("uncontested"), is_unchanged, "left_anti")

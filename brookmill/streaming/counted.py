@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brookmill.operators.cdc import DELETED, ChangeFeed
-from brookmill.session import run_together
-from brookmill.sqltext import quote, quote_all
+from brookmill.sqltext import quote, quote_all, same_values
 from brookmill.streaming.changes import CurrentRows
 from brookmill.streaming.increments import Increment
 from brookmill.tables import Warehouse
@@ -35,8 +34,9 @@ class CountedCurrentRows(CurrentRows):
     ):
         super().__init__(warehouse, name, feed)
         self._groups, self._count, self._delivery = quote_all(groups), quote(count_column), delivery
-        self.counts = warehouse.keyed_table(counts_name, groups, f"Rows of {name} per {', '.join(groups)}")
-        self.movements = warehouse.load_table(f"{counts_name}_movements", f"Changes of {counts_name} per delivery")
+        comment = f"Rows of {name} per {', '.join(groups)}"
+        self.counts = warehouse.keyed_table(counts_name, groups, comment, shown_if=f"{self._count} > 0")
+        self.movements = warehouse.table(f"{counts_name}_movements", f"Changes of {counts_name} per delivery")
 
     def _create(self, changes: DataFrame) -> None:
         super()._create(changes)
@@ -45,25 +45,33 @@ class CountedCurrentRows(CurrentRows):
         self.movements.create(counts.selectExpr(f"0 AS {quote(self._delivery)}", "*", "0L AS difference").schema)
 
     def _apply(self, increment: Increment) -> None:
-        """Apply the changes, then count the rewritten part of the state before and after; the rest cancels out."""
-        super()._apply(increment)
-        before, after = (rows.where(f"NOT {DELETED}") for rows in increment.change_to(self.state))
-        moves = after.selectExpr(*self._groups, "1L AS moved").union(before.selectExpr(*self._groups, "-1L"))
-        counts_are_old = increment.is_new_to(self.counts)
-        old_counts = self.counts.read() if counts_are_old else increment.change_to(self.counts)[0]
-        changed = self._adjusted(old_counts, moves).where("difference <> 0")
-        movements = changed.selectExpr(f"{increment.position[-1]} AS {quote(self._delivery)}", "*")
+        """Count the touched keys' rows before and after; all others cancel out.
 
-        def adjust(stored: DataFrame) -> DataFrame:
-            return self._adjusted(stored, moves).where(f"{self._count} > 0").drop("difference")
+        Each table is written before those that it is computed from, so a replay can finish whichever are missing.
+        """
+        revision = self._revise(increment.rows)
+        if increment.is_new_to(self.counts):
+            before, after = (rows.where(f"NOT {DELETED}") for rows in (revision.before, revision.after))
+            moves = after.selectExpr(*self._groups, "1L AS moved").union(before.selectExpr(*self._groups, "-1L"))
+            changed = self._adjusted(moves).persist()
+            try:
+                delivery = f"{increment.position[-1]} AS {quote(self._delivery)}"
+                increment.append_once(self.movements, changed.selectExpr(delivery, "*"))
+                self.counts.upsert(changed.drop("difference"), marks=increment.marks)
+            finally:
+                changed.unpersist()
+        self._store(revision, increment)
 
-        def store_counts() -> None:
-            if counts_are_old:
-                self.counts.update(changed, adjust, marks=increment.marks)
-
-        run_together(self.warehouse.spark, store_counts, lambda: increment.append_once(self.movements, movements))
-
-    def _adjusted(self, counts: DataFrame, moves: DataFrame) -> DataFrame:
-        entries = counts.selectExpr(*self._groups, "0L AS moved", self._count).union(moves.selectExpr("*", "0L"))
-        new_count = F.expr(f"sum({self._count} + moved) AS {self._count}")
-        return entries.groupBy(*self._groups).agg(new_count, F.expr("sum(moved) AS difference"))
+    def _adjusted(self, moves: DataFrame) -> DataFrame:
+        """The groups whose count the moves change, with the new count and the `difference`."""
+        moved = moves.groupBy(*self._groups).agg(F.expr("sum(moved) AS difference")).where("difference <> 0")
+        same_group = F.expr(same_values(self.counts.keys, "moved", "counted"))
+        return (
+            moved.alias("moved")
+            .join(self.counts.read().alias("counted"), same_group, "left")
+            .selectExpr(
+                *(f"moved.{group}" for group in self._groups),
+                f"nvl({self._count}, 0) + difference AS {self._count}",
+                "difference",
+            )
+        )

@@ -7,10 +7,10 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from brookmill.operators.deliveries import each_delivery
-from brookmill.tables import LoadTable, StoredTable
+from brookmill.tables import StoredTable, Table
 
 
 @dataclass(frozen=True)
@@ -41,27 +41,11 @@ class Increment:
         """Whether no write to `table` has carried the marks of this increment or a later one."""
         return tuple(table.mark(self._mark_key, ())) < self.position
 
-    def change_to(self, table: StoredTable) -> tuple[DataFrame, DataFrame]:
-        """The partitions of `table` that this increment has rewritten: their rows before it, and after."""
-        return table.read_change(self._mark_key)
-
-    def append_once(self, table: LoadTable, rows: DataFrame, *, add_columns: bool = False) -> None:
-        """Append `rows`, which derive from this increment, unless the table has them already."""
-        if self.is_new_to(table):
-            table.append(rows, add_columns=add_columns, marks=self.marks)
-
-
-def stream_writer(
-    stream: DataFrame, table: StoredTable, interval: str | None, name: str | None = None
-) -> DataStreamWriter:
-    """A writer for a stream that feeds `table` and keeps its checkpoint in the same warehouse.
-
-    The stream is named after the table, so a second stream into one table needs its own `name`.
-    """
-    warehouse, name = table.warehouse, name or table.name
-    writer = stream.writeStream.queryName(f"{warehouse.database}.{name}")
-    writer = writer.option("checkpointLocation", warehouse.checkpoint(name))
-    return writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    def append_once(self, table: Table, rows: DataFrame, *, add_columns: bool = False) -> None:
+        """Append `rows`, which derive from this increment, unless there are none or the table has them already."""
+        with table.writing():
+            if self.is_new_to(table):
+                table.append(rows, add_columns=add_columns, skip_empty=True, marks=self.marks)
 
 
 def for_each_increment(
@@ -76,6 +60,9 @@ def for_each_increment(
 ) -> StreamingQuery:
     """Start a stream that feeds `table` by calling `apply` for each increment of the given output `mode`.
 
+    The stream and its checkpoint are named after the table, so a second stream into one table needs its own `name`.
+    Without an `interval`, it takes what has arrived and ends.
+
     Jobs whose result depends on how rows are grouped name a `delivery` column of whole numbers. Each delivery is
     then an increment of its own, in ascending order, even when a backlog brings several at once.
     """
@@ -93,4 +80,12 @@ def for_each_increment(
         finally:
             rows.unpersist()
 
-    return stream_writer(stream, table, interval, name).outputMode(mode).foreachBatch(process).start()
+    warehouse, name = table.warehouse, name or table.name
+    return (
+        stream.writeStream.queryName(f"{warehouse.database}.{name}")
+        .option("checkpointLocation", warehouse.checkpoint(name))
+        .trigger(**{"processingTime": interval} if interval else {"availableNow": True})
+        .outputMode(mode)
+        .foreachBatch(process)
+        .start()
+    )

@@ -2,76 +2,97 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from brookmill.schemas import Schema
 from brookmill.session import run_together
 from brookmill.sources.files import (
+    INCREMENT,
     SOURCE_FILE,
     TEXT_LINES,
     WHOLE_FILES,
     FileFormat,
+    Readable,
+    read_files,
     stream_files,
     under_root,
     with_source_file,
 )
-from brookmill.sources.json_records import discover_fields, parse_lines
+from brookmill.sources.json_records import parse_lines
 from brookmill.streaming.increments import Increment, for_each_increment
 from brookmill.streaming.sinks import append_stream
-from brookmill.tables import LoadTable, SinkTable, StoredTable
-
-# A larger backlog is worked off in several increments, so a failure does not undo days of work.
-MAX_INCREMENT_BYTES = 256 * 1024**3
+from brookmill.tables import StoredTable, Table
 
 _LINE = "__line"
 _PROBLEM = "__problem"
 
 
-def ingest_files(
-    folder: str, file_format: FileFormat, table: SinkTable, interval: str | None = None, *, add_columns: bool = False
-) -> StreamingQuery:
-    """Append the rows of new files. A schema that is not declared is inferred once and kept; see `stream_files`."""
-    schemas = table.warehouse.checkpoint(f"{table.name}_schema")
-    rows = stream_files(table.spark, folder, _paced(file_format), schema_folder=schemas, add_columns=add_columns)
-    return append_stream(rows, table, interval)
-
+@dataclass(frozen=True)
+class Pace:
+    """How much of a backlog one increment takes, so that a failure does not undo days of work.
 
-def ingest_whole_files(root: str, table: SinkTable, interval: str | None = None) -> StreamingQuery:
-    """Append one row per new file with its relative `file_path`, `size_bytes`, `modified_at` and `content`."""
-    files = stream_files(table.spark, root, _paced(WHOLE_FILES))
-    return append_stream(under_root(files, root), table, interval)
+    The limit is `files` if given, and otherwise `bytes`. It only delays files; a larger one is taken by itself.
+    """
 
+    files: int | None = None
+    bytes: int = 256 * 1024**3
 
-def ingest_json_lines(
-    folder: str, schema: Schema, table: SinkTable | LoadTable, interval: str | None = None
-) -> StreamingQuery:
-    """Append a row of the declared `schema` for every non-blank line, with nulls in place of unusable values."""
-    return append_stream(_typed(_lines(table, folder), schema), table, interval)
+    def of(self, file_format: FileFormat) -> FileFormat:
+        if self.files:
+            return file_format.with_options(maxFilesPerTrigger=str(self.files))
+        return file_format.with_options(maxBytesPerTrigger=str(self.bytes))
 
 
-def ingest_evolving_json_lines(
-    folder: str, schema: Schema, table: LoadTable, interval: str | None = None
+def ingest_files(
+    folder: str,
+    file_format: Readable,
+    table: Table,
+    interval: str | None = None,
+    *,
+    pace: Pace = Pace(),
+    with_origin: bool = False,
 ) -> StreamingQuery:
-    """Like `ingest_json_lines`, but a field beyond `schema` becomes a column in the increment that first shows it.
+    """Append the rows of new files, giving the table a column for each field that an increment first shows.
 
-    The stream reads raw lines and the table holds the schema, so widening needs no restart and misses no value.
+    The stream carries only the files' names and the table holds the schema, so widening needs no restart and reads
+    no earlier file. A missing table is created with the columns of all files that have landed, whatever the `pace`.
+    `with_origin` gives it `source_file` and `increment_no`, from 1, which are filled in any table that has them.
     """
-    lines = _lines(table, folder)
-    table.create(_typed(lines, schema).schema)
+    spark = table.spark
+    landed = stream_files(spark, folder, pace.of(WHOLE_FILES)).select("path")
+
+    def read(files: DataFrame, number: int, known: StructType) -> DataFrame:
+        rows = file_format.read(spark, [row.path for row in files.select("path").collect()], known)
+        unwanted = [name for name in (SOURCE_FILE, INCREMENT) if not with_origin and name not in known.names]
+        return rows.withColumn(INCREMENT, F.lit(number)).drop(*unwanted)
 
     def apply(increment: Increment) -> None:
         if increment.is_new_to(table):
-            known = [column for column in table.schema if column.name != SOURCE_FILE]
-            new = discover_fields(increment.rows, _LINE, table.schema.names)
-            increment.append_once(table, _typed(increment.rows, StructType([*known, *new])), add_columns=True)
+            increment.append_once(table, read(increment.rows, increment.position[0] + 1, table.schema), add_columns=True)
 
-    return for_each_increment(lines, table, apply, interval)
+    if not table.exists:
+        table.create(read(read_files(spark, folder, WHOLE_FILES), 0, StructType()).schema)
+    return for_each_increment(landed, table, apply, interval)
+
+
+def ingest_whole_files(root: str, table: Table, interval: str | None = None) -> StreamingQuery:
+    """Append one row per new file with its relative `file_path`, `size_bytes`, `modified_at` and `content`."""
+    files = stream_files(table.spark, root, Pace().of(WHOLE_FILES))
+    return append_stream(under_root(files, root), table, interval)
+
+
+def ingest_json_lines(folder: str, schema: Schema, table: Table, interval: str | None = None) -> StreamingQuery:
+    """Append a row of the declared `schema` for every non-blank line, with nulls in place of unusable values."""
+    return append_stream(parse_lines(_lines(table, folder), _LINE, schema, keep=[SOURCE_FILE]), table, interval)
 
 
 def ingest_json_lines_with_quarantine(
-    folder: str, schema: Schema, table: LoadTable, quarantine: LoadTable, interval: str | None = None
+    folder: str, schema: Schema, table: Table, quarantine: Table, interval: str | None = None
 ) -> StreamingQuery:
     """Append sound lines to `table` as typed rows, and the others to `quarantine` as `line` with their `problem`."""
     parsed = parse_lines(_lines(table, folder), _LINE, schema, keep=[SOURCE_FILE, _LINE], problem=_PROBLEM)
@@ -99,14 +120,5 @@ def ingest_json_lines_with_quarantine(
     return for_each_increment(parsed, table, apply, interval)
 
 
-def _paced(file_format: FileFormat) -> FileFormat:
-    is_limited = any(option.lower().endswith("pertrigger") for option in file_format.options)
-    return file_format if is_limited else file_format.with_options(maxBytesPerTrigger=str(MAX_INCREMENT_BYTES))
-
-
 def _lines(table: StoredTable, folder: str) -> DataFrame:
-    return with_source_file(stream_files(table.spark, folder, _paced(TEXT_LINES))).withColumnRenamed("value", _LINE)
-
-
-def _typed(lines: DataFrame, schema: Schema) -> DataFrame:
-    return parse_lines(lines, _LINE, schema, keep=[SOURCE_FILE])
+    return with_source_file(stream_files(table.spark, folder, Pace().of(TEXT_LINES))).withColumnRenamed("value", _LINE)

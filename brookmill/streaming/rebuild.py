@@ -8,13 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 from brookmill.session import unique_name
 from brookmill.streaming.increments import Increment, for_each_increment
 from brookmill.streaming.sinks import Transform
-from brookmill.tables import LoadTable
+from brookmill.tables import Table
 
 _FED_BY = "fed_by_stream"
 
 
 def append_rebuildable(
-    stream: DataFrame, prepare: Transform, table: LoadTable, interval: str | None = None, *, full_refresh: bool = False
+    stream: DataFrame, prepare: Transform, table: Table, interval: str | None = None, *, full_refresh: bool = False
 ) -> StreamingQuery:
     """Append what `prepare` makes of each increment. Rows once written are never revised, except by a full refresh.
 

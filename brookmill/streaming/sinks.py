@@ -7,21 +7,18 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from brookmill.operators.picking import greatest_per_key
 from brookmill.operators.quality import CheckedTable
-from brookmill.streaming.increments import Increment, for_each_increment, stream_writer
-from brookmill.tables import KeyedTable, LoadTable, SinkTable, Table
+from brookmill.streaming.increments import Increment, for_each_increment
+from brookmill.tables import KeyedTable, Table
 
 Transform = Callable[[DataFrame], DataFrame]
 
 
 def append_stream(
-    stream: DataFrame, table: SinkTable | LoadTable, interval: str | None = None, name: str | None = None
+    stream: DataFrame, table: Table, interval: str | None = None, name: str | None = None
 ) -> StreamingQuery:
-    """Append every row exactly once. Use a `LoadTable`, and a `name` per stream, if the table has other writers."""
+    """Append every row exactly once. Batch jobs, and other streams under their own `name`, may share the table."""
     table.accept(stream.schema)
-    if isinstance(table, SinkTable):
-        return stream_writer(stream, table, interval).format("parquet").toTable(table.full_name)
     return for_each_increment(stream, table, lambda new: new.append_once(table, new.rows), interval, name=name)
 
 
@@ -53,20 +50,4 @@ def upsert_aggregate(aggregate: DataFrame, table: KeyedTable, interval: str | No
     The aggregate must be grouped by the table's keys. A replay writes the same totals again, which is harmless.
     """
     table.create(aggregate.schema)
-
-    def apply(increment: Increment) -> None:
-        if not table.row_count:
-            table.replace(increment.rows, operation="MERGE")
-            return
-        changed = increment.rows.persist()
-
-        def overwrite(stored: DataFrame) -> DataFrame:
-            both = stored.selectExpr("*", "false AS __new").unionByName(changed.selectExpr("*", "true AS __new"))
-            return greatest_per_key(both, table.keys, ["__new"]).drop("__new")
-
-        try:
-            table.update(changed, overwrite)
-        finally:
-            changed.unpersist()
-
-    return for_each_increment(aggregate, table, apply, interval, mode="update")
+    return for_each_increment(aggregate, table, lambda changed: table.upsert(changed.rows), interval, mode="update")

@@ -1,6 +1,6 @@
 """Streams whose result depends on what arrived earlier: merging, deduplicating and diverting late rows.
 
-What must be remembered is kept in the tables themselves, so there is no lateness limit and no state on executors.
+Nothing that must be remembered ever expires, so there is no lateness limit.
 """
 
 from __future__ import annotations
@@ -14,10 +14,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from brookmill.operators.merge import Merge, merge_into
 from brookmill.operators.picking import least_per_key
-from brookmill.session import run_together
-from brookmill.sqltext import quote
+from brookmill.session import materialize, run_together
+from brookmill.sqltext import quote, quote_all
 from brookmill.streaming.increments import Increment, for_each_increment
-from brookmill.tables import KeyedTable, LoadTable, Table
+from brookmill.tables import KeyedTable, Table
 
 _NEWEST_SECOND = "newest_second"
 
@@ -26,7 +26,7 @@ def merge_stream(
     stream: DataFrame,
     table: Table | KeyedTable,
     rules: Merge,
-    keyless: LoadTable,
+    keyless: Table,
     interval: str | None = None,
     *,
     delivery: str | None = None,
@@ -49,30 +49,34 @@ def merge_stream(
 
 
 def append_first_seen(
-    stream: DataFrame, table: LoadTable, keys: Sequence[str], first_by: Sequence[str], interval: str | None = None
+    stream: DataFrame, table: Table, keys: Sequence[str], first_by: Sequence[str], interval: str | None = None
 ) -> StreamingQuery:
     """Append one row per key, however late its copies come. Within an increment the smallest `first_by` wins.
 
-    Rows with a null key are dropped. Only the key columns of the stored rows are read.
+    Rows with a null key are dropped. The table is never read: Spark's state store counts the rows of each key, and a
+    key is new if all of its rows so far are in the increment at hand.
     """
-    keys = list(keys)
     table.create(stream.schema)
+    keyed = stream.dropna(subset=list(keys))
+    so_far = keyed.groupBy(*quote_all(keys)).agg(F.expr("count(1) AS __balance"))
+    entries = keyed.selectExpr("*", "-1L AS __balance").unionByName(so_far, allowMissingColumns=True)
 
     def apply(increment: Increment) -> None:
-        offered = least_per_key(increment.rows.dropna(subset=keys), keys, first_by)
-        # Narrowing the stored keys first lets a small increment be broadcast, so the table is not shuffled.
-        seen = table.read().select(*keys).join(increment.rows.select(*keys).distinct(), keys, "left_semi")
-        increment.append_once(table, offered.join(seen, keys, "left_anti"))
+        # Written out even on a replay, because the state is saved only if the whole increment is computed.
+        rows = materialize(increment.rows)
+        balances = rows.groupBy(*quote_all(keys)).agg(F.expr("sum(__balance) AS __earlier_rows"))
+        offered = least_per_key(rows.where("__balance < 0").drop("__balance"), keys, first_by)
+        increment.append_once(table, offered.join(balances.where("__earlier_rows = 0"), list(keys), "left_semi"))
 
-    return for_each_increment(stream, table, apply, interval)
+    return for_each_increment(entries, table, apply, interval, mode="update")
 
 
 def route_late_rows(
     stream: DataFrame,
     time: str,
     allowed: timedelta,
-    on_time: LoadTable,
-    late: LoadTable,
+    on_time: Table,
+    late: Table,
     interval: str | None = None,
     *,
     delivery: str | None = None,
@@ -87,7 +91,7 @@ def route_late_rows(
     on_time.create(stream.schema)
     late.create(stream.selectExpr("*", "0L AS seconds_behind").schema)
 
-    def route(increment: Increment, table: LoadTable, condition: str) -> None:
+    def route(increment: Increment, table: Table, condition: str) -> None:
         if not increment.is_new_to(table):
             return
         known = table.mark(_NEWEST_SECOND)

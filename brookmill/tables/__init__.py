@@ -1,6 +1,6 @@
-"""Parquet catalog tables that jobs can rewrite safely.
+"""Parquet catalog tables that jobs can append to and rewrite safely.
 
-A job writes a new folder, adds one entry to the table's history and then points the catalog at the folder.
+A job writes a new folder, adds one entry to the table's history and then shows the folder to readers in a single step.
 Live files are never overwritten, so a job that fails leaves the table as it was.
 """
 
@@ -8,16 +8,14 @@ from brookmill.tables.base import StoredTable, TableError
 from brookmill.tables.history import Version
 from brookmill.tables.keyed import KeyedTable
 from brookmill.tables.log import LogTable
-from brookmill.tables.partitioned import LoadTable, PartitionedTable
-from brookmill.tables.plain import SinkTable, Table
+from brookmill.tables.partitioned import PartitionedTable
+from brookmill.tables.plain import Table
 from brookmill.tables.warehouse import Warehouse, scratch_warehouse
 
 __all__ = [
     "KeyedTable",
-    "LoadTable",
     "LogTable",
     "PartitionedTable",
-    "SinkTable",
     "StoredTable",
     "Table",
     "TableError",

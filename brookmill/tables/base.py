@@ -1,22 +1,22 @@
-"""What all stored tables share: the history, the staged write and the catalog entry."""
+"""What all stored tables share: the staged write, its history entry and the step that shows it to readers."""
 
 from __future__ import annotations
 
 import logging
-import re
 import threading
-from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import asdict
 from datetime import UTC
-from typing import TYPE_CHECKING, Any, Self
+from typing import TYPE_CHECKING, Any, NamedTuple, Self
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from brookmill.schemas import Schema, as_struct, column_definitions, type_sql, widen
-from brookmill.sqltext import literal, quote
+from brookmill.schemas import Schema, as_struct, column_definitions, widen
+from brookmill.session import empty_frame
+from brookmill.sqltext import literal
 from brookmill.storage import NumberedRecords, Storage, escape_glob
 from brookmill.tables.history import HISTORY_SCHEMA, Version
 
@@ -32,20 +32,28 @@ Check = Callable[[], object]
 # Gives `rows_inserted` and `rows_updated` for the history once the rows are written.
 Counts = Callable[[], Mapping[str, int]]
 
+# The name of the one live folder that takes appends, each as a subfolder. No other live folder ever changes.
+OPEN = "(open)"
+
 # The history entry says that a folder is complete, so the folder needs no marker file.
 _WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
-
-
-def resolve_marks(marks: Marks | None) -> Mapping[str, Any]:
-    return marks() if callable(marks) else marks or {}
+_HOME_PROPERTY = "'brookmill.location'"
 
 
 class TableError(RuntimeError):
     """A table cannot be used in the way that was asked for."""
 
 
-class StoredTable(ABC):
-    """A catalog table with a history. One job writes a table at a time; its threads take turns through `lock`."""
+class Staged(NamedTuple):
+    """Rows that are written but not yet live."""
+
+    folder: str
+    rows: int
+    schema: StructType
+
+
+class StoredTable:
+    """A catalog table with a history. One job writes a table at a time; its threads take turns through `writing`."""
 
     def __init__(self, warehouse: Warehouse, name: str, comment: str | None = None, location: str | None = None):
         self.warehouse = warehouse
@@ -55,11 +63,11 @@ class StoredTable(ABC):
         self.comment = comment
         self.storage = Storage(self.spark, location) if location else warehouse.storage
         self.location = self.storage.root if location else f"{warehouse.root}/{name}"
-        self.lock = threading.RLock()
         self.current: Version | None = None
-        self._listed: Version | None = None
+        self._shown: Version | None = None
+        self._lock = threading.RLock()
         self._history = NumberedRecords(self.storage, f"{self.location}/history")
-        self.refresh()
+        self._catch_up()
 
     @property
     def exists(self) -> bool:
@@ -69,86 +77,108 @@ class StoredTable(ABC):
     def schema(self) -> StructType:
         return as_struct(self._live().columns)
 
+    @property
+    def stored_name(self) -> str:
+        """The catalog table over the stored files."""
+        return self.full_name
+
     @property
     def row_count(self) -> int:
-        return self.current.table_rows if self.current else 0
+        known = self.current.table_rows if self.current else 0
+        return self.content().count() if known is None else known
+
+    @property
+    def folders(self) -> dict[str, str]:
+        """The live folders by name, relative to `location`."""
+        return self.current.folders if self.current else {}
 
     @property
     def live_folders(self) -> list[str]:
-        return [f"{self.location}/{folder}" for folder in self._live().folders.values()]
+        return [f"{self.location}/{folder}" for folder in self.folders.values()]
 
     def mark(self, key: str, default: Any = None) -> Any:
         """A value that a job saved together with one of its writes."""
         return self.current.marks.get(key, default) if self.current else default
 
+    @contextmanager
+    def writing(self) -> Iterator[None]:
+        """Have the table to this thread, as the last write of any session left it."""
+        with self._lock:
+            self._catch_up()
+            yield
+
     def create(self, schema: Schema) -> Self:
         """Create the table empty, unless it exists."""
-        with self.lock:
+        with self.writing():
             if not self.exists:
-                self._publish("CREATE", as_struct(schema), self._empty_folders(), table_rows=0)
+                self._publish("CREATE", as_struct(schema), {}, table_rows=0)
         return self
 
     def accept(self, schema: Schema) -> None:
         """Create the table for rows of `schema`, or add the columns that it lacks for them."""
-        with self.lock:
+        with self.writing():
             wider = widen(self.create(schema).schema, as_struct(schema))
             if column_definitions(wider) != self._live().columns:
-                self._publish("ADD COLUMNS", wider, self._live().folders, table_rows=self.row_count)
+                self._publish("ADD COLUMNS", wider, self.folders, table_rows=self._live().table_rows)
 
     def record(self, operation: str) -> Version:
         """Enter an operation in the history that found nothing to change."""
-        with self.lock:
-            return self._publish(operation, self.schema, self._live().folders, table_rows=self.row_count)
+        with self.writing():
+            return self._publish(operation, self.schema, self.folders, table_rows=self._live().table_rows)
+
+    def replace(
+        self,
+        rows: DataFrame,
+        *,
+        operation: str = "REPLACE",
+        marks: Marks | None = None,
+        check: Check | None = None,
+        counts: Counts | None = None,
+    ) -> Version:
+        """Swap the table's content for `rows`, which may be computed from the table itself."""
+        with self.writing():
+            staged = self._stage(self._fit(rows), check)
+            changed = counts() if counts else {"rows_inserted": staged.rows}
+            folders = self._folders_of(staged)
+            return self._publish(operation, staged.schema, folders, marks, table_rows=staged.rows, **changed)
+
+    def rewrite(self, names: Collection[str], rows: DataFrame, marks: Marks | None = None) -> Version:
+        """Swap the named live folders for the same `rows` in other files, as their tasks and order dictate."""
+        with self.writing():
+            staged, kept = self._stage(rows, arranged=True), self._folders_but(names)
+            table_rows = self._live().table_rows if kept else staged.rows
+            return self._publish("OPTIMIZE", self.schema, kept | self._folders_of(staged), marks, table_rows=table_rows)
 
     def read(self) -> DataFrame:
-        """The live rows. The result keeps reading the same files when the table is rewritten."""
+        """The rows that a reader by name gets. The result keeps reading the same files when the table changes."""
+        return self.content()
+
+    def content(self) -> DataFrame:
+        """The live rows, including any rows and columns that the table hides from readers."""
         # If another thread is writing, this object is up to date and there is no need to wait for it.
-        if self.lock.acquire(blocking=False):
+        if self._lock.acquire(blocking=False):
             try:
-                self.refresh()
+                self._catch_up()
             finally:
-                self.lock.release()
-        live = self._live()
-        return self._scan(live.folders.values(), as_struct(live.columns))
+                self._lock.release()
+        return self._content_of(self._shown or self._live())
+
+    def read_folders(self, names: Iterable[str]) -> DataFrame:
+        """The rows in the named live folders. No other folder is even listed."""
+        return self._scan([self.folders[name] for name in names if name in self.folders], self.schema)
 
     def read_version(self, number: int) -> DataFrame:
-        """The files that were live after write `number`, with any later inserts into them, until they expire."""
-        version = self._version(number)
-        return self._scan(version.folders.values(), as_struct(version.columns))
-
-    def read_change(self, mark: str) -> tuple[DataFrame, DataFrame]:
-        """The rows of the folders that were dropped, and of those added, by the write that last changed `mark`."""
-        after = self._live()
-        while (before := self._version(after.version - 1)).marks.get(mark) == after.marks[mark]:
-            after = before
-        old, new = set(before.folders.values()), set(after.folders.values())
-        return self._scan(old - new, self.schema), self._scan(new - old, self.schema)
+        """The folders that were live after write `number`, with any later appends to them, until they expire."""
+        return self._content_of(self.version(number))
+
+    def version(self, number: int) -> Version:
+        return Version(**self._history.read(number))
 
     def history(self) -> DataFrame:
         """One row per successful write."""
         self._live()
         return self.spark.read.schema(HISTORY_SCHEMA).json(escape_glob(self._history.folder))
 
-    def written_folders(self) -> list[tuple[int, str]]:
-        """Every data folder in storage, live or not, with the version it was written for."""
-        data = f"{self.location}/data"
-        names = self.storage.names(data) if self.storage.exists(data) else []
-        return [(int(found[1]), f"{data}/{name}") for name in names if (found := re.fullmatch(r"v(\d+)_\w+", name))]
-
-    def refresh(self) -> None:
-        """Take up writes made by other sessions, and finish one that stopped before it reached the catalog."""
-        with self.lock:
-            count = self._history.count(at_least=self._next_version())
-            if count > self._next_version():
-                if self.current is None and self.spark.catalog.tableExists(self.full_name):
-                    self._listed = self._version(max(count - 2, 0))
-                self.current = self._version(count - 1)
-                self._check_definition()
-            self._update_catalog()
-
-    def _version(self, number: int) -> Version:
-        return Version(**self._history.read(number))
-
     def _live(self) -> Version:
         if self.current is None:
             raise TableError(f"Table {self.full_name} does not exist.")
@@ -161,115 +191,152 @@ class StoredTable(ABC):
         """The constructor arguments that decide how rows are laid out."""
         return {}
 
-    def _definition(self) -> dict[str, Any]:
-        return {"kind": type(self).__name__, "comment": self.comment, "options": self._options()}
+    def _catch_up(self) -> None:
+        """Take up the writes of earlier sessions, and finish one that stopped before readers could see it."""
+        count = self._history.count(at_least=self._next_version())
+        if count > self._next_version():
+            latest = self.version(count - 1)
+            kind, options = latest.definition["kind"], latest.definition["options"]
+            if (kind, options) != (type(self).__name__, self._options()):
+                raise TableError(f"Table {self.full_name} is stored as a {kind} with {options}.")
+            self.current, self.comment = latest, self.comment or latest.definition["comment"]
+        self._show()
+
+    def _content_of(self, version: Version) -> DataFrame:
+        return self._scan(version.folders.values(), version.columns)
+
+    def _scan(self, folders: Iterable[str], schema: Schema) -> DataFrame:
+        if paths := [escape_glob(f"{self.location}/{folder}") for folder in folders]:
+            return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+        return empty_frame(self.spark, schema)
 
-    def _check_definition(self) -> None:
-        stored = self._live().definition
-        self.comment = self.comment or stored["comment"]
-        if (stored["kind"], stored["options"]) != (type(self).__name__, self._options()):
-            raise TableError(f"Table {self.full_name} is stored as a {stored['kind']} with {stored['options']}.")
+    def _fit(self, rows: DataFrame, *, add_columns: bool = True) -> DataFrame:
+        """Arrange `rows` as the table's columns, by name, followed by any new ones.
 
-    def _scan(self, folders: Iterable[str], schema: StructType) -> DataFrame:
-        paths = [escape_glob(f"{self.location}/{folder}") for folder in folders]
-        if not paths:
-            nulls = (f"CAST(NULL AS {type_sql(field.dataType)}) AS {quote(field.name)}" for field in schema)
-            return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
-        return self.spark.read.schema(schema).parquet(*paths)
+        Missing columns are null and numbers are widened. Text in a numeric column is refused.
+        """
+        if not self.exists or column_definitions(rows.schema) == self._live().columns:
+            return rows
+        wider = widen(self.schema, rows.schema)
+        if len(wider) > len(self.schema) and not add_columns:
+            raise TableError(f"Table {self.full_name} has no column {wider[len(self.schema)].name}.")
+        return rows.to(as_struct(column_definitions(wider)))
 
     def _new_folder(self) -> str:
         folder = self.storage.new_folder(f"{self.location}/data", f"v{self._next_version():06d}")
         return folder.removeprefix(f"{self.location}/")
 
-    def _stage(self, rows: DataFrame, check: Check | None, partition_by: str | None = None) -> tuple[str, int]:
-        """Write `rows` to a folder that no reader knows yet, run `check`, and return the folder and its row count."""
-        folder = self._new_folder()
-        written = Observation()
+    def _with_open_folder(self, folders: dict[str, str]) -> dict[str, str]:
+        if OPEN not in folders:
+            folders = {**folders, OPEN: self._new_folder()}
+            self.storage.make_folder(f"{self.location}/{folders[OPEN]}")
+        return folders
+
+    def _folders_but(self, names: Collection[str]) -> dict[str, str]:
+        return {name: folder for name, folder in self.folders.items() if name not in names}
+
+    def _folders_of(self, staged: Staged) -> dict[str, str]:
+        return {str(self._next_version()): staged.folder}
+
+    def _stage(self, rows: DataFrame, check: Check | None = None, *, arranged: bool = False) -> Staged:
+        """Write `rows` to a folder that no reader knows yet, and run `check`."""
+        folder, written = self._new_folder(), Observation()
+        laid_out, subfolders = self._lay_out(rows, arranged)
         try:
-            writer = rows.observe(written, F.expr("count(1) AS rows")).write.options(**_WRITE_OPTIONS)
-            writer.parquet(f"{self.location}/{folder}", partitionBy=partition_by)
+            writer = laid_out.observe(written, F.expr("count(1) AS rows")).write.options(**_WRITE_OPTIONS)
+            writer.parquet(f"{self.location}/{folder}", partitionBy=subfolders)
             if check:
                 check()
         except Exception:
             self.storage.remove_own(f"{self.location}/{folder}")
             raise
-        return folder, written.get["rows"]
+        return Staged(folder, written.get["rows"], rows.schema)
+
+    def _lay_out(self, rows: DataFrame, arranged: bool) -> tuple[DataFrame, str | None]:
+        """The rows as they are written, and the column, if any, that sorts them into subfolders."""
+        return rows, None
+
+    def _publish_append(self, operation: str, staged: Staged, marks: Marks | None, **figures: int | None) -> Version:
+        if not staged.rows:
+            self.storage.remove_own(f"{self.location}/{staged.folder}")
+            return self._publish(operation, staged.schema, self.folders, marks, **figures)
+        folders = self._with_open_folder(self.folders)
+        return self._publish(operation, staged.schema, folders, marks, appended=staged.folder, **figures)
 
     def _publish(
-        self,
-        operation: str,
-        schema: StructType,
-        folders: dict[str, str],
-        *,
-        table_rows: int,
-        rows_inserted: int = 0,
-        rows_updated: int = 0,
-        marks: Marks | None = None,
+        self, operation: str, schema: StructType, folders: dict[str, str], marks: Marks | None = None, **details: Any
     ) -> Version:
         """Make `folders` the live ones. The write counts from the moment its history entry exists."""
-        self._update_catalog()
         before = self.current
         if before is None and self.spark.catalog.tableExists(self.full_name):
-            raise TableError(f"The catalog has a table {self.full_name} that is not stored at {self.location}.")
+            raise self._foreign_table()
         now = self.warehouse.clock().astimezone(UTC).isoformat(timespec="microseconds")
         version = Version(
             version=self._next_version(),
             operation=operation,
-            rows_inserted=rows_inserted,
-            rows_updated=rows_updated,
-            table_rows=table_rows,
             written_at=max(now, before.written_at) if before else now,
             columns=column_definitions(schema),
-            folders=folders,
-            marks={**(before.marks if before else {}), **resolve_marks(marks)},
-            definition=self._definition(),
+            folders=folders or self._with_open_folder({}),
+            marks={**(before.marks if before else {}), **(marks() if callable(marks) else marks or {})},
+            definition={"kind": type(self).__name__, "comment": self.comment, "options": self._options()},
+            **details,
         )
-        try:
-            self._history.write(version.version, asdict(version))
-        except FileExistsError:
-            self.refresh()
-            raise TableError(f"Another job wrote to {self.full_name} in the meantime; run this one again.") from None
+        self._history.write(version.version, asdict(version))
         self.current = version
         logger.info("%s: %s", self.name, version)
-        self._update_catalog()
+        try:
+            self._show()
+        except Exception:
+            # Raising would invite the caller to repeat a write that has happened.
+            logger.warning("%s: readers will see the write when the table is next used.", self.name, exc_info=True)
         return version
 
-    def _update_catalog(self) -> None:
-        """Bring the catalog from the version that it last listed to the current one. Doing so twice does no harm."""
-        listed = self._listed
-        if listed is self.current:
+    def _show(self) -> None:
+        """Let readers see the current version, by one rename or one change of location. Repeating it does no harm."""
+        shown, live = self._shown, self.current
+        if shown is live:
             return
-        if listed is None:
-            comment = f"COMMENT {literal(self.comment)}" if self.comment else ""
-            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.full_name} {self._catalog_layout()} {comment}")
-        elif listed.columns != self._live().columns:
-            present = {name.lower() for name in self.spark.table(self.full_name).columns}
-            if added := [field for field in self.schema if field.name.lower() not in present]:
-                self.spark.sql(f"ALTER TABLE {self.full_name} ADD COLUMNS ({column_definitions(added)})")
-        self._point_catalog(listed)
-        self._listed = self.current
+        if live.appended and self.storage.exists(staged := f"{self.location}/{live.appended}"):
+            self.storage.move(staged, f"{self.location}/{live.folders[OPEN]}/{staged.rsplit('/', 1)[-1]}")
+        if shown is None or shown.columns != live.columns:
+            self._register()
+        elif shown.folders != live.folders:
+            self.spark.sql(f"ALTER TABLE {self.stored_name} SET {self._location_clause()}")
+        elif live.appended or live.version > shown.version + 1:
+            self.spark.catalog.refreshTable(self.stored_name)
+        self._shown = live
+
+    def _location_clause(self) -> str:
+        """Several live folders are named by one pattern, so that readers switch to all of them at once."""
+        first, *others = self.folders.values()
+        pattern = f"{escape_glob(self.location)}/{{{','.join([first, *others])}}}"
+        return f"LOCATION {literal(pattern if others else f'{self.location}/{first}')}"
+
+    def _register(self) -> None:
+        """Enter the table in the catalog, or bring the entry that is there up to date."""
+        name, columns = self.stored_name, as_struct(self._stored_columns())
+        if self.spark.catalog.tableExists(name):
+            if self.spark.sql(f"SHOW TBLPROPERTIES {name} ({_HOME_PROPERTY})").collect()[0].value != self.location:
+                raise self._foreign_table()
+            self.spark.sql(f"ALTER TABLE {name} SET {self._location_clause()}")
+            listed = self.spark.table(name).schema
+            if column_definitions(listed) == column_definitions(columns[: len(listed)]):
+                if added := column_definitions(columns[len(listed) :]):
+                    self.spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({added})")
+                return
+            # A nested field cannot be added in place. Dropping the entry of an external table leaves its files.
+            self.spark.sql(f"DROP TABLE {name}")
+        self.spark.sql(
+            f"CREATE TABLE {name} ({self._stored_columns()}) USING parquet OPTIONS (recursiveFileLookup true) "
+            f"{self._location_clause()} {self._comment_clause()} "
+            f"TBLPROPERTIES ({_HOME_PROPERTY} = {literal(self.location)})"
+        )
 
-    def _fit(self, rows: DataFrame, *, add_columns: bool = True) -> DataFrame:
-        """Arrange `rows` as the table's columns, by name, followed by any new ones.
+    def _stored_columns(self) -> str:
+        return self._live().columns
 
-        Missing columns are null and numbers are widened. Text in a numeric column is refused.
-        """
-        if not self.exists or column_definitions(rows.schema) == self._live().columns:
-            return rows
-        known = {name.lower() for name in self.schema.names}
-        added = [field for field in rows.schema if field.name.lower() not in known]
-        if added and not add_columns:
-            raise TableError(f"Table {self.full_name} has no column {added[0].name}.")
-        return rows.to(as_struct(column_definitions([*self.schema, *added])))
-
-    @abstractmethod
-    def _empty_folders(self) -> dict[str, str]:
-        """Prepare storage for a table without rows, and return its live folders."""
-
-    @abstractmethod
-    def _catalog_layout(self) -> str:
-        """The columns, format and location, as they stand in CREATE TABLE."""
-
-    @abstractmethod
-    def _point_catalog(self, listed: Version | None) -> None:
-        """Point the catalog at the live folders."""
+    def _comment_clause(self) -> str:
+        return f"COMMENT {literal(self.comment)}" if self.comment else ""
+
+    def _foreign_table(self) -> TableError:
+        return TableError(f"The catalog has a table {self.full_name} that is not stored at {self.location}.")

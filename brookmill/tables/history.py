@@ -16,22 +16,24 @@ class Version:
     """One write and the table as it stood afterwards.
 
     Attributes:
-        folders: the live folder of each partition, relative to the table's location.
+        table_rows: None after an upsert that did not look at the rows it replaces.
+        folders: the live folders by name, relative to the table's location.
         marks: what jobs want to remember together with the rows, such as the last increment applied.
         definition: the kind of table and its options, from which a later session reopens it.
+        appended: for an append, where its rows were written before they moved into the open folder.
     """
 
     version: int
     operation: str
-    rows_inserted: int
-    rows_updated: int
-    table_rows: int
+    table_rows: int | None
     written_at: str
     columns: str
     folders: dict[str, str]
     marks: dict[str, Any]
     definition: dict[str, Any]
+    rows_inserted: int = 0
+    rows_updated: int = 0
+    appended: str | None = None
 
     def __str__(self) -> str:
-        changes = f"{self.rows_inserted} rows inserted, {self.rows_updated} updated, {self.table_rows} in all"
-        return f"version {self.version}, {self.operation}, {changes}"
+        return f"version {self.version}, {self.operation}, {self.rows_inserted} rows inserted, {self.rows_updated} updated"

@@ -1,114 +1,94 @@
-"""A table that is updated by key, increment after increment."""
+"""A table that is updated by key, increment after increment, writing only the rows of the keys that change."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Sequence
 from typing import TYPE_CHECKING, Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brookmill.skew import lookup_join
-from brookmill.sqltext import name_list
-from brookmill.tables.base import Check, Counts, Marks, resolve_marks
+from brookmill.sqltext import name_list, quote_all, same_values
+from brookmill.tables.base import OPEN, Counts, Marks, StoredTable
 from brookmill.tables.history import Version
-from brookmill.tables.partitioned import MultiFolderTable
 
 if TYPE_CHECKING:
     from brookmill.tables.warehouse import Warehouse
 
-ROWS_PER_BUCKET_SETTING = "spark.brookmill.rowsPerBucket"
-DEFAULT_ROWS_PER_BUCKET = 4_000_000
-MAX_BUCKETS = 16_384
+_WRITE = "__write"
 
-_KEY_HASH = "__key_hash"
 
+class KeyedTable(StoredTable):
+    """Upserts are appended to `<name>_stored`, and the view `name` shows the rows of each key's latest one.
 
-class KeyedTable(MultiFolderTable):
-    """Rows spread over hash buckets of their key. An update reads and rewrites only the buckets of its keys.
-
-    The table starts with one bucket and gets more whenever it has outgrown them twice over.
-    A bucket is a folder of any number of files, so neither its size nor a hot key ties it to one task.
+    Reading costs a join with the keys upserted since `operators.layout.compact` last folded the table.
+    Readers get only the rows that meet the SQL condition `shown_if`, without the `hidden` columns.
     """
 
-    partition_column = "key_bucket"
-
-    def __init__(self, warehouse: Warehouse, name: str, keys: Sequence[str], comment: str | None = None):
-        self.keys = list(keys)
-        self._key_hash = f"xxhash64({name_list(keys)})"
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        name: str,
+        keys: Sequence[str],
+        comment: str | None = None,
+        shown_if: str = "true",
+        hidden: Sequence[str] = (),
+    ):
+        self.keys, self._shown_if, self._hidden = list(keys), shown_if, list(hidden)
+        self._is_superseded = f"{same_values(keys, 'stored', 'latest')} AND nvl(stored.{_WRITE}, 0) < latest.{_WRITE}"
         super().__init__(warehouse, name, comment)
 
     @property
-    def buckets(self) -> int:
-        return self.mark("buckets", 1)
+    def stored_name(self) -> str:
+        return self.warehouse.qualify(f"{self.name}_stored")
 
-    def replace(
-        self,
-        rows: DataFrame,
-        *,
-        operation: str = "REPLACE",
-        marks: Marks | None = None,
-        check: Check | None = None,
-        counts: Counts | None = None,
-    ) -> Version:
-        """Swap the whole content for `rows`."""
-        with self.lock:
-            return self._write(rows, self._buckets_wanted(), None, operation, marks, check, counts)
-
-    def update(
-        self,
-        touching: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        *,
-        marks: Marks | None = None,
-        counts: Counts | None = None,
-    ) -> Version:
-        """Replace the stored rows of the keys in `touching` by what `combine` makes of them.
-
-        `combine` may be handed rows of other keys too and must return those unchanged.
-        """
-        with self.lock:
-            buckets = self._buckets_wanted()
-            if buckets == 1 or buckets != self.buckets:
-                return self._write(combine(self.read()), buckets, None, "MERGE", marks, None, counts)
-
-            # Matching on hashes, unlike on the keys themselves, also finds the rows whose key is null.
-            keys = self._fit(touching.select(*self.keys))
-            hashes = keys.selectExpr(f"{self._key_hash} AS {_KEY_HASH}").distinct().persist()
-            try:
-                in_buckets = hashes.selectExpr(f"pmod({_KEY_HASH}, {buckets})").distinct()
-                touched = [str(row[0]) for row in in_buckets.collect()]
-                stored = self.read_partitions(touched).withColumn(_KEY_HASH, F.expr(self._key_hash))
-                affected = lookup_join(stored, hashes, [_KEY_HASH], "left_semi").drop(_KEY_HASH)
-                others = lookup_join(stored, hashes, [_KEY_HASH], "left_anti").drop(_KEY_HASH)
-                rows = others.unionByName(combine(affected), allowMissingColumns=True)
-                return self._write(rows, buckets, touched, "MERGE", marks, None, counts)
-            finally:
-                hashes.unpersist()
-
-    def _buckets_wanted(self) -> int:
-        rows_per_bucket = int(self.spark.conf.get(ROWS_PER_BUCKET_SETTING, str(DEFAULT_ROWS_PER_BUCKET)))
-        needed = math.ceil(self.row_count / rows_per_bucket)
-        return min(needed, MAX_BUCKETS) if needed > 2 * self.buckets else self.buckets
-
-    def _write(
-        self,
-        rows: DataFrame,
-        buckets: int,
-        replaced: Collection[str] | None,
-        operation: str,
-        marks: Marks | None,
-        check: Check | None,
-        counts: Counts | None,
-    ) -> Version:
-        fitted = self._fit(rows)
-        if buckets == 1:
-            folder, written = self._stage(fitted, check)
-            staged = {"0": folder}, written
-        else:
-            staged = self._stage_partitions(fitted, f"pmod({self._key_hash}, {buckets})", check)
-        return self._swap(operation, fitted, staged, replaced, {**resolve_marks(marks), "buckets": buckets}, counts)
+    @property
+    def is_empty(self) -> bool:
+        return not self.exists or self._live().table_rows == 0
+
+    def read(self) -> DataFrame:
+        return self.content().where(self._shown_if).drop(*self._hidden)
+
+    def rows_of(self, keys: DataFrame) -> DataFrame:
+        """The part of `content` that equals some row of `keys` in all of its columns, null equalling null."""
+        if self.is_empty:
+            return self.read_folders([])
+        is_wanted = F.expr(same_values(keys.columns, "stored", "wanted"))
+        return self.content().alias("stored").join(keys.distinct().alias("wanted"), is_wanted, "left_semi")
+
+    def upsert(self, rows: DataFrame, *, marks: Marks | None = None, counts: Counts | None = None) -> Version:
+        """Let `rows` take the place of all stored rows with their keys. Without `counts`, all count as updates."""
+        with self.writing():
+            if self.is_empty:
+                return self.replace(rows, operation="MERGE", marks=marks, counts=counts)
+            fitted = self._fit(rows)
+            staged = self._stage(fitted.selectExpr("*", f"{self._next_version()}L AS {_WRITE}"))
+            changed, before = counts() if counts else {"rows_updated": staged.rows}, self._live().table_rows
+            table_rows = before + changed["rows_inserted"] if counts and before else None
+            staged = staged._replace(schema=fitted.schema)
+            return self._publish_append("MERGE", staged, marks, table_rows=table_rows, **changed)
+
+    def _content_of(self, version: Version) -> DataFrame:
+        if OPEN not in version.folders:
+            return super()._content_of(version)
+        columns = f"{version.columns}, {_WRITE} BIGINT"
+        upserted = self._scan([version.folders[OPEN]], columns)
+        latest = upserted.groupBy(*quote_all(self.keys)).agg(F.max(_WRITE).alias(_WRITE)).alias("latest")
+        stored = self._scan(version.folders.values(), columns).alias("stored")
+        return stored.join(latest, F.expr(self._is_superseded), "left_anti").drop(_WRITE)
+
+    def _register(self) -> None:
+        super()._register()
+        shown, keys = name_list(name for name in self.schema.names if name not in self._hidden), name_list(self.keys)
+        latest = f"SELECT {keys}, max({_WRITE}) AS {_WRITE} FROM {self.stored_name} WHERE {_WRITE} > 0 GROUP BY {keys}"
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {self.full_name} {self._comment_clause()} AS "
+            f"SELECT {shown} FROM {self.stored_name} AS stored ANTI JOIN ({latest}) AS latest ON {self._is_superseded} "
+            f"WHERE {self._shown_if}"
+        )
+
+    def _stored_columns(self) -> str:
+        return f"{_WRITE} BIGINT, {self._live().columns}"
 
     def _options(self) -> dict[str, Any]:
-        return {"keys": self.keys}
+        return {"keys": self.keys, "shown_if": self._shown_if, "hidden": self._hidden}

@@ -9,23 +9,28 @@ from typing import TYPE_CHECKING, Any
 from pyspark.sql import DataFrame
 
 from brookmill.sqltext import literal
+from brookmill.storage import escape_glob
 
 if TYPE_CHECKING:
     from brookmill.tables.warehouse import Warehouse
 
+LOGS_FOLDER = "logs.d"
+
 
 class LogTable:
-    """A JSON catalog table with one file per update. Recording an update a second time changes nothing."""
+    """A JSON catalog table with one file per update. Recording an update a second time changes nothing.
+
+    Without `columns`, they are inferred from the updates so far.
+    """
 
-    def __init__(self, warehouse: Warehouse, name: str, columns: str):
+    def __init__(self, warehouse: Warehouse, name: str, columns: str | None = None):
         self.spark = warehouse.spark
         self.full_name = warehouse.qualify(name)
-        self.location = f"{warehouse.root}/{name}"
-        self._storage = warehouse.storage
+        self.location = f"{warehouse.root}/{LOGS_FOLDER}/{name}"
+        self._columns, self._storage = columns, warehouse.storage
         self._storage.make_folder(self.location)
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.full_name} ({columns}) USING json LOCATION {literal(self.location)}"
-        )
+        definition = f"{self.full_name} ({columns})" if columns else self.full_name
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {definition} USING json LOCATION {literal(self.location)}")
 
     def record(self, update: str, rows: Iterable[Mapping[str, Any]]) -> None:
         """Add the rows of the update with this name, unless they are there already."""
@@ -35,4 +40,4 @@ class LogTable:
             self.spark.catalog.refreshTable(self.full_name)
 
     def read(self) -> DataFrame:
-        return self.spark.table(self.full_name)
+        return self.spark.read.json(escape_glob(self.location), self._columns)

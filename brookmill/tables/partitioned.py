@@ -1,168 +1,69 @@
-"""Tables with one live folder per partition, so that a write costs only the partitions it touches."""
+"""A table with one live folder per partition, so that a rewrite costs only the partitions it touches."""
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable
+from collections.abc import Collection
 from typing import TYPE_CHECKING, Any
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brookmill.sqltext import literal, quote
-from brookmill.tables.base import Check, Counts, Marks, StoredTable, TableError
+from brookmill.sqltext import quote
+from brookmill.tables.base import OPEN, Counts, Staged, TableError
 from brookmill.tables.history import Version
+from brookmill.tables.plain import Table
 
 if TYPE_CHECKING:
     from brookmill.tables.warehouse import Warehouse
 
-_FOLDER_COLUMN = "table_partition"
-# The name that Spark gives the partition of null and empty values.
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
-
-class MultiFolderTable(StoredTable):
-    """A partitioned catalog table. `read` always sees one version; readers by name see partitions switch in turn."""
-
-    partition_column: str
-
-    def read_partitions(self, partitions: Iterable[str]) -> DataFrame:
-        """The live rows of the named partitions. No other folder is even listed."""
-        folders = self._live().folders
-        return self._scan([folders[name] for name in partitions if name in folders], self.schema)
-
-    def _stage_partitions(self, rows: DataFrame, partition: str, check: Check | None) -> tuple[dict[str, str], int]:
-        """Write one folder per value of the SQL expression `partition`.
-
-        Rebalancing gathers small partitions into few files and spreads a large one over many tasks.
-        """
-        spread = rows.withColumn(_FOLDER_COLUMN, F.expr(partition)).hint("rebalance", _FOLDER_COLUMN)
-        folder, written = self._stage(spread, check, partition_by=_FOLDER_COLUMN)
-        prefix = f"{_FOLDER_COLUMN}="
-        names = [name for name in self.storage.names(f"{self.location}/{folder}") if name.startswith(prefix)]
-        return {unquote(name.removeprefix(prefix)): f"{folder}/{name}" for name in names}, written
-
-    def _swap(
-        self,
-        operation: str,
-        rows: DataFrame,
-        staged: tuple[dict[str, str], int],
-        replaced: Collection[str] | None,
-        marks: Marks | None,
-        counts: Counts | None,
-    ) -> Version:
-        """Publish staged partitions in place of those in `replaced`, or of all if that is None."""
-        folders, written = staged
-        live = self.current.folders if self.current else {}
-        kept = {} if replaced is None else {name: folder for name, folder in live.items() if name not in replaced}
-        if clash := kept.keys() & folders.keys():
-            raise TableError(f"Rows for partition {min(clash)} of {self.full_name} would hide the stored ones.")
-        kept_rows = self.row_count - self.read_partitions(replaced).count() if kept else 0
-        table_rows = kept_rows + written
-        changed = counts() if counts else {"rows_inserted": max(table_rows - self.row_count, 0)}
-        return self._publish(operation, rows.schema, kept | folders, table_rows=table_rows, marks=marks, **changed)
-
-    def _empty_folders(self) -> dict[str, str]:
-        self.storage.make_folder(f"{self.location}/data")
-        return {}
-
-    def _catalog_layout(self) -> str:
-        partition = quote(self.partition_column)
-        added = "" if self.partition_column in self.schema.names else f", {partition} INT"
-        return (
-            f"({self._live().columns}{added}) USING parquet PARTITIONED BY ({partition}) "
-            f"LOCATION {literal(f'{self.location}/data')}"
-        )
-
-    def _point_catalog(self, listed: Version | None) -> None:
-        before, after = listed.folders if listed else {}, self._live().folders
-        alter = f"ALTER TABLE {self.full_name}"
-
-        def partition(name: str) -> str:
-            value = "NULL" if name == _NULL_PARTITION else literal(name)
-            return f"PARTITION ({quote(self.partition_column)} = {value})"
-
-        def location(name: str) -> str:
-            return f"LOCATION {literal(f'{self.location}/{after[name]}')}"
-
-        if added := [f"{partition(name)} {location(name)}" for name in after if name not in before]:
-            self.spark.sql(f"{alter} ADD IF NOT EXISTS {' '.join(added)}")
-        for name in after:
-            if name in before and before[name] != after[name]:
-                self.spark.sql(f"{alter} {partition(name)} SET {location(name)}")
-        if dropped := [partition(name) for name in before if name not in after]:
-            self.spark.sql(f"{alter} DROP IF EXISTS {', '.join(dropped)}")
-
-
-class PartitionedTable(MultiFolderTable):
-    """A table kept by the values of one column that has few of them, such as a month."""
+PARTITION = "table_partition"
+
+
+class PartitionedTable(Table):
+    """A table kept by the values of one column that has few of them, such as a month.
+
+    Every file holds one partition. Appended files wait in the open folder until the next rewrite takes them in.
+
+    Attributes:
+        partition_name: SQL for the name of a row's partition. A value that is unsafe in a path is given in hexadecimal.
+    """
 
     def __init__(self, warehouse: Warehouse, name: str, partition_column: str, comment: str | None = None):
         self.partition_column = partition_column
-        self._partition = f"coalesce(nullif(CAST({quote(partition_column)} AS STRING), ''), '{_NULL_PARTITION}')"
+        text = f"nvl(CAST({quote(partition_column)} AS STRING), '')"
+        self.partition_name = rf"IF({text} RLIKE r'\A[a-z0-9_.-]+\z', {text}, '~' || hex({text}))"
         super().__init__(warehouse, name, comment)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The names of the partitions that `rows` belong to."""
-        return [row[0] for row in rows.selectExpr(self._partition).distinct().collect()]
-
-    def replace(
-        self,
-        rows: DataFrame,
-        partitions: Collection[str] | None = None,
-        *,
-        operation: str = "REPLACE",
-        marks: Marks | None = None,
-        check: Check | None = None,
-        counts: Counts | None = None,
-    ) -> Version:
-        """Swap the content of `partitions`, by default all, for `rows`. The files of other partitions stay."""
-        with self.lock:
-            fitted = self._fit(rows)
-            staged = self._stage_partitions(fitted, self._partition, check)
-            return self._swap(operation, fitted, staged, partitions, marks, counts)
+        return [row[0] for row in rows.selectExpr(self.partition_name).distinct().collect()]
+
+    def read_partitions(self, partitions: Collection[str]) -> DataFrame:
+        """The live rows of the named partitions. The folders of the others are not even listed."""
+        appended = self.read_folders([OPEN]).where(F.expr(self.partition_name).isin(list(partitions)))
+        return self.read_folders(partitions).union(appended)
+
+    def replace_partitions(self, rows: DataFrame, partitions: Collection[str], counts: Counts = dict) -> Version:
+        """Swap the content of `partitions` for `rows`. The files of others stay, unless they were appended to."""
+        with self.writing():
+            waiting = {*self.partitions_of(self.read_folders([OPEN]))}.difference(partitions)
+            replaced = {*partitions, *waiting, OPEN}
+            staged = self._stage(self._fit(rows).unionByName(self.read_partitions(waiting), allowMissingColumns=True))
+            kept, written = self._folders_but(replaced), self._folders_of(staged)
+            if clash := kept.keys() & written.keys():
+                raise TableError(f"Rows for partition {min(clash)} of {self.full_name} would hide the stored ones.")
+            table_rows = self.row_count - self.read_folders(replaced).count() + staged.rows
+            return self._publish("MERGE", staged.schema, kept | written, table_rows=table_rows, **counts())
+
+    def _lay_out(self, rows: DataFrame, arranged: bool) -> tuple[DataFrame, str | None]:
+        """Arranged rows bring their `PARTITION`. Others are rebalanced, which gathers small ones and splits large."""
+        if arranged:
+            return rows, PARTITION
+        return rows.withColumn(PARTITION, F.expr(self.partition_name)).hint("rebalance", PARTITION), PARTITION
+
+    def _folders_of(self, staged: Staged) -> dict[str, str]:
+        names = (name for name in self.storage.names(f"{self.location}/{staged.folder}") if name.startswith(PARTITION))
+        return {name.removeprefix(f"{PARTITION}="): f"{staged.folder}/{name}" for name in names}
 
     def _options(self) -> dict[str, Any]:
         return {"partition_column": self.partition_column}
-
-
-class LoadTable(MultiFolderTable):
-    """An append-only table in which each load is a partition that appears whole or not at all.
-
-    Batch jobs and streams can share one, which they cannot do with a table that a file sink writes.
-    """
-
-    partition_column = "load_version"
-
-    def append(
-        self, rows: DataFrame, *, add_columns: bool = False, marks: Marks | None = None, check: Check | None = None
-    ) -> Version:
-        """Add `rows` as one load, matching columns by name. Earlier loads read null in columns that are added."""
-        with self.lock:
-            fitted = self._fit(rows, add_columns=add_columns)
-            folder, written = self._stage(fitted, check)
-            folders = dict(self.current.folders) if self.current else {}
-            if written:
-                folders[str(self._next_version())] = folder
-            else:
-                self.storage.remove_own(f"{self.location}/{folder}")
-            table_rows = self.row_count + written
-            return self._publish(
-                "APPEND", fitted.schema, folders, table_rows=table_rows, rows_inserted=written, marks=marks
-            )
-
-    def replace(
-        self,
-        rows: DataFrame,
-        loads: Collection[str] | None = None,
-        *,
-        operation: str = "REPLACE",
-        marks: Marks | None = None,
-        check: Check | None = None,
-        counts: Counts | None = None,
-    ) -> Version:
-        """Swap the given `loads`, by default all, for a single one that holds `rows`."""
-        with self.lock:
-            fitted = self._fit(rows)
-            folder, written = self._stage(fitted, check)
-            return self._swap(operation, fitted, ({str(self._next_version()): folder}, written), loads, marks, counts)

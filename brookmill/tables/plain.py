@@ -1,41 +1,22 @@
-"""Tables that keep all their rows in one folder."""
+"""The ordinary table: batch jobs and streams append to it, streams follow it, and it can be replaced as a whole."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
-
-from brookmill.sqltext import literal
-from brookmill.tables.base import Check, Counts, Marks, StoredTable, TableError
-from brookmill.tables.history import Version
-
-WHOLE = "all"
+from typing import Any
 
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
-class _SingleFolderTable(StoredTable):
-    def stream(self, **options: str) -> DataFrame:
-        """Read the table by name as a stream: first its stored rows, then whatever is appended."""
-        return self.spark.readStream.options(**options).table(self.full_name)
-
-    def _empty_folders(self) -> dict[str, str]:
-        folder = self._new_folder()
-        self.storage.make_folder(f"{self.location}/{folder}")
-        return {WHOLE: folder}
-
-    def _catalog_layout(self) -> str:
-        return f"({self._live().columns}) USING parquet LOCATION {literal(self.live_folders[0])}"
-
-    def _point_catalog(self, listed: Version | None) -> None:
-        if listed and listed.folders != self._live().folders:
-            self.spark.sql(f"ALTER TABLE {self.full_name} SET LOCATION {literal(self.live_folders[0])}")
+from brookmill.tables.base import OPEN, Check, Marks, StoredTable, TableError
+from brookmill.tables.history import Version
 
 
-class Table(_SingleFolderTable):
-    """A table that takes inserts and can be replaced as a whole."""
+class Table(StoredTable):
+    """Each append appears whole or not at all, so one that raises has added no rows."""
 
     def create_as(self, rows: DataFrame) -> bool:
         """Create and fill the table, taking its schema from `rows`. If it exists, do nothing and return False."""
-        with self.lock:
+        with self.writing():
             if self.exists:
                 return False
             self.replace(rows, operation="CREATE")
@@ -45,61 +26,51 @@ class Table(_SingleFolderTable):
         """Append `rows`, matching columns by position or by name. Columns that a named insert omits are null.
 
         Numbers are widened. Surplus columns and text for a numeric column are refused before anything is written.
-        This is Spark's own insert into the live folder, which is what lets a stream follow the table.
         """
-        with self.lock:
-            before = self._live()
-            written = Observation()
-            fitted = self._fit(rows, add_columns=False) if by_name else rows
-            fitted.observe(written, F.expr("count(1) AS rows")).write.insertInto(self.full_name)
-            added = written.get["rows"]
-            return self._publish(
-                "INSERT", self.schema, before.folders, table_rows=before.table_rows + added, rows_inserted=added
-            )
+        with self.writing():
+            names = self.schema.names
+            if not by_name and len(rows.columns) != len(names):
+                raise TableError(f"Table {self.full_name} has {len(names)} columns, not {len(rows.columns)}.")
+            return self.append(rows if by_name else rows.toDF(*names), operation="INSERT")
 
-    def replace(
+    def append(
         self,
         rows: DataFrame,
         *,
-        operation: str = "REPLACE",
+        add_columns: bool = False,
+        skip_empty: bool = False,
+        operation: str = "APPEND",
         marks: Marks | None = None,
         check: Check | None = None,
-        counts: Counts | None = None,
     ) -> Version:
-        """Swap the table's content for `rows`, which may be computed from the table itself."""
-        with self.lock:
-            if self.exists and self.storage.exists(self._followed_flag):
-                raise TableError(f"A stream follows {self.full_name}, so rows can only be appended to it.")
-            fitted = self._fit(rows)
-            folder, written = self._stage(fitted, check)
-            changed = counts() if counts else {"rows_inserted": written}
-            return self._publish(operation, fitted.schema, {WHOLE: folder}, table_rows=written, marks=marks, **changed)
+        """Add `rows`, matching columns by name. Earlier rows read null in columns that are added.
 
-    def stream(self, **options: str) -> DataFrame:
-        """Read the table as a stream. It is append-only from then on, since a stream cannot follow a rewrite."""
-        with self.lock:
-            self._live()
-            if not self.storage.exists(self._followed_flag):
-                self.storage.create_text(self._followed_flag, "")
-        return super().stream(**options)
-
-    @property
-    def _followed_flag(self) -> str:
-        return f"{self.location}/followed_by_stream"
-
-
-class SinkTable(_SingleFolderTable):
-    """A table that one stream appends to through Spark's exactly-once file sink, and that others can follow.
+        With `skip_empty`, a write of no rows to an existing table leaves no entry in the history.
+        """
+        with self.writing():
+            staged = self._stage(self._fit(rows, add_columns=add_columns), check)
+            if skip_empty and self.exists and not staged.rows:
+                self.storage.remove_own(f"{self.location}/{staged.folder}")
+                return self._live()
+            table_rows = self.row_count + staged.rows
+            return self._publish_append(operation, staged, marks, table_rows=table_rows, rows_inserted=staged.rows)
 
-    Readers see only the files in the sink's own log, so the table takes no other kind of write.
-    """
+    def stream(self, **options: str) -> DataFrame:
+        """The stored rows and then all appends, as a stream. The table is append-only from then on."""
+        with self.writing():
+            if OPEN not in self._live().folders:
+                self._publish("FOLLOW", self.schema, self._with_open_folder(self.folders), table_rows=self.row_count)
+            if not self.is_followed:
+                self.storage.create_text(f"{self.location}/followed_by_stream", "")
+        return self.spark.readStream.options(**options).table(self.full_name)
 
     @property
-    def row_count(self) -> int:
-        return self.read().count() if self.exists else 0
+    def is_followed(self) -> bool:
+        return self.storage.exists(f"{self.location}/followed_by_stream")
 
-    def read(self) -> DataFrame:
-        """The rows that the stream has committed so far."""
-        self._live()
-        self.spark.catalog.refreshTable(self.full_name)
-        return self.spark.table(self.full_name)
+    def _publish(
+        self, operation: str, schema: StructType, folders: dict[str, str], marks: Marks | None = None, **details: Any
+    ) -> Version:
+        if self.folders.items() - folders.items() and self.is_followed:
+            raise TableError(f"A stream follows {self.full_name}, so rows can only be appended to it.")
+        return super()._publish(operation, schema, folders, marks, **details)

@@ -15,16 +15,14 @@ from brookmill.sqltext import literal, quote
 from brookmill.storage import NumberedRecords, Storage
 from brookmill.tables.base import StoredTable, TableError
 from brookmill.tables.keyed import KeyedTable
-from brookmill.tables.log import LogTable
-from brookmill.tables.partitioned import LoadTable, PartitionedTable
-from brookmill.tables.plain import SinkTable, Table
+from brookmill.tables.log import LOGS_FOLDER, LogTable
+from brookmill.tables.partitioned import PartitionedTable
+from brookmill.tables.plain import Table
 
 Clock = Callable[[], datetime]
 AnyTable = TypeVar("AnyTable", bound=StoredTable)
 
-_KINDS = {kind.__name__: kind for kind in (Table, SinkTable, LoadTable, PartitionedTable, KeyedTable)}
-# Stands for the database in a saved view, since a later session may choose another name for it.
-_OWN_DATABASE = "<database>."
+_KINDS = {kind.__name__: kind for kind in (Table, PartitionedTable, KeyedTable)}
 
 
 def system_clock() -> datetime:
@@ -59,20 +57,12 @@ class Warehouse:
         return f"{self.root}/_checkpoints/{stream_name}"
 
     def table(self, name: str, comment: str | None = None, location: str | None = None) -> Table:
-        """A table for inserts and whole rewrites, stored under `root` or at `location`."""
+        """A table for appends and whole rewrites, stored under `root` or at `location`."""
         return self._get(Table, name, comment=comment, location=location)
 
-    def sink_table(self, name: str, comment: str | None = None) -> SinkTable:
-        """A table for one stream to append to and others to follow."""
-        return self._get(SinkTable, name, comment=comment)
-
-    def load_table(self, name: str, comment: str | None = None) -> LoadTable:
-        """An append-only table that batch jobs and streams can share."""
-        return self._get(LoadTable, name, comment=comment)
-
-    def keyed_table(self, name: str, keys: Sequence[str], comment: str | None = None) -> KeyedTable:
-        """A table for frequent updates by `keys`."""
-        return self._get(KeyedTable, name, keys=keys, comment=comment)
+    def keyed_table(self, name: str, keys: Sequence[str], comment: str | None = None, **view: Any) -> KeyedTable:
+        """A table for frequent updates by `keys`. See `KeyedTable` for what `view` can keep from readers."""
+        return self._get(KeyedTable, name, keys=keys, comment=comment, **view)
 
     def partitioned_table(self, name: str, partition_column: str, comment: str | None = None) -> PartitionedTable:
         """A table that is rewritten one partition at a time."""
@@ -80,9 +70,7 @@ class Warehouse:
 
     def log_table(self, name: str, columns: str) -> LogTable:
         """A table for a few figures per update."""
-        table = LogTable(self, name, columns)
-        self._remember("logs", {"name": name, "columns": columns})
-        return table
+        return LogTable(self, name, columns)
 
     def open(self, name: str) -> StoredTable:
         """An existing table, as the kind of table that it was created as."""
@@ -98,37 +86,16 @@ class Warehouse:
         """The tables under `root` that `open` can open."""
         return [name for name in self.storage.names(self.root) if self.storage.exists(self._history(name).folder)]
 
-    def define_view(self, name: str, query: str, comment: str) -> None:
-        """Name a SQL query over tables of this warehouse. The view stores no rows and always shows their latest."""
-        database = f"{quote(self.database)}."
-        bound = query.replace(_OWN_DATABASE, database)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualify(name)} COMMENT {literal(comment)} AS {bound}")
-        self._remember("views", {"name": name, "query": query.replace(database, _OWN_DATABASE), "comment": comment})
-
     def attach(self) -> Self:
-        """Make all tables and views known to this session's catalog, so that SQL can use them."""
+        """Make all tables known to this session's catalog, so that SQL can use them."""
         for name in self.table_names():
             self.open(name)
-        for log in self._remembered("logs").values():
-            self.log_table(**log)
-        for view in self._remembered("views").values():
-            self.define_view(**view)
+        logs = f"{self.root}/{LOGS_FOLDER}"
+        for name in self.storage.names(logs) if self.storage.exists(logs) else []:
+            if any(file.endswith(".json") for file in self.storage.names(f"{logs}/{name}")):
+                LogTable(self, name)
         return self
 
-    def _remember(self, kind: str, definition: dict[str, str]) -> None:
-        """Save the definition of something that has no history to be reopened from."""
-        with self._lock:
-            if self._remembered(kind).get(definition["name"]) != definition:
-                records = self._definitions(kind)
-                records.write(records.count(), definition)
-
-    def _remembered(self, kind: str) -> dict[str, dict[str, str]]:
-        records = self._definitions(kind)
-        return {definition["name"]: definition for definition in map(records.read, range(records.count()))}
-
-    def _definitions(self, kind: str) -> NumberedRecords:
-        return NumberedRecords(self.storage, f"{self.root}/_definitions/{kind}")
-
     def _history(self, name: str) -> NumberedRecords:
         return NumberedRecords(self.storage, f"{self.root}/{name}/history")
 

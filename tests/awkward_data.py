@@ -125,6 +125,40 @@ ROWS = {
             ("c.json", 10): ['{"channel":"k \\"n\\"","discount":0.25,"sale_date":"2024-02-30T10:00:00Z"}', "{}"],
         }
     ),
+    "sales_repairs": [
+        ("b.json", "[1]", '{"sale_id":"still text"}', 2),
+        ("b.json", "[1]", '{"sale_id":9,"note":{"a":1,"a":2}}', 7),
+        *[("b.json", "[1]", '{"sale_id":"x","sale_id":8}', 7)] * 2,
+        ("b.json", '{"sale_id":1} x', "", 2),
+        ("a b+.json", '{"sale_id":1,"quantity":2147483648', '{"quantity":2}', 4),
+        ("a b+.json", '{"sale_id":1,"quantity":2147483648', '{"quantity":1}', 10),
+        ("c.json", "{}", '{"sale_id":7}', 10),
+        (None, "[1]", "{}", 1),
+        ("c.json", None, None, 1),
+    ],
+    "book_change_lines": _lines(
+        {
+            ("early.json", 2): [
+                '{"book_id":1,"row_time":"2024-01-02T00:00:00Z","title":7,"price":5,"Publisher":"Other"}',
+                '{"book_id":2,"row_time":"2024-01-05T00:00:00Z","row_status":"DELETE"}',
+                '{"book_id":"3","row_time":"2024-01-05T00:00:00Z"}',
+                " ",
+                '{"book_id":4,"title":"cut',
+            ],
+            ("wider.json", 7): [
+                '{"edition":9,"book_id":1,"row_time":"2024-01-03T02:00:00+02:00","publisher":"A","price":0.25}',
+                ' {"edition":2,"book_id":1,"row_time":"2024-01-03T00:00:00Z","publisher":"B","price":0.25} ',
+                '{"book_id":2,"row_time":"2024-01-04T00:00:00Z","title":"Stale","price":12345678.9}',
+            ],
+            ("widest.json", 10): [
+                '{"book_id":5,"row_time":"2024-01-01T00:00:00Z","edition":1,"edition":1.5,"price":"n/a"}',
+                '{"book_id":6,"row_time":"2024-02-30T00:00:00Z","edition":"2nd","title":"x","title":null}',
+                '{"size":{"h":2.5,"w":3},"tags":["é",null],"stock_code":9007199254740993}',
+                '{"size":{"h":2,"w":null},"tags":[],"source_file":"mine","":1}',
+                "{}",
+            ],
+        }
+    ),
     "iot_devices": [
         (1, "", 1, 1, 1.0),
         (1, None, 2, 2, 2.0),

@@ -6,15 +6,15 @@ from pathlib import Path
 
 import pytest
 from duckdb import DuckDBPyConnection
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from brookmill import Warehouse, build_session
 from brookmill.schemas import as_struct
 from brookmill.session import small_frame, unique_name
 from brookmill.skew import ROWS_PER_TASK_SETTING
-from brookmill.tables.keyed import ROWS_PER_BUCKET_SETTING
 from tests.awkward_data import write_awkward_datasets
 from tests.compare import open_datasets
+from tests.helpers import physical_plan
 
 
 @pytest.fixture(scope="session")
@@ -93,11 +93,23 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def written(monkeypatch: pytest.MonkeyPatch) -> list[tuple[str, str]]:
+    """The folder and the physical plan of every Parquet write that the test makes."""
+    writes, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer: DataFrameWriter, path: str, *args: object, **options: object) -> None:
+        writes.append((path, physical_plan(writer._df)))
+        write(writer, path, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return writes
+
+
 @pytest.fixture
 def as_if_large(configure: Callable[[str, object], None]) -> None:
-    """Makes a few rows take the paths meant for billions: split hot keys, many buckets and no broadcasts."""
+    """Makes a few rows take the paths meant for billions: split hot keys and no broadcasts."""
     configure(ROWS_PER_TASK_SETTING, 4)
-    configure(ROWS_PER_BUCKET_SETTING, 5)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
 
 

@@ -2,11 +2,12 @@ import random
 from collections import defaultdict
 from datetime import UTC, datetime, timedelta
 from itertools import pairwise
+from urllib.parse import unquote
 
 import pytest
 
 from brookmill.operators.describe import describe_columns, profile_table
-from brookmill.operators.expiry import abandoned_folders, expire, expired_files, retention_report
+from brookmill.operators.expiry import expire, expire_tables, expired_files, file_states, retention_report
 from brookmill.operators.layout import cluster, compact, file_totals
 from brookmill.tables import TableError
 from tests.compare import assert_rows, mean_share_spanned, rows_of
@@ -38,17 +39,37 @@ def test_compaction_keeps_the_rows_and_meets_the_target_size(warehouse, spark):
 
 
 def test_compaction_rewrites_only_what_is_small(warehouse, spark):
-    table = warehouse.load_table("numbers")
-    for rows in (50_000, 1, 2):
+    table = warehouse.table("numbers")
+    table.create_as(spark.range(50_000, numPartitions=1))
+    for rows in (1, 2):
         table.append(spark.range(rows, numPartitions=1))
     large = table.live_folders[0]
     compact(table, target_file_bytes=100_000)
     after = table.live_folders
-    assert len(after) == 2 and large in after
+    assert len(after) == 2 and large in after and file_totals(table).file_count == 2
     compact(table, target_file_bytes=100_000)
     assert table.live_folders == after and spark.table(table.full_name).count() == table.row_count == 50_003
 
 
+def test_only_partitions_written_since_the_last_upkeep_are_laid_out(warehouse, spark):
+    table = warehouse.partitioned_table("orders", "month")
+    rows = spark.range(3_000).selectExpr("id * 37 % 1000 AS n", "IF(id < 2900, 'jan', IF(id < 2950, 'feb', NULL)) month")
+    table.append(rows)
+    cluster(table, ["n"])
+    before = table.folders
+    table.append(rows.where("month = 'jan'"))
+    with failing_writes_to("orders"):
+        cluster(table, ["n"])
+    cluster(table, ["n"], target_file_bytes=5_000)
+
+    assert [name for name in table.folders if table.folders[name] != before[name]] == ["jan"]
+    january = [file for file in rows_by_file(table) if file[0][1] == "jan"]
+    assert len(january) > 1 and sum(january, []) == sorted(sum(january, []))
+    assert spark.table(table.full_name).count() == table.row_count == 5_900
+    tidy = table.folders
+    assert compact(table).folders == cluster(table, ["n"]).folders == tidy
+
+
 def test_clustering_by_one_column_gives_consecutive_ranges(warehouse, spark):
     table = warehouse.table("numbers")
     table.create_as(spark.range(1_000).selectExpr("id * 37 % 200 AS n"))
@@ -80,9 +101,12 @@ def test_upkeep_of_an_empty_table_is_harmless(warehouse):
     assert table.read().count() == 0 and expire(table).removed == []
 
 
-def test_files_of_a_sink_table_are_not_rewritten(warehouse):
-    with pytest.raises(TableError, match="SinkTable"):
-        compact(warehouse.sink_table("bronze").create("n INT"))
+def test_files_that_a_stream_follows_are_not_rewritten(warehouse, spark):
+    table = warehouse.table("bronze")
+    table.append(spark.range(9))
+    table.stream()
+    with pytest.raises(TableError, match="stream follows"):
+        compact(table)
 
 
 @pytest.fixture
@@ -111,25 +135,38 @@ def test_expiry_counts_from_when_a_version_was_superseded(versions):
     assert versions.read().count() == 4
 
 
-def test_folders_of_earlier_runs_are_reported_and_left(versions, reopen):
-    outcome = expire(reopen().open("staff"), timedelta(0))
-    assert outcome.removed == [] and len(outcome.left) == 3
-    assert all(local_path(folder).exists() for folder in outcome.left)
+def test_files_of_earlier_runs_are_reported_and_left(versions, reopen):
+    later = reopen()
+    outcome = expire(later.open("staff"), timedelta(0))
+    assert outcome.removed == [] and outcome.left.where("startswith(reason, 'not permitted')").count() == 3
+
+    for _ in range(2):
+        report = expire_tables(later, timedelta(hours=48), START + timedelta(days=4))
+        figures = report.selectExpr("table_name", "state", "row_count", "bytes_left / bytes_before")
+        assert_rows(figures, [("staff", "expired", 1, 1.0), ("staff", "retained", 5, 1.0), ("staff", "live", 4, 1.0)])
+    ((_, path, size, _),) = rows_of(later.open("expired_files_left").read())
+    assert local_path(unquote(path)).stat().st_size == size and versions.read_version(0).count() == 1
+
+
+def test_expiry_of_all_tables_frees_what_its_own_run_wrote(versions):
+    report = expire_tables(versions.warehouse, timedelta(0), START + timedelta(days=4))
+    figures = report.selectExpr("state", "row_count", "bytes_before > 0", "bytes_left > 0")
+    assert_rows(figures, [("expired", 6, True, False), ("retained", 0, False, False), ("live", 4, True, True)])
+    assert_rows(file_states(versions).select("state"), [("live",)])
 
 
-def test_folder_of_a_broken_write_is_reported_once_another_write_took_its_place(versions, spark):
+def test_files_of_a_broken_write_are_reported_as_unpublished(versions, spark):
     with failing_writes_to("staff"):
-        versions.replace(spark.range(7))
-    assert abandoned_folders(versions) == []
+        versions.replace(spark.range(7, numPartitions=1))
     versions.replace(spark.range(8))
-    (abandoned,) = abandoned_folders(versions)
-    assert spark.read.parquet(abandoned).count() == 7
+    ((folder,),) = rows_of(file_states(versions).where("state = 'unpublished'").select("folder"))
+    assert spark.read.parquet(f"{versions.location}/{folder}").count() == 7
 
 
 def test_expiry_spares_partitions_that_are_still_live(warehouse, frame):
     table = warehouse.partitioned_table("orders", "month")
     table.replace(frame("id INT, month STRING", [(1, "jan"), (2, "feb")]))
-    table.replace(frame("id INT, month STRING", [(3, "feb")]), ["feb"])
+    table.replace_partitions(frame("id INT, month STRING", [(3, "feb")]), ["feb"])
     assert len(expire(table, timedelta(0)).removed) == 1
     assert_rows(table.read(), [(1, "jan"), (3, "feb")])
 

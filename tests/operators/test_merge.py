@@ -64,7 +64,7 @@ def test_merge_records_its_counts(warehouse, frame, stored, offered, counts):
     assert (version.rows_inserted, version.rows_updated, version.table_rows) == counts
 
 
-def test_empty_merge_into_a_bucketed_table_changes_nothing(warehouse, frame, as_if_large):
+def test_empty_merge_into_a_keyed_table_changes_nothing(warehouse, frame, as_if_large):
     table, rows = warehouse.keyed_table("devices", ["id"]), [(n, "a", 0) for n in range(30)]
     table.replace(frame(COLUMNS, rows))
     for _ in range(2):

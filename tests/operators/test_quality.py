@@ -10,7 +10,7 @@ POSITIVE = Rule("positive", "n > 0")
 
 
 def test_rules_are_counted_before_rows_are_dropped(warehouse, frame):
-    target = CheckedTable(warehouse.load_table("orders"), [HAS_ID, POSITIVE])
+    target = CheckedTable(warehouse.table("orders"), [HAS_ID, POSITIVE])
     assert_rows(target.totals(), [("orders", "has_id", "drop", 0, 0), ("orders", "positive", "warn", 0, 0)])
     assert target.append(frame(COLUMNS, ROWS)) == [
         RuleCount("has_id", "drop", 3, 2),
@@ -23,7 +23,7 @@ def test_rules_are_counted_before_rows_are_dropped(warehouse, frame):
 
 
 def test_hard_rule_rejects_the_whole_update(warehouse, frame, spark):
-    target = CheckedTable(warehouse.load_table("orders"), [Rule("has_id", "id IS NOT NULL", "fail")])
+    target = CheckedTable(warehouse.table("orders"), [Rule("has_id", "id IS NOT NULL", "fail")])
     target.append(frame(COLUMNS, ROWS[:1]))
     with pytest.raises(RuleViolationError, match="has_id") as error:
         target.append(frame(COLUMNS, ROWS[1:]))
@@ -41,4 +41,4 @@ def test_unusable_rules_are_refused(warehouse):
     with pytest.raises(ValueError, match="unknown action"):
         Rule("any", "true", "ignore")
     with pytest.raises(ValueError, match="own name"):
-        CheckedTable(warehouse.load_table("orders"), [HAS_ID, HAS_ID])
+        CheckedTable(warehouse.table("orders"), [HAS_ID, HAS_ID])

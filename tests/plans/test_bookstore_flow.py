@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException
 
 from brookmill.operators.describe import table_details
 from brookmill.plans.bookstore.base_tables import BaseTables
-from brookmill.plans.bookstore.flow import BookstoreFlow, books_sales_sql
+from brookmill.plans.bookstore.flow import BookstoreFlow, books_sales_sql, define_books_sales
 from brookmill.plans.customers.jobs import refresh_lookup
 from brookmill.plans.orders.enrichment import ingest_raw, raw_table
 from tests.compare import assert_rows
@@ -55,7 +55,7 @@ def assert_final_state(flow):
     assert_rows(flow.orders_cleaned.totals(), [("orders_cleaned", "valid_order_number", "drop", 3, 1)])
 
 
-def test_triggered_runs_resume_in_a_new_session(spark, reopen, tmp_path):
+def test_triggered_runs_resume_in_a_new_session(spark, reopen, tmp_path, written, any_size):
     first = BookstoreFlow(reopen(), land(tmp_path / "landing", FIRST))
     first.refresh()
     assert_rows(first.author_counts.read().drop("updated_time"), [("Ann", 1), ("Bo", 1)])
@@ -63,10 +63,12 @@ def test_triggered_runs_resume_in_a_new_session(spark, reopen, tmp_path):
     second = BookstoreFlow(reopen(), land(tmp_path / "landing", SECOND | NEW_CUSTOMER))
     second.refresh()
     assert_final_state(second)
+    assert not any("profile" in plan for folder, plan in written if "/orders_cleaned/" in folder)
     assert {data_type for _, data_type in second.books_bronze.read().dtypes} == {"string"}
     for table in (second.orders_raw, second.customers, second.orders_cleaned.table, second.author_counts):
         assert table_details(spark, table.full_name)["Comment"]
     attached = reopen().attach()
+    define_books_sales(attached)
     assert spark.table(attached.qualify("books_sales")).count() == 2
     assert spark.table(attached.qualify("orders_cleaned_metrics")).count() == 2
 
@@ -78,7 +80,7 @@ def test_continuous_run_starts_on_nothing_and_follows_the_files(spark, reopen, t
             land(tmp_path / "landing", files)
             job.catch_up()
         assert not job.await_termination(0.1)
-        assert sum(bool(outcome.removed) for outcome in flow.run_upkeep(timedelta(0))) == 4
+        assert sum(bool(outcome.removed) for outcome in flow.run_upkeep(timedelta(0))) == 5
         assert len(flow.orders_cleaned.table.live_folders) == 1
         assert_final_state(flow)
     assert not spark.streams.active
@@ -99,12 +101,14 @@ def test_sales_view_lets_spark_split_a_best_seller(spark, configure):
     assert len(sales.collect()) == 50_000 and "skew=true" in physical_plan(sales)
 
 
-def test_order_that_outgrows_the_inferred_types_keeps_its_raw_text(warehouse, tmp_path):
-    misfit = '{"order_id": 2, "total": 7.5}'
-    for name, line in (("1.json", '{"order_id": 1, "total": 7}'), ("2.json", misfit)):
-        ingest_raw(warehouse, land(tmp_path / "in", {name: line})).awaitTermination()
-    bronze = raw_table(warehouse).read().select("order_id", "total", "_corrupt_record")
-    assert_rows(bronze, [(1, 7, None), (2, None, misfit)])
+def test_bronze_keeps_later_fields_fractions_and_misfits(warehouse, tmp_path):
+    lines = ['{"order_id": 1, "total": 10}', '{"order_id": 2, "total": 10.5, "coupon": "X"}', '{"order_id": "K3"}']
+    for number, line in enumerate(lines):
+        ingest_raw(warehouse, land(tmp_path / "in", {f"{number}.json": line})).awaitTermination()
+    bronze = raw_table(warehouse).read().select("order_id", "total", "coupon", "_rescued", "increment_no")
+    assert_rows(bronze, [(1, 10.0, None, None, 1), (2, 10.5, "X", None, 2), (None, None, None, lines[2], 3)])
+    history = raw_table(warehouse).history().select("operation", "table_rows")
+    assert_rows(history, [("CREATE", 0), ("APPEND", 1), ("APPEND", 2), ("APPEND", 3)])
 
 
 def test_failed_lookup_refresh_leaves_the_earlier_table(spark, warehouse, tmp_path):

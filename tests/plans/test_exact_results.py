@@ -1,5 +1,7 @@
 """Every query whose result SQL can state is compared with DuckDB."""
 
+from itertools import pairwise
+
 import pytest
 
 from brookmill.plans.arrays import duckdb_sql as arrays_sql
@@ -24,7 +26,7 @@ from brookmill.plans.sales import duckdb_sql as sales_sql
 from brookmill.plans.sales import queries as sales
 from brookmill.plans.users import duckdb_sql as users_sql
 from brookmill.plans.users import queries as users
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, rows_of
 from tests.helpers import physical_plan
 
 EXPECTED = {
@@ -74,9 +76,10 @@ EXPECTED = {
 
 
 @pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, data_dir, duck, query):
+def test_query_matches_its_sql(spark, data_dir, duck, written, query):
     result = query(spark, data_dir)
-    assert not any(slow in physical_plan(result) for slow in ("EvalPython", "CartesianProduct", "NestedLoopJoin"))
+    plans = physical_plan(result) + "".join(plan for _, plan in written)
+    assert not [slow for slow in ("EvalPython", "CartesianProduct", "NestedLoopJoin") if slow in plans]
     assert_matches_sql(result, duck, EXPECTED[query])
 
 
@@ -105,3 +108,15 @@ def test_write_history_counts_each_write(spark, data_dir, duck):
 def test_table_profile_counts_the_nulls_of_each_column(spark, data_dir, duck):
     profile = orders.orders_table_profile(spark, data_dir).where("file_count > 0 AND size_bytes > 0")
     assert_matches_sql(profile.select("column_name", "null_count"), duck, orders_sql.NULLS_PER_COLUMN)
+
+
+def test_monthly_upkeep_keeps_the_rows_and_spares_quiet_months(spark, data_dir, duck):
+    report = orders.orders_monthly_optimize(spark, data_dir).where("files_after = 1 AND bytes_before > 0")
+    assert_matches_sql(report.drop("files_before", "bytes_before", "files_after"), duck, orders_sql.CONTENT_PER_MONTH)
+
+
+def test_merging_carries_on_after_the_target_is_clustered(spark, data_dir, duck):
+    devices = iot.iot_merge_target_optimize(spark, data_dir)
+    assert_matches_sql(devices.drop("file_no"), duck, iot_sql.DEVICES_AFTER_TWO_MERGES)
+    placed = sorted(rows_of(devices.select("file_no", "device_id").dropna()))
+    assert all(earlier[1] <= later[1] for earlier, later in pairwise(placed)) and placed[-1][0] >= 4

@@ -27,7 +27,8 @@ def test_inference_can_be_limited_to_text_and_completed_by_expected_columns(spar
     folder = land(tmp_path, {"a.json": '{"id": 1, "price": 2.50, "tags": null}'})
     assert_rows(read_files(spark, folder, FileFormat("json", infer_types=False)), [("1", "2.50", None)])
     completed = read_files(spark, folder, FileFormat("json", expected="id STRING, tags ARRAY<INT>"))
-    assert completed.dtypes == [("id", "bigint"), ("price", "double"), ("tags", "array<int>")]
+    assert completed.dtypes == [("id", "bigint"), ("tags", "array<int>"), ("price", "double")]
+    assert read_files(spark, folder, FileFormat("json", expected="id DOUBLE")).dtypes[0] == ("id", "double")
 
 
 def test_empty_folder_gives_no_schema(spark, tmp_path):

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from brookmill.sources.json_records import discover_fields, field_census, parse_lines, read_documents
+from brookmill.sources.json_records import field_census, parse_lines, read_documents
 from tests.compare import assert_rows
 from tests.helpers import land, physical_plan
 
@@ -25,6 +25,7 @@ def test_an_ill_typed_field_spoils_only_itself(frame):
         '{"at":"2024-03-01T10:00:00"}': (NOTHING, "at"),
         '{"at":"2024-02-30T10:00:00Z"}': (NOTHING, "at"),
         '{"at":1709287200}': (NOTHING, "at"),
+        '{"id":{"a":1,"a":2},"n":3}': ((None, 3, None, None, None), "id"),
         '{"note":5}': (NOTHING, "note"),
         '{"share":"0.5"}': (NOTHING, "share"),
         '{"ID":1,"n":null}': (NOTHING, None),
@@ -93,18 +94,3 @@ def test_census_tells_kinds_apart_as_written(frame):
             ('q" r', "string", 2),
         ],
     )
-
-
-def test_new_fields_take_their_commonest_kind_and_spelling(frame):
-    lines = [
-        '{"ID":1,"off":0,"via":"web","later":null}',
-        '{"off":5,"via":"app","tags":[1]}',
-        '{"off":"n/a","Via":7,"via":"x"}',
-    ]
-    found = discover_fields(frame("line STRING", [(line,) for line in lines]), "line", ["id"])
-    assert found.simpleString() == "struct<via:string,off:double,tags:variant>"
-
-
-def test_new_field_is_found_even_if_its_name_ends_like_a_known_one(frame):
-    lines = frame("line STRING", [('{"id":1}',), ('{"old_id" : 1}',), ('{"a\\"id":1}',), ('{"axb":1}',)])
-    assert sorted(discover_fields(lines, "line", ["id", "a.b"]).names) == ['a"id', "axb", "old_id"]

@@ -1,10 +1,13 @@
 """The ragged and ill-typed CSV lines here are made up for the tests."""
 
+import gzip
+
 import pytest
 
 from brookmill.operators.layout import compact
-from brookmill.sources.csv_files import CsvFormat
-from brookmill.sources.files import SOURCE_FILE, FileFormat
+from brookmill.sources.csv_files import CsvFormat, field_text
+from brookmill.sources.files import RESCUED, SOURCE_FILE, FileFormat
+from brookmill.sources.json_lines import JsonLines
 from brookmill.sources.load_once import FileLoader, LoadResult
 from brookmill.tables import TableError
 from tests.compare import assert_rows
@@ -13,7 +16,7 @@ from tests.helpers import failing_writes_to, land
 
 @pytest.fixture
 def loader(warehouse):
-    return FileLoader(warehouse.load_table("sales").create(f"id BIGINT, n INT, {SOURCE_FILE} STRING"))
+    return FileLoader(warehouse.table("sales").create(f"id BIGINT, n INT, {SOURCE_FILE} STRING"))
 
 
 def test_each_file_is_loaded_once_under_its_own_header(loader, reopen, tmp_path):
@@ -23,14 +26,14 @@ def test_each_file_is_loaded_once_under_its_own_header(loader, reopen, tmp_path)
     assert loader.load(folder, CsvFormat()) == LoadResult(files_loaded=2, rows_added=5)
 
     land(tmp_path / "in", {"a [1]+%.csv": "id,n\n9,9\n", "day 2/b.csv": 'via,N,id\r\n"x, ""y""",40,4\r\n"",,5\r\n'})
-    later = FileLoader(reopen().load_table("sales"))
+    later = FileLoader(reopen().table("sales"))
     with pytest.raises(TableError, match="no column via"):
         later.load(folder, CsvFormat())
     assert later.load(folder, CsvFormat(), add_columns=True) == LoadResult(1, 2)
     assert later.load(folder, CsvFormat()) == LoadResult(0, 0)
 
     assert_rows(
-        later.table.read().drop(SOURCE_FILE),
+        later.table.read().drop(SOURCE_FILE, RESCUED),
         [(1, 10, None), (2, None, None), (3, None, None), *[(None,) * 3] * 2, (4, 40, 'x, "y"'), (5, None, None)],
     )
     assert_rows(later.rows_per_file(), [("a [1]+%.csv", 1, 5), ("closed.csv", 1, 0), ("b.csv", 2, 2)])
@@ -44,7 +47,7 @@ def test_interrupted_load_is_repeated_under_the_same_number(loader, reopen, tmp_
     with failing_writes_to(broken_table):
         loader.load(folder, CsvFormat())
 
-    retry = FileLoader(reopen().load_table("sales"))
+    retry = FileLoader(reopen().table("sales"))
     assert_rows(retry.rows_per_file(), [("a.csv", 1, 1)])
     compact(retry.table)
     retry.load(land(tmp_path / "in", {"c.csv": "id,n\n3,3\n"}), CsvFormat())
@@ -63,13 +66,46 @@ def test_missing_folder_loads_nothing(loader, tmp_path):
 
 def test_awkward_text_survives_a_delimited_load_with_inferred_types(warehouse, tmp_path):
     text = 'id;title;code;price\n1;" a;b ""c"" \\\n\n  \nd\r\ne";007;2.5\n;  é🙂 ;1;NaN\n;;;\n'
-    loader = FileLoader(warehouse.load_table("books"))
+    loader = FileLoader(warehouse.table("books"))
     loader.load(land(tmp_path / "in", {"books.csv": text}), CsvFormat(delimiter=";", multiline=True))
-    rows = loader.table.read().drop(SOURCE_FILE)
+    rows = loader.table.read().drop(SOURCE_FILE, RESCUED)
     assert rows.dtypes == [("id", "bigint"), ("title", "string"), ("code", "string"), ("price", "double")]
     assert_rows(rows, [(1, ' a;b "c" \\\n\n  \nd\r\ne', "007", 2.5), (None, "  é🙂 ", "1", float("nan")), (None,) * 4])
 
 
 def test_files_without_a_header_fill_the_columns_in_order(loader, tmp_path):
     loader.load(land(tmp_path / "in", {"a.csv": "1|2\n3\n"}), CsvFormat(delimiter="|", header=False))
-    assert_rows(loader.table.read().drop(SOURCE_FILE), [(1, 2), (3, None)])
+    assert_rows(loader.table.read().drop(SOURCE_FILE, RESCUED), [(1, 2), (3, None)])
+
+
+@pytest.mark.parametrize("files_per_load", [1, 2])
+@pytest.mark.parametrize(
+    ("file_format", "form"),
+    [(CsvFormat(), "price\n%s\n"), (JsonLines(), '{"price": %s}'), (FileFormat("json"), '{"price": %s}')],
+)
+def test_types_do_not_depend_on_the_size_of_loads(warehouse, tmp_path, file_format, form, files_per_load):
+    folder, table = land(tmp_path / "in", {"a": form % 10, "b": form % 10.5}), warehouse.table("prices")
+    FileLoader(table).load(folder, file_format, files_per_load=files_per_load)
+    assert_rows(table.read().selectExpr("typeof(price)", "price"), [("double", 10.0), ("double", 10.5)])
+
+
+def test_text_that_outgrows_an_inferred_type_is_kept(warehouse, tmp_path):
+    loader, day = FileLoader(warehouse.table("sales")), "2024-03-01 10:00:00"
+    for name, lines in (("a.csv", f"7,{day}"), ("b.csv", "web,soon\n+07,\n,")):
+        loader.load(land(tmp_path / "in", {name: f"via,at\n{lines}\n"}), CsvFormat())
+    rows = loader.table.read()
+    assert_rows(
+        rows.select("via", field_text(rows, "via"), field_text(rows, "at"), rows[RESCUED].isNull()),
+        [(7, "7", day, True), (None, "web", "soon", False), (7, "+07", None, False), (None, None, None, True)],
+    )
+
+
+def test_split_and_compressed_files_are_scanned_once_and_lose_only_their_header(loader, tmp_path, configure, written):
+    configure("spark.sql.files.maxPartitionBytes", 64)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    text = "\ufeffn,id\n" + "".join(f"{n},1\n" for n in range(40))
+    folder = land(tmp_path / "in", {"a.csv": text})
+    (tmp_path / "in/b.csv.gz").write_bytes(gzip.compress(text.encode()))
+    loader.load(folder, CsvFormat())
+    assert_rows(loader.table.read().select("id", "n"), [(1, n) for n in range(40)] * 2)
+    assert sum(plan.count("FileScan") for _, plan in written) == 1

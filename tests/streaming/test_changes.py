@@ -62,7 +62,7 @@ def test_truncate_time_is_remembered_to_the_microsecond(spark, reopen, tmp_path)
     assert_rows(target.read(), [(2, "kept")])
 
 
-@pytest.mark.parametrize("broken_table", ["people_state", "towns", "towns_movements"])
+@pytest.mark.parametrize("broken_table", ["people", "towns", "towns_movements"])
 def test_counts_move_with_each_delivery_and_survive_a_failure(spark, reopen, tmp_path, any_size, broken_table):
     def target():
         rules = replace(FEED, exclude=["op", "seq", "d"])
@@ -90,3 +90,16 @@ def test_counts_move_with_each_delivery_and_survive_a_failure(spark, reopen, tmp
     assert (5, "Lone", 0, -1) in movements
     assert_rows(resumed.movements.read(), movements)
     assert_rows(resumed.counts.read(), counts.items())
+
+
+@pytest.mark.parametrize(("kind", "rows_written"), [(CurrentRows, 100), (RowHistory, 200)])
+def test_increment_writes_only_the_rows_it_changes(spark, warehouse, tmp_path, written, kind, rows_written):
+    feed, target = Feed(spark, tmp_path / "feed", COLUMNS), kind(warehouse, "people", FEED)
+    for changes in ([(n % 10_000, "Ayr", None, n) for n in range(20_000)], [(n, "Ely", None, 99_999) for n in range(100)]):
+        written.clear()
+        feed.send(*changes)
+        target.start(feed.stream).awaitTermination()
+    assert spark.table(target.state.stored_name).where("__write > 0").count() == rows_written
+    assert len([folder for folder, _ in written if "/people/" in folder]) == 1 and len(target.state.folders) == 2
+    assert spark.table(target.full_name).where("town = 'Ely'").count() == 100
+    assert target.ignored.history().count() == 1

@@ -6,30 +6,40 @@ import pytest
 
 from brookmill.schemas import as_struct
 from brookmill.sources.csv_files import CsvFormat
-from brookmill.sources.files import SOURCE_FILE, FileFormat
+from brookmill.sources.files import RESCUED, SOURCE_FILE, FileFormat
+from brookmill.sources.json_lines import JsonLines
 from brookmill.sources.load_once import FileLoader
 from brookmill.streaming import ingest
+from brookmill.streaming.ingest import Pace
 from tests.compare import assert_rows
 from tests.helpers import failing_writes_to, forget_last_commit, land
 
 
-def test_inferred_schema_is_kept_and_widened_only_on_request(reopen, tmp_path):
-    def run(name, line, **options):
-        table = reopen().sink_table("bronze")
-        ingest.ingest_files(
-            land(tmp_path / "in", {name: line}), FileFormat("json"), table, **options
-        ).awaitTermination()
+@pytest.mark.parametrize("file_format", [FileFormat("json"), JsonLines()])
+def test_later_runs_keep_the_types_and_find_new_fields_in_new_files_only(reopen, tmp_path, file_format):
+    def run(files):
+        table = reopen().table("bronze")
+        ingest.ingest_files(land(tmp_path / "in", files), file_format, table).awaitTermination()
         return table.read()
 
-    run("1.json", '{"id": 1}')
-    assert run("2.json", '{"id": 2, "via": "unseen"}').dtypes == [("id", "bigint")]
-    assert_rows(run("3.json", '{"id": 3, "via": "web"}', add_columns=True), [(1, None), (2, None), (3, "web")])
+    run({"1.json": '{"id": 1}'})
+    rows = run({"1.json": '{"never_read": 1}', "2.json": '{"id": 2, "via": "web"}\n{"id": 2.5}'})
+    assert rows.dtypes == [("id", "bigint"), (RESCUED, "string"), ("via", "string")]
+    assert_rows(rows, [(1, None, None), (2, None, "web"), (None, '{"id": 2.5}', None)])
 
 
-@pytest.mark.parametrize("kind", ["sink_table", "load_table"])
-def test_restart_and_replay_lose_and_repeat_nothing(reopen, tmp_path, kind):
+@pytest.mark.parametrize(("pace", "increments"), [(Pace(), 1), (Pace(files=2), 2), (Pace(bytes=1), 3)])
+def test_pace_only_delays_files(warehouse, tmp_path, pace, increments):
+    folder = land(tmp_path / "in", {"1": '{"n": 1}', "2": '{"n": 2, "via": "web"}', "3": '{"n": 0.5}'})
+    table = warehouse.table("bronze")
+    ingest.ingest_files(folder, JsonLines(), table, pace=pace).awaitTermination()
+    assert_rows(table.read(), [(1.0, None, None), (2.0, "web", None), (0.5, None, None)])
+    assert table.current.version == increments
+
+
+def test_restart_and_replay_lose_and_repeat_nothing(reopen, tmp_path):
     def run(files, schema):
-        table = getattr(reopen(), kind)("sales")
+        table = reopen().table("sales")
         ingest.ingest_json_lines(land(tmp_path / "in", files), schema, table).awaitTermination()
         return table
 
@@ -40,7 +50,7 @@ def test_restart_and_replay_lose_and_repeat_nothing(reopen, tmp_path, kind):
 
 
 def test_file_that_arrives_with_an_old_time_is_still_read(warehouse, tmp_path):
-    table, root = warehouse.sink_table("uploads"), land(tmp_path / "in", {"a b/new+": "same"})
+    table, root = warehouse.table("uploads"), land(tmp_path / "in", {"a b/new+": "same"})
     ingest.ingest_whole_files(root, table).awaitTermination()
     land(tmp_path / "in", {"old": "same", "_done": "x", "empty": ""})
     os.utime(tmp_path / "in/old", (1, 1))
@@ -48,20 +58,9 @@ def test_file_that_arrives_with_an_old_time_is_still_read(warehouse, tmp_path):
     assert_rows(table.read().select("file_path", "content"), [("a b/new+", b"same"), ("old", b"same")])
 
 
-def test_new_fields_become_columns_without_losing_a_value(reopen, tmp_path, spark):
-    deliveries = ['{"id": 1, "off": null}', '{"id": 2, "off": 0, "tags": [1]}', '{"id": "x", "off": 0.5, "via": "web"}']
-    for number, line in enumerate(deliveries):
-        table = reopen().load_table("sales")
-        ingest.ingest_evolving_json_lines(
-            land(tmp_path / "in", {f"{number}.json": line}), "id INT", table
-        ).awaitTermination()
-    rows = spark.table(table.full_name).selectExpr("id", "off", "to_json(tags)", "via")
-    assert_rows(rows, [(1, None, None, None), (2, 0.0, "[1]", None), (None, 0.5, None, "web")])
-
-
 def test_bad_lines_are_quarantined_once_despite_a_failure(warehouse, tmp_path):
     folder = land(tmp_path / "in", {"a.json": '{"id": 1}\n {"id": "x"} \n{"id":\n\n'})
-    sales, quarantine = warehouse.load_table("sales"), warehouse.load_table("quarantine")
+    sales, quarantine = warehouse.table("sales"), warehouse.table("quarantine")
     with failing_writes_to("quarantine"):
         ingest.ingest_json_lines_with_quarantine(folder, "id INT", sales, quarantine).awaitTermination()
     ingest.ingest_json_lines_with_quarantine(folder, "id INT", sales, quarantine).awaitTermination()
@@ -70,7 +69,7 @@ def test_bad_lines_are_quarantined_once_despite_a_failure(warehouse, tmp_path):
 
 
 def test_stream_and_batch_loader_share_a_table_at_the_same_time(warehouse, tmp_path, spark):
-    table = warehouse.load_table("sales")
+    table = warehouse.table("sales")
     for number, csv_text in enumerate(["id\n1\n", "id,via\n2,web\n"]):
         query = ingest.ingest_json_lines(
             land(tmp_path / "json", {f"{number}.json": '{"id": 9, "via": "x"}'}), "id INT", table

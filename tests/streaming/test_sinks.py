@@ -21,7 +21,7 @@ def feed(spark, tmp_path):
 
 
 def test_stream_follows_inserts_into_a_table_and_joins_a_static_lookup(warehouse, frame):
-    source, copy = warehouse.table("source").create("k INT"), warehouse.sink_table("copy")
+    source, copy = warehouse.table("source").create("k INT"), warehouse.table("copy")
     source.insert(frame("k INT", [(1,), (None,)]))
     enriched = lookup_join(source.stream(), frame("k INT, label STRING", [(1, "one")]), ["k"])
     with running(append_stream(enriched, copy, "50 milliseconds")) as query:
@@ -32,7 +32,7 @@ def test_stream_follows_inserts_into_a_table_and_joins_a_static_lookup(warehouse
 
 
 def test_stream_is_salted_by_the_hot_keys_of_similar_rows(feed, warehouse, frame, spark, as_if_large):
-    earlier, table = spark.range(200).selectExpr("1 AS k"), warehouse.sink_table("labelled")
+    earlier, table = spark.range(200).selectExpr("1 AS k"), warehouse.table("labelled")
     feed.send(*[(1, n, 1) for n in range(50)], (2, 0, 1))
     enriched = lookup_join(feed.stream, frame("k INT, label STRING", [(1, "hot")]), ["k"], like=earlier)
     append_stream(enriched, table).awaitTermination()
@@ -64,7 +64,7 @@ def test_upserted_aggregate_counts_no_row_twice(feed, reopen, any_size):
 
 
 def test_rule_counts_survive_failures_and_replays(feed, warehouse):
-    target = CheckedTable(warehouse.load_table("clean"), [Rule("has_key", "k IS NOT NULL", "drop")])
+    target = CheckedTable(warehouse.table("clean"), [Rule("has_key", "k IS NOT NULL", "drop")])
 
     def run():
         append_checked(feed.stream, lambda rows: rows.select("k"), target).awaitTermination()
@@ -81,7 +81,7 @@ def test_rule_counts_survive_failures_and_replays(feed, warehouse):
 
 
 def test_hard_rule_stops_the_stream(feed, warehouse):
-    target = CheckedTable(warehouse.load_table("clean"), [Rule("has_key", "k IS NOT NULL", "fail")])
+    target = CheckedTable(warehouse.table("clean"), [Rule("has_key", "k IS NOT NULL", "fail")])
     feed.send((1, 0, 1), (None, 0, 1))
     with pytest.raises(StreamingQueryException, match="has_key"):
         append_checked(feed.stream, lambda rows: rows, target).awaitTermination()
@@ -89,7 +89,7 @@ def test_hard_rule_stops_the_stream(feed, warehouse):
 
 
 def test_deliveries_are_merged_in_order_and_once(feed, warehouse):
-    table, keyless = warehouse.keyed_table("digits", ["k"]).create("k INT, n INT"), warehouse.load_table("keyless")
+    table, keyless = warehouse.keyed_table("digits", ["k"]).create("k INT, n INT"), warehouse.table("keyless")
     rules = Merge(["k"], update={"n": "target.n * 10 + source.n"}, newest_by=["n"])
     feed.send((1, 3, 3), (1, 1, 1), (1, 0, 2), (1, 2, 2), (None, 9, 2))
     merge_stream(feed.stream, table, rules, keyless, delivery="d").awaitTermination()
@@ -100,14 +100,16 @@ def test_deliveries_are_merged_in_order_and_once(feed, warehouse):
     assert_rows(keyless.read(), [(None, 9, 2)])
 
 
-def test_only_the_first_row_of_a_key_is_ever_appended(feed, reopen):
+def test_only_the_first_row_of_a_key_is_ever_appended(feed, reopen, written, configure):
+    configure("spark.sql.maxMetadataStringLength", 1_000)
     for rows in ([(1, None, 1), (1, 5, 1), (1, 0, 2), (None, 0, 1)], [(1, 0, 3), (2, None, 3)]):
         feed.send(*rows)
-        table = reopen().load_table("once")
+        table = reopen().table("once")
         append_first_seen(feed.stream, table, ["k"], ["d", "n"]).awaitTermination()
         forget_last_commit(table.warehouse, "once")
     assert_rows(table.read(), [(1, 5, 1), (2, None, 3)])
     assert_rows(table.history().select("operation"), [("CREATE",), ("APPEND",), ("APPEND",)])
+    assert not any("/once/data" in plan for _, plan in written)
 
 
 @pytest.mark.parametrize("broken_table", ["late", "on_time"])
@@ -119,7 +121,7 @@ def test_late_rows_are_diverted_by_the_mark_of_earlier_deliveries(spark, reopen,
 
     def run():
         warehouse = reopen()
-        tables = warehouse.load_table("on_time"), warehouse.load_table("late")
+        tables = warehouse.table("on_time"), warehouse.table("late")
         route_late_rows(feed.stream, "at", timedelta(seconds=10), *tables, delivery="d").awaitTermination()
         return tables
 
@@ -136,7 +138,7 @@ def test_late_rows_are_diverted_by_the_mark_of_earlier_deliveries(spark, reopen,
 
 
 def test_full_refresh_redoes_all_rows_and_later_runs_resume_from_it(feed, warehouse):
-    table = warehouse.load_table("labelled")
+    table = warehouse.table("labelled")
 
     def run(label, **options):
         append_rebuildable(
@@ -175,7 +177,7 @@ def test_monitor_shows_and_stops_the_chosen_streams(feed, warehouse, spark):
     feed.send((1, 0, 1), (2, 0, 1), (2, 0, 1))
     counting = replace_with_aggregate(feed.stream.groupBy("k").count(), warehouse.table("counts"), "50 milliseconds")
     with running(counting), running(
-        append_stream(feed.stream, warehouse.sink_table("raw"), "50 milliseconds")
+        append_stream(feed.stream, warehouse.table("raw"), "50 milliseconds")
     ) as copying:
         catch_up(counting)
         catch_up(copying)

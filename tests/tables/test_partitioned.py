@@ -2,50 +2,16 @@ import pytest
 
 from brookmill.tables import TableError
 from tests.compare import assert_rows
-from tests.helpers import failing_writes_to
-
-
-def test_loads_add_columns_only_on_request(warehouse, reopen, frame, spark):
-    table = warehouse.load_table("sales")
-    table.append(frame("id BIGINT", [(1,)]))
-    wider = frame("channel STRING, id INT", [("web", 2)])
-    with pytest.raises(TableError, match="no column channel"):
-        table.append(wider)
-    table.append(wider, add_columns=True)
-    table.append(frame("id BIGINT", [(3,)]))
-    table.append(wider.limit(0))
-
-    expected = [(1, None), (2, "web"), (3, None)]
-    assert_rows(table.read(), expected)
-    assert_rows(spark.table(table.full_name).select("id", "channel"), expected)
-    assert_rows(spark.table(reopen().open("sales").full_name).select("id", "channel"), expected)
-    assert table.row_count == len(table.live_folders) == 3
-
-
-def test_unpublished_load_is_invisible(warehouse, frame, spark):
-    table = warehouse.load_table("sales").create("id INT")
-    with failing_writes_to("sales"):
-        table.append(frame("id INT", [(1,)]))
-    assert table.read().count() == spark.table(table.full_name).count() == 0
-
-
-def test_load_that_missed_the_catalog_is_listed_by_the_next_one(warehouse, frame, spark):
-    table = warehouse.load_table("sales").create("id INT")
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(table, "_point_catalog", lambda listed: 1 / 0)
-        table.append(frame("id INT", [(1,)]))
-    table.append(frame("id INT", [(2,)]))
-    assert_rows(spark.table(table.full_name).select("id"), [(1,), (2,)])
 
 
 def test_partitions_are_replaced_emptied_and_left_alone(warehouse, frame, spark):
     table = warehouse.partitioned_table("orders", "shelf")
-    table.replace(frame("id INT, shelf STRING", [(1, "a/b c%"), (2, "kept"), (3, None), (4, "emptied")]))
+    table.replace(frame("id INT, shelf STRING", [(1, "a/b, {c}%"), (2, "kept"), (3, None), (4, "emptied")]))
     kept_folder = table.current.folders["kept"]
-    rows = frame("id INT, shelf STRING", [(5, "a/b c%"), (6, "new"), (7, None)])
-    table.replace(rows, [*table.partitions_of(rows), "emptied"])
+    rows = frame("id INT, shelf STRING", [(5, "a/b, {c}%"), (6, "new"), (7, None)])
+    table.replace_partitions(rows, [*table.partitions_of(rows), "emptied"])
 
-    expected = [(2, "kept"), (5, "a/b c%"), (6, "new"), (7, None)]
+    expected = [(2, "kept"), (5, "a/b, {c}%"), (6, "new"), (7, None)]
     assert_rows(table.read(), expected)
     assert_rows(spark.table(table.full_name), expected)
     assert table.current.folders["kept"] == kept_folder and table.row_count == 4
@@ -55,37 +21,15 @@ def test_rows_outside_the_replaced_partitions_are_refused(warehouse, frame):
     table = warehouse.partitioned_table("orders", "shelf")
     table.replace(frame("id INT, shelf STRING", [(1, "a"), (2, "b")]))
     with pytest.raises(TableError, match="would hide"):
-        table.replace(frame("id INT, shelf STRING", [(3, "b")]), ["a"])
+        table.replace_partitions(frame("id INT, shelf STRING", [(3, "b")]), ["a"])
     assert_rows(table.read(), [(1, "a"), (2, "b")])
 
 
-def test_keyed_table_grows_buckets_and_then_rewrites_only_the_touched_one(warehouse, frame, spark, as_if_large):
-    table = warehouse.keyed_table("totals", ["id"])
-    table.replace(spark.range(40).selectExpr("nullif(id, 0) AS id", "0 AS n"))
-    one = frame("id INT", [(7,)])
-
-    def bump(stored):
-        return stored.selectExpr("id", "IF(id = 7, n + 1, n) AS n")
-
-    table.update(one, bump)
-    assert table.buckets == 8
-    before = set(table.live_folders)
-    table.update(one, bump, marks={"step": 2})
-    assert len(before - set(table.live_folders)) == 1
-
-    expected = [(number or None, 2 if number == 7 else 0) for number in range(40)]
-    assert_rows(spark.table(table.full_name).select("id", "n"), expected)
-    assert table.row_count == 40
-
-    table.record("NOTHING")
-    old, new = table.read_change("step")
-    assert old.count() < 20
-    assert_rows(old.exceptAll(new).union(new.exceptAll(old)), [(7, 1), (7, 2)])
-
-
-def test_log_table_keeps_the_first_record_of_an_update(warehouse):
-    log = warehouse.log_table("figures", "n INT")
-    assert log.read().count() == 0
-    log.record("first", [{"n": 1}, {"n": 2}])
-    log.record("first", [{"n": 9}])
-    assert_rows(log.read(), [(1,), (2,)])
+def test_appended_rows_are_taken_in_by_the_next_rewrite(warehouse, frame, spark):
+    table = warehouse.partitioned_table("orders", "shelf")
+    table.replace(frame("id INT, shelf STRING", [(1, "a"), (2, "b")]))
+    table.append(frame("id INT, shelf STRING", [(3, "a"), (4, "b"), (5, "c")]))
+    assert_rows(table.read_partitions(["a"]), [(1, "a"), (3, "a")])
+    table.replace_partitions(frame("id INT, shelf STRING", [(6, "a")]), ["a"])
+    assert_rows(spark.table(table.full_name), [(6, "a"), (2, "b"), (4, "b"), (5, "c")])
+    assert sorted(table.folders) == ["a", "b", "c"] and table.row_count == 4

@@ -96,19 +96,33 @@ def test_table_and_history_outlast_the_catalog(staff, reopen, spark):
 
 
 def test_write_that_missed_the_catalog_is_finished_on_opening(staff, spark, monkeypatch):
-    monkeypatch.setattr(staff, "_update_catalog", lambda: None)
+    monkeypatch.setattr(staff, "_show", lambda: None)
     staff.replace(staff.read().where("id = 2"))
     assert_rows(spark.table(staff.full_name), STORED)
     Warehouse(spark, staff.warehouse.root, staff.warehouse.database).open("staff")
     assert_rows(spark.table(staff.full_name), STORED[1:])
 
 
-def test_write_from_a_stale_view_of_the_table_is_refused(staff, reopen):
-    outdated, other = staff.read(), reopen().table("staff")
-    other.replace(other.read().where("id = 1"))
-    with pytest.raises(TableError, match="Another job"):
-        staff.replace(outdated)
-    assert_rows(staff.read(), STORED[:1])
+def test_insert_follows_on_from_the_write_of_another_session(staff, reopen, spark):
+    reopen().table("staff").insert(spark.sql("VALUES (3, 'Bo', 1)"))
+    version = staff.insert(spark.sql("VALUES (4, 'Cy', 1)"))
+    assert spark.table(staff.full_name).count() == version.table_rows == 4
+
+
+def test_insert_that_raises_leaves_no_rows(staff, reopen, spark):
+    with failing_writes_to("staff"):
+        staff.insert(spark.sql("VALUES (3, 'Bo', 1)"))
+    for table in (staff, reopen().table("staff")):
+        assert_rows(spark.table(table.full_name), STORED)
+
+
+def test_insert_that_counts_does_not_raise_and_is_finished_later(staff, spark):
+    move = staff.storage.move
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(staff.storage, "move", lambda *paths: 1 / 0 if "/data/" in paths[0] else move(*paths))
+        staff.insert(spark.sql("VALUES (3, 'Bo', 1)"))
+    assert spark.table(staff.full_name).count() == 2
+    assert staff.read().count() == spark.table(staff.full_name).count() == 3
 
 
 def test_reader_sees_what_another_session_has_written(staff, reopen):
@@ -133,6 +147,45 @@ def test_misuse_is_reported(staff, warehouse, reopen):
     with pytest.raises(TableError, match="does not exist"):
         warehouse.table("absent").read()
     with pytest.raises(TableError, match="stored as a Table"):
-        reopen().load_table("staff")
+        reopen().keyed_table("staff", ["id"])
     with pytest.raises(ValueError, match="table name"):
         warehouse.table("../elsewhere")
+
+
+def test_loads_add_columns_only_on_request(warehouse, reopen, frame, spark):
+    table = warehouse.table("sales")
+    table.append(frame("id BIGINT", [(1,)]))
+    wider = frame("channel STRING, id INT", [("web", 2)])
+    with pytest.raises(TableError, match="no column channel"):
+        table.append(wider)
+    table.append(wider, add_columns=True)
+    table.append(frame("id BIGINT", [(3,)]))
+    table.append(wider.limit(0))
+
+    expected = [(1, None), (2, "web"), (3, None)]
+    assert_rows(table.read(), expected)
+    assert_rows(spark.table(table.full_name).select("id", "channel"), expected)
+    assert_rows(spark.table(reopen().open("sales").full_name).select("id", "channel"), expected)
+    assert table.row_count == 3 and len(table.live_folders) == 1
+
+
+def test_unpublished_load_is_invisible(warehouse, frame, spark):
+    table = warehouse.table("sales").create("id INT")
+    with failing_writes_to("sales"):
+        table.append(frame("id INT", [(1,)]))
+    assert table.read().count() == spark.table(table.full_name).count() == 0
+
+
+def test_nested_field_that_an_append_brings_is_kept(warehouse, spark):
+    table = warehouse.table("orders")
+    table.append(spark.sql("SELECT named_struct('a', 1) AS item"))
+    table.append(spark.sql("SELECT named_struct('b', 2, 'a', 3) AS item"), add_columns=True)
+    assert_rows(spark.table(table.full_name).select("item.*"), [(1, None), (3, 2)])
+
+
+def test_log_table_keeps_the_first_record_of_an_update(warehouse):
+    log = warehouse.log_table("figures", "n INT")
+    assert log.read().count() == 0
+    log.record("first", [{"n": 1}, {"n": 2}])
+    log.record("first", [{"n": 9}])
+    assert_rows(log.read(), [(1,), (2,)])

@@ -26,7 +26,9 @@ def test_load_and_upkeep(run, tmp_path):
     assert "0 rows from 0 files" in run(*load)
     assert "Rewrote 2 rows" in run("optimize", "sales", "--cluster-by", "id", "n")
     assert "OPTIMIZE" in run("history", "sales") and "source_file" in run("describe", "sales")
-    assert run("expired", "sales") == "" and "/v000001_" in run("expired", "sales", "--retain-hours", "0")
+    for hours, is_listed in (("168", False), ("0", True)):
+        assert "retained" in run("expire", "--retain-hours", hours)
+        assert ("/v000001_" in run("sql", "FROM expired_files_left SELECT *")) == is_listed
 
 
 def test_change_feed_from_files_to_sql(run, tmp_path):
@@ -42,7 +44,7 @@ def test_merge_creates_and_then_updates(run, reopen, tmp_path):
         printed = run(
             "merge", "levels", land(tmp_path / str(day), {"a.json": line}), "--format", "json", "--keys", "id"
         )
-    assert "Inserted 0 rows and updated 1" in printed
+    assert "Inserted 0 rows and updated 1" in printed and "Rewrote 1 rows" in run("optimize", "levels")
     assert_rows(reopen().open("levels").read(), [(1, 2)])
 
 

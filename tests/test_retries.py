@@ -28,7 +28,7 @@ def unsteady(spark):
 
 
 def test_rows_and_rule_counts_are_not_doubled(warehouse, unsteady):
-    target = CheckedTable(warehouse.load_table("clean"), [Rule("has_key", "key IS NOT NULL", "drop")])
+    target = CheckedTable(warehouse.table("clean"), [Rule("has_key", "key IS NOT NULL", "drop")])
     assert target.append(unsteady) == [RuleCount("has_key", "drop", 400, 200)]
     assert target.table.read().count() == target.table.row_count == 400
 
@@ -40,7 +40,7 @@ def test_salted_join_and_numbering_keep_every_row_once(frame, unsteady, as_if_la
 
 
 def test_file_sink_hides_the_files_of_failed_attempts(spark, warehouse, tmp_path):
-    feed, table = Feed(spark, tmp_path / "feed", "id INT"), warehouse.sink_table("raw")
+    feed, table = Feed(spark, tmp_path / "feed", "id INT"), warehouse.table("raw")
     feed.send((1,), (2,))
     append_stream(failing_once(feed.stream), table).awaitTermination()
     assert_rows(table.read(), [(1,), (2,)])
