@@ -1,8 +1,7 @@
 """Exact counts of items that share baskets, with baskets of any size.
 
-A basket is unfolded into pairs only after its size has been checked, so each line costs a bounded amount.
-For the larger "bulk" baskets, items that lie in exactly the same ones form a class, and the problem is solved again
-with classes for items. A basket with a third of all lines thus shrinks to a single class.
+A basket is unfolded into pairs only after its size has been checked, so each line costs a bounded amount. The larger
+"bulk" baskets are spread over tasks by `BulkBaskets`. Where the line is drawn changes the cost, never the result.
 """
 
 from __future__ import annotations
@@ -12,15 +11,13 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from brookmill.operators.bulk_baskets import BLOCK_CLASSES, BulkBaskets
 from brookmill.operators.picking import top_per_group
 from brookmill.session import materialize, materialize_counted
 from brookmill.skew import lookup_join
 
 MAX_UNFOLDED_LINES = 512
 
-# Each level of classes may unfold larger baskets, so that even bulk baskets that overlap in every way come to an end.
-_GROWTH_PER_LEVEL = 4
-
 
 class Baskets:
     """The baskets of `lines`, whose two columns are basket and item. Repeated lines and nulls count for nothing.
@@ -30,23 +27,20 @@ class Baskets:
         bulk_lines: the distinct `basket` and `item` of the bulk baskets, or None if there are none.
     """
 
-    def __init__(self, lines: DataFrame, max_unfolded_lines: int = MAX_UNFOLDED_LINES):
+    def __init__(self, lines: DataFrame, max_unfolded_lines: int = MAX_UNFOLDED_LINES, block_classes: int = BLOCK_CLASSES):
         lines = lines.toDF("basket", "item").where("basket IS NOT NULL AND item IS NOT NULL")
         oversized = lines.groupBy("basket").count().where(f"count > {max_unfolded_lines}").select("basket")
         bulk_baskets, bulk_count = materialize_counted(oversized)
         self.bulk_lines: DataFrame | None = None
-        self._classes: Baskets | None = None
+        self._bulk: BulkBaskets | None = None
         if bulk_count:
             self.bulk_lines = materialize(lookup_join(lines, bulk_baskets, ["basket"], "left_semi").distinct())
-            self._class_of = materialize(_classes_of_items(self.bulk_lines))
-            founders = self._class_of.where("item = class").select("item")
-            class_lines = lookup_join(self.bulk_lines, founders, ["item"], "left_semi")
-            self._classes = Baskets(class_lines, max_unfolded_lines * _GROWTH_PER_LEVEL).store()
+            self._bulk = BulkBaskets(self.bulk_lines, block_classes)
             lines = lookup_join(lines, bulk_baskets, ["basket"], "left_anti")
         self.pairs = _count_pairs(lines)
 
     def store(self) -> Self:
-        """Write the pair counts to the shared folder, which pays when they are used more than once."""
+        """Write the pairs of the ordinary baskets to the shared folder, which pays when they are used repeatedly."""
         self.pairs = materialize(self.pairs)
         return self
 
@@ -55,8 +49,19 @@ class Baskets:
 
         Also returns their `place`, the shared baskets as `together`, and the item's own number of `baskets`.
         """
+        candidates = self.pairs
+        if self._bulk:
+            # A partner that shares no ordinary basket must be among the strongest in the bulk ones.
+            candidates = (
+                self._bulk.with_shared(self.pairs)
+                .selectExpr("item", "other", "together + in_bulk AS together")
+                .union(self._bulk.strongest(k + 1))
+                .union(self.bulk_lines.groupBy("item").count().select("item", "item", "count"))
+                .groupBy("item", "other")
+                .agg(F.expr("max(together) AS together"))
+            )
         return (
-            self._itself_and_strongest(k)
+            top_per_group(candidates, ["item"], "other = item DESC, together DESC, other", k + 1)
             .selectExpr("item", "place - 1 AS place", "other", "together")
             .selectExpr("*", "max(together) OVER (PARTITION BY item) AS baskets")
             .where("place > 0")
@@ -64,54 +69,11 @@ class Baskets:
 
     def partner_counts(self) -> DataFrame:
         """Per `item` that has any, the number of different `partners` it shares a basket with."""
-        return self._reach().selectExpr("item", "reach - 1 AS partners").where("partners > 0")
-
-    def _itself_and_strongest(self, k: int) -> DataFrame:
-        """Each item paired with itself in place 1, followed by its `k` strongest partners.
-
-        A partner that shares no ordinary basket must be among the smallest members of one of the strongest classes.
-        """
-        candidates = self.pairs
-        if self._classes:
-            near = self._classes._itself_and_strongest(k).drop("place").toDF("class", "other_class", "together")
-            smallest = top_per_group(self._class_of.toDF("other", "other_class"), ["other_class"], "other", k + 1)
-            offered = lookup_join(near, smallest.drop("place"), ["other_class"], "inner")
-            best = materialize(top_per_group(offered, ["class"], "together DESC, other", k + 1))
-            candidates = (
-                self._with_bulk_count(self.pairs)
-                .selectExpr("item", "other", "together + in_bulk AS together")
-                .union(lookup_join(self._class_of, best, ["class"], "inner").select("item", "other", "together"))
-                .union(self.bulk_lines.groupBy("item").count().select("item", "item", "count"))
-                .groupBy("item", "other")
-                .agg(F.expr("max(together) AS together"))
-            )
-        return top_per_group(candidates, ["item"], "other = item DESC, together DESC, other", k + 1)
-
-    def _reach(self, weights: DataFrame | None = None) -> DataFrame:
-        """Per `item`, the total `weight`, by default 1 each, of itself and the items it shares a basket with."""
-
-        def weighed(rows: DataFrame) -> DataFrame:
-            return rows.selectExpr("*", "1L AS weight") if weights is None else lookup_join(rows, weights, ["other"])
-
-        reached = weighed(self.pairs).select("item", "weight")
-        if self._classes:
-            class_weights = weighed(self._class_of.toDF("other", "class")).groupBy("class").sum("weight")
-            by_class = materialize(self._classes._reach(class_weights.toDF("other", "weight")).toDF("class", "weight"))
-            outside_bulk = weighed(self._with_bulk_count(self.pairs).where("in_bulk = 0")).select("item", "weight")
-            reached = outside_bulk.union(lookup_join(self._class_of, by_class, ["class"]).drop("class"))
-        return reached.groupBy("item").agg(F.expr("sum(weight) AS reach"))
-
-    def _with_bulk_count(self, pairs: DataFrame) -> DataFrame:
-        """Add `in_bulk`, the bulk baskets that hold both `item` and `other`, summed over all levels of classes."""
-        counted, level = pairs.selectExpr("*", "item AS a", "other AS b", "0L AS in_bulk"), self
-        while level._classes:
-            for end in ("a", "b"):
-                classed = lookup_join(counted, level._class_of.toDF(end, "class"), [end])
-                counted = classed.drop(end).withColumnRenamed("class", end)
-            level = level._classes
-            matched = lookup_join(counted, level.pairs.toDF("a", "b", "shared"), ["a", "b"])
-            counted = matched.withColumn("in_bulk", F.expr("in_bulk + nvl(shared, 0)")).drop("shared")
-        return counted.drop("a", "b")
+        outside_bulk = self._bulk.with_shared(self.pairs).where("in_bulk = 0") if self._bulk else self.pairs
+        reached = outside_bulk.selectExpr("item", "1L AS reach")
+        if self._bulk:
+            reached = reached.union(self._bulk.reach())
+        return reached.groupBy("item").agg(F.expr("sum(reach) - 1 AS partners")).where("partners > 0")
 
 
 def _count_pairs(lines: DataFrame) -> DataFrame:
@@ -127,11 +89,3 @@ def _count_pairs(lines: DataFrame) -> DataFrame:
         .selectExpr("*", "explode(IF(low = high, array(low), array(low, high))) AS item")
         .selectExpr("item", "IF(item = low, high, low) AS other", "count AS together")
     )
-
-
-def _classes_of_items(lines: DataFrame) -> DataFrame:
-    """Each `item` with its `class`: the smallest item that lies in the same baskets, going by a 128-bit fingerprint."""
-    fingerprint = "struct(bit_xor(xxhash64(1, basket)), bit_xor(xxhash64(2, basket))) AS fingerprint"
-    items = lines.groupBy("item").agg(F.expr(fingerprint))
-    classes = items.groupBy("fingerprint").agg(F.expr("min(item) AS class"))
-    return lookup_join(items, classes, ["fingerprint"], "inner").select("item", "class")

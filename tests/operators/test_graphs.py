@@ -38,7 +38,7 @@ def count_shared(lines):
 def test_partners_are_exact_however_many_baskets_count_as_bulk(frame, max_unfolded_lines):
     lines = random_lines()
     shared, own = count_shared(lines)
-    baskets = Baskets(frame(LINE_COLUMNS, lines), max_unfolded_lines)
+    baskets = Baskets(frame(LINE_COLUMNS, lines), max_unfolded_lines, block_classes=7)
     assert_rows(baskets.partner_counts(), [(item, len(others)) for item, others in shared.items()])
     assert_rows(
         baskets.top_partners(3),
@@ -84,6 +84,13 @@ def test_page_rank_equals_the_iteration_over_pairs(frame, any_size, max_unfolded
     )
 
 
+def test_large_baskets_that_overlap_at_random_store_no_pairs(spark, written):
+    lines = spark.range(20 * 4_500).selectExpr("id % 20 AS basket", "id DIV 20 AS item").where("hash(id) % 2 = 0")
+    baskets = Baskets(lines).store()
+    assert baskets.top_partners(5).count() == 5 * baskets.partner_counts().where("partners > 2000").count() == 22_500
+    assert max(spark.read.parquet(folder).count() for folder, _ in written) <= lines.count()
+
+
 def test_items_that_share_nothing_have_no_rank(frame):
     assert page_rank(Baskets(frame(LINE_COLUMNS, [(1, 1), (2, 2)]))).count() == 0
 
