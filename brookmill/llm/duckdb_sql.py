@@ -21,7 +21,7 @@ GROUPS_OF_EQUAL_TEXTS = """
 
 WORDS_PER_DOCUMENT_AND_SOURCE = r"""
     SELECT doc_id, size, sum(size) OVER (PARTITION BY source)::BIGINT AS source_size
-    FROM (SELECT *, len(regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')) AS size FROM documents)
+    FROM (SELECT doc_id, source, len(regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')) size FROM documents)
 """
 
 FITTING_URL_RULES = """

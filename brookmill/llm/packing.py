@@ -88,7 +88,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, packing: Packing) -> Da
     tokenized = materialize(
         fan_out(docs.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", f"{TEXT_BYTES} AS text"))
         .mapInArrow(tokenize, "doc_id BIGINT, ids BINARY, tokens BIGINT, topic INT")
-        .selectExpr("*", f"xxhash64({packing.seed}, doc_id, ids) AS row_hash", "monotonically_increasing_id() AS row_no")
+        .withColumn("row_hash", F.xxhash64(F.lit(packing.seed), "doc_id", "ids"))
+        .withColumn("row_no", F.monotonically_increasing_id())
     )
     return _with_shards(tokenized, packing.shard_tokens).groupBy("shard").applyInArrow(pack, _PIECE_COLUMNS)
 

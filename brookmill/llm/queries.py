@@ -66,7 +66,8 @@ def stratified_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the one that stays of those with the same text, and a checksum of that text."""
     docs = one_row_per_id(read_table(spark, data_dir, "documents"))
-    return find_exact_duplicates(docs).join(docs.selectExpr("doc_id", f"sha2({TEXT_BYTES}, 256) AS text_sha256"), "doc_id")
+    checksums = docs.selectExpr("doc_id", f"sha2({TEXT_BYTES}, 256) AS text_sha256")
+    return find_exact_duplicates(docs).join(checksums, "doc_id")
 
 
 def plan_curriculum(docs: DataFrame) -> Curriculum:

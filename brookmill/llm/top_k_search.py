@@ -63,7 +63,9 @@ def search_top_k(
 
     def tiled(side: DataFrame, own: str, own_groups: int, other: str, other_groups: int) -> DataFrame:
         copies = side.selectExpr(
-            "*", f"pmod(xxhash64(vec_id), {own_groups}) AS {own}", f"explode(sequence(0L, {other_groups - 1})) AS {other}"
+            "*",
+            f"pmod(xxhash64(vec_id), {own_groups}) AS {own}",
+            f"explode(sequence(0L, {other_groups - 1})) AS {other}",
         )
         # Tiles are small but slow, so their number is stated to keep Spark from merging them by size.
         return copies.repartition(min(own_groups * other_groups, 100_000), "query_group", "candidate_group")

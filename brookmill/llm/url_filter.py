@@ -1,4 +1,4 @@
-"""Filtering URLs by rules and, where no rule fits, by a ratio of character language models. Only SQL functions are used.
+"""Filtering URLs by rules and, where none fits, by a ratio of character language models. Only SQL functions are used.
 
 The URLs that the rules allow and those that they block each train a variable-order Markov model with Witten-Bell
 smoothing. A URL's score is the difference of its log-likelihoods per character, and the threshold between allowing
@@ -16,6 +16,7 @@ from brookmill.session import materialize, materialize_counted
 from brookmill.skew import lookup_join
 from brookmill.sqltext import name_list
 
+# One URL in so many is held out from training, to calibrate the threshold.
 CALIBRATION_SHARE = 5
 # The share of an unseen character when even the shortest context knows nothing.
 _BASE_PROBABILITY = "(1D / 256)"
@@ -71,7 +72,7 @@ def _with_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
         "array_sort(collect_set(cardinality(split(domain, '[.]'))))", "array_sort(collect_set(length(prefix)))"
     ).first()
     depths, lengths = (f"array({', '.join(map(str, values or [1]))})" for values in (depths, lengths))
-    fitting_depths = f"filter({depths}, n -> n <= cardinality(labels))"
+    domains = f"transform(filter({depths}, n -> n <= cardinality(labels)), n -> array_join(slice(labels, -n, n), '.'))"
     tried = (
         urls.selectExpr(
             "url",
@@ -79,7 +80,7 @@ def _with_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
             f"regexp_extract(url, {_ADDRESS}, 2) AS path",
         )
         .selectExpr("*", r"split(host, r'\.') AS labels")
-        .selectExpr("*", f"explode_outer(transform({fitting_depths}, n -> array_join(slice(labels, -n, n), '.'))) domain")
+        .selectExpr("*", f"explode_outer({domains}) AS domain")
         .selectExpr("url", "host", "path", "domain", f"explode(transform({lengths}, n -> left(path, n))) AS prefix")
     )
     precedence = "struct(length(domain || prefix), length(domain), verdict, domain || prefix AS rule)"

@@ -46,6 +46,6 @@ def test_unusable_schedules_and_documents_draw_nothing(frame):
         "doc_id INT, source STRING, text STRING, epoch STRING",
         [*[(1, "a", "w", "x")] * 2, (2, "a", None, "x"), (3, "b", "w", "x"), (4, "c", "w", "x"), (None, "a", "w", "x")],
     )
-    schedules = frame(SCHEDULES, [("a", [1.0]), ("a", [0.0]), ("b", [None, -1.0, float("nan")]), ("c", []), ("d", None)])
-    stream = Curriculum(docs, schedules, max_epochs=2).stream()
+    schedules = [("a", [1.0]), ("a", [0.0]), ("b", [None, -1.0, float("nan")]), ("c", []), ("d", None)]
+    stream = Curriculum(docs, frame(SCHEDULES, schedules), max_epochs=2).stream()
     assert_rows(stream, [(1, "a", "w", 0, 0.25), (1, "a", "w", 1, 0.75)])

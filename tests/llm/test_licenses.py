@@ -22,7 +22,7 @@ def test_only_the_form_of_a_licence_may_vary(frame):
         textwrap.indent(f"© 2001 Mill Ltd.\nAll rights reserved.\n\n{BSD_3_CLAUSE}", " * "): whole_bsd,
         BSD_3_CLAUSE.replace("1. ", "- ").replace("2. ", "(b) ").replace("3. ", ""): whole_bsd,
         BSD_2_CLAUSE: ("BSD-2-Clause", "BSD-2-Clause", "permissive"),
-        "Copyright [yyyy] [name]\n" + APACHE_NOTICE.replace("http", "https"): ("Apache-2.0", "Apache-2.0", "permissive"),
+        "Copyright [yyyy]\n" + APACHE_NOTICE.replace("http", "https"): ("Apache-2.0", "Apache-2.0", "permissive"),
         MIT.replace("free of charge", "for a fee"): NOTHING,
         f"{MIT}\nThe Software shall not be used on Sundays.": NOTHING,
         "This is not released under the MIT License.": NOTHING,
@@ -47,6 +47,5 @@ def test_own_catalog_with_repeats_and_ties(frame, monkeypatch, as_if_large, broa
     wordings = [*[("B", "permissive", "Take it.")] * 2, ("A", "house", "TAKE IT"), ("C", None, None), (None, None, "x")]
     catalog = frame("license STRING, category STRING, text STRING", wordings)
     docs = frame(COLUMNS, [*[(1, "take it")] * 2, (None, "x"), (2, "")])
-    assert_rows(
-        scan_licenses(docs, catalog).drop("canonical_sha256"), [(1, "A", "A,B", "house"), (None, *NOTHING), (2, *NOTHING)]
-    )
+    found = scan_licenses(docs, catalog).drop("canonical_sha256")
+    assert_rows(found, [(1, "A", "A,B", "house"), (None, *NOTHING), (2, *NOTHING)])

@@ -36,7 +36,9 @@ def test_fingerprint_follows_its_definition(text):
     assert SimHash().fingerprint(text.encode()) == signed(simhash_of(text))
 
 
-@pytest.mark.parametrize("simhash", [SimHash(), SimHash(table_rows=100, pivots=1), SimHash(max_distance=5, table_rows=400)])
+@pytest.mark.parametrize(
+    "simhash", [SimHash(), SimHash(table_rows=100, pivots=1), SimHash(max_distance=5, table_rows=400)]
+)
 def test_no_link_is_lost_however_the_tables_are_split(frame, simhash):
     fingerprints = clustered_fingerprints()
     rows = frame("doc_id BIGINT, fingerprint BIGINT", [(key, signed(value)) for key, value in fingerprints.items()])
@@ -45,7 +47,8 @@ def test_no_link_is_lost_however_the_tables_are_split(frame, simhash):
 
 
 def test_dense_cluster_is_split_until_every_table_fits(frame, as_if_large):
-    points = frame("node BIGINT, fingerprint BIGINT", list(enumerate(map(signed, set(clustered_fingerprints().values())))))
+    distinct = map(signed, set(clustered_fingerprints().values()))
+    points = frame("node BIGINT, fingerprint BIGINT", list(enumerate(distinct)))
     assert _cells(points, SimHash(table_rows=100)).groupBy("cell").count().where("count > 100").count() == 0
 
 

@@ -16,7 +16,7 @@ from brookmill.llm.token_counts import count_after_merging, count_tokens
 from tests.compare import assert_rows
 
 TOKENIZERS = ["word_bpe_49k.json", "byte_bpe_50k.json"]
-FRAGMENTS = [*"   \n\n\t\r.,'!<>aasZ09éİΣß中🙂́  \x1c\x85\x00", "the", "'ll", "</w>", "<|endoftext|>"]
+FRAGMENTS = [*"   \n\n\t\r.,'!<>aasZ09éİΣß中🙂\u0301\u00a0\u2028\x1c\x85\x00", "the", "'ll", "</w>", "<|endoftext|>"]
 
 
 def awkward_texts(count):
