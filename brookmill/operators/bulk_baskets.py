@@ -34,7 +34,8 @@ class BulkBaskets:
         fingerprint = "struct(bit_xor(xxhash64(1, basket)), bit_xor(xxhash64(2, basket))) AS fingerprint"
         items = lines.groupBy("item").agg(F.expr(fingerprint))
         classes = items.groupBy("fingerprint").agg(F.expr("min(item) AS first_item"), F.expr("count(1) AS size"))
-        classed = materialize(lookup_join(items, number_rows(classes, ["first_item"], "class"), ["fingerprint"], "inner"))
+        numbered = number_rows(classes, ["first_item"], "class")
+        classed = materialize(lookup_join(items, numbered, ["fingerprint"], "inner"))
         self._class_of = classed.select("item", "class")
 
         parts = (
@@ -44,7 +45,7 @@ class BulkBaskets:
         )
         blocks = parts.groupBy("basket").agg(F.expr("collect_list(block) AS blocks"))
         parts = materialize(parts.join(blocks, "basket").repartition("basket", "block"))
-        rows = parts.selectExpr("basket", "block AS row_block", "explode(blocks) AS column_block", "members.slot AS rows")
+        rows = parts.selectExpr("basket", "block row_block", "explode(blocks) column_block", "members.slot rows")
         columns = parts.selectExpr(
             "basket", "explode(blocks) row_block", "block column_block", "members.slot columns", "members.size sizes"
         )
@@ -80,7 +81,8 @@ class BulkBaskets:
             classed.dropna(subset=["class", "other_class"])
             .groupBy("class", F.expr(f"other_class DIV {self._block} AS column_block"))
             .agg(F.expr(f"collect_set(other_class % {self._block}) AS columns"))
-            .selectExpr(f"class DIV {self._block} row_block", "column_block", f"array(class % {self._block}) rows", "columns")
+            .selectExpr("*", f"class DIV {self._block} AS row_block", f"array(class % {self._block}) AS rows")
+            .drop("class")
         )
         answers = self._summarize_tiles(lambda counts, _, is_asked: counts * is_asked, asked)
         answered = lookup_join(classed, answers, ["class", "other_class"])

@@ -27,7 +27,9 @@ class Baskets:
         bulk_lines: the distinct `basket` and `item` of the bulk baskets, or None if there are none.
     """
 
-    def __init__(self, lines: DataFrame, max_unfolded_lines: int = MAX_UNFOLDED_LINES, block_classes: int = BLOCK_CLASSES):
+    def __init__(
+        self, lines: DataFrame, max_unfolded_lines: int = MAX_UNFOLDED_LINES, block_classes: int = BLOCK_CLASSES
+    ):
         lines = lines.toDF("basket", "item").where("basket IS NOT NULL AND item IS NOT NULL")
         oversized = lines.groupBy("basket").count().where(f"count > {max_unfolded_lines}").select("basket")
         bulk_baskets, bulk_count = materialize_counted(oversized)

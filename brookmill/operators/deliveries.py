@@ -10,7 +10,7 @@ from brookmill.sqltext import quote
 
 
 def each_delivery(rows: DataFrame, delivery: str, page_size: int = 10_000) -> Iterator[tuple[int, DataFrame]]:
-    """Each number in column `delivery` with its rows, in ascending order. Only numbers are fetched, a page at a time."""
+    """Each number in column `delivery` with its rows, in ascending order. Only numbers are fetched, page by page."""
     column, later = quote(delivery), "true"
     while True:
         numbers = [row[0] for row in rows.where(later).select(column).distinct().orderBy(column).take(page_size)]

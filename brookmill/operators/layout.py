@@ -36,6 +36,9 @@ class FileTotals(NamedTuple):
     file_count: int
     size_bytes: int
 
+    def are_small(self, target_file_bytes: int) -> bool:
+        return 2 * self.size_bytes < self.file_count * target_file_bytes
+
     def files_needed(self, target_file_bytes: int) -> int:
         return math.ceil(self.size_bytes / target_file_bytes)
 
@@ -63,7 +66,7 @@ def compact(table: StoredTable, target_file_bytes: int = TARGET_FILE_BYTES) -> V
         parts = {name: per_folder.get(folder, FileTotals(0, 0)) for name, folder in table.folders.items()}
         must_fold = isinstance(table, KeyedTable) and OPEN in parts and not table.is_empty
         if not must_fold:
-            parts = {name: part for name, part in parts.items() if 2 * part.size_bytes < part.file_count * target_file_bytes}
+            parts = {name: part for name, part in parts.items() if part.are_small(target_file_bytes)}
         totals = FileTotals(*map(sum, zip((0, 0), *parts.values())))
         files = totals.files_needed(target_file_bytes)
         if files >= totals.file_count and not must_fold:

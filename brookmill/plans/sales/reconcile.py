@@ -48,13 +48,9 @@ def one_record_per_sale(reports: DataFrame) -> DataFrame:
     gaps = " + ".join(f"int({name} IS NULL)" for name in _VALUES)
     ranked = ", ".join(f"{name} IS NULL, {name}" for name in _VALUES)
     conflict = " OR ".join(f"NOT min({name}) <=> max({name})" for name in _COMPARED)
+    figures = {"csv_reports": "count_if(feed = 'csv')", "json_reports": "count_if(feed = 'json')", "conflict": conflict}
     return (
         reports.groupBy("sale_id")
-        .agg(
-            F.expr(f"min(struct({gaps}, {ranked})) AS best"),
-            F.expr("count_if(feed = 'csv') AS csv_reports"),
-            F.expr("count_if(feed = 'json') AS json_reports"),
-            F.expr(f"{conflict} AS conflict"),
-        )
-        .select("sale_id", *(f"best.{name}" for name in (*_COMPARED, "sale_date")), "csv_reports", "json_reports", "conflict")
+        .agg(F.expr(f"min(struct({gaps}, {ranked})) best"), *(F.expr(f"{sql} {name}") for name, sql in figures.items()))
+        .select("sale_id", *(f"best.{name}" for name in _COMPARED), "best.sale_date", *figures)
     )

@@ -71,7 +71,7 @@ def _widen_type(known: DataType, seen: DataType) -> DataType:
 
 
 def reconcile(inferred: DataType, expected: DataType) -> DataType:
-    """The `inferred` type, but as `expected` where it shows no field, no single kind, or whole numbers for fractions."""
+    """The `inferred` type, but as `expected` where it lacks a field, has no single kind or lacks fractions."""
     match inferred, expected:
         case StructType(), StructType():
             seen = {field.name.lower(): field for field in inferred}

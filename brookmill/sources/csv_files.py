@@ -8,10 +8,12 @@ from __future__ import annotations
 
 import csv
 import io
+import posixpath
+import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -68,7 +70,8 @@ class CsvFormat:
             typed += [f"{typed_text(column, kind)} AS {column}", f"{column} AS __text_{place}"]
             misfits += [literal(name.lower()), f"nullif(__text_{place}, {written_text(column, kind)})"]
         rescued = f"IF(coalesce({', '.join(misfits[1::2])}) IS NULL, NULL, to_json(named_struct({', '.join(misfits)})))"
-        return text.selectExpr(*typed, SOURCE_FILE).selectExpr(*map(quote, names), f"{rescued} AS {RESCUED}", SOURCE_FILE)
+        both = text.selectExpr(*typed, SOURCE_FILE)
+        return both.selectExpr(*map(quote, names), f"{rescued} AS {RESCUED}", SOURCE_FILE)
 
     def _column_names(self, first_line: str, known: list[str]) -> tuple[str, ...]:
         """Columns without a usable name of their own are named by position, as Spark does."""
@@ -107,16 +110,17 @@ def _files_by_first_line(spark: SparkSession, paths: Sequence[str]) -> dict[str,
     """The files, all on one file system, by their first line that is not blank. Tasks read only each file's start."""
     if not paths:
         return {}
-    files, first_path = arrow_location(paths[0])
-    scheme_length, blank, longest = len(paths[0]) - len(first_path), _BLANK, _MAX_HEADER_CHARACTERS
+    top = re.match(r"(\w+:)?(//[^/]*)?/", paths[0])[0]
+    files, root = arrow_location(top)
 
     def read_first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = defaultdict(list)
             for path in batch["path"].to_pylist():
-                with io.TextIOWrapper(files.open_input_stream(path[scheme_length:]), "utf-8-sig", "replace") as text:
-                    lines = iter(lambda: text.readline(longest), "")
-                    if first := next((line for line in lines if line.strip(blank)), None):
+                content = files.open_input_stream(posixpath.join(root, path.removeprefix(top)))
+                with io.TextIOWrapper(content, "utf-8-sig", "replace") as text:
+                    lines = iter(partial(text.readline, _MAX_HEADER_CHARACTERS), "")
+                    if first := next((line for line in lines if line.strip(_BLANK)), None):
                         found[first.rstrip("\n")].append(path)
             if found:
                 yield pa.record_batch({"line": list(found), "paths": list(found.values())})

@@ -2,7 +2,7 @@
 
 A field gets a column when it is first seen, and a column's type never changes. A line that the columns cannot give
 back exactly is also kept whole, in `_rescued`: a broken line, a value of another kind or with too many digits, a field
-without a column. `read_fields` combines the two, so its result does not depend on how the files were grouped into loads.
+without a column. `read_fields` combines the two, so its result does not depend on how files were grouped into loads.
 """
 
 from __future__ import annotations
@@ -33,7 +33,8 @@ _MAX_TYPE_LENGTH = 10_000
 
 # How JSON values are written that a column of each type gives back as they were, trailing zeros aside.
 _SPACE = r"[ \t\r]*+"
-_TEXT = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u(?i:(?!d[89a-f])|d[89ab]\p{XDigit}{2}(?-i:\\u)(?=d[c-f]))\p{XDigit}{4})*+"'
+_WHOLE_CHARACTER_ESCAPE = r"\\u(?i:(?!d[89a-f])|d[89ab]\p{XDigit}{2}(?-i:\\u)(?=d[c-f]))\p{XDigit}{4}"
+_TEXT = rf'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|{_WHOLE_CHARACTER_ESCAPE})*+"'
 _WHOLE_PART = r"-?(?:0(?!\.000)|[1-9]\d{0,6})"
 _EXACT_VALUES = {
     "string": _TEXT,
@@ -118,7 +119,7 @@ class JsonLines:
         if not columns:
             return lines.selectExpr(f"value AS {RESCUED}", SOURCE_FILE)
         parsed_as = [column.dataType if _is_read_directly(column) else T.VariantType() for column in columns]
-        fields = T.StructType([T.StructField(field_name(column.name), kind) for column, kind in zip(columns, parsed_as)])
+        fields = T.StructType([T.StructField(field_name(each.name), kind) for each, kind in zip(columns, parsed_as)])
         direct = F.when(F.col("__fits"), F.from_json("value", fields).cast(_by_position(parsed_as)))
         checked = F.when(~F.col("__fits"), _parse_variants("value", fields.names))
 

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from brookmill.session import unique_name
+from brookmill.session import shared_folder, unique_name
 
 
 def escape_glob(path: str) -> str:
@@ -77,6 +79,18 @@ class Storage:
         self._own_folders.discard(folder)
 
 
+@contextmanager
+def materialized_for_now(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `session.materialize`, for steps that a stream repeats: the files are removed when the block ends."""
+    storage = Storage(rows.sparkSession, shared_folder(rows.sparkSession))
+    folder = storage.new_folder(storage.root, "rows")
+    try:
+        rows.write.parquet(folder)
+        yield rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(folder))
+    finally:
+        storage.remove_own(folder)
+
+
 class NumberedRecords:
     """JSON records numbered from 0 without gaps, one small file each. A record never changes once written."""
 

@@ -13,8 +13,9 @@ from pyspark.sql.streaming import StreamingQuery
 from brookmill.operators import cdc
 from brookmill.operators.cdc import DELETED, END_AT, SEQUENCE, ChangeFeed
 from brookmill.operators.ranges import point_to_json, point_type
-from brookmill.session import materialize, run_together
+from brookmill.session import run_together
 from brookmill.sqltext import literal, quote_all, same_values
+from brookmill.storage import materialized_for_now
 from brookmill.streaming.increments import Increment, for_each_increment
 from brookmill.tables import Warehouse
 
@@ -164,11 +165,13 @@ class RowHistory(ChangeTarget):
 
     def _apply(self, increment: Increment) -> None:
         events = cdc.events(increment.rows, self.feed)
-        versions = cdc.intervals(events, self.feed) if self.state.is_empty else self._revised_versions(events)
-        self.state.upsert(versions, marks=increment.marks)
+        if self.state.is_empty:
+            self.state.upsert(cdc.intervals(events, self.feed), marks=increment.marks)
+            return
+        with materialized_for_now(self._stored_rows_for(events)) as stored:
+            self.state.upsert(self._revised_versions(stored, events), marks=increment.marks)
 
-    def _revised_versions(self, events: DataFrame) -> DataFrame:
-        stored = materialize(self._stored_rows_for(events))
+    def _revised_versions(self, stored: DataFrame, events: DataFrame) -> DataFrame:
         versions = cdc.intervals(stored.drop(END_AT).unionByName(events, allowMissingColumns=True), self.feed)
         uncontested = stored.join(events.select(*quote_all(self.state.keys)).distinct(), self.state.keys, "left_anti")
         is_unchanged = F.expr(same_values([*self.state.keys, END_AT], "revised", "uncontested"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -61,22 +61,23 @@ def ingest_files(
 
     The stream carries only the files' names and the table holds the schema, so widening needs no restart and reads
     no earlier file. A missing table is created with the columns of all files that have landed, whatever the `pace`.
-    `with_origin` gives it `source_file` and `increment_no`, from 1, which are filled in any table that has them.
+    `with_origin` adds each row's `source_file` and its `increment_no`, from 1.
     """
     spark = table.spark
     landed = stream_files(spark, folder, pace.of(WHOLE_FILES)).select("path")
 
-    def read(files: DataFrame, number: int, known: StructType) -> DataFrame:
-        rows = file_format.read(spark, [row.path for row in files.select("path").collect()], known)
-        unwanted = [name for name in (SOURCE_FILE, INCREMENT) if not with_origin and name not in known.names]
-        return rows.withColumn(INCREMENT, F.lit(number)).drop(*unwanted)
+    def read(files: list[Row], number: int, known: StructType) -> DataFrame:
+        rows = file_format.read(spark, [file.path for file in files], known)
+        if with_origin:
+            return rows.withColumn(INCREMENT, F.lit(number))
+        return rows if SOURCE_FILE in known.names else rows.drop(SOURCE_FILE)
 
     def apply(increment: Increment) -> None:
-        if increment.is_new_to(table):
-            increment.append_once(table, read(increment.rows, increment.position[0] + 1, table.schema), add_columns=True)
+        if increment.is_new_to(table) and (files := increment.rows.collect()):
+            increment.append_once(table, read(files, increment.position[0] + 1, table.schema), add_columns=True)
 
     if not table.exists:
-        table.create(read(read_files(spark, folder, WHOLE_FILES), 0, StructType()).schema)
+        table.create(read(read_files(spark, folder, WHOLE_FILES).select("path").collect(), 0, StructType()).schema)
     return for_each_increment(landed, table, apply, interval)
 
 

@@ -14,8 +14,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from brookmill.operators.merge import Merge, merge_into
 from brookmill.operators.picking import least_per_key
-from brookmill.session import materialize, run_together
+from brookmill.session import run_together
 from brookmill.sqltext import quote, quote_all
+from brookmill.storage import materialized_for_now
 from brookmill.streaming.increments import Increment, for_each_increment
 from brookmill.tables import KeyedTable, Table
 
@@ -63,10 +64,10 @@ def append_first_seen(
 
     def apply(increment: Increment) -> None:
         # Written out even on a replay, because the state is saved only if the whole increment is computed.
-        rows = materialize(increment.rows)
-        balances = rows.groupBy(*quote_all(keys)).agg(F.expr("sum(__balance) AS __earlier_rows"))
-        offered = least_per_key(rows.where("__balance < 0").drop("__balance"), keys, first_by)
-        increment.append_once(table, offered.join(balances.where("__earlier_rows = 0"), list(keys), "left_semi"))
+        with materialized_for_now(increment.rows) as rows:
+            balances = rows.groupBy(*quote_all(keys)).agg(F.expr("sum(__balance) AS __earlier_rows"))
+            offered = least_per_key(rows.where("__balance < 0").drop("__balance"), keys, first_by)
+            increment.append_once(table, offered.join(balances.where("__earlier_rows = 0"), list(keys), "left_semi"))
 
     return for_each_increment(entries, table, apply, interval, mode="update")
 

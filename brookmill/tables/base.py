@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import threading
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import asdict
 from datetime import UTC
 from typing import TYPE_CHECKING, Any, NamedTuple, Self
@@ -136,7 +136,7 @@ class StoredTable:
         counts: Counts | None = None,
     ) -> Version:
         """Swap the table's content for `rows`, which may be computed from the table itself."""
-        with self.writing():
+        with self._rewriting():
             staged = self._stage(self._fit(rows), check)
             changed = counts() if counts else {"rows_inserted": staged.rows}
             folders = self._folders_of(staged)
@@ -144,7 +144,7 @@ class StoredTable:
 
     def rewrite(self, names: Collection[str], rows: DataFrame, marks: Marks | None = None) -> Version:
         """Swap the named live folders for the same `rows` in other files, as their tasks and order dictate."""
-        with self.writing():
+        with self._rewriting():
             staged, kept = self._stage(rows, arranged=True), self._folders_but(names)
             table_rows = self._live().table_rows if kept else staged.rows
             return self._publish("OPTIMIZE", self.schema, kept | self._folders_of(staged), marks, table_rows=table_rows)
@@ -179,6 +179,10 @@ class StoredTable:
         self._live()
         return self.spark.read.schema(HISTORY_SCHEMA).json(escape_glob(self._history.folder))
 
+    def _rewriting(self) -> AbstractContextManager[None]:
+        """`writing`, for a write that retires live folders."""
+        return self.writing()
+
     def _live(self) -> Version:
         if self.current is None:
             raise TableError(f"Table {self.full_name} does not exist.")

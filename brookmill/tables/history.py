@@ -36,4 +36,5 @@ class Version:
     appended: str | None = None
 
     def __str__(self) -> str:
-        return f"version {self.version}, {self.operation}, {self.rows_inserted} rows inserted, {self.rows_updated} updated"
+        changes = f"{self.rows_inserted} rows inserted, {self.rows_updated} updated"
+        return f"version {self.version}, {self.operation}, {changes}"

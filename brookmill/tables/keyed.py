@@ -8,6 +8,7 @@ from typing import TYPE_CHECKING, Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from brookmill.skew import lookup_join
 from brookmill.sqltext import name_list, quote_all, same_values
 from brookmill.tables.base import OPEN, Counts, Marks, StoredTable
 from brookmill.tables.history import Version
@@ -16,6 +17,7 @@ if TYPE_CHECKING:
     from brookmill.tables.warehouse import Warehouse
 
 _WRITE = "__write"
+_KEY = "__key"
 
 
 class KeyedTable(StoredTable):
@@ -35,7 +37,6 @@ class KeyedTable(StoredTable):
         hidden: Sequence[str] = (),
     ):
         self.keys, self._shown_if, self._hidden = list(keys), shown_if, list(hidden)
-        self._is_superseded = f"{same_values(keys, 'stored', 'latest')} AND nvl(stored.{_WRITE}, 0) < latest.{_WRITE}"
         super().__init__(warehouse, name, comment)
 
     @property
@@ -53,8 +54,8 @@ class KeyedTable(StoredTable):
         """The part of `content` that equals some row of `keys` in all of its columns, null equalling null."""
         if self.is_empty:
             return self.read_folders([])
-        is_wanted = F.expr(same_values(keys.columns, "stored", "wanted"))
-        return self.content().alias("stored").join(keys.distinct().alias("wanted"), is_wanted, "left_semi")
+        wanted = _with_key(self._fit(keys), keys.columns).select(_KEY).distinct()
+        return lookup_join(_with_key(self.content(), keys.columns), wanted, [_KEY], "left_semi").drop(_KEY)
 
     def upsert(self, rows: DataFrame, *, marks: Marks | None = None, counts: Counts | None = None) -> Version:
         """Let `rows` take the place of all stored rows with their keys. Without `counts`, all count as updates."""
@@ -72,18 +73,20 @@ class KeyedTable(StoredTable):
         if OPEN not in version.folders:
             return super()._content_of(version)
         columns = f"{version.columns}, {_WRITE} BIGINT"
-        upserted = self._scan([version.folders[OPEN]], columns)
-        latest = upserted.groupBy(*quote_all(self.keys)).agg(F.max(_WRITE).alias(_WRITE)).alias("latest")
-        stored = self._scan(version.folders.values(), columns).alias("stored")
-        return stored.join(latest, F.expr(self._is_superseded), "left_anti").drop(_WRITE)
+        stored = _with_key(self._scan(version.folders.values(), columns), self.keys)
+        upserted = _with_key(self._scan([version.folders[OPEN]], columns), self.keys)
+        # Later upserts land in the same open folder, so they are left out by their number.
+        latest = upserted.where(f"{_WRITE} <= {version.version}").groupBy(_KEY).agg(F.max(_WRITE).alias("__latest"))
+        return lookup_join(stored, latest, [_KEY]).where(f"{_WRITE} <=> __latest").drop(_KEY, _WRITE, "__latest")
 
     def _register(self) -> None:
         super()._register()
         shown, keys = name_list(name for name in self.schema.names if name not in self._hidden), name_list(self.keys)
         latest = f"SELECT {keys}, max({_WRITE}) AS {_WRITE} FROM {self.stored_name} WHERE {_WRITE} > 0 GROUP BY {keys}"
+        is_superseded = f"{same_values(self.keys, 'stored', 'latest')} AND nvl(stored.{_WRITE}, 0) < latest.{_WRITE}"
         self.spark.sql(
             f"CREATE OR REPLACE VIEW {self.full_name} {self._comment_clause()} AS "
-            f"SELECT {shown} FROM {self.stored_name} AS stored ANTI JOIN ({latest}) AS latest ON {self._is_superseded} "
+            f"SELECT {shown} FROM {self.stored_name} AS stored ANTI JOIN ({latest}) AS latest ON {is_superseded} "
             f"WHERE {self._shown_if}"
         )
 
@@ -92,3 +95,8 @@ class KeyedTable(StoredTable):
 
     def _options(self) -> dict[str, Any]:
         return {"keys": self.keys, "shown_if": self._shown_if, "hidden": self._hidden}
+
+
+def _with_key(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add the columns as one struct. Unlike the columns themselves, structs match where they hold nulls."""
+    return rows.withColumn(_KEY, F.struct(*quote_all(columns)))

@@ -45,7 +45,7 @@ class PartitionedTable(Table):
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[str], counts: Counts = dict) -> Version:
         """Swap the content of `partitions` for `rows`. The files of others stay, unless they were appended to."""
-        with self.writing():
+        with self._rewriting():
             waiting = {*self.partitions_of(self.read_folders([OPEN]))}.difference(partitions)
             replaced = {*partitions, *waiting, OPEN}
             staged = self._stage(self._fit(rows).unionByName(self.read_partitions(waiting), allowMissingColumns=True))

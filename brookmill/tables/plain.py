@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from typing import Any
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
 from brookmill.tables.base import OPEN, Check, Marks, StoredTable, TableError
 from brookmill.tables.history import Version
@@ -60,17 +59,15 @@ class Table(StoredTable):
         with self.writing():
             if OPEN not in self._live().folders:
                 self._publish("FOLLOW", self.schema, self._with_open_folder(self.folders), table_rows=self.row_count)
-            if not self.is_followed:
-                self.storage.create_text(f"{self.location}/followed_by_stream", "")
+            if not self.storage.exists(self._followed_flag):
+                self.storage.create_text(self._followed_flag, "")
         return self.spark.readStream.options(**options).table(self.full_name)
 
     @property
-    def is_followed(self) -> bool:
-        return self.storage.exists(f"{self.location}/followed_by_stream")
+    def _followed_flag(self) -> str:
+        return f"{self.location}/followed_by_stream"
 
-    def _publish(
-        self, operation: str, schema: StructType, folders: dict[str, str], marks: Marks | None = None, **details: Any
-    ) -> Version:
-        if self.folders.items() - folders.items() and self.is_followed:
+    def _rewriting(self) -> AbstractContextManager[None]:
+        if self.exists and self.storage.exists(self._followed_flag):
             raise TableError(f"A stream follows {self.full_name}, so rows can only be appended to it.")
-        return super()._publish(operation, schema, folders, marks, **details)
+        return self.writing()

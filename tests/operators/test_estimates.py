@@ -92,4 +92,5 @@ def test_offers_do_not_depend_on_how_the_work_is_divided(spark, request):
     purchases = spark.range(900).selectExpr("IF(id % 3 = 0, 0, id % 70) AS buyer", "hash(id) % 60 AS item").distinct()
     offers = rows_of(recommend.recommend(purchases, recommend.popularity(purchases), 3))
     request.getfixturevalue("as_if_large")
-    assert set(rows_of(recommend.recommend(purchases.repartition(5), recommend.popularity(purchases), 3))) == set(offers)
+    again = rows_of(recommend.recommend(purchases.repartition(5), recommend.popularity(purchases), 3))
+    assert set(again) == set(offers)

@@ -53,7 +53,7 @@ def test_compaction_rewrites_only_what_is_small(warehouse, spark):
 
 def test_only_partitions_written_since_the_last_upkeep_are_laid_out(warehouse, spark):
     table = warehouse.partitioned_table("orders", "month")
-    rows = spark.range(3_000).selectExpr("id * 37 % 1000 AS n", "IF(id < 2900, 'jan', IF(id < 2950, 'feb', NULL)) month")
+    rows = spark.range(3_000).selectExpr("id * 37 % 1000 n", "IF(id < 2900, 'jan', IF(id < 2950, 'feb', NULL)) month")
     table.append(rows)
     cluster(table, ["n"])
     before = table.folders

@@ -39,7 +39,9 @@ def order_feed(spark, tmp_path):
 
 def test_report_files_update_only_named_devices(warehouse, tmp_path):
     devices = json_lines(DEVICE_COLUMNS, (1, "hall", 40, 1, 19), (2, None, 41, 1, 20), (3, "attic", 42, 1, 21))
-    reports = json_lines(DEVICE_COLUMNS, (1, "new", 50, 9, 1.5), (1, "old", 0, 2, 0), (2, "x", 0, 9, 0), (4, None, 1, 2, 3))
+    reports = json_lines(
+        DEVICE_COLUMNS, (1, "new", 50, 9, 1.5), (1, "old", 0, 2, 0), (2, "x", 0, 9, 0), (4, None, 1, 2, 3)
+    )
     table = iot.upsert_from_files(warehouse, land(tmp_path / "a", {"1": devices}), land(tmp_path / "b", {"1": reports}))
     expected = [(1, "new", 50, 9, 1.5), (2, None, 41, 1, 20.0), (3, "attic", 42, 1, 21.0), (4, None, 1, 2, 3.0)]
     assert_rows(table.read(), expected)
@@ -106,16 +108,18 @@ def test_orders_over_a_week_behind_are_diverted(warehouse, order_feed):
 
 def test_order_stays_as_first_delivered(warehouse, order_feed):
     table = warehouse.table("once")
-    for orders in ([order(1, None, 1), order(1, 8, 1), order(1, 2, 2), order(None, 1, 1)], [order(1, 0, 3), order(2, 0, 3)]):
+    first = [order(1, None, 1), order(1, 8, 1), order(1, 2, 2), order(None, 1, 1)]
+    for orders in (first, [order(1, 0, 3), order(2, 0, 3)]):
         order_feed.send(*orders)
         streams.keep_first_deliveries(order_feed.stream, table).awaitTermination()
     assert_rows(table.read(), [order(1, 8, 1), order(2, 0, 3)])
 
 
 def test_archive_keeps_every_line_of_each_file_once(warehouse, tmp_path):
-    for files in ({"a.csv": '﻿id\n\n "x\n'}, {"b.json": "{\n{\n"}):
+    for files in ({"a.csv": '\ufeffid\n\n "x\n'}, {"b.json": "{\n{\n"}):
         sales.archive_lines(warehouse, land(tmp_path / "in", files))
-    assert_rows(sales.read_archive(warehouse), [("a.csv", "id"), ("a.csv", ""), ("a.csv", ' "x'), *[("b.json", "{")] * 2])
+    expected = [("a.csv", "id"), ("a.csv", ""), ("a.csv", ' "x'), *[("b.json", "{")] * 2]
+    assert_rows(sales.read_archive(warehouse), expected)
 
 
 def test_csv_channel_stays_text_though_the_first_one_is_a_number(warehouse, tmp_path):
@@ -128,7 +132,7 @@ def test_csv_channel_stays_text_though_the_first_one_is_a_number(warehouse, tmp_
 
 
 def test_json_sales_gain_fields_without_losing_a_value(reopen, tmp_path):
-    lines = ['{"sale_id":1}\n{"sale', '{"sale_id":2,"discount":"n/a","Channel":"x"}', '{"discount":0.25,"channel":"web"}']
+    lines = ['{"sale_id":1}\n{', '{"sale_id":2,"discount":"n/a","Channel":"x"}', '{"discount":0.25,"channel":"web"}']
     for number, line in enumerate(lines):
         sales.stream_evolving_json(reopen(), land(tmp_path / "in", {str(number): line})).awaitTermination()
     rows = read_fields(sales.sales_table(reopen()).read(), "sale_id BIGINT, channel STRING, discount DOUBLE")
@@ -152,7 +156,8 @@ def test_repairs_are_loaded_once_despite_an_interruption(reopen, frame, tmp_path
 
 def test_feeds_are_reconciled_by_their_most_complete_report(warehouse, tmp_path):
     csv_text = "sale_id,book_id,quantity,sale_date\n1,5,,\n1,5,,\n2,7,1,2024-03-01 10:00:00\nx,1,1,\n"
-    json_text = '{"sale_id":1,"book_id":5,"quantity":2}\n{"sale_id":2,"book_id":6,"quantity":1,"customer_id":3}\n{"sale_id":3}'
+    json_text = '{"sale_id":1,"book_id":5,"quantity":2}\n{"sale_id":2,"book_id":6,"quantity":1,"customer_id":3}'
+    json_text += '\n{"sale_id":3}'
     table = reconcile_feeds(warehouse, land(tmp_path / "c", {"1": csv_text}), land(tmp_path / "j", {"1": json_text}))
     assert_rows(
         table.read(),

@@ -42,8 +42,9 @@ def test_first_kind_and_spelling_of_a_field_do_not_decide_later_values(load, fou
 
 @pytest.mark.parametrize("found_as", ["typed", "text", "variant"])
 def test_every_value_comes_back_whatever_its_column_holds(load, found_as):
-    values = ["7", "0.5", '"7"', "true", '{"a":1}', "[1]", "-12345678.9", "0.00001", "1234567890123456789012", '" é\\n🙂"']
+    values = ["7", "0.5", '"7"', "true", '{"a":1}', "[1]", "-12345678.9", "0.00001", "1234567890123456789012"]
     values += ["0.1234567890123456789", "9223372036854775807", '{"a":null,"b":[{}]}', '[1.5,null,"x"]', "[]", '""']
+    values += ['" é\\n🙂"']
     names = [f"n{number}" for number in range(6)]
     first = "{" + ",".join(f'"{name}":{value}' for name, value in zip(names, values)) + "}"
     broken = ['{"n0":1', '{"n0":1,}', '{"n0":01}', '{"n0":1} x', "[1]"]
@@ -60,7 +61,7 @@ def test_every_value_comes_back_whatever_its_column_holds(load, found_as):
 def test_types_are_inferred_and_only_misfits_are_kept_as_text(load):
     sound = ['{"id":1,"items":[{"n":1},null],"at":"2024-03-01T12:00:00+02:00"}', '{"id":null,"items":[{"n":2.5}]}']
     rows = load(JsonLines(declared="at TIMESTAMP", expected="id DOUBLE"), [*sound, '{"at":"soon"}'])
-    assert rows.dtypes == [("at", "timestamp"), ("id", "double"), ("items", "array<struct<n:double>>"), (RESCUED, "string")]
+    assert rows.drop(RESCUED).dtypes == [("at", "timestamp"), ("id", "double"), ("items", "array<struct<n:double>>")]
     assert_rows(
         rows,
         [

@@ -95,7 +95,8 @@ def test_counts_move_with_each_delivery_and_survive_a_failure(spark, reopen, tmp
 @pytest.mark.parametrize(("kind", "rows_written"), [(CurrentRows, 100), (RowHistory, 200)])
 def test_increment_writes_only_the_rows_it_changes(spark, warehouse, tmp_path, written, kind, rows_written):
     feed, target = Feed(spark, tmp_path / "feed", COLUMNS), kind(warehouse, "people", FEED)
-    for changes in ([(n % 10_000, "Ayr", None, n) for n in range(20_000)], [(n, "Ely", None, 99_999) for n in range(100)]):
+    first_load = [(n % 10_000, "Ayr", None, n) for n in range(20_000)]
+    for changes in (first_load, [(n, "Ely", None, 99_999) for n in range(100)]):
         written.clear()
         feed.send(*changes)
         target.start(feed.stream).awaitTermination()
