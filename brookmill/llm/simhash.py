@@ -151,7 +151,7 @@ def _cells(points: DataFrame, simhash: SimHash) -> DataFrame:
     hands = simhash.max_distance + 1
     varying = "filter(sequence(0, 63), bit -> getbit(bit_or(fingerprint) ^ bit_and(fingerprint), bit) = 1)"
     mask = f"aggregate(filter(bits, (bit, n) -> n % {hands} = hand), 0L, (mask, bit) -> mask | shiftleft(1L, bit))"
-    members, settled = points.selectExpr("0L AS cell", "fingerprint", "node"), []
+    members, settled = materialize(points.selectExpr("0L AS cell", "fingerprint", "node")), []
     while True:
         crowded, crowded_count = materialize_counted(
             members.groupBy("cell")
