@@ -17,7 +17,7 @@ from brookmill.sources.sql import files_table, run_sql
 from brookmill.streaming.sinks import append_stream
 from brookmill.tables import scratch_warehouse
 
-# The last delivery that the monthly table is built from, unless the caller names another.
+# The last delivery that a table is first built from, unless the caller names another.
 INITIAL_BUILD = 9
 
 
@@ -99,10 +99,13 @@ def orders_hourly_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
-def customer_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running totals per customer, kept by a stream."""
-    table = streams.customer_totals_table(scratch_warehouse(spark, "orders"))
-    streams.keep_customer_totals(stream_dataset(spark, data_dir, "order_feed"), table).awaitTermination()
+def customer_totals_stream(spark: SparkSession, data_dir: str, built_from: int = INITIAL_BUILD) -> DataFrame:
+    """Running totals per customer, built from the deliveries up to `built_from` and then updated by the others."""
+    warehouse, orders = scratch_warehouse(spark, "orders"), read_dataset(spark, data_dir, "order_feed")
+    bronze, table = enrichment.raw_table(warehouse), streams.customer_totals_table(warehouse)
+    for side in ("<=", ">"):
+        bronze.append(orders.where(f"{DELIVERY} {side} {built_from}").drop("books"))
+        streams.keep_customer_totals(bronze.stream(), table).awaitTermination()
     return table.read()
 
 
