@@ -7,8 +7,7 @@ does not fit is cut, and its rest seeds the next window. So only the last sequen
 
 from __future__ import annotations
 
-from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -23,6 +22,7 @@ from brookmill.llm.arrays import pack_binary, slices_by_size, unpack_binary
 from brookmill.llm.bm25 import InvertedIndex, WordReader
 from brookmill.llm.frames import TEXT_BYTES, uniform
 from brookmill.llm.segments import SLICE_BYTES, SegmentLookup
+from brookmill.llm.token_ids import SegmentEncoder
 from brookmill.session import materialize
 from brookmill.skew import fan_out
 
@@ -72,7 +72,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, packing: Packing) -> Da
     vocabulary = max(packing.end_id, *tokenizer.get_vocab().values()) + 1
     id_type = np.dtype(np.uint16 if vocabulary <= 2**16 else np.uint32)
     words = spark.sparkContext.broadcast(vars(WordReader.of(tokenizer, vocabulary)))
-    lookup = SegmentLookup(spark, tokenizer_path, partial(_encoder, id_type), pa.large_binary())
+    lookup = SegmentLookup(spark, tokenizer_path, partial(SegmentEncoder, id_type.char), pa.large_binary())
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -139,17 +139,6 @@ def retrieval_order(index: InvertedIndex, lengths: list[int], row_hashes: list[i
     return order
 
 
-def _encoder(id_type: np.dtype, definition: str) -> Callable[[list[str]], list[bytes]]:
-    tokenizer, type_code = Tokenizer.from_str(definition), id_type.char
-    tokenizer.no_padding()
-    tokenizer.no_truncation()
-
-    def encode(segments: list[str]) -> list[bytes]:
-        return [array(type_code, tokenizer.encode(each, add_special_tokens=False).ids).tobytes() for each in segments]
-
-    return encode
-
-
 def _tokenize(
     texts: pa.Array, lookup: SegmentLookup, words: WordReader, id_type: np.dtype, end_id: int
 ) -> dict[str, pa.Array]:

@@ -1,5 +1,6 @@
 import json
 import random
+from array import array
 from itertools import pairwise
 from pathlib import Path
 
@@ -13,6 +14,7 @@ from brookmill.llm import segments
 from brookmill.llm.arrays import unpack_binary
 from brookmill.llm.segments import cut_points, may_be_cut, tokenizer_file
 from brookmill.llm.token_counts import count_after_merging, count_tokens
+from brookmill.llm.token_ids import SegmentEncoder
 from tests.compare import assert_rows
 
 TOKENIZERS = ["word_bpe_49k.json", "byte_bpe_50k.json"]
@@ -70,6 +72,14 @@ def test_counts_equal_the_library_also_with_little_memory(frame, monkeypatch, na
     assert_counts_like_the_library(frame, texts, tokenizer_file(name))
 
 
+@pytest.mark.parametrize("name", TOKENIZERS)
+def test_segments_get_the_ids_that_the_library_gives(name):
+    tokenizer = Tokenizer.from_file(tokenizer_file(name))
+    texts = [f"{c}ab a{c}'s 1{c}2 .{c}. {c}{c}\n\n{c}" for c in map(chr, range(0x300))] + awkward_texts(20_000)
+    encoded = SegmentEncoder("H", tokenizer.to_str())(texts)
+    assert [array("H", ids).tolist() for ids in encoded] == [tokenizer.encode(text).ids for text in texts]
+
+
 def test_texts_stay_whole_for_a_tokenizer_that_splits_otherwise(frame, tmp_path):
     definition, path = altered_tokenizer(tmp_path, lambda parts: parts["pre_tokenizer"].update(add_prefix_space=True))
     assert not may_be_cut(definition)
