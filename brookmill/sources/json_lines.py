@@ -14,13 +14,14 @@ from dataclasses import dataclass, field
 from itertools import count
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from brookmill.functions.json_text import allow_repeated_names, is_blank, parse_entries, parse_object, typed_value
 from brookmill.schemas import Schema, as_struct, column_definitions, reconcile, type_sql
-from brookmill.sources.files import INCREMENT, RESCUED, SOURCE_FILE, TEXT_LINES
+from brookmill.session import small_frame
+from brookmill.sources.files import INCREMENT, RESCUED, SOURCE_FILE, TEXT_LINES, FileFormat
 from brookmill.sqltext import literal, quote, quote_all
 
 # Beyond this many, names are probably data. Their values stay in the rescued lines.
@@ -30,6 +31,8 @@ _ADDED_COLUMNS = (RESCUED, SOURCE_FILE, INCREMENT)
 # Spark cannot hold names side by side that differ only in case, so a later one gets a number, as in `Title~2`.
 _NUMBERED = re.compile(r"~\d+\Z")
 _MAX_TYPE_LENGTH = 10_000
+# Without any columns, so many lines give a first guess, against which all other lines are then held.
+_FIRST_LINES = 200
 
 # How JSON values are written that a column of each type gives back as they were, trailing zeros aside.
 _SPACE = r"[ \t\r]*+"
@@ -64,31 +67,68 @@ class JsonLines:
     expected: Schema | None = None
     options: Mapping[str, str] = field(default_factory=dict)
 
+    @property
+    def line_format(self) -> FileFormat:
+        return TEXT_LINES.with_options(**self.options)
+
     def read(self, spark: SparkSession, paths: Sequence[str], known: T.StructType | None = None) -> DataFrame:
         """One row per non-blank line: the `known` columns, one for each new field, `_rescued` and `source_file`."""
-        allow_repeated_names(spark)
-        lines = TEXT_LINES.with_options(**self.options).read(spark, paths).where(~is_blank("value"))
-        columns = _with_columns_for(_record_columns(known or []), as_struct(self.declared or T.StructType()))
-        taken = {field_name(column.name) for column in columns}
-        expected = [each for each in as_struct(self.expected or T.StructType()) if each.name not in taken]
-        found = self._new_fields(lines, columns)
-        for each in expected:
-            inferred = found.pop(each.name, each.dataType)
+        lines = non_blank(self.line_format.read(spark, paths))
+        return self.parse(lines, self.columns_for(lines, known or []))
+
+    def columns_for(self, lines: DataFrame, known: Iterable[T.StructField]) -> list[T.StructField]:
+        """The `known` columns, followed by one for each further field that has a value in `lines`.
+
+        A line that the columns can hold teaches nothing, so only the others are parsed.
+        """
+        columns = _with_columns_for(_record_columns(known), as_struct(self.declared or T.StructType()))
+        if columns:
+            telling = lines.where(~self._fits(columns))
+        else:
+            first = small_frame(lines.sparkSession, map(Row.asDict, lines.take(_FIRST_LINES)), "value STRING")
+            guessed = _with_columns_for([], self._new_fields(first, []).values())
+            telling = lines.where(~self._fits(guessed)).select("value").union(first)
+        found = self._new_fields(telling, columns)
+        for each in as_struct(self.expected or T.StructType()):
+            inferred = found.pop(each.name, each).dataType
             columns = _with_columns_for(columns, [T.StructField(each.name, reconcile(inferred, each.dataType))])
-        return self._parse(lines, _with_columns_for(columns, (T.StructField(*each) for each in found.items())))
+        return _with_columns_for(columns, found.values())
 
-    def _new_fields(self, lines: DataFrame, columns: list[T.StructField]) -> dict[str, T.DataType]:
-        """The fields with a value but no column, in the order in which lines have them.
+    def parse(self, lines: DataFrame, schema: Iterable[T.StructField]) -> DataFrame:
+        """Turn the result of `non_blank` into rows with the columns of `schema`, `_rescued` and `source_file`.
 
-        Only the lines that the columns cannot hold are parsed. If there is no room for all, the commonest get it.
+        A line that fits goes straight through Spark's parser. Only the others are checked value by value.
         """
+        columns = _record_columns(schema)
+        if not columns:
+            return lines.selectExpr(f"value AS {RESCUED}", SOURCE_FILE)
+        parsed_as = [column.dataType if _is_read_directly(column) else T.VariantType() for column in columns]
+        fields = T.StructType([T.StructField(field_name(each.name), kind) for each, kind in zip(columns, parsed_as)])
+        direct = F.when(F.col("__fits"), F.from_json("value", fields).cast(_by_position(parsed_as)))
+        checked = F.when(~F.col("__fits"), _parse_variants("value", fields.names))
+
+        values, is_complete = [], ["__fits"]
+        for place, column in enumerate(columns):
+            fast, slow = f"__direct._{place}", f"__checked._{place}"
+            if not _is_read_directly(column):
+                is_complete.append(f"(nvl(to_json({fast}), 'null') = 'null' OR {_convert(fast, column)} IS NOT NULL)")
+                fast = _convert(fast, column)
+            slow = _as_text(slow) if self._takes_any_value(column) else _convert(slow, column)
+            values.append(f"IF(__fits, {fast}, {slow}) AS {quote(column.name)}")
+        # Generators keep Spark from copying these costly expressions into each place that uses them.
+        return (
+            lines.withColumn("__fits", F.explode(F.array(self._fits(columns))))
+            .select("*", F.inline(F.array(F.struct(direct.alias("__direct"), checked.alias("__checked")))))
+            .selectExpr(*values, f"IF({' AND '.join(is_complete)}, NULL, value) AS {RESCUED}", SOURCE_FILE)
+        )
+
+    def _new_fields(self, lines: DataFrame, columns: list[T.StructField]) -> dict[str, T.StructField]:
+        """The fields with a value but no column, as lines order them. If room is short, the commonest get it."""
         room = max(MAX_COLUMNS - len(columns), 0)
         kind = {"typed": "schema_of_variant_agg(content)", "text": "'STRING'", "variant": "'VARIANT'"}[self.found_as]
         found = (
-            lines.where(~self._fits(columns))
-            .select(F.posexplode(parse_entries("value", "VARIANT")).alias("place", "name", "content"))
-            .where(~F.col("name").isin([field_name(column.name) for column in columns] + [""]))
-            .where("NOT is_variant_null(content) AND NOT startswith(name, '__')")
+            lines.select(F.posexplode(parse_entries("value", "VARIANT")).alias("place", "name", "content"))
+            .where(_needs_a_column(F.col("name"), F.col("content"), columns))
             .groupBy("name")
             .agg(F.expr("count(1) AS lines"), F.expr("max(place) AS place"), F.expr(f"{kind} AS kind"))
             .orderBy(F.desc("lines"), "name")
@@ -98,7 +138,7 @@ class JsonLines:
         # Of names that differ only in case, the commonest must come first to get the plain column name.
         places = {row.name.lower(): row.place for row in reversed(found)}
         in_order = sorted((row for row in found if row.lines > too_few), key=lambda row: places[row.name.lower()])
-        return {row.name: _column_type(row.kind) for row in in_order}
+        return {row.name: T.StructField(row.name, _column_type(row.kind)) for row in in_order}
 
     def _fits(self, columns: list[T.StructField]) -> Column:
         """Whether the line in `value` is one object whose values the columns can all hold exactly."""
@@ -114,29 +154,18 @@ class JsonLines:
     def _takes_any_value(self, column: T.StructField) -> bool:
         return self.found_as == "text" and column.dataType == T.StringType()
 
-    def _parse(self, lines: DataFrame, columns: list[T.StructField]) -> DataFrame:
-        """A line that fits goes straight through Spark's parser. Only the others are checked value by value."""
-        if not columns:
-            return lines.selectExpr(f"value AS {RESCUED}", SOURCE_FILE)
-        parsed_as = [column.dataType if _is_read_directly(column) else T.VariantType() for column in columns]
-        fields = T.StructType([T.StructField(field_name(each.name), kind) for each, kind in zip(columns, parsed_as)])
-        direct = F.when(F.col("__fits"), F.from_json("value", fields).cast(_by_position(parsed_as)))
-        checked = F.when(~F.col("__fits"), _parse_variants("value", fields.names))
 
-        values, is_complete = [], ["__fits"]
-        for place, column in enumerate(columns):
-            fast, slow = f"__direct._{place}", f"__checked._{place}"
-            if not _is_read_directly(column):
-                is_complete.append(f"(nvl(to_json({fast}), 'null') = 'null' OR {_convert(fast, column)} IS NOT NULL)")
-                fast = _convert(fast, column)
-            slow = _as_text(slow) if self._takes_any_value(column) else _convert(slow, column)
-            values.append(f"IF(__fits, {fast}, {slow}) AS {quote(column.name)}")
-        # Generators keep Spark from copying these costly expressions into each place that uses them.
-        return (
-            lines.withColumn("__fits", F.explode(F.array(self._fits(columns))))
-            .select("*", F.inline(F.array(F.struct(direct.alias("__direct"), checked.alias("__checked")))))
-            .selectExpr(*values, f"IF({' AND '.join(is_complete)}, NULL, value) AS {RESCUED}", SOURCE_FILE)
-        )
+def non_blank(lines: DataFrame) -> DataFrame:
+    """The lines in `value` that `JsonLines` turns into rows, in a session that is set up to parse them."""
+    allow_repeated_names(lines.sparkSession)
+    return lines.where(~is_blank("value"))
+
+
+def shows_new_field(schema: Iterable[T.StructField]) -> Column:
+    """Whether the line of a row that was parsed with `schema` has a value for a field without a column."""
+    entries = F.map_entries(parse_entries(RESCUED, "VARIANT"))
+    is_new = F.exists(entries, lambda entry: _needs_a_column(entry["key"], entry["value"], _record_columns(schema)))
+    return F.col(RESCUED).isNotNull() & is_new
 
 
 def field_name(column: str) -> str:
@@ -188,6 +217,12 @@ def _record_columns(schema: Iterable[T.StructField]) -> list[T.StructField]:
     return [column for column in schema if column.name not in _ADDED_COLUMNS]
 
 
+def _needs_a_column(name: Column, content: Column, columns: list[T.StructField]) -> Column:
+    """The empty name and those that start like the library's own working columns never get one."""
+    is_known = name.isin([field_name(column.name) for column in columns] + [""]) | name.startswith("__")
+    return ~is_known & ~F.is_variant_null(content)
+
+
 def _with_columns_for(columns: list[T.StructField], fields: Iterable[T.StructField]) -> list[T.StructField]:
     """`columns`, followed by one under an unused name for each of the JSON `fields` that has none."""
     columns, present = list(columns), {field_name(column.name) for column in columns}

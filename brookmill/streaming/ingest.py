@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -23,9 +23,10 @@ from brookmill.sources.files import (
     under_root,
     with_source_file,
 )
+from brookmill.sources.json_lines import JsonLines, non_blank, shows_new_field
 from brookmill.sources.json_records import parse_lines
 from brookmill.streaming.increments import Increment, for_each_increment
-from brookmill.streaming.sinks import append_stream
+from brookmill.streaming.sinks import Transform, append_stream
 from brookmill.tables import StoredTable, Table
 
 _LINE = "__line"
@@ -59,26 +60,36 @@ def ingest_files(
 ) -> StreamingQuery:
     """Append the rows of new files, giving the table a column for each field that an increment first shows.
 
-    The stream carries only the files' names and the table holds the schema, so widening needs no restart and reads
-    no earlier file. A missing table is created with the columns of all files that have landed, whatever the `pace`.
-    `with_origin` adds each row's `source_file` and its `increment_no`, from 1.
+    The table holds the schema, not the stream, so widening needs no restart and reads no earlier file. A missing table
+    is created with the columns of all files that have landed, whatever the `pace`. `with_origin` adds each row's
+    `source_file` and its `increment_no`, from 1.
     """
     spark = table.spark
-    landed = stream_files(spark, folder, pace.of(WHOLE_FILES)).select("path")
 
-    def read(files: list[Row], number: int, known: StructType) -> DataFrame:
-        rows = file_format.read(spark, [file.path for file in files], known)
+    def finish(rows: DataFrame, increment: Increment | None = None) -> DataFrame:
         if with_origin:
-            return rows.withColumn(INCREMENT, F.lit(number))
-        return rows if SOURCE_FILE in known.names else rows.drop(SOURCE_FILE)
-
-    def apply(increment: Increment) -> None:
-        if increment.is_new_to(table) and (files := increment.rows.collect()):
-            increment.append_once(table, read(files, increment.position[0] + 1, table.schema), add_columns=True)
-
+            return rows.withColumn(INCREMENT, F.lit(increment.position[0] + 1 if increment else 0))
+        return rows if table.exists and SOURCE_FILE in table.schema.names else rows.drop(SOURCE_FILE)
+
+    def append_files(increment: Increment) -> None:
+        if increment.is_new_to(table) and (paths := _paths(increment.rows)):
+            rows = file_format.read(spark, paths, table.schema)
+            increment.append_once(table, finish(rows, increment), add_columns=True)
+
+    def append_lines(increment: Increment) -> None:
+        with table.writing():
+            if increment.is_new_to(table):
+                _append_json_lines(increment, file_format, table, lambda rows: finish(rows, increment))
+
+    if isinstance(file_format, JsonLines):
+        lines = with_source_file(stream_files(spark, folder, pace.of(file_format.line_format)))
+        stream, append = non_blank(lines), append_lines
+    else:
+        stream, append = stream_files(spark, folder, pace.of(WHOLE_FILES)).select("path"), append_files
     if not table.exists:
-        table.create(read(read_files(spark, folder, WHOLE_FILES).select("path").collect(), 0, StructType()).schema)
-    return for_each_increment(landed, table, apply, interval)
+        landed = _paths(read_files(spark, folder, WHOLE_FILES))
+        table.create(finish(file_format.read(spark, landed, StructType())).schema)
+    return for_each_increment(stream, table, append, interval)
 
 
 def ingest_whole_files(root: str, table: Table, interval: str | None = None) -> StreamingQuery:
@@ -121,5 +132,30 @@ def ingest_json_lines_with_quarantine(
     return for_each_increment(parsed, table, apply, interval)
 
 
+class _WiderRows(Exception):
+    """Calls off a write in favour of the same rows with more columns."""
+
+
+def _append_json_lines(increment: Increment, json_lines: JsonLines, table: Table, finish: Transform) -> None:
+    """Most increments bring no new field and are read just once. One that does is written a second time."""
+    parsed, seen = json_lines.parse(increment.rows, table.schema), Observation()
+
+    def require_all_fields() -> None:
+        if seen.get["new"]:
+            wider = json_lines.parse(increment.rows, json_lines.columns_for(increment.rows, table.schema))
+            if wider.columns != parsed.columns:
+                raise _WiderRows(wider)
+
+    rows = finish(parsed.observe(seen, F.count_if(shows_new_field(table.schema)).alias("new")))
+    try:
+        table.append(rows, add_columns=True, skip_empty=True, marks=increment.marks, check=require_all_fields)
+    except _WiderRows as found:
+        increment.append_once(table, finish(*found.args), add_columns=True)
+
+
+def _paths(files: DataFrame) -> list[str]:
+    return [file.path for file in files.select("path").collect()]
+
+
 def _lines(table: StoredTable, folder: str) -> DataFrame:
     return with_source_file(stream_files(table.spark, folder, Pace().of(TEXT_LINES))).withColumnRenamed("value", _LINE)

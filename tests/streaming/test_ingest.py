@@ -1,5 +1,6 @@
 """The broken JSON lines here are made up for the tests."""
 
+import json
 import os
 
 import pytest
@@ -29,12 +30,21 @@ def test_later_runs_keep_the_types_and_find_new_fields_in_new_files_only(reopen,
 
 
 @pytest.mark.parametrize(("pace", "increments"), [(Pace(), 1), (Pace(files=2), 2), (Pace(bytes=1), 3)])
-def test_pace_only_delays_files(warehouse, tmp_path, pace, increments):
+def test_pace_only_delays_files(warehouse, tmp_path, written, pace, increments):
     folder = land(tmp_path / "in", {"1": '{"n": 1}', "2": '{"n": 2, "via": "web"}', "3": '{"n": 0.5}'})
     table = warehouse.table("bronze")
     ingest.ingest_files(folder, JsonLines(), table, pace=pace).awaitTermination()
     assert_rows(table.read(), [(1.0, None, None), (2.0, "web", None), (0.5, None, None)])
-    assert table.current.version == increments
+    assert table.current.version == len(written) == increments
+
+
+def test_field_is_found_on_a_line_that_repeats_a_name_and_a_crowded_line_blocks_nothing(warehouse, tmp_path):
+    crowded, table = json.dumps({f"key{number}": number for number in range(1_001)}), warehouse.table("bronze")
+    deliveries = ['{"id": 1}', '{"id": 0, "id": 2, "via": {"a": 1, "a": 2}}', crowded + '\n{"id": 3}']
+    for number, line in enumerate(deliveries):
+        ingest.ingest_files(land(tmp_path / "in", {str(number): line}), JsonLines(), table).awaitTermination()
+    rows = table.read().select("id", "via.a", RESCUED)
+    assert_rows(rows, [(1, None, None), (2, 2, None), (None, None, crowded), (3, None, None)])
 
 
 def test_restart_and_replay_lose_and_repeat_nothing(reopen, tmp_path):
