@@ -211,7 +211,9 @@ class StoredTable:
 
     def _scan(self, folders: Iterable[str], schema: Schema) -> DataFrame:
         if paths := [escape_glob(f"{self.location}/{folder}") for folder in folders]:
-            return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+            # Without this option, Spark would take scans from before and after an append for the same, and reuse one.
+            reader = self.spark.read.option("brookmill.version", self._shown.version if self._shown else -1)
+            return reader.schema(schema).parquet(*paths, recursiveFileLookup=True)
         return empty_frame(self.spark, schema)
 
     def _fit(self, rows: DataFrame, *, add_columns: bool = True) -> DataFrame:

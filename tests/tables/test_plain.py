@@ -73,6 +73,12 @@ def test_table_can_be_replaced_from_itself_while_readers_keep_their_version(staf
     assert_rows(staff.read_version(1), STORED)
 
 
+def test_reads_from_before_and_after_an_insert_can_meet_in_one_query(staff, spark):
+    before = staff.read().selectExpr("count(1)")
+    staff.insert(spark.sql("VALUES (3, 'Bo', 1)"))
+    assert_rows(before.union(staff.read().selectExpr("count(1)")), [(2,), (3,)])
+
+
 def test_failed_write_leaves_rows_history_and_storage_as_they_were(staff, spark):
     with pytest.raises(Exception, match="boom"):
         staff.replace(staff.read().selectExpr("id", "CAST(raise_error('boom') AS STRING) AS name", "pay"))
