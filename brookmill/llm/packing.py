@@ -29,6 +29,9 @@ from brookmill.skew import fan_out
 # Documents are routed by a min-hash of their words, folded to this many values. It bounds the routing table.
 TOPICS = 65_536
 
+# Each shard has a task to itself. Beyond this many, tasks take several shards in turn.
+_MAX_TASKS = 200_000
+
 _PIECE_COLUMNS = (
     "doc_id BIGINT, start BIGINT, length BIGINT, doc_tokens BIGINT, sequence_id BIGINT, offset BIGINT, ids BINARY"
 )
@@ -171,11 +174,13 @@ def _with_shards(tokenized: DataFrame, shard_tokens: int) -> DataFrame:
         .agg(F.expr(f"sum(tokens) - max(tokens) > {shard_tokens // 8} AS crowding"))
         .where("crowding")
     )
+    shards = tokenized.selectExpr(f"nvl(sum(tokens), 0) DIV {shard_tokens} + 1").first()[0]
     place = f"origin + floor({uniform('row_hash', 'IF(crowding, row_no, 0)')} * extent)"
     return (
         tokenized.join(F.broadcast(topics), "topic")
         .join(crowding, "row_hash", "left")
-        .selectExpr(f"({place}) DIV {shard_tokens} AS shard", "row_hash", "doc_id", "ids")
+        .selectExpr(f"CAST(({place}) DIV {shard_tokens} AS INT) AS shard", "row_hash", "doc_id", "ids")
+        .repartitionById(min(shards, _MAX_TASKS), "shard")
     )
 
 

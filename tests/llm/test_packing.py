@@ -11,6 +11,7 @@ from brookmill.llm.bm25 import K1, B, InvertedIndex, WordReader
 from brookmill.llm.packing import Packing, assemble_sequences, pack_documents, retrieval_order
 from brookmill.llm.segments import tokenizer_file
 from tests.compare import assert_rows, rows_of
+from tests.helpers import physical_plan
 from tests.llm.brute_force import assert_packs
 from tests.llm.test_tokens import awkward_texts
 
@@ -75,6 +76,11 @@ def test_copies_that_make_most_of_the_rows_are_spread_over_shards(frame, as_if_l
     assert max(Counter(number >> 32 for number in sequences).values()) * 16 < 1_500
 
 
+def test_token_ids_are_shuffled_once_and_straight_to_their_shard(frame):
+    plan = physical_plan(pack(frame(COLUMNS, [(1, "a b c")]), shard_tokens=2))
+    assert "shufflepartitionidpassthrough" in plan and "hashpartitioning(shard" not in plan
+
+
 def test_result_does_not_depend_on_the_partitions(frame):
     rows = list(enumerate(awkward_texts(300))) * 2
     settings = {"window": 16, "shard_tokens": 1_000, "end_id": 70_000}
