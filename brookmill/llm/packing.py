@@ -7,6 +7,7 @@ does not fit is cut, and its rest seeds the next window. So only the last sequen
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -86,6 +87,9 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, packing: Packing) -> Da
                 done += len(texts)
 
     def pack(shard: pa.Table) -> pa.Table:
+        # The worker may still hold the word cache and buffers of its tokenizing tasks.
+        gc.collect()
+        pa.default_memory_pool().release_unused()
         return _pack_shard(shard, WordReader(**words.value), id_type, packing)
 
     tokenized = materialize(

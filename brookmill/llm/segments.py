@@ -20,8 +20,8 @@ from pyspark.sql import SparkSession
 from brookmill.llm.arrays import pack_binary, unpack_binary
 
 # How much text a task should hand over at a time, and how many segments a worker remembers.
-SLICE_BYTES = 4 * 1024 * 1024
-REMEMBERED_SEGMENTS = 690_000
+SLICE_BYTES = 2 * 1024 * 1024
+REMEMBERED_SEGMENTS = 340_000
 
 # The published split pattern of lower-casing tokenizers that drop white space.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
