@@ -47,6 +47,7 @@ class Packing:
         window: the tokens in a full sequence.
         shard_tokens: about how many tokens one task indexes and packs. Neighbours come from the seed's shard.
         query_terms: how many of a seed's weightiest terms are asked for first.
+        phases: into how many equal stretches of `position` a curriculum is cut, each to be packed by itself.
     """
 
     end_id: int
@@ -54,10 +55,17 @@ class Packing:
     shard_tokens: int = 3_000_000
     query_terms: int = 32
     seed: int = 0
+    phases: int = 1
 
     def __post_init__(self) -> None:
         if min(self.window, self.shard_tokens, self.query_terms) < 1 or self.end_id < 0:
             raise ValueError("window, shard_tokens and query_terms must be at least 1, and end_id at least 0.")
+        if not 1 <= self.phases <= TOPICS:
+            raise ValueError(f"There must be 1 to {TOPICS} phases.")
+
+    @property
+    def topics_per_phase(self) -> int:
+        return TOPICS // self.phases
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, packing: Packing) -> DataFrame:
@@ -70,6 +78,10 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, packing: Packing) -> Da
     Every row is packed in full, also if its id is null or repeats, as it does after upsampling; but a row is never
     picked as the neighbour of its own copy. A null or empty text is just the end token, and a long one runs over many
     sequences. Ties are settled by a seeded hash. Other columns are ignored, and an empty table gives no rows.
+
+    With several `phases`, `docs` needs a `position` from 0 to 1, as `Curriculum.stream` gives it. No sequence then
+    mixes two phases, and reading the sequences by id takes the phases in order. A position that is null, not a number
+    or negative is in the first phase, and one of 1 or more in the last.
     """
     spark = docs.sparkSession
     tokenizer = Tokenizer.from_file(tokenizer_path)
@@ -83,7 +95,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, packing: Packing) -> Da
             done = 0
             for texts in slices_by_size(batch["text"], SLICE_BYTES):
                 columns = _tokenize(texts, lookup, WordReader(**words.value), id_type, packing.end_id)
-                yield pa.record_batch({"doc_id": batch["doc_id"].slice(done, len(texts)), **columns})
+                rows = batch.slice(done, len(texts))
+                yield pa.record_batch({"doc_id": rows["doc_id"], "phase": rows["phase"], **columns})
                 done += len(texts)
 
     def pack(shard: pa.Table) -> pa.Table:
@@ -92,13 +105,15 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, packing: Packing) -> Da
         pa.default_memory_pool().release_unused()
         return _pack_shard(shard, WordReader(**words.value), id_type, packing)
 
+    phase, topics = _phase_of_position(packing.phases), packing.topics_per_phase
     tokenized = materialize(
-        fan_out(docs.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", f"{TEXT_BYTES} AS text"))
-        .mapInArrow(tokenize, "doc_id BIGINT, ids BINARY, tokens BIGINT, topic INT")
+        fan_out(docs.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", f"{phase} AS phase", f"{TEXT_BYTES} AS text"))
+        .mapInArrow(tokenize, "doc_id BIGINT, phase INT, ids BINARY, tokens BIGINT, topic INT")
+        .selectExpr("doc_id", "ids", "tokens", f"phase * {topics} + topic % {topics} AS topic")
         .withColumn("row_hash", F.xxhash64(F.lit(packing.seed), "doc_id", "ids"))
         .withColumn("row_no", F.monotonically_increasing_id())
     )
-    return _with_shards(tokenized, packing.shard_tokens).groupBy("shard").applyInArrow(pack, _PIECE_COLUMNS)
+    return _with_shards(tokenized, packing).groupBy("shard").applyInArrow(pack, _PIECE_COLUMNS)
 
 
 def assemble_sequences(pieces: DataFrame, window: int, pad_id: int) -> DataFrame:
@@ -146,6 +161,12 @@ def retrieval_order(index: InvertedIndex, lengths: list[int], row_hashes: list[i
     return order
 
 
+def _phase_of_position(phases: int) -> str:
+    """SQL for the phase of a row, from 0. A single phase needs no `position`."""
+    progress = "greatest(nanvl(CAST(position AS DOUBLE), 0), 0)"
+    return f"CAST(least({progress} * {phases}, {phases - 1}) AS INT)" if phases > 1 else "0"
+
+
 def _tokenize(
     texts: pa.Array, lookup: SegmentLookup, words: WordReader, id_type: np.dtype, end_id: int
 ) -> dict[str, pa.Array]:
@@ -162,23 +183,26 @@ def _tokenize(
     }
 
 
-def _with_shards(tokenized: DataFrame, shard_tokens: int) -> DataFrame:
+def _with_shards(tokenized: DataFrame, packing: Packing) -> DataFrame:
     """Lay the topics end to end, each as long as its tokens, and cut that line into shards.
 
     A row falls on a hashed place within its topic, so a large topic is spread over as many shards as it needs.
     Only the copies of a row that would crowd a shard by themselves are told apart by their place in the input.
+    A gap of one shard's length before each further phase keeps any shard from reaching into two.
     """
+    shard_tokens = packing.shard_tokens
+    gaps = f"(topic DIV {packing.topics_per_phase}) * {shard_tokens}"
     topics = (
         tokenized.groupBy("topic")
         .agg(F.expr("sum(tokens) AS extent"))
-        .selectExpr("*", "sum(extent) OVER (ORDER BY topic) - extent AS origin")
+        .selectExpr("*", f"sum(extent) OVER (ORDER BY topic) - extent + {gaps} AS origin")
     )
     crowding = materialize(
         tokenized.groupBy("row_hash")
         .agg(F.expr(f"sum(tokens) - max(tokens) > {shard_tokens // 8} AS crowding"))
         .where("crowding")
     )
-    shards = tokenized.selectExpr(f"nvl(sum(tokens), 0) DIV {shard_tokens} + 1").first()[0]
+    shards = tokenized.selectExpr(f"nvl(sum(tokens), 0) DIV {shard_tokens} + {packing.phases}").first()[0]
     place = f"origin + floor({uniform('row_hash', 'IF(crowding, row_no, 0)')} * extent)"
     return (
         tokenized.join(F.broadcast(topics), "topic")

@@ -8,8 +8,10 @@ import pytest
 from tokenizers import Tokenizer
 
 from brookmill.llm.bm25 import K1, B, InvertedIndex, WordReader
-from brookmill.llm.packing import Packing, assemble_sequences, pack_documents, retrieval_order
+from brookmill.llm.curriculum import Curriculum
+from brookmill.llm.packing import TOPICS, Packing, assemble_sequences, pack_documents, retrieval_order
 from brookmill.llm.segments import tokenizer_file
+from brookmill.session import materialize
 from tests.compare import assert_rows, rows_of
 from tests.helpers import physical_plan
 from tests.llm.brute_force import assert_packs
@@ -89,6 +91,34 @@ def test_result_does_not_depend_on_the_partitions(frame):
     assert_rows(pack(frame(COLUMNS, rows[::-1]).repartition(3), **settings), pieces)
 
 
+def test_phases_keep_a_curriculum_in_order(frame):
+    rows = [(key, f"word{key % 7} and word{key}", "late" if key % 2 else "early") for key in range(400)]
+    schedules = frame("source STRING, weights ARRAY<DOUBLE>", [("early", [1.0, 0.0]), ("late", [0.0, 1.0])])
+    mixed = materialize(Curriculum(frame(f"{COLUMNS}, source STRING", rows), schedules, max_epochs=1).stream())
+    phase_of = dict(rows_of(mixed.selectExpr("doc_id", "floor(4 * position)")))
+
+    pieces = pack(mixed, window=32, shard_tokens=300, phases=4).collect()
+    sequences = assert_packs(pieces, [row[:2] for row in rows], 32)
+    assert all(len({phase_of[piece.doc_id] for piece in parts}) == 1 for parts in sequences.values())
+    order = [piece.doc_id for number in sorted(sequences) for piece in sequences[number]]
+    assert order == sorted(order, key=phase_of.get)
+    assert np.mean(np.array(order[:100]) % 2) < 0.25 and np.mean(np.array(order[-100:]) % 2) > 0.75
+
+
+def test_odd_positions_fall_into_the_first_or_the_last_phase(frame):
+    positions = [None, math.nan, -1.0, -math.inf, 0.5, 1.0, 1e308, math.inf]
+    docs = frame(f"{COLUMNS}, position DOUBLE, phase STRING", [(n, "a b", at, "x") for n, at in enumerate(positions)])
+    sequences = assert_packs(pack(docs, phases=3).collect(), rows_of(docs.select("doc_id", "text")), 2048)
+    members = [{piece.doc_id for piece in sequences[number]} for number in sorted(sequences)]
+    assert members == [{0, 1, 2, 3}, {4}, {5, 6, 7}]
+
+
+@pytest.mark.parametrize("phases", [0, TOPICS + 1])
+def test_phases_must_fit_the_routing_table(phases):
+    with pytest.raises(ValueError, match="phases"):
+        Packing(end_id=1, phases=phases)
+
+
 @pytest.mark.parametrize(("text", "ids"), [("a b", [64, 275, 1, 9, 9, 9]), ("a b c", [64, 275, 269, 1])])
 def test_sequences_are_padded_unless_their_length_is_a_power_of_two(frame, text, ids):
     ((_, _, offsets, content),) = rows_of(assemble_sequences(pack(frame(COLUMNS, [(1, text)]), window=6), 6, pad_id=9))
