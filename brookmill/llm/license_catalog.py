@@ -10,18 +10,22 @@ from pyspark.sql import DataFrame, SparkSession
 from brookmill.session import small_frame
 
 # The published wording of short licences, and of the notices that long licences ask their users to attach.
-MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
-documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
-rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
-persons to whom the Software is furnished to do so, subject to the following conditions:
-
-The above copyright notice and this permission notice shall be included in all copies or substantial portions of the
-Software.
+_MIT_FORM = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
+associated documentation files (the "Software"), to deal in the Software without restriction, including without
+limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software,
+and to permit persons to whom the Software is furnished to do so{conditions}.
 
 THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
 WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR
 COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
 OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+MIT_NO_ATTRIBUTION = _MIT_FORM.format(conditions="")
+MIT = _MIT_FORM.format(
+    conditions=""", subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all copies or substantial portions of the
+Software"""
+)
 
 _ISC_FORM = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
 hereby granted{condition}.
@@ -60,6 +64,21 @@ products derived from this software without specific prior written permission.
 """
 )
 
+ZLIB = """This software is provided 'as-is', without any express or implied warranty. In no event will the authors be
+held liable for any damages arising from the use of this software.
+
+Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter
+it and redistribute it freely, subject to the following restrictions:
+
+1. The origin of this software must not be misrepresented; you must not claim that you wrote the original software. If
+you use this software in a product, an acknowledgment in the product documentation would be appreciated but is not
+required.
+
+2. Altered source versions must be plainly marked as such, and must not be misrepresented as being the original
+software.
+
+3. This notice may not be removed or altered from any source distribution."""
+
 APACHE_NOTICE = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
 compliance with the License. You may obtain a copy of the License at
 
@@ -72,9 +91,23 @@ specific language governing permissions and limitations under the License."""
 MOZILLA_NOTICE = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of
 the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""
 
-GNU_NOTICE = """This program is free software: you can redistribute it and/or modify it under the terms of the {name}
-as published by the Free Software Foundation, either version {version} of the License, or (at your option) any later
-version."""
+# The paragraphs of the GNU notice. Many files quote only the first, or the first two.
+_GNU_PARAGRAPHS = (
+    "This {work} is free software: you can redistribute it and/or modify it under the terms of the {name} {grant}.",
+    "This {work} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied "
+    "warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {name} for more details.",
+    "You should have received a copy of the {name} along with this {work}. "
+    "If not, see <https://www.gnu.org/licenses/>.",
+)
+_ONE_VERSION = (
+    "version {} as published by the Free Software Foundation",
+    "as published by the Free Software Foundation, version {}",
+    "as published by the Free Software Foundation, version {} of the License",
+)
+_ANY_LATER_VERSION = (
+    "as published by the Free Software Foundation, either version {} of the License, or (at your option) any later "
+    "version"
+)
 
 _GNU_LICENSES = (
     ("GPL", "GNU General Public License", ("2", "3")),
@@ -110,6 +143,8 @@ def known_licenses(spark: SparkSession) -> DataFrame:
 def _licenses() -> Iterator[tuple[str, str, list[str], list[str]]]:
     """Each licence's identifier, category, usual names and full wordings."""
     yield "MIT", "permissive", ["MIT License"], [MIT]
+    yield "MIT-0", "permissive", ["MIT No Attribution"], [MIT_NO_ATTRIBUTION]
+    yield "Zlib", "permissive", ["zlib License"], [ZLIB]
     yield "ISC", "permissive", ["ISC License"], [ISC]
     yield "0BSD", "permissive", ["BSD Zero Clause License"], [ZERO_CLAUSE_BSD]
     yield "BSD-2-Clause", "permissive", ["BSD 2-Clause License"], [BSD_2_CLAUSE]
@@ -121,11 +156,18 @@ def _licenses() -> Iterator[tuple[str, str, list[str], list[str]]]:
     for short, name, versions in _GNU_LICENSES:
         for version in versions:
             names = [f"{name}, version {version}", f"{name} v{float(version)}", f"{short}v{version}"]
-            yield f"{short}-{float(version)}-only", "copyleft", names, []
-            notice = GNU_NOTICE.format(name=name, version=version)
-            yield f"{short}-{float(version)}-or-later", "copyleft", [f"{each} or later" for each in names], [notice]
+            only = [notice for grant in _ONE_VERSION for notice in _gnu_notices(name, grant.format(version))]
+            yield f"{short}-{float(version)}-only", "copyleft", names, only
+            later = _gnu_notices(name, _ANY_LATER_VERSION.format(version))
+            yield f"{short}-{float(version)}-or-later", "copyleft", [f"{each} or later" for each in names], later
     for code in _CREATIVE_COMMONS_CODES:
         name = f"Creative Commons {'-'.join(_CREATIVE_COMMONS_TERMS[term] for term in code.split('-'))} 4.0"
         category = {"BY": "permissive", "BY-SA": "copyleft"}.get(code, "restricted")
         names = [f"{name} License", f"{name} International License", f"CC {code} 4.0 License"]
         yield f"CC-{code}-4.0", category, [*names, *(f"a {each}" for each in names)], []
+
+
+def _gnu_notices(name: str, grant: str) -> list[str]:
+    """The notice of a GNU licence for a program and for a library, ending after each of its paragraphs."""
+    forms = ["\n\n".join(_GNU_PARAGRAPHS[: last + 1]) for last in range(len(_GNU_PARAGRAPHS))]
+    return [form.format(work=work, name=name, grant=grant) for form, work in product(forms, ("program", "library"))]

@@ -5,12 +5,31 @@ import textwrap
 import pytest
 
 from brookmill.llm import licenses
-from brookmill.llm.license_catalog import APACHE_NOTICE, BSD_2_CLAUSE, BSD_3_CLAUSE, MIT, MOZILLA_NOTICE
+from brookmill.llm.license_catalog import APACHE_NOTICE, BSD_2_CLAUSE, BSD_3_CLAUSE, MIT, MOZILLA_NOTICE, ZLIB
 from brookmill.llm.licenses import known_licenses, scan_licenses
 from tests.compare import assert_rows
 
 COLUMNS = "doc_id INT, text STRING"
 NOTHING = (None, None, None)
+GPL_HEADER = """/*
+ * Copyright (C) 2021 Mill Ltd.
+ *
+ * This program is free software; you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License version 2 as
+ * published by the Free Software Foundation.
+ *
+ * This program is distributed in the hope that it will be useful,
+ * but WITHOUT ANY WARRANTY; without even the implied warranty of
+ * MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+ * GNU General Public License for more details.
+ *
+ * You should have received a copy of the GNU General Public License
+ * along with this program.  If not, see <http://www.gnu.org/licenses/>.
+ */"""
+LGPL_HEADER = """# This library is free software; you can redistribute it and/or
+# modify it under the terms of the GNU Lesser General Public
+# License as published by the Free Software Foundation; either
+# version 2.1 of the License, or (at your option) any later version."""
 
 
 def test_only_the_form_of_a_licence_may_vary(frame):
@@ -36,6 +55,21 @@ def test_only_the_form_of_a_licence_may_vary(frame):
     assert_rows(found, [(key, *result) for key, result in enumerate(cases.values())])
 
 
+def test_close_relatives_are_told_apart(frame):
+    grant, _, disclaimer = MIT.split("\n\n")
+    cases = {
+        GPL_HEADER: ("GPL-2.0-only", "GPL-2.0-only"),
+        f"{GPL_HEADER}\n\nint main(void);": (None, "GPL-2.0-only"),
+        GPL_HEADER.replace("version 2", "version 3"): ("GPL-3.0-only", "GPL-3.0-only"),
+        LGPL_HEADER: ("LGPL-2.1-or-later", "LGPL-2.1-or-later"),
+        f"{grant.partition(', subject')[0]}.\n\n{disclaimer}": ("MIT-0", "MIT-0"),
+        f"(C) 1995 Åse Ward\n\n{ZLIB.replace('acknowledgment', 'acknowledgement')}": ("Zlib", "Zlib"),
+        ZLIB.replace("including commercial", "excluding commercial"): (None, None),
+    }
+    found = scan_licenses(frame(COLUMNS, list(enumerate(cases)))).select("doc_id", "whole_text_license", "licenses")
+    assert_rows(found, [(key, *result) for key, result in enumerate(cases.values())])
+
+
 def test_every_known_wording_is_found_as_its_own_licence(spark):
     found = scan_licenses(known_licenses(spark).selectExpr("license AS doc_id", "text"))
     assert found.where("NOT (doc_id <=> whole_text_license AND doc_id <=> licenses)").count() == 0
