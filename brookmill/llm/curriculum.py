@@ -7,14 +7,17 @@ its middle. Sorting by that position gives a stream whose mixture follows the we
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brookmill.llm.frames import SOURCE_KEY, one_row_per_id, running_offsets, uniform, with_decisions
-from brookmill.session import materialize
+from brookmill.session import materialize, materialize_counted
 from brookmill.skew import fan_out, lookup_join
+from brookmill.sqltext import quote_all
 
 WORD_COUNT = r"nvl(regexp_count(text, r'[^\x20\x09-\x0D]+'), 0)"
+MAX_BROADCAST_FILES = 2_000_000
 
 
 class Curriculum:
@@ -77,6 +80,41 @@ class Curriculum:
         return with_decisions(self._docs, draws).orderBy("position", "doc_id", "epoch")
 
 
+def with_stored_position(docs: DataFrame) -> DataFrame:
+    """`docs` with a last column `position`, which replaces any other: how far into its Parquet files each row lies.
+
+    A sorted write numbers its files in order. So this recovers, between 0 and 1, the order of a stream that was stored
+    without its positions, however Spark splits and combines the files on reading. Repeated rows each have their own
+    position. Rows that do not come from Parquet files have no order and are all at 0.
+    """
+    kept = docs.drop("position")
+    try:
+        stored = docs.metadataColumn("_metadata")
+        placed = docs.select(
+            F.struct(*quote_all(kept.columns)).alias("row"),
+            F.xxhash64(stored["file_path"]).alias("file"),
+            stored["file_name"].alias("name"),
+            stored["row_index"].alias("row_index"),
+        )
+    except AnalysisException:
+        return kept.withColumn("position", F.lit(0.0))
+    # Part numbers outgrow their five digits, so a longer name is a later one.
+    files, count = materialize_counted(
+        placed.groupBy("file", "name")
+        .agg(F.expr("max(row_index) + 1 AS extent"))
+        .selectExpr(
+            "file",
+            "sum(extent) OVER (ORDER BY length(name), name, file) - extent AS origin",
+            "sum(extent) OVER () AS total",
+        )
+    )
+    if count <= MAX_BROADCAST_FILES:
+        placed = placed.join(F.broadcast(files), "file")
+    else:
+        placed = lookup_join(placed, files, ["file"], "inner")
+    return placed.selectExpr("row.*", "(origin + row_index + 0.5D) / total AS position")
+
+
 def _integrate(schedules: DataFrame) -> DataFrame:
     """Per stratum: the `knots` of its schedule, the cumulative `demand` at each, and the mean `weight`."""
     weights = "transform(weights, value -> greatest(nanvl(CAST(value AS DOUBLE), 0), 0))"

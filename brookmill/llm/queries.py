@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brookmill.llm.curriculum import Curriculum
+from brookmill.llm.curriculum import Curriculum, with_stored_position
 from brookmill.llm.exact_dedup import find_exact_duplicates
 from brookmill.llm.frames import TEXT_BYTES, one_row_per_id
 from brookmill.llm.licenses import scan_licenses
@@ -24,6 +24,9 @@ from brookmill.storage import escape_glob
 
 CONTEXT_TOKENS = 2048
 SHARDS = 24
+# A phase of a curriculum needs enough documents to offer each seed good neighbours and to leave little padding.
+MIN_DOCUMENTS_PER_PHASE = 5_000
+MAX_PHASES = 100
 TOXICITY_THRESHOLD = 0.3
 NEAR_DUPLICATES = SimHash(shingle_words=3, max_distance=3, hash_seed=42)
 URL_RULES = (
@@ -120,14 +123,20 @@ def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def pack_for_training(docs: DataFrame) -> DataFrame:
+def pack_for_training(docs: DataFrame, phases: int = 1) -> DataFrame:
     """The pieces of `docs` in sequences of 2,048 byte-level tokens, with a checksum of each and then its `ids`."""
-    pieces = pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), Packing(end_id=1, window=CONTEXT_TOKENS))
-    return pieces.selectExpr(
+    packing = Packing(end_id=1, window=CONTEXT_TOKENS, phases=phases)
+    return pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), packing).selectExpr(
         "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"
     )
 
 
+def pack_in_stored_order(docs: DataFrame) -> DataFrame:
+    """`pack_for_training` for a stored curriculum. Read by id, the sequences follow its order phase by phase."""
+    phases = min(max(docs.count() // MIN_DOCUMENTS_PER_PHASE, 1), MAX_PHASES)
+    return pack_for_training(with_stored_position(docs), phases)
+
+
 def retrieval_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of every document lies in the training sequences."""
     return pack_for_training(read_table(spark, data_dir, "documents")).drop("ids")

@@ -1,7 +1,10 @@
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from brookmill.llm.curriculum import Curriculum
+from brookmill.llm import curriculum
+from brookmill.llm.curriculum import Curriculum, with_stored_position
 from tests.compare import assert_rows, rows_of
 from tests.llm.brute_force import targets_of
 
@@ -49,3 +52,19 @@ def test_unusable_schedules_and_documents_draw_nothing(frame):
     schedules = [("a", [1.0]), ("a", [0.0]), ("b", [None, -1.0, float("nan")]), ("c", []), ("d", None)]
     stream = Curriculum(docs, frame(SCHEDULES, schedules), max_epochs=2).stream()
     assert_rows(stream, [(1, "a", "w", 0, 0.25), (1, "a", "w", 1, 0.75)])
+
+
+@pytest.mark.parametrize("broadcast_files", [0, 100])
+def test_stored_position_follows_part_numbers_and_rows(spark, tmp_path, configure, monkeypatch, broadcast_files):
+    monkeypatch.setattr(curriculum, "MAX_BROADCAST_FILES", broadcast_files)
+    configure("spark.sql.files.maxPartitionBytes", 2_000)
+    for part, keys in {"00002": range(3), "00003": range(0), "99999": range(3, 90), "100000": range(90, 100)}.items():
+        columns = dict.fromkeys(["doc_id", "Position", "_metadata", "file", "a.b"], pa.array(keys, pa.int64()))
+        pq.write_table(pa.table(columns), tmp_path / f"part-{part}.parquet", row_group_size=10)
+    placed = with_stored_position(spark.read.parquet(str(tmp_path)))
+    assert placed.columns == ["doc_id", "_metadata", "file", "a.b", "position"]
+    assert_rows(placed, [(key, key, key, key, (key + 0.5) / 100) for key in range(100)])
+
+
+def test_rows_that_were_never_stored_all_start_at_once(frame):
+    assert_rows(with_stored_position(frame("doc_id INT", [(1,), (None,)])), [(1, 0.0), (None, 0.0)])
