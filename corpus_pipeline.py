@@ -37,8 +37,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every row, repeats included, as pieces of training sequences. No text is one end token."""
-    return queries.pack_for_training(docs)
+    """The token ids of every row, repeats included, as pieces of training sequences. No text is one end token.
+
+    Read by id, the sequences follow the order in which the mix was stored, so its curriculum reaches training.
+    """
+    return queries.pack_in_stored_order(docs)
 
 
 STAGES = [
