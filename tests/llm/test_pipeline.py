@@ -1,6 +1,8 @@
 from collections import Counter
+from itertools import batched
 
 import corpus_pipeline
+from brookmill.llm import queries
 from brookmill.llm.queries import read_table, toxicity_scores
 from brookmill.session import materialize
 from tests.compare import rows_of
@@ -35,3 +37,14 @@ def test_stages_take_null_and_repeated_ids(spark, frame, sample_dir):
     docs = frame("doc_id BIGINT, text STRING, source STRING", rows)
     counts = {name: stage(spark, docs, sample_dir).count() for name, stage in corpus_pipeline.STAGES}
     assert counts == {"toxicity": 5, "exact_dedup": 2, "simhash_near_dedup": 2, "mixing": 3, "packing": 5}
+
+
+def test_sequences_follow_the_order_of_the_mix(spark, frame, sample_dir, monkeypatch, configure):
+    monkeypatch.setattr(queries, "MIN_DOCUMENTS_PER_PHASE", 150)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = [(key, f"word{key % 7} and word{key}", "ab"[key % 2]) for key in range(400)]
+    mix = corpus_pipeline.mix_sources(spark, frame("doc_id BIGINT, text STRING, source STRING", rows), sample_dir)
+    pieces = corpus_pipeline.pack_sequences(spark, materialize(mix), sample_dir).orderBy("sequence_id", "offset")
+    mixed, packed = ([row.doc_id for row in each.collect()] for each in (mix, pieces.where("start = 0")))
+    assert len(mixed) == 600
+    assert list(map(Counter, batched(packed, 150))) == list(map(Counter, batched(mixed, 150)))
