@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+import sys
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -40,3 +43,17 @@ def run_bounds(ordered: np.ndarray) -> np.ndarray:
 def join_ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The numbers of several ranges, one range after another."""
     return np.repeat(starts + lengths - lengths.cumsum(), lengths) + np.arange(lengths.sum())
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system. Arrow and the C library otherwise keep it for as long as a worker lives."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.pythonapi, "malloc_trim", None)):
+        trim(0)
+
+
+def releasing_memory(batches: Iterable[Any]) -> Iterator[Any]:
+    """`batches`, with a `release_memory` after the work on each."""
+    for batch in batches:
+        yield batch
+        release_memory()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brookmill.session import materialize
@@ -17,6 +17,15 @@ TEXT_BYTES = "CAST(nvl(text, '') AS BINARY)"
 # A join key for `source` under which the null source is a source like any other.
 SOURCE_KEY = "nvl('=' || source, '')"
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 * 1024 * 1024
+
+
+def tune_for_texts(spark: SparkSession) -> None:
+    """Have texts sent to Python in small batches, as both sides hold several copies. A size that is set stays."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
 
 def uniform(*values: object) -> str:
     """SQL for a number strictly between 0 and 1 that looks random but depends only on the given SQL values."""

@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from brookmill.llm.arrays import pack_binary, slices_by_size, unpack_binary
+from brookmill.llm.arrays import pack_binary, release_memory, releasing_memory, slices_by_size, unpack_binary
 from brookmill.llm.bm25 import InvertedIndex, WordReader
-from brookmill.llm.frames import TEXT_BYTES, uniform
+from brookmill.llm.frames import TEXT_BYTES, tune_for_texts, uniform
 from brookmill.llm.segments import SLICE_BYTES, SegmentLookup
 from brookmill.llm.token_ids import SegmentEncoder
 from brookmill.session import materialize
@@ -84,6 +84,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, packing: Packing) -> Da
     or negative is in the first phase, and one of 1 or more in the last.
     """
     spark = docs.sparkSession
+    tune_for_texts(spark)
     tokenizer = Tokenizer.from_file(tokenizer_path)
     vocabulary = max(packing.end_id, *tokenizer.get_vocab().values()) + 1
     id_type = np.dtype(np.uint16 if vocabulary <= 2**16 else np.uint32)
@@ -91,7 +92,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, packing: Packing) -> Da
     lookup = SegmentLookup(spark, tokenizer_path, partial(SegmentEncoder, id_type.char), pa.large_binary())
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in releasing_memory(batches):
             done = 0
             for texts in slices_by_size(batch["text"], SLICE_BYTES):
                 columns = _tokenize(texts, lookup, WordReader(**words.value), id_type, packing.end_id)
@@ -102,7 +103,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, packing: Packing) -> Da
     def pack(shard: pa.Table) -> pa.Table:
         # The worker may still hold the word cache and buffers of its tokenizing tasks.
         gc.collect()
-        pa.default_memory_pool().release_unused()
+        release_memory()
         return _pack_shard(shard, WordReader(**words.value), id_type, packing)
 
     phase, topics = _phase_of_position(packing.phases), packing.topics_per_phase

@@ -17,10 +17,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 
-from brookmill.llm.arrays import pack_binary, unpack_binary
+from brookmill.llm.arrays import pack_binary, release_memory, unpack_binary
 
 # How much text a task should hand over at a time, and how many segments a worker remembers.
-SLICE_BYTES = 2 * 1024 * 1024
+SLICE_BYTES = 1024 * 1024
 REMEMBERED_SEGMENTS = 340_000
 
 # The published split pattern of lower-casing tokenizers that drop white space.
@@ -108,6 +108,7 @@ class SegmentLookup:
         state = self._worker_state.value
         if "evaluate" not in state:
             state.update(evaluate=self._evaluator(state["definition"]), known={})
+            release_memory()
         evaluate, known = state["evaluate"], state["known"]
         values = list(map(known.get, segments))
         missing = [place for place, value in enumerate(values) if value is None]

@@ -21,7 +21,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brookmill.llm.frames import TEXT_BYTES, one_row_per_id, without_ids
+from brookmill.llm.arrays import releasing_memory
+from brookmill.llm.frames import TEXT_BYTES, one_row_per_id, tune_for_texts, without_ids
 from brookmill.operators.components import connected_components
 from brookmill.session import materialize, materialize_counted
 from brookmill.skew import fan_out, lookup_join
@@ -134,10 +135,11 @@ def _roots(count: int, batches: Iterator[np.ndarray]) -> np.ndarray:
 
 def _fingerprints(docs: DataFrame, simhash: SimHash) -> DataFrame:
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in releasing_memory(batches):
             values = pa.array([simhash.fingerprint(text.as_py()) for text in batch["text"]], pa.int64())
             yield pa.record_batch({"doc_id": batch["doc_id"], "fingerprint": values})
 
+    tune_for_texts(docs.sparkSession)
     texts = fan_out(docs.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", f"{TEXT_BYTES} AS text"))
     return texts.mapInArrow(compute, "doc_id BIGINT, fingerprint BIGINT")
 

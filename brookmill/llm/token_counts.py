@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from brookmill.llm.arrays import slices_by_size
-from brookmill.llm.frames import TEXT_BYTES
+from brookmill.llm.frames import TEXT_BYTES, tune_for_texts
 from brookmill.llm.segments import SLICE_BYTES, SegmentLookup, is_plain
 
 _UNSUPPORTED_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
@@ -35,6 +35,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     alike. Raises `ValueError` for a tokenizer whose counts would need more than merging.
     """
     TokenCounter(Path(tokenizer_path).read_text(encoding="utf-8"))
+    tune_for_texts(docs.sparkSession)
     lookup = SegmentLookup(docs.sparkSession, tokenizer_path, TokenCounter, pa.int64())
 
     @F.arrow_udf("bigint")

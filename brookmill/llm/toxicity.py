@@ -20,6 +20,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from brookmill.llm.arrays import releasing_memory
+from brookmill.llm.frames import tune_for_texts
 from brookmill.session import materialize, materialize_counted
 from brookmill.skew import fan_out, lookup_join
 
@@ -98,12 +100,13 @@ class ToxicityModel:
         Every row is scored by its whole text alone and nothing is shuffled, so repeated rows score alike.
         A null or empty text scores like one in which neither dictionary has the advantage.
         """
+        tune_for_texts(docs.sparkSession)
         dictionaries = self.dictionaries
 
         @F.arrow_udf("int")
         def gain(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             measure = dictionaries.gain_meter()
-            for texts in batches:
+            for texts in releasing_memory(batches):
                 yield pa.array([measure(word_codes(text.as_py())) for text in texts], pa.int32())
 
         # Marked so that Spark does not repeat the work for a filter on the score.
@@ -122,6 +125,7 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, training: Training
     Null ids and other labels are ignored, and an id with both labels is toxic. Copies of a text, and most near copies,
     count once. Unless both labels occur, there is nothing to learn and every text scores practically 0.
     """
+    tune_for_texts(docs.sparkSession)
     known, count = materialize_counted(
         labels.selectExpr("doc_id", "CAST(toxic AS INT) AS toxic")
         .where("doc_id IS NOT NULL AND toxic IN (0, 1)")
@@ -180,7 +184,7 @@ class _CodeCounts:
     @classmethod
     def of(cls, sample: DataFrame, training: Training) -> _CodeCounts:
         def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in releasing_memory(batches):
                 coded = (word_codes(text.as_py()) for text in batch["text"])
                 signatures, codes = zip(*((_signature(each), np.unique(each).view(np.int64)) for each in coded))
                 yield pa.record_batch({"toxic": batch["toxic"], "signature": signatures, "codes": codes})
@@ -234,7 +238,7 @@ def _held_out_gains(labelled: DataFrame, without_fold: list[Dictionaries]) -> np
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         meters = [dictionaries.gain_meter() for dictionaries in without_fold]
-        for batch in batches:
+        for batch in releasing_memory(batches):
             signatures, gains = [], []
             for text in batch["text"]:
                 codes = word_codes(text.as_py())
