@@ -77,3 +77,20 @@ def failing_writes_to(table_name: str) -> Iterator[None]:
 
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffled_rows(rows: DataFrame) -> list[int]:
+    """Compute `rows`, and return how many rows each of its shuffles wrote."""
+    rows.collect()
+    counts, nodes = [], [rows._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "Exchange":
+            counts.append(node.metrics().apply("shuffleRecordsWritten").value())
+        if node.nodeName() == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif node.nodeName() in ("ResultQueryStage", "ShuffleQueryStage", "BroadcastQueryStage"):
+            nodes.append(node.plan())
+        else:
+            nodes += [node.children().apply(index) for index in range(node.children().size())]
+    return counts

@@ -9,6 +9,7 @@ from brookmill.operators.forecast import weekday_trend_forecast
 from brookmill.operators.segments import assign_segments
 from brookmill.operators.sketches import distinct_per_period, heavy_keys, quantiles
 from tests.compare import assert_rows, rows_of
+from tests.helpers import shuffled_rows
 
 
 def test_distinct_counts_roll_up_without_double_counting(spark):
@@ -88,6 +89,12 @@ def test_buyers_get_all_unbought_items_when_few_are_left(frame):
     assert Counter(buyer for buyer, _ in offers) == {1: 2, 2: 3} and not set(offers) & set(past)
 
 
+def test_votes_for_offers_are_not_shuffled_one_by_one(spark):
+    purchases = spark.range(4_000).selectExpr("id DIV 10 AS buyer", "pmod(hash(id), 50) * 10 + id % 10 AS item")
+    offers = recommend.recommend(purchases, recommend.popularity(purchases), 10)
+    assert 0 < sum(shuffled_rows(offers)) < 3 * purchases.count()
+
+
 def test_offers_do_not_depend_on_how_the_work_is_divided(spark, request):
     purchases = spark.range(900).selectExpr("IF(id % 3 = 0, 0, id % 70) AS buyer", "hash(id) % 60 AS item").distinct()
     offers = rows_of(recommend.recommend(purchases, recommend.popularity(purchases), 3))
