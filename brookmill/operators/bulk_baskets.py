@@ -73,6 +73,12 @@ class BulkBaskets:
         per_class = materialize(per_tile.groupBy("class").agg(F.expr("sum(value) AS reach")))
         return lookup_join(self._class_of, per_class, ["class"], "inner").select("item", "reach")
 
+    def among_items(self, pairs: DataFrame) -> DataFrame:
+        """The rows whose `item` and `other` each lie in one of these baskets. No other pair can share one."""
+        for side in ("item", "other"):
+            pairs = lookup_join(pairs, self._class_of.selectExpr(f"item AS {side}"), [side], "left_semi")
+        return pairs
+
     def with_shared(self, pairs: DataFrame) -> DataFrame:
         """Add `in_bulk` to rows of `item` and `other`: the number of these baskets that hold both."""
         classed = lookup_join(pairs, self._class_of, ["item"])

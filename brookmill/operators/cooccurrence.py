@@ -8,12 +8,13 @@ from __future__ import annotations
 
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from brookmill.operators.bulk_baskets import BLOCK_CLASSES, BulkBaskets
 from brookmill.operators.picking import top_per_group
-from brookmill.session import materialize, materialize_counted
+from brookmill.operators.tallies import count_together
+from brookmill.session import materialize, materialize_counted, tasks_for
 from brookmill.skew import lookup_join
 
 MAX_UNFOLDED_LINES = 512
@@ -31,15 +32,22 @@ class Baskets:
         self, lines: DataFrame, max_unfolded_lines: int = MAX_UNFOLDED_LINES, block_classes: int = BLOCK_CLASSES
     ):
         lines = lines.toDF("basket", "item").where("basket IS NOT NULL AND item IS NOT NULL")
-        oversized = lines.groupBy("basket").count().where(f"count > {max_unfolded_lines}").select("basket")
-        bulk_baskets, bulk_count = materialize_counted(oversized)
+        is_oversized, seen = f"count > {max_unfolded_lines}", Observation()
+        sizes = lines.groupBy("basket").count().observe(seen, F.expr("nvl(sum(count), 0) AS lines"))
+        long_baskets, long_count = materialize_counted(sizes.where(is_oversized).select("basket"))
         self.bulk_lines: DataFrame | None = None
         self._bulk: BulkBaskets | None = None
-        if bulk_count:
-            self.bulk_lines = materialize(lookup_join(lines, bulk_baskets, ["basket"], "left_semi").distinct())
-            self._bulk = BulkBaskets(self.bulk_lines, block_classes)
-            lines = lookup_join(lines, bulk_baskets, ["basket"], "left_anti")
-        self.pairs = _count_pairs(lines)
+        if long_count:
+            # A basket that is long only through repeats is an ordinary one without them.
+            long_lines = materialize(lookup_join(lines, long_baskets, ["basket"], "left_semi").distinct())
+            oversized = long_lines.groupBy("basket").count().where(is_oversized).select("basket")
+            bulk_baskets, bulk_count = materialize_counted(oversized)
+            if bulk_count:
+                self.bulk_lines = materialize(lookup_join(long_lines, bulk_baskets, ["basket"], "left_semi"))
+                self._bulk = BulkBaskets(self.bulk_lines, block_classes)
+                long_lines = lookup_join(long_lines, bulk_baskets, ["basket"], "left_anti")
+            lines = lookup_join(lines, long_baskets, ["basket"], "left_anti").union(long_lines)
+        self.pairs = _count_pairs(lines, seen.get["lines"])
 
     def store(self) -> Self:
         """Write the pairs of the ordinary baskets to the shared folder, which pays when they are used repeatedly."""
@@ -51,43 +59,37 @@ class Baskets:
 
         Also returns their `place`, the shared baskets as `together`, and the item's own number of `baskets`.
         """
-        candidates = self.pairs
+        strongest_first = "other = item DESC, together DESC, other"
+        best = top_per_group(self.pairs, ["item"], strongest_first, k + 1)
         if self._bulk:
-            # A partner that shares no ordinary basket must be among the strongest in the bulk ones.
+            # A partner that shares baskets of one kind only must be among the strongest in that kind.
             candidates = (
-                self._bulk.with_shared(self.pairs)
+                self._bulk.with_shared(self._bulk.among_items(self.pairs))
                 .selectExpr("item", "other", "together + in_bulk AS together")
+                .union(best.drop("place"))
                 .union(self._bulk.strongest(k + 1))
                 .union(self.bulk_lines.groupBy("item").count().select("item", "item", "count"))
                 .groupBy("item", "other")
                 .agg(F.expr("max(together) AS together"))
             )
+            best = top_per_group(candidates, ["item"], strongest_first, k + 1)
         return (
-            top_per_group(candidates, ["item"], "other = item DESC, together DESC, other", k + 1)
-            .selectExpr("item", "place - 1 AS place", "other", "together")
+            best.selectExpr("item", "place - 1 AS place", "other", "together")
             .selectExpr("*", "max(together) OVER (PARTITION BY item) AS baskets")
             .where("place > 0")
         )
 
     def partner_counts(self) -> DataFrame:
         """Per `item` that has any, the number of different `partners` it shares a basket with."""
-        outside_bulk = self._bulk.with_shared(self.pairs).where("in_bulk = 0") if self._bulk else self.pairs
-        reached = outside_bulk.selectExpr("item", "1L AS reach")
+        reached = self.pairs.selectExpr("item", "1L AS reach")
         if self._bulk:
-            reached = reached.union(self._bulk.reach())
+            met_twice = self._bulk.with_shared(self._bulk.among_items(self.pairs)).where("in_bulk > 0")
+            reached = reached.union(self._bulk.reach()).union(met_twice.selectExpr("item", "-1L"))
         return reached.groupBy("item").agg(F.expr("sum(reach) - 1 AS partners")).where("partners > 0")
 
 
-def _count_pairs(lines: DataFrame) -> DataFrame:
-    """Unfold baskets of checked size. A pair is counted once and mirrored after the shuffle."""
-    return (
-        lines.groupBy("basket")
-        .agg(F.expr("collect_set(item) AS items"))
-        .selectExpr("explode(items) AS low", "items")
-        .selectExpr("low", "explode(items) AS high")
-        .where("low <= high")
-        .groupBy("low", "high")
-        .count()
-        .selectExpr("*", "explode(IF(low = high, array(low), array(low, high))) AS item")
-        .selectExpr("item", "IF(item = low, high, low) AS other", "count AS together")
-    )
+def _count_pairs(lines: DataFrame, line_count: int) -> DataFrame:
+    """Unfold baskets of checked size. A basket is sent to each of its items, so no pair is shuffled."""
+    gathered = lines.repartition(tasks_for(lines.sparkSession, line_count), "basket")
+    baskets = materialize(gathered.groupBy("basket").agg(F.expr("collect_set(item) AS items")).select("items"))
+    return count_together(baskets.selectExpr("items", "items AS others"), "item").toDF("item", "other", "together")

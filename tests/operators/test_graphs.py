@@ -7,7 +7,9 @@ import pytest
 from brookmill.operators.centrality import page_rank
 from brookmill.operators.components import connected_components
 from brookmill.operators.cooccurrence import Baskets
-from tests.compare import assert_rows
+from brookmill.session import ROWS_IN_MEMORY_SETTING
+from brookmill.skew import ROWS_PER_TASK_SETTING
+from tests.compare import assert_rows, rows_of
 
 LINE_COLUMNS = "basket BIGINT, item BIGINT"
 
@@ -50,6 +52,20 @@ def test_partners_are_exact_however_many_baskets_count_as_bulk(frame, max_unfold
     )
 
 
+def test_pairs_of_one_task_stay_few_even_for_an_item_in_every_basket(spark, configure):
+    configure(ROWS_IN_MEMORY_SETTING, 1_000)
+    configure(ROWS_PER_TASK_SETTING, 200)
+    lines = spark.range(10_000).selectExpr("id DIV 5 AS basket", "IF(id % 5 = 0, 0, id) AS item")
+    per_task = dict(rows_of(Baskets(lines).pairs.selectExpr("spark_partition_id() AS task").groupBy("task").count()))
+    assert sum(per_task.values()) == 2_000 * 24 + 1 and max(per_task.values()) < 2_500
+
+
+def test_repeated_lines_do_not_make_a_bulk_basket(spark):
+    baskets = Baskets(spark.range(2_000).selectExpr("0 AS basket", "id % 2 AS item"))
+    assert baskets.bulk_lines is None
+    assert_rows(baskets.top_partners(5), [(0, 1, 1, 1, 1), (1, 1, 0, 1, 1)])
+
+
 def test_giant_basket_is_never_unfolded(spark):
     items = 200_000
     baskets = Baskets(spark.range(items).selectExpr("0 AS basket", "id"))
