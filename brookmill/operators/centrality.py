@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from contextlib import ExitStack
 from typing import Self
 
@@ -9,31 +10,53 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brookmill.operators.cooccurrence import Baskets
-from brookmill.session import checkpoint, materialize_counted, task_slots
-from brookmill.skew import find_hot_keys, lookup_join
+from brookmill.session import checkpoint, materialize_counted, tasks_for
+from brookmill.skew import lookup_join
 
 _ITERATIONS_PER_CHECKPOINT = 4
+# A task holds the ends of its links and only passes over the links themselves, so it can take more of them.
+_LINKS_PER_ROW_HELD = 4
 
 
 class _WeightedSum:
-    """Fixed links of source, target and weight, partitioned once so that an iteration shuffles only values."""
+    """Fixed links of source, target and weight, from `source_count` sources, laid out once in a grid of tiles.
 
-    def __init__(self, links: DataFrame):
-        links = links.toDF("source", "target", "weight")
-        self._hot = find_hot_keys(links, ["source"])
-        self._links = self._hot.split(links).repartition(task_slots(links.sparkSession), *self._hot.join_keys)
+    A link's source picks its row and its target picks its column. An iteration sends each value along one row and
+    gathers each sum from one column, so it shuffles a few rows per item and none per link. A hub is spread likewise.
+    """
+
+    def __init__(self, links: DataFrame, source_count: int):
+        link_count = links.count()
+        tasks = tasks_for(links.sparkSession, link_count // _LINKS_PER_ROW_HELD)
+        self._columns = max(1, min(math.isqrt(tasks), link_count // source_count))
+        self._rows = math.ceil(tasks / self._columns)
+        self._links = self._to_tiles(links.toDF("source", "target", "weight"), f"pmod(hash(target), {self._columns})")
 
     def __enter__(self) -> Self:
-        self._links.persist()
+        self._links = self._links.sortWithinPartitions("target").persist()
+        # Spark trusts the layout of a cache only once it is filled.
+        self._links.count()
         return self
 
     def __exit__(self, *_: object) -> None:
         self._links.unpersist()
 
+    def divide(self, values: DataFrame) -> Self:
+        """Divide each link's weight by the value of its source."""
+        self._links = self._with_value(values).selectExpr("tile", "source", "target", "weight / value AS weight")
+        return self
+
     def terms(self, values: DataFrame) -> DataFrame:
         """What each link carries to its `target`, given two columns of sources and their values."""
-        offered = self._hot.replicate(values.toDF("source", "value")).hint("shuffle_hash")
-        return self._links.join(offered, self._hot.join_keys).selectExpr("target", "weight * value AS value")
+        return self._with_value(values).selectExpr("target", "weight * value AS value")
+
+    def _with_value(self, values: DataFrame) -> DataFrame:
+        copies = values.toDF("source", "value").selectExpr("*", f"explode(sequence(0, {self._columns - 1})) AS copy")
+        return self._links.join(self._to_tiles(copies, "copy").hint("shuffle_hash"), ["tile", "source"])
+
+    def _to_tiles(self, rows: DataFrame, column: str) -> DataFrame:
+        tile = f"int(pmod(xxhash64(source), {self._rows})) * {self._columns} + {column} AS tile"
+        return rows.selectExpr("*", tile).repartitionById(self._rows * self._columns, "tile")
 
 
 def page_rank(baskets: Baskets, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -47,16 +70,16 @@ def page_rank(baskets: Baskets, iterations: int = 20, damping: float = 0.85) ->
     if not item_count:
         return scores
 
-    def shares(outgoing: DataFrame) -> DataFrame:
-        named = lookup_join(outgoing.toDF("item", "target", "weight"), items, ["item"], "inner")
-        return named.selectExpr("item", "target", "weight / strength")
+    def shares(outgoing: DataFrame) -> _WeightedSum:
+        return _WeightedSum(outgoing, item_count).divide(items)
 
     bulk, score = baskets.bulk_lines, f"{(1 - damping) / item_count}D + {damping}D * sum(value)"
     with ExitStack() as cached:
-        direct = cached.enter_context(_WeightedSum(shares(links)))
+        direct = cached.enter_context(shares(links))
         if bulk is not None:
-            pay_in = cached.enter_context(_WeightedSum(shares(bulk.selectExpr("item", "basket", "1"))))
-            pay_out = cached.enter_context(_WeightedSum(bulk.selectExpr("basket", "item", "1D")))
+            pot_count = bulk.select("basket").distinct().count()
+            pay_in = cached.enter_context(shares(bulk.selectExpr("item", "basket", "1")))
+            pay_out = cached.enter_context(_WeightedSum(bulk.selectExpr("basket", "item", "1D"), pot_count))
         for iteration in range(1, iterations + 1):
             received = direct.terms(scores)
             if bulk is not None:
