@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from brookmill.operators.ranges import cut_points, range_number, sample_points
 from brookmill.sources.files import SOURCE_FILE
 from brookmill.sources.inventory import data_files
-from brookmill.sqltext import quote, quote_all
+from brookmill.sqltext import literal, quote, quote_all
 from brookmill.tables import KeyedTable, PartitionedTable, StoredTable, Version
 from brookmill.tables.base import OPEN
 from brookmill.tables.partitioned import PARTITION
@@ -136,7 +136,9 @@ def _rewrite_partitions(table: PartitionedTable, columns: list[str], target_file
     needed = {name: max(min_files, part.files_needed(target_file_bytes)) for name, part in totals.items()}
     parts = [_arranged(table.read_partitions([name]), columns, count) for name, count in needed.items() if count > 1]
     if small := [name for name, count in needed.items() if count == 1]:
-        parts.append(table.read_partitions(small).repartition(len(small), F.expr(table.partition_name)))
+        # Hashing the names would give some tasks several files' worth of rows to sort, and others none.
+        task = f"int(array_position(array({', '.join(map(literal, small))}), {table.partition_name})) - 1"
+        parts.append(table.read_partitions(small).repartitionById(len(small), F.expr(task)))
     rows = reduce(DataFrame.union, parts).withColumn(PARTITION, F.expr(table.partition_name))
     marks = {_LAST_UPKEEP: {"version": table.current.version + 1, "columns": columns}}
     return table.rewrite([*totals, OPEN], rows.sortWithinPartitions(PARTITION, *quote_all(columns)), marks)

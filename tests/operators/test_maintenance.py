@@ -8,7 +8,7 @@ import pytest
 
 from brookmill.operators.describe import describe_columns, profile_table
 from brookmill.operators.expiry import expire, expire_tables, expired_files, file_states, retention_report
-from brookmill.operators.layout import cluster, compact, file_totals
+from brookmill.operators.layout import FILE_NUMBER, cluster, compact, file_totals
 from brookmill.tables import TableError
 from tests.compare import assert_rows, mean_share_spanned, rows_of
 from tests.helpers import failing_writes_to, local_path
@@ -70,6 +70,16 @@ def test_only_partitions_written_since_the_last_upkeep_are_laid_out(warehouse, s
     assert compact(table).folders == cluster(table, ["n"]).folders == tidy
 
 
+def test_no_task_of_an_upkeep_sorts_more_than_one_file(warehouse, spark):
+    table = warehouse.partitioned_table("orders", "month")
+    rows = spark.range(1_200).selectExpr("id * 37 % 1000 AS n", "'2024-' || nullif(id % 12, 0) AS month")
+    table.append(rows)
+    cluster(table, ["n"])
+    assert table.read().selectExpr(FILE_NUMBER).distinct().count() == file_totals(table).file_count == 12
+    assert all(file == sorted(file, key=lambda row: row[0]) for file in rows_by_file(table))
+    assert_rows(table.read(), rows_of(rows))
+
+
 def test_clustering_by_one_column_gives_consecutive_ranges(warehouse, spark):
     table = warehouse.table("numbers")
     table.create_as(spark.range(1_000).selectExpr("id * 37 % 200 AS n"))
