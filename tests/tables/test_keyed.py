@@ -4,6 +4,7 @@ from brookmill import Warehouse
 from brookmill.operators.layout import cluster, compact, file_totals
 from brookmill.session import unique_name
 from tests.compare import assert_rows
+from tests.helpers import shuffled_rows
 
 COLUMNS = "id BIGINT, n INT"
 
@@ -24,6 +25,23 @@ def test_latest_upsert_of_a_key_hides_its_earlier_rows_until_they_are_folded_awa
     assert spark.table(table.stored_name).count() == table.row_count == 6 and file_totals(table).file_count == 1
 
 
+def test_finding_a_few_keys_does_not_shuffle_the_table(warehouse, spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    table = warehouse.keyed_table("totals", ["id"])
+    for step in (1, 2):
+        table.upsert(spark.range(0, 5_000, step).selectExpr("nullif(id, 0) AS id", f"{step} AS n"))
+    found = table.rows_of(spark.range(3).selectExpr("nullif(id, 0) AS id"))
+    assert 0 < sum(shuffled_rows(found)) < 100
+    assert_rows(found, [(None, 2), (1, 1), (2, 2)])
+
+
+def test_superseded_rows_are_not_found_by_their_other_columns(warehouse, frame, as_if_large):
+    table = warehouse.keyed_table("totals", ["id"])
+    table.upsert(frame(COLUMNS, [(1, 0), (2, 0)]))
+    table.upsert(frame(COLUMNS, [(1, 1)]))
+    assert_rows(table.rows_of(frame("n INT", [(0,)])), [(2, 0)])
+
+
 @pytest.mark.parametrize(("kind", "options"), [("table", []), ("keyed_table", [["id"]]), ("partitioned_table", ["n"])])
 def test_readers_by_name_get_every_row_once_after_each_catalog_statement(spark, tmp_path, monkeypatch, kind, options):
     warehouse = Warehouse(spark, str(tmp_path / "a, b"), unique_name("test"))
